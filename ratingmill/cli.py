@@ -1,0 +1,143 @@
+"""The command line: run a load, inspect a product, or write out a ready-made query."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ratingmill.models import queries as model_queries
+from ratingmill.plans import queries as plan_queries
+from ratingmill.plans.jobs import JOBS, run_job
+from ratingmill.plans.loads import LoadPolicy, LoadRefused
+from ratingmill.reports import lookups
+from ratingmill.reports import queries as report_queries
+from ratingmill.run_time import to_epoch
+from ratingmill.schema import LIST_LENGTH, PREVIEW_LENGTH, REVIEW_SCHEMA
+from ratingmill.session import build_session
+from ratingmill.sources.dataset import read_collection
+from ratingmill.sources.snapshots import StagingArea
+from ratingmill.sources.tables import CatalogTable, ConnectorTable, Destination, Table
+
+log = logging.getLogger(__name__)
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (plan_queries, report_queries, model_queries)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command. The exit code is 1 if a load is refused and 2 for wrong arguments."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ratingmill").setLevel(logging.INFO)
+    try:
+        args.run(spark or build_session(), args)
+    except LoadRefused as refusal:
+        log.error("%s", refusal)
+        return 1
+    return 0
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    policy = LoadPolicy(args.strict, args.allow_empty, args.resume, args.min_age_months)
+    staging = StagingArea(spark, args.staging, args.compression)
+    source, destination = _source(spark, args), _destination(spark, args)
+    settings = {"limit": args.limit or None} if "limit" in args else {}
+    found = run_job(args.command, args.as_of, source, staging, destination, policy, **settings)
+    print(json.dumps(asdict(found) if found else {"already_published": True}))
+
+
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    preview = lookups.inspect(_source(spark, args), args.asin, args.show)
+    for row in preview.orderBy("sample_no").collect():
+        print(json.dumps(row.asDict(recursive=True), default=str))
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    _destination(spark, args).replace(QUERIES[args.name](spark, args.data))
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    declared = None if args.infer_schema else REVIEW_SCHEMA
+    return read_collection(spark, args.source, args.source_format, dict(args.source_option), declared)
+
+
+def _destination(spark: SparkSession, args: argparse.Namespace) -> Destination:
+    if args.sink_format:
+        return ConnectorTable(spark, args.destination, args.sink_format, dict(args.sink_option))
+    if args.view:
+        return CatalogTable(spark, args.view, args.destination)
+    return Table(spark, args.destination)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ratingmill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    for job_name, job in JOBS.items():
+        load = commands.add_parser(job_name, help=inspect.getdoc(job).splitlines()[0])
+        load.set_defaults(run=_load)
+        _add_source_arguments(load)
+        _add_load_arguments(load)
+        _add_destination_arguments(load)
+    commands.choices["daily_refresh"].add_argument(
+        "--limit", type=int, default=LIST_LENGTH, help="rows to publish, or 0 for all"
+    )
+
+    lookup = commands.add_parser("inspect_product", help="Count a product's reviews and show some.")
+    lookup.set_defaults(run=_inspect)
+    lookup.add_argument("asin", help="the product key")
+    lookup.add_argument("--show", type=int, default=PREVIEW_LENGTH, help="reviews to show")
+    _add_source_arguments(lookup)
+
+    query = commands.add_parser("query", help="Write the result of a ready-made query.")
+    query.set_defaults(run=_query)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="folder with game_reviews.parquet and the feeds")
+    _add_destination_arguments(query)
+    return parser
+
+
+def _add_source_arguments(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("source").add_argument
+    add("--source", help="path of the collection; a database connector takes options instead")
+    add("--source-format", default="parquet", help="any Spark data source (default: parquet)")
+    add("--source-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
+    add("--infer-schema", action="store_true", help="let the source say which fields there are")
+
+
+def _add_load_arguments(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("load").add_argument
+    add("--as-of", type=_run_time, required=True, help="run time: ISO 8601 (UTC) or epoch seconds")
+    add("--staging", required=True, help="folder for the snapshots")
+    add("--compression", default="none", help="codec for the snapshot, such as gzip")
+    add("--strict", action="store_true", help="refuse the load if any record is invalid")
+    add("--allow-empty", action="store_true", help="publish even a table without rows")
+    add("--resume", action="store_true", help="reuse what an earlier start of this run finished")
+    add("--min-age-months", type=int, help="load only reviews at least this many months old")
+
+
+def _add_destination_arguments(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("destination")
+    group.add_argument("--destination", required=True, help="table folder, or a connector's table")
+    kind = group.add_mutually_exclusive_group()
+    kind.add_argument("--view", help="also point a catalog view of this name at the table")
+    kind.add_argument("--sink-format", help="write through this Spark data source instead")
+    group.add_argument("--sink-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
+
+
+def _run_time(text: str) -> int:
+    # Eight digits are an ISO date without hyphens, not a second in 1970.
+    return int(text) if text.isdigit() and len(text) != 8 else to_epoch(text)
+
+
+def _option(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value

@@ -1,0 +1,16 @@
+"""Short Python lists as constants in a plan."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def item_of(numbers: Iterable[int], index: Column) -> Column:
+    """The integer at an index from 0, or null beyond the list.
+
+    The list travels as one text, which Spark folds into a constant array. `lit` would call into
+    the JVM once per element.
+    """
+    return F.get(F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>"), index.cast("int"))

@@ -1,0 +1,15 @@
+"""Access to the plain SQL statements that say what the ready-made queries return.
+
+The statements are written for DuckDB, with no thought for scale, and lie in a folder `sql` beside
+the query they describe. The tests compare each query with its statement.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def plain_sql(query: Callable) -> str | None:
+    """The statement equivalent to a query function, or None if SQL can't state its result."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
