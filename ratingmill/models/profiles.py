@@ -38,7 +38,10 @@ def cluster_products(reviews: DataFrame, as_of: int, clusters: int = 5) -> DataF
     # Most products have a few reviews and share their profile with many, so each is fitted once.
     profiles = store(products.frame.groupBy(*_SHARES).agg(F.expr("count(*) AS products"))).frame
     as_vectors = VectorAssembler(inputCols=_SHARES, outputCol="features").transform
-    k_means = KMeans(k=clusters, weightCol="products", maxIter=MAX_ITERATIONS, tol=5e-3)
+    # The block solver fails where there are fewer profiles than clusters.
+    k_means = KMeans(
+        k=clusters, weightCol="products", maxIter=MAX_ITERATIONS, tol=5e-3, solver="row"
+    )
     fits = (k_means.setSeed(seed).fit(as_vectors(profiles)) for seed in range(STARTS))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 

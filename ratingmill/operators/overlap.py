@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.ranking import top_per_group
-from ratingmill.sources.scratch import store
+from ratingmill.sources.scratch import Sized, store
 
 # A member with more items than this is busy. No row holds many more items than this.
 BASKET_SIZE = 256
@@ -37,9 +37,9 @@ def top_partners(memberships: DataFrame, k: int, min_shared: int) -> DataFrame:
     )
 
     listed = join_lookup(links.where("bit = 0"), items, ["item"], spread_by="member")
-    listed = join_lookup(listed, busy, ["member"], "left", spread_by="item")
+    entries = listed.selectExpr("member", "struct(item, size, mask) AS entry")
     pairs = (
-        _pairs_within(listed.selectExpr("member", "count", "struct(item, size, mask) AS entry"))
+        _pairs_within(entries, busy if busy.rows > len(busiest) else None)
         .selectExpr("a.*", "b.item AS other", "b.size AS other_size", "a.mask & b.mask AS common")
         .groupBy("item", "other", F.expr("size + other_size AS sizes"), "common")
         .agg(F.expr("count(*) + bit_count(common) AS shared"))
@@ -80,9 +80,9 @@ def _masked_partners(items: DataFrame, k: int, min_shared: int) -> DataFrame:
     by_bit = masks.selectExpr(
         "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) AS member", "mask AS entry"
     )
-    by_bit = join_lookup(by_bit, by_bit.groupBy("member").count(), ["member"], spread_by="entry")
+    crowded = store(by_bit.groupBy("member").count()) if smallest.rows > BASKET_SIZE else None
     overlapping = (
-        _pairs_within(by_bit)
+        _pairs_within(by_bit, crowded)
         # Two masks meet under each bit they share, and count under the lowest.
         .where(f"bit_count(a & b) >= {min_shared} AND (a & b & ~shiftleft(-1L, member)) = 0")
         .selectExpr("stack(2, a, b, b, a) AS (mask, other_mask)")
@@ -100,23 +100,30 @@ def _masked_partners(items: DataFrame, k: int, min_shared: int) -> DataFrame:
     )
 
 
-def _pairs_within(entries: DataFrame) -> DataFrame:
-    """Each unordered pair (a, b) of a member's entries, made in tiles of bounded size.
+def _pairs_within(entries: DataFrame, busy: Sized | None) -> DataFrame:
+    """Each pair a < b of a member's entries, made in pieces of bounded size.
 
-    `count` is about the member's number of entries, or null if one basket holds them. The entries
-    are dealt into baskets, and each two baskets meet in a tile of their own, which any task can
-    expand.
+    `busy` counts the entries of the members for whom one basket is too small, if there are any.
+    Theirs are dealt into several baskets, and each two of those meet in a tile of their own, which
+    any task can expand.
     """
-    baskets = (
-        entries.withColumn("baskets", F.expr(f"coalesce(ceil(count / {BASKET_SIZE}), 1)"))
-        .groupBy("member", "baskets", F.expr("pmod(xxhash64(entry), baskets) AS basket"))
-        .agg(F.expr("collect_list(entry) AS entries"))
-    )
-    tiles = (
-        baskets.withColumn("partner", F.expr("explode(sequence(0, baskets - 1))"))
-        .groupBy("member", F.expr("sort_array(array(basket, partner)) AS tile"))
-        .agg(F.expr("collect_list(entries) AS sides"))
+    earlier_entries = "slice(sides[0], 1, position)"
+    if busy is None:
+        tiles = entries.groupBy("member").agg(F.expr("array(collect_list(entry)) AS sides"))
+        partners = earlier_entries
+    else:
+        tiles = (
+            join_lookup(entries, busy, ["member"], "left", spread_by="entry")
+            .withColumn("baskets", F.expr(f"coalesce(ceil(count / {BASKET_SIZE}), 1)"))
+            .groupBy("member", "baskets", F.expr("pmod(xxhash64(entry), baskets) AS basket"))
+            .agg(F.expr("collect_list(entry) AS entries"))
+            .withColumn("partner", F.expr("explode(sequence(0, baskets - 1))"))
+            .groupBy("member", F.expr("sort_array(array(basket, partner)) AS tile"))
+            .agg(F.expr("collect_list(entries) AS sides"))
+        )
+        partners = f"if(tile[0] = tile[1], {earlier_entries}, get(sides, 1))"
+    return (
+        tiles.selectExpr("*", "posexplode(sides[0]) AS (position, a)")
+        .selectExpr("member", "a", f"explode({partners}) AS b")
+        .selectExpr("member", "least(a, b) AS a", "greatest(a, b) AS b")
     )
-    partners = "if(tile[0] = tile[1], slice(sides[0], 1, position), get(sides, 1))"
-    firsts = tiles.selectExpr("*", "posexplode(sides[0]) AS (position, a)")
-    return firsts.selectExpr("member", "a", f"explode({partners}) AS b")

@@ -1,10 +1,12 @@
 """Comparing Spark results with DuckDB's, or with rows that a test spells out."""
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingmill.plain_sql import plain_sql
@@ -20,6 +22,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run a check for the `name` of every selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait, so running them in threads takes a fraction of the time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = {test.callspec.params["name"] for test in tests if test.module is request.module}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in sorted(names)}
+
+
 def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """A ready-made query returns the columns, types and rows of its plain SQL statement."""
     expected = pa.table(connect(data_dir).sql(plain_sql(query)))
