@@ -1,4 +1,4 @@
-"""Short Python lists as constants in a plan."""
+"""Ways to write an expression that make its plan cheaper without changing its value."""
 
 import json
 from collections.abc import Iterable
@@ -14,3 +14,12 @@ def item_of(numbers: Iterable[int], index: Column) -> Column:
     the JVM once per element.
     """
     return F.get(F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>"), index.cast("int"))
+
+
+def once(value: Column) -> Column:
+    """A costly expression as a new column that is computed once per row.
+
+    The optimizer copies a plain column's expression into every filter that uses it. It doesn't
+    look through a generator.
+    """
+    return F.explode(F.array(value))

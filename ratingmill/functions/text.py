@@ -31,9 +31,10 @@ def review_wording() -> Column:
 
 def sentences(text: Column) -> Column:
     """A text cut at sentence punctuation and line breaks."""
-    return F.array_remove(F.split(text, r"[.!?;\n]+"), "")
+    return F.regexp_extract_all(text, F.lit(r"[^.!?;\n]+"), 0)
 
 
 def words(text: Column) -> Column:
     """The runs of letters and apostrophes in a text, in any script."""
-    return F.array_remove(F.split(text, r"[^\p{L}']+"), "")
+    # Unlike split, this compiles its pattern once instead of for every row.
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}']+"), 0)

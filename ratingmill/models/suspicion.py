@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratingmill.functions.ratings import clamp_to_scale, is_on_scale
 from ratingmill.functions.times import review_day
 from ratingmill.operators.joins import join_lookup
-from ratingmill.operators.selection import rated_before, signed
+from ratingmill.operators.selection import rated_before
 from ratingmill.operators.statistics import count_and_sum
 from ratingmill.reports.reviewers import with_peers
 from ratingmill.reports.trends import POOR_RATING, bombed_days
@@ -80,7 +80,7 @@ def _sign_shares(reviews: DataFrame, as_of: int) -> DataFrame:
     )
     bombings = bombed_days(reviews, as_of).selectExpr("asin", "review_day", "true AS is_bombed")
     per_product = (
-        join_lookup(signed(rated), bombings, ["asin", "review_day"], "left", spread_by="reviewerID")
+        join_lookup(rated, bombings, ["asin", "review_day"], "left")
         .groupBy("reviewerID", "asin")
         .agg(
             *count_and_sum(),
@@ -92,7 +92,7 @@ def _sign_shares(reviews: DataFrame, as_of: int) -> DataFrame:
     )
     is_far = f"abs(rating_sum / review_count - peer_mean) >= {FAR_FROM_PEERS}"
     per_day = (
-        with_peers(per_product, rated)
+        with_peers(per_product)
         .groupBy("reviewerID", "review_day")
         .agg(
             F.expr("sum(review_count) AS review_count"),

@@ -6,57 +6,91 @@ A topic is a frequent word that is used as a noun, which in English shows by its
 across products. Each opinion is credited to the nearest topic in its sentence.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingmill.functions.planning import once
 from ratingmill.functions.ratings import is_on_scale
 from ratingmill.functions.text import review_wording, sentences, words
 from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.selection import rated_before
 from ratingmill.operators.spreading import over_all_cores
 from ratingmill.schema import MIDDLE_RATING
+from ratingmill.sources.scratch import Sized, store
+
+# The number of topics: the most used nouns.
+TOPICS = 2_000
 
 # A word counts once it is used for this many products, which rules out names from a single game.
 MIN_PRODUCTS = 5
 
-# A topic follows "the" in at least this share of its uses.
+# A noun follows "the" in at least this share of its uses.
 MIN_NOUN_SHARE = 0.15
 
 # An opinion shifts the mean rating by this many standard deviations, and standard errors.
 MIN_SHIFT = 0.1
 MIN_STANDARD_ERRORS = 3.5
 
+# An opinion is about a topic at most this many words away.
+REACH = 6
+
 # Words that follow "the" without being things.
-NOT_TOPICS = ("best", "first", "last", "least", "next", "one", "second", "whole", "worst")
+NOT_NOUNS = ("best", "first", "last", "least", "next", "one", "second", "whole", "worst")
 
 # One of these within the two words before an opinion turns it around.
 NEGATIONS = ("aren't", "hardly", "isn't", "never", "no", "not", "wasn't", "weren't")
 
 
-def learn_lexicon(reviews: DataFrame) -> DataFrame:
-    """The telling words of some reviews, with their tone: 1 praise, -1 complaint, 0 a topic."""
+class Lexicon(NamedTuple):
+    """The topics, and a table of the opinions: word and tone, which is 1 or -1."""
+
+    topics: list[str]
+    opinions: Sized
+
+
+def learn_lexicon(reviews: DataFrame) -> Lexicon:
+    """Find the topics and opinions in reviews whose ratings are on the scale."""
     mean, deviation = reviews.agg(F.avg("overall"), F.stddev_pop("overall")).first()
     shift = (F.avg("overall") - (mean or MIDDLE_RATING)) / (deviation or 1.0)
-    is_opinion = F.expr(
-        f"abs(shift) >= {MIN_SHIFT} AND abs(shift) * sqrt(uses) >= {MIN_STANDARD_ERRORS}"
-    )
-    tone = F.when(F.col("noun_share") >= MIN_NOUN_SHARE, 0).when(is_opinion, F.signum("shift"))
-    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *NEGATIONS]
-    is_noun_use = (F.expr("get(words, position - 1)") == "the") & ~F.col("word").isin(*NOT_TOPICS)
-    return (
-        _word_uses(reviews)
+    word = F.col("word")
+    follows_the = F.count_if(_neighbour(-1) == "the") >= F.count("*") * MIN_NOUN_SHARE
+    stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *NEGATIONS])
+    vocabulary = store(
+        _word_uses(reviews, F.array(review_wording()))
         .groupBy("word")
         .agg(
             F.expr("count(*) AS uses"),
             F.expr("approx_count_distinct(asin, 0.1) AS products"),
-            (F.count_if(is_noun_use) / F.count("*")).alias("noun_share"),
+            (follows_the & ~word.isin(*NOT_NOUNS)).alias("is_noun"),
             shift.alias("shift"),
         )
         .where(F.col("products") >= MIN_PRODUCTS)
-        .where(~F.array_contains(F.split(F.lit(" ".join(ignored)), " "), F.col("word")))
-        .select("word", tone.cast("int").alias("tone"))
-        .where("tone IS NOT NULL")
+        .where(~F.array_contains(words(F.lit(stop_words)), word))
+    )
+    nouns = vocabulary.frame.where("is_noun").orderBy(F.desc("uses"), "word").take(TOPICS)
+    opinions = vocabulary.frame.where(
+        f"NOT is_noun AND abs(shift) >= greatest({MIN_SHIFT}, {MIN_STANDARD_ERRORS} / sqrt(uses))"
+    ).selectExpr("word", "int(signum(shift)) AS tone")
+    return Lexicon([noun.word for noun in nouns], vocabulary.bounding(opinions))
+
+
+def judgements(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One row per review and topic that it has an opinion on, with the net tone of those."""
+    offsets = (side * distance for distance in range(1, REACH + 1) for side in (1, -1))
+    nearest_first = F.array(*map(_neighbour, offsets))
+    topic = F.get(F.filter(nearest_first, lambda word: word.isin(lexicon.topics)), 0)
+    is_negated = _neighbour(-1).isin(*NEGATIONS) | _neighbour(-2).isin(*NEGATIONS)
+    tone = F.when(is_negated, -F.col("tone")).otherwise(F.col("tone"))
+    uses = _word_uses(reviews, sentences(review_wording()))
+    return (
+        join_lookup(uses, lexicon.opinions, ["word"], spread_by="_id")
+        .select("_id", "asin", "overall", tone.alias("tone"), once(topic).alias("topic"))
+        .where("topic IS NOT NULL")
+        .groupBy("_id", "asin", "overall", "topic")
+        .agg(F.expr("sum(tone) AS tone"))
     )
 
 
@@ -69,14 +103,8 @@ def explain_ratings(reviews: DataFrame, as_of: int) -> DataFrame:
     or mixed.
     """
     rated = rated_before(reviews, as_of).where(is_on_scale(F.col("overall")))
-    uses = _word_uses(rated).withColumn(
-        "negated", F.expr(f"get(words, position - 1) IN {NEGATIONS} OR get(words, position - 2) IN {NEGATIONS}")
-    )
-    telling = join_lookup(uses.drop("words"), learn_lexicon(rated), ["word"], spread_by="_id")
     topics = (
-        _opinions_on_topics(telling)
-        .groupBy("_id", "asin", "overall", "topic")
-        .agg(F.expr("sum(if(negated, -tone, tone)) AS tone"))
+        judgements(rated, learn_lexicon(rated))
         .groupBy("asin", "topic")
         .agg(
             F.expr("count(*) AS mentions"),
@@ -98,35 +126,16 @@ def explain_ratings(reviews: DataFrame, as_of: int) -> DataFrame:
     return compared.withColumns({"pull": pull, "verdict": verdict}).drop("review_count")
 
 
-def _word_uses(reviews: DataFrame) -> DataFrame:
-    """One row per word of each whole review, with its sentence, position and neighbours (words)."""
+def _word_uses(reviews: DataFrame, passages: Column) -> DataFrame:
+    """One row per word of each review's passages, with all words of the passage and its position."""
     texts = over_all_cores(reviews.select("_id", "asin", "overall", "summary", "reviewText"))
     review = ("_id", "asin", "overall")
     return (
-        texts.select(*review, F.posexplode(sentences(review_wording())).alias("sentence", "text"))
-        .select(*review, "sentence", words(F.col("text")).alias("words"))
-        # The outer form keeps Spark from cutting each sentence twice, once to test for words.
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .where("word IS NOT NULL")
+        texts.select(*review, F.explode(passages).alias("passage"))
+        .select(*review, once(words(F.col("passage"))).alias("words"))
+        .select("*", F.posexplode("words").alias("position", "word"))
     )
 
 
-def _opinions_on_topics(telling: DataFrame) -> DataFrame:
-    """The uses of opinions, each with the nearest topic in its sentence. A window is one review."""
-    mention = F.expr("if(tone = 0, struct(sentence, position, word), NULL)")
-    review = Window.partitionBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forward = review.orderBy("sentence", "position")
-    backward = review.orderBy(F.desc("sentence"), F.desc("position"))
-    candidates = (
-        F.expr(
-            f"if({side}.sentence = sentence, "
-            f"struct(abs({side}.position - position) AS gap, {side}.word AS word), NULL)"
-        )
-        for side in ("previous", "next")
-    )
-    return (
-        telling.withColumn("previous", F.last(mention, ignorenulls=True).over(forward))
-        .withColumn("next", F.last(mention, ignorenulls=True).over(backward))
-        .withColumn("topic", F.least(*candidates)["word"])
-        .where("tone != 0 AND topic IS NOT NULL")
-    )
+def _neighbour(offset: int) -> Column:
+    return F.expr(f"get(words, position + {offset})")

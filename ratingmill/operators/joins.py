@@ -6,18 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingmill.operators.spreading import shuffle_partitions
-from ratingmill.sources.scratch import Sized, Stored, sized, store
-
-# A key is hot from this many rows on, and is then split into parts of about this size.
-ROWS_PER_PART = 20_000
-
-# Only the heaviest keys are split. Any other holds less than 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
-
-# Rows that a key of ROWS_PER_PART leaves in the sample in which hot keys are looked for. The
-# sample steers the partitioning only; it never affects a result.
-_SAMPLED_PER_PART = 100
+from ratingmill.operators.hot_keys import HotKeys
+from ratingmill.sources.scratch import Sized, sized, store
 
 
 class LookupJoin:
@@ -39,36 +29,18 @@ class LookupJoin:
     def to(self, lookup: DataFrame | Sized, how: str = "inner") -> DataFrame:
         """Join a lookup: inner, left, left_semi or left_anti."""
         lookup = sized(lookup)
-        if lookup.fits_broadcast or not self._hot_keys.rows:
+        if lookup.fits_broadcast or not self._hot_keys:
             return self.rows.join(lookup.joinable, self.keys, how)
         spread = F.col(self.spread_by) if self.spread_by else F.spark_partition_id()
         salt = F.pmod(F.xxhash64(spread), "_parts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        salted = self._with_parts(self.rows).withColumn("_salt", salt).drop("_parts")
-        copied = self._with_parts(lookup.frame).withColumn("_salt", every_salt).drop("_parts")
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        salted = self._hot_keys.with_parts(self.rows).withColumn("_salt", salt)
+        copied = self._hot_keys.with_parts(lookup.frame).withColumn("_salt", every_salt)
+        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt", "_parts")
 
     @cached_property
-    def _hot_keys(self) -> Stored:
-        fraction = min(1.0, _SAMPLED_PER_PART / ROWS_PER_PART)
-        parts = F.ceil(F.col("count") / (fraction * ROWS_PER_PART))
-        most_parts = 16 * shuffle_partitions(self.rows.sparkSession)
-        return store(
-            self.rows.select(F.struct(*self.keys).alias("_hot_key"))
-            .sample(fraction=fraction, seed=0)
-            .groupBy("_hot_key")
-            .count()
-            .where(parts > 1)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .select("_hot_key", F.least(parts, F.lit(most_parts)).alias("_parts"))
-        )
-
-    def _with_parts(self, frame: DataFrame) -> DataFrame:
-        # Structs compare their nulls as equal, so a null key is split like any other.
-        is_hot = F.struct(*self.keys) == F.col("_hot_key")
-        marked = frame.join(self._hot_keys.joinable, is_hot, "left")
-        return marked.drop("_hot_key").fillna({"_parts": 1})
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys(self.rows, self.keys)
 
 
 def join_lookup(

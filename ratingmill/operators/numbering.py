@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingmill.functions.literals import item_of
+from ratingmill.functions.planning import item_of
 from ratingmill.sources.scratch import Sized, store
 
 # monotonically_increasing_id puts the partition above the 33 bits of the row number.

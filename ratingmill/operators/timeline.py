@@ -4,13 +4,15 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingmill.functions.literals import item_of
+from ratingmill.functions.planning import item_of
+from ratingmill.operators.hot_keys import HotKeys
+from ratingmill.operators.joins import join_lookup
 
-# A product's timeline is cut into spans of 2**23 seconds, which is about 97 days.
-_SPAN_BITS = 23
+# A hot product's timeline is cut into spans of 2**18 seconds, which is about three days.
+_SPAN_BITS = 18
 
 
 class Running(NamedTuple):
@@ -27,57 +29,56 @@ class Running(NamedTuple):
 def with_running(
     rows: DataFrame, key: str, at: str, span_bits: int, aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """Add running aggregates to rows that are unique by `key` and the non-null integer `at`.
+    """Add running aggregates along the non-null integer `at`. Ties are neither earlier nor later.
 
-    A window over a key puts all its rows in one task. Here the timeline is cut into spans of
-    2**span_bits instead. A first window, over one row per span, finds what each span inherits from
-    the others. That is put in front of the span as an extra row, and each span is then a window
-    of its own.
+    Ordinary keys take a plain window. That would put all rows of a hot key in one task, so its
+    rows are merged per moment, and its timeline is cut into spans of 2**span_bits. A first window,
+    over one row per span, finds what each span inherits from the others. That is put in front of
+    the span as an extra row, and each span is then a window of its own.
     """
-    rows = rows.withColumns({name: running.value for name, running in aggregates.items()})
-    rows = rows.withColumn("_span", F.shiftright(at, span_bits))
-    spans = rows.groupBy(key, "_span").agg(
-        *(running.merge(name).alias(name) for name, running in aggregates.items())
-    )
-    across = _frames([key], "_span")
-    inherited = spans.withColumns(
-        {name: merge(name).over(across[over]) for name, (merge, _, over) in aggregates.items()}
-    )
-    within = _frames([key, "_span"], at)
-    results = {
-        name: F.first(name).over(within["earlier"])
-        if over == "all"
-        else merge(name).over(within[over])
-        for name, (merge, _, over) in aggregates.items()
-    }
-    together = rows.unionByName(inherited, allowMissingColumns=True)
-    return together.withColumns(results).where(F.isnotnull(at)).drop("_span")
-
-
-def with_statistics_before(moments: DataFrame) -> DataFrame:
-    """Each product's statistics as they stood just before each of its moments.
-
-    `moments` has one row per asin and unixReviewTime, with the review_count and rating_sum of that
-    second, which may be 0 and null. Adds prior_count, prior_avg, prior_latest and prior_oldest,
-    and the mean over all time as avg_note.
+    values = {name: running.value for name, running in aggregates.items()}
+    hot_keys = HotKeys(rows, [key])
+    if not hot_keys:
+        return _windowed(rows.withColumns(values), [key], at, aggregates)
+    ordinary, hot = hot_keys.split(rows)
+
+    merged = [running.merge(name).alias(name) for name, running in aggregates.items()]
+    span = F.shiftright(at, span_bits).alias("_span")
+    moments = hot.withColumns(values).groupBy(key, at).agg(*merged).select("*", span)
+    inherited = _windowed(moments.groupBy(key, "_span").agg(*merged), [key], "_span", aggregates)
+    # An aggregate over all rows is inherited whole, so a span's own rows add nothing to it.
+    whole = (name for name, running in aggregates.items() if running.over == "all")
+    spans = moments.drop(*whole).unionByName(inherited, allowMissingColumns=True)
+    answers = _windowed(spans, [key, "_span"], at, aggregates).where(F.isnotnull(at)).drop("_span")
+
+    plain = _windowed(ordinary.withColumns(values), [key], at, aggregates)
+    return plain.unionByName(join_lookup(hot, answers, [key, at]))
+
+
+def with_statistics_before(timeline: DataFrame) -> DataFrame:
+    """Add to each row its product's statistics as they stood just before its unixReviewTime.
+
+    These are prior_count, prior_avg, prior_latest and prior_oldest, beside the mean over all time,
+    avg_note. A row with a null rating is only a question: it gets statistics but isn't counted.
     """
-    count, rating_sum = F.col("review_count"), F.col("rating_sum")
-    reviewed_at = F.when(count > 0, F.col("unixReviewTime"))
+    rating = F.col("overall")
+    count = rating.isNotNull().cast("long")
+    reviewed_at = F.when(rating.isNotNull(), F.col("unixReviewTime"))
     aggregates = {
         "prior_count": Running(F.sum, count),
-        "prior_sum": Running(F.sum, rating_sum),
+        "prior_sum": Running(F.sum, rating),
         "prior_latest": Running(F.max, reviewed_at),
         "prior_oldest": Running(F.min, reviewed_at),
         "final_count": Running(F.sum, count, "all"),
-        "final_sum": Running(F.sum, rating_sum, "all"),
+        "final_sum": Running(F.sum, rating, "all"),
+    }
+    means = {
+        "prior_count": F.expr("coalesce(prior_count, 0)"),
+        "prior_avg": F.try_divide("prior_sum", "prior_count"),
+        "avg_note": F.try_divide("final_sum", "final_count"),
     }
-    return with_running(moments, "asin", "unixReviewTime", _SPAN_BITS, aggregates).withColumns(
-        {
-            "prior_count": F.expr("coalesce(prior_count, 0)"),
-            "prior_avg": F.try_divide("prior_sum", "prior_count"),
-            "avg_note": F.try_divide("final_sum", "final_count"),
-        }
-    )
+    sums = with_running(timeline, "asin", "unixReviewTime", _SPAN_BITS, aggregates)
+    return sums.withColumns(means).drop("prior_sum", "final_count", "final_sum")
 
 
 def with_cuts_passed(frame: DataFrame, at: str, cuts: Sequence[int], name: str) -> DataFrame:
@@ -94,13 +95,19 @@ def with_cuts_passed(frame: DataFrame, at: str, cuts: Sequence[int], name: str)
     return bucketed.withColumn(name, item_of([0, *passed.values()], F.col(name)).cast("int"))
 
 
-def _frames(partition: Sequence[str], order: str) -> dict[str, WindowSpec]:
-    """Window frames in which a row without a position comes first, whichever way they look."""
-    window = Window.partitionBy(*partition)
-    so_far = (Window.unboundedPreceding, -1)
-    return {
-        "earlier": window.orderBy(F.asc_nulls_first(order)).rowsBetween(*so_far),
-        # Spark evaluates a frame that runs to the end anew for each row, so the order is reversed.
-        "later": window.orderBy(F.desc_nulls_first(order)).rowsBetween(*so_far),
-        "all": window.orderBy(order).rowsBetween(so_far[0], Window.unboundedFollowing),
+def _windowed(
+    rows: DataFrame, partition: Sequence[str], at: str, aggregates: Mapping[str, Running]
+) -> DataFrame:
+    """Replace the aggregates' values by their results. A null `at` is both earlier and later."""
+    # A frame that ends one before the least bigint would overflow.
+    position = F.expr(f"if({at} = {-(2**63)}, {at} + 1, {at})")
+    forward = Window.partitionBy(*partition).orderBy(F.asc_nulls_first("_position"))
+    # Spark evaluates a frame that runs to the end anew for each row, so the order is reversed.
+    backward = Window.partitionBy(*partition).orderBy(F.desc_nulls_first("_position"))
+    frames = {
+        "earlier": forward.rangeBetween(Window.unboundedPreceding, -1),
+        "later": backward.rangeBetween(Window.unboundedPreceding, -1),
+        "all": forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
+    results = {name: merge(name).over(frames[over]) for name, (merge, _, over) in aggregates.items()}
+    return rows.withColumn("_position", position).withColumns(results).drop("_position")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingmill.functions.literals import item_of
+from ratingmill.functions.planning import item_of
 from ratingmill.functions.times import half_year, review_day
 from ratingmill.operators.numbering import number_rows
 from ratingmill.operators.ranking import best_first, top_per_run

@@ -15,11 +15,11 @@ from ratingmill.schema import RATING_FIELDS
 from ratingmill.sources.scratch import scratch_scope, store
 from ratingmill.sources.tables import KeyedTable
 
-# A review's edits are cut into spans of 2**30 microseconds, which is about 18 minutes.
+# A much-edited review's timeline is cut into spans of 2**30 microseconds, about 18 minutes.
 _SPAN_BITS = 30
 
 # Where a review's first version stands on its timeline: before any edit.
-_BEGINNING = -(2**63)
+_BEGINNING = -(2**62)
 
 
 def changing_edits(edits: DataFrame) -> DataFrame:

@@ -63,11 +63,14 @@ def first_reviews(reviews: DataFrame, summary: DataFrame, limit: int) -> DataFra
     """The first `limit` published rows: best product first, then newest and highest rating.
 
     The statistics cover all of a product's reviews, while ids number only the products that are
-    left. Since each product has a review, only the `limit` best products can contribute.
+    left. Since each product has a review, only the `limit` best products can contribute. Their
+    keys go into the scan as a filter, which lets it skip every other record.
     """
-    contenders = summary.orderBy(*best_first()).limit(limit)
+    contenders = store(summary.orderBy(*best_first()).limit(limit))
+    keys = [product.asin for product in contenders.frame.collect()]
+    theirs = reviews.where(F.col("asin").isin(keys)).select(*RATING_FIELDS)
     return (
-        join_lookup(reviews.select(*RATING_FIELDS), contenders, ["asin"])
+        join_lookup(theirs, contenders, ["asin"])
         .orderBy(*best_first(), F.desc("unixReviewTime"), F.desc("overall"))
         .limit(limit)
         .withColumn("game_id", F.dense_rank().over(Window.orderBy("asin")).cast("long"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingmill.functions.literals import item_of
+from ratingmill.functions.planning import item_of
 from ratingmill.operators.numbering import number_rows
 from ratingmill.operators.selection import rated_before
 from ratingmill.plans.backfill import with_first_run

@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +41,14 @@ def load_documents(
 
     Lines that are broken or have a bad time, key or rating go to `quarantine` with their raw text.
     """
-    checked = documents.check_documents(lines)
-    refused = checked.where(F.col("status") != documents.ACCEPTED)
-    quarantine.replace(refused.select("file_name", "doc", "status"))
-    return full_load(documents.accepted_reviews(checked), staging, destination, as_of)
+    # Both outputs come from one parse. A lost executor's share of it is simply parsed again.
+    checked = documents.check_documents(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        refused = checked.where(F.col("status") != documents.ACCEPTED)
+        quarantine.replace(refused.select("file_name", "doc", "status"))
+        return full_load(documents.accepted_reviews(checked), staging, destination, as_of)
+    finally:
+        checked.unpersist()
 
 
 def publish_arrays(

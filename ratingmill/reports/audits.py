@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.functions import json_values
+from ratingmill.functions.planning import once
 from ratingmill.functions.ratings import faults
 from ratingmill.functions.text import written_date
 from ratingmill.functions.times import epoch_seconds, utc_date
@@ -31,7 +32,7 @@ def audit_dates(reviews: DataFrame) -> DataFrame:
     time = F.col("unixReviewTime")
     dates = reviews.select(
         "_id",
-        written_date(F.col("reviewTime")).alias("text_date"),
+        once(written_date(F.col("reviewTime"))).alias("text_date"),
         F.when(time.between(0, _IMPLAUSIBLE_FROM - 1), utc_date(time)).alias("epoch_date"),
     )
     finding = (
@@ -127,8 +128,8 @@ def _examples_of_shapes(lines: DataFrame) -> DataFrame:
     shortened = F.regexp_replace(doc, _STRING_OR_LONG_NUMBER, "$1$2")
     texts = lines.select(F.when(doc.rlike("[0-9]{19}"), shortened).otherwise(doc).alias("text"))
     return (
-        documents.with_parsed(texts, F.col("text"), "record")
-        .where(json_values.is_object(record))
+        documents.with_record(texts, "text")
+        .where(record.isNotNull())
         .groupBy(F.unhex(F.sha2(F.schema_of_variant(record), 256)).alias("shape"))
         .agg(F.expr("count(*) AS documents"), F.expr("first(text) AS text"))
     )
@@ -136,7 +137,7 @@ def _examples_of_shapes(lines: DataFrame) -> DataFrame:
 
 def _fields_of(objects: DataFrame) -> DataFrame:
     """One row per field of some objects. A field that is an object itself keeps its text."""
-    parsed = documents.with_parsed(objects, F.col("text"), "record")
+    parsed = documents.with_record(objects, "text")
     fields = F.explode(json_values.fields(F.col("record"))).alias("name", "value")
     value = F.col("value")
     return parsed.select("shape", "documents", "path", fields).select(

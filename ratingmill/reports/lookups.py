@@ -51,26 +51,13 @@ def statistics_as_of(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     Joining requests to earlier reviews would multiply the two for a popular product. Instead each
     requested moment is put on the product's timeline, where running totals answer it.
     """
-    moment = ["asin", "unixReviewTime"]
-    asked = requests.select("request_id", "asin", epoch_seconds(F.col("as_of")).alias(moment[1]))
-    timeline = (
-        reviews.where(is_rated())
-        .select(*RATING_FIELDS)
-        .unionByName(asked.select(*moment), allowMissingColumns=True)
-        .dropna(subset=moment)
-        .groupBy(*moment)
-        .agg(
-            F.expr("count(overall) AS review_count"),
-            F.expr("sum(overall) AS rating_sum"),
-            F.expr("bool_or(overall IS NULL) AS is_asked"),
-        )
-    )
-    answers = (
-        with_statistics_before(timeline)
-        .where("is_asked")
-        .select(*moment, "prior_count", "prior_avg", "prior_latest", "prior_oldest")
-    )
-    return join_lookup(asked, answers, moment, "left", spread_by="request_id").selectExpr(
+    cutoff = epoch_seconds(F.col("as_of")).alias("unixReviewTime")
+    asked = requests.select("request_id", "asin", cutoff)
+    has_moment = F.expr("asin IS NOT NULL AND unixReviewTime IS NOT NULL")
+    rated = reviews.where(is_rated()).select(*RATING_FIELDS)
+    timeline = rated.unionByName(asked, allowMissingColumns=True).where(has_moment)
+    answered = with_statistics_before(timeline).where("request_id IS NOT NULL")
+    return answered.unionByName(asked.where(~has_moment), allowMissingColumns=True).selectExpr(
         "request_id",
         "asin",
         "coalesce(prior_count, 0) AS review_count",

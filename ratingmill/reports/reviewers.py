@@ -17,27 +17,42 @@ from ratingmill.operators.statistics import (
 from ratingmill.schema import LIST_LENGTH
 from ratingmill.sources.scratch import store
 
+# A sum of ratings beyond this is junk, and large enough to swallow ordinary ones added to it.
+_ABSURD_SUM = 1e12
 
-def with_peers(own_totals: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add to totals per reviewer and product what all others gave it: peer_count and peer_mean."""
-    products = reviews.groupBy("asin").agg(
-        F.expr("count(*) AS product_reviews"), F.expr("sum(overall) AS product_sum")
+
+def with_peers(own_totals: DataFrame) -> DataFrame:
+    """Add to totals per reviewer and product what all others gave it: peer_count and peer_mean.
+
+    Reviews without an author count as peers, and are then left out. The others' sum is the
+    product's less the reviewer's own. An absurd sum is kept apart, so that taking it off again
+    doesn't take the rest with it.
+    """
+    own_totals = store(own_totals).frame.selectExpr(
+        "*",
+        f"if(abs(rating_sum) < {_ABSURD_SUM}, rating_sum, 0) AS plain",
+        f"if(abs(rating_sum) < {_ABSURD_SUM}, 0, rating_sum) AS absurd",
+    )
+    products = own_totals.groupBy("asin").agg(
+        F.expr("sum(review_count) AS all_count"),
+        F.expr("sum(plain) AS all_plain"),
+        F.expr("sum(absurd) AS all_absurd"),
     )
+    peer_sum = F.expr("(all_plain - plain) + (all_absurd - absurd)")
     return (
-        join_lookup(own_totals, products, ["asin"], spread_by="reviewerID")
-        .withColumn("peer_count", F.expr("product_reviews - review_count"))
-        .withColumn("peer_mean", F.expr("try_divide(product_sum - rating_sum, peer_count)"))
-        .drop("product_reviews", "product_sum")
+        join_lookup(signed(own_totals), products, ["asin"], spread_by="reviewerID")
+        .withColumn("peer_count", F.expr("all_count - review_count"))
+        .withColumn("peer_mean", F.try_divide(peer_sum, "peer_count"))
+        .drop("plain", "absurd", "all_count", "all_plain", "all_absurd")
     )
 
 
 def profile_reviewers(reviews: DataFrame, as_of: int) -> DataFrame:
     """Each reviewer's activity and mean, beside what others gave the same products (peer_avg)."""
-    rated = rated_before(reviews, as_of)
-    own_totals = signed(rated).groupBy("reviewerID", "asin").agg(*totals())
+    own_totals = rated_before(reviews, as_of).groupBy("reviewerID", "asin").agg(*totals())
     compared = F.expr("sum(review_count) FILTER (WHERE peer_count > 0)")
     profiles = (
-        with_peers(own_totals, rated)
+        with_peers(own_totals)
         .groupBy("reviewerID")
         .agg(
             *merged_totals(),

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingmill.functions.times import review_day
-from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.selection import rated_before
 from ratingmill.operators.statistics import count_and_sum, mean_rating
 from ratingmill.operators.timeline import with_statistics_before
+from ratingmill.schema import RATING_FIELDS
 
 # Six calendar months are at least and at most this many days.
 _SHORTEST_HALF_YEAR, _LONGEST_HALF_YEAR = 181, 184
@@ -26,12 +26,9 @@ BOMBING_LOOKBACK = 30
 
 def with_prior_statistics(reviews: DataFrame, as_of: int) -> DataFrame:
     """Each review with its product's statistics just before it was written, and the final mean."""
-    rated = rated_before(reviews, as_of)
-    moment = ["asin", "unixReviewTime"]
-    statistics = ["prior_count", "prior_avg", "prior_latest", "avg_note"]
-    timeline = with_statistics_before(rated.groupBy(*moment).agg(*count_and_sum()))
-    enriched = join_lookup(rated, timeline.select(*moment, *statistics), moment, spread_by="_id")
-    return enriched.select("_id", "asin", *statistics)
+    rated = rated_before(reviews, as_of).select("_id", *RATING_FIELDS)
+    enriched = with_statistics_before(rated)
+    return enriched.select("_id", "asin", "prior_count", "prior_avg", "prior_latest", "avg_note")
 
 
 def trailing_ratings(reviews: DataFrame, as_of: int) -> DataFrame:

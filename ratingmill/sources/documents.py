@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingmill.functions import json_values
+from ratingmill.functions.planning import once
 from ratingmill.schema import EXCLUDED_FIELDS, RATING_FIELDS
 
 ACCEPTED = "accepted"
@@ -16,6 +17,8 @@ ACCEPTED = "accepted"
 # The declared fields that a document passes on to a snapshot, each with whatever type it has.
 PASSED_FIELDS = ("reviewerID", "reviewerName", "vote", "style", "image")
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of JSON Lines files, as file_name and doc. Large files are split among tasks."""
@@ -28,37 +31,27 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     return bodies.selectExpr("_metadata.file_path AS file_name", "value AS body")
 
 
-def with_parsed(frame: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add a text as a variant, null unless the whole text is exactly one strict JSON value.
-
-    Where an object repeats a name, the last value counts. Spark offers that only as a session
-    setting, which is turned on here.
-    """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value, so the text is put in an array in front of its own
-    # hash. That comes out as the second element only if the text was one value and no more.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return frame.withColumn("_sealed", _once(sealed)).withColumn(name, _once(value)).drop("_sealed")
+def with_record(frame: DataFrame, text: str) -> DataFrame:
+    """Add a text column parsed as `record`, which is null unless it is one strict JSON object."""
+    parsed = _with_parsed(frame, text, "variant")
+    return parsed.withColumn("record", _if_object("_parsed")).drop("_parsed")
 
 
 def check_documents(lines: DataFrame) -> DataFrame:
     """Add to each line (doc) its parsed record, its rating fields and a status.
 
     The status is the first that applies of malformed, bad_time, bad_key and bad_rating, or else
-    accepted. A rating field of the wrong type is null.
+    accepted. A rating field of the wrong type is null. Only a refused line keeps its raw text.
     """
     status = (
-        F.when(~json_values.is_object(F.col("record")), "malformed")
+        F.when(F.isnull("record"), "malformed")
         .when(F.isnull("unixReviewTime"), "bad_time")
         .when(F.isnull("asin"), "bad_key")
         .when(F.isnull("overall"), "bad_rating")
         .otherwise(ACCEPTED)
     )
-    records = with_parsed(lines, F.col("doc"), "record")
-    return with_rating_fields(records).withColumn("status", status)
+    checked = with_rating_fields(with_record(lines, "doc")).withColumn("status", status)
+    return checked.withColumn("doc", F.when(F.col("status") != ACCEPTED, F.col("doc")))
 
 
 def accepted_reviews(checked: DataFrame) -> DataFrame:
@@ -79,13 +72,12 @@ def unpack_arrays(bodies: DataFrame) -> DataFrame:
     The record is null for an element that is no object. A file that is empty, or isn't one
     complete array, keeps a single row without position and record.
     """
-    parsed = with_parsed(bodies, F.col("body"), "_array")
-    listed = parsed.withColumn("_array", _once(json_values.elements(F.col("_array"))))
     return (
-        listed.withColumn("readable", F.isnotnull("_array"))
-        .select("*", F.posexplode_outer("_array").alias("position", "record"))
-        .withColumn("record", F.when(json_values.is_object(F.col("record")), F.col("record")))
-        .drop("body", "_array")
+        _with_parsed(bodies, "body", "array<variant>")
+        .withColumn("readable", F.isnotnull("_parsed"))
+        .select("*", F.posexplode_outer("_parsed").alias("position", "record"))
+        .withColumn("record", _if_object("record"))
+        .drop("body", "_parsed")
     )
 
 
@@ -105,6 +97,22 @@ def with_rating_fields(records: DataFrame) -> DataFrame:
     return records.select("*", F.inline(F.array(typed)))
 
 
-def _once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(value))
+def _with_parsed(frame: DataFrame, text: str, as_type: str) -> DataFrame:
+    """Add a text column as _parsed, null unless all of it is one strict JSON value of the type.
+
+    Where an object repeats a name, the last value counts. Spark offers that only as a session
+    setting, which is turned on here.
+    """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value, so the text is put in an array in front of its own
+    # hash. That comes out as the second element only if the text was one value and no more.
+    seal = F.concat(F.lit("["), F.xxhash64(text), F.lit("]"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = F.from_json(sealed, f"array<{as_type}>", _STRICT)
+    value = F.when(F.to_json(F.get("_sealed", 1)) == seal, F.get("_sealed", 0))
+    frame = frame.withColumn("_sealed", once(parsed))
+    return frame.withColumn("_parsed", once(value)).drop("_sealed")
+
+
+def _if_object(column: str) -> Column:
+    return once(F.when(json_values.is_object(F.col(column)), F.col(column)))

@@ -78,7 +78,7 @@ def store(
     wanted = {"_rows": F.count("*"), "_row_bytes": F.max(_row_bytes(frame)), **(metrics or {})}
     observation = Observation()
     observed = frame.observe(observation, *(value.alias(name) for name, value in wanted.items()))
-    observed.write.parquet(folder)
+    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     measured = dict(observation.get)
     rows, row_bytes = measured.pop("_rows"), measured.pop("_row_bytes") or 0
     written = spark.read.schema(frame.schema).parquet(folder)

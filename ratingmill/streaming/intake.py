@@ -44,8 +44,7 @@ def route_documents(
     The lines have line_id, file_name and doc. Each is parsed once, and none can stop the stream.
     """
     is_accepted = F.col("status") == ACCEPTED
-    raw_text = F.when(~is_accepted, F.col("doc")).alias("doc")
-    checked = check_documents(lines).select("line_id", "file_name", raw_text, "status", *RATING_FIELDS)
+    checked = check_documents(lines).select("line_id", "file_name", "doc", "status", *RATING_FIELDS)
 
     def route(batch: Stored, delivery: str) -> None:
         quarantine.append(batch.frame.where(~is_accepted).drop(*RATING_FIELDS), delivery)

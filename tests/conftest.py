@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ratingmill.operators import joins
+from ratingmill.operators import hot_keys
 from ratingmill.session import build_session
 from ratingmill.sources import scratch
 from tests.awkward_data import write_awkward_tables
@@ -54,7 +54,7 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Take the paths meant for large data: no broadcasts, salted keys and many partitions."""
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 10)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -58,15 +58,15 @@ STATUSES = {
 
 def test_each_line_gets_the_first_status_that_applies(spark):
     expected = [(doc, status) for status, docs in STATUSES.items() for doc in docs]
-    checked = documents.check_documents(frame(spark, "doc string", expected))
-    assert_rows(checked.select("doc", "status"), expected)
+    lines = frame(spark, "line string", expected).selectExpr("line", "line AS doc")
+    assert_rows(documents.check_documents(lines).select("line", "status"), expected)
 
 
 def test_a_line_is_parsed_once_however_it_is_filtered(spark, tmp_path):
     (tmp_path / "export.jsonl").write_text(document())
     lines = documents.read_json_lines(spark, str(tmp_path))
     accepted = documents.accepted_reviews(documents.check_documents(lines))
-    assert plan_of(accepted.where("unixReviewTime < 5")).count("parseJson") == 1
+    assert plan_of(accepted.where("unixReviewTime < 5")).count("from_json") == 1
 
 
 def test_a_document_load_quarantines_raw_text_and_stages_the_other_fields(spark, tmp_path):

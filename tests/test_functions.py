@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingmill import run_time
 from ratingmill.functions import ratings, text, times
-from ratingmill.functions.literals import item_of
+from ratingmill.functions.planning import item_of
 from tests.builders import INFINITY, NAN, RATINGS, frame
 
 

@@ -79,9 +79,9 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark, monkeypatch):
     assert largest_partition_share(repeated) < 0.3
 
 
-def test_running_aggregates_carry_across_spans(spark, draw):
-    rows = [(key, at, draw.randrange(9)) for key in "ab" for at in draw.sample(range(-40, 40), 30)]
-    rows.append(("alone", 2**62, 1))
+def test_running_aggregates_of_hot_and_ordinary_keys(spark, draw, as_if_huge):
+    rows = [(key, draw.randrange(-40, 40), draw.randrange(9)) for key in "ab" * 60]
+    rows += [("b", -(2**63), 1), ("few", -(2**63), 1), ("few", 5, 2), ("few", 5, 3), ("one", 0, 1)]
     value = F.col("value")
     aggregates = {
         "earlier": Running(F.sum, value),
@@ -90,10 +90,11 @@ def test_running_aggregates_carry_across_spans(spark, draw):
     }
 
     def expected(key, at, own):
-        timeline = {t: v for k, t, v in rows if k == key}
-        earlier = [v for t, v in timeline.items() if t < at]
-        following = min((t for t in timeline if t > at), default=None)
-        return key, at, own, sum(earlier) if earlier else None, following, sum(timeline.values())
+        timeline = [(t, v) for k, t, v in rows if k == key]
+        earlier = [v for t, v in timeline if t < at]
+        following = min((t for t, _ in timeline if t > at), default=None)
+        total = sum(v for _, v in timeline)
+        return key, at, own, sum(earlier) if earlier else None, following, total
 
     timelines = frame(spark, "key string, at bigint, value bigint", rows)
     assert_rows(with_running(timelines, "key", "at", 3, aggregates), [expected(*r) for r in rows])
