@@ -1,4 +1,4 @@
-"""The command line: run a load, inspect a product, or write out a ready-made query."""
+"""Run a load or a stream, inspect a product, or write out a ready-made query or stored table."""
 
 import argparse
 import inspect
@@ -20,7 +20,9 @@ from ratingmill.schema import LIST_LENGTH, PREVIEW_LENGTH, REVIEW_SCHEMA
 from ratingmill.session import build_session
 from ratingmill.sources.dataset import read_collection
 from ratingmill.sources.snapshots import StagingArea
-from ratingmill.sources.tables import CatalogTable, ConnectorTable, Destination, Table
+from ratingmill.sources.tables import CatalogTable, ConnectorTable, Destination, KeyedTable, Table
+from ratingmill.streaming.launch import STREAMS, Launcher
+from ratingmill.streaming.runner import StreamOptions
 
 log = logging.getLogger(__name__)
 
@@ -55,18 +57,37 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count a product's reviews and show its newest."""
     preview = lookups.inspect(_source(spark, args), args.asin, args.show)
     for row in preview.orderBy("sample_no").collect():
         print(json.dumps(row.asDict(recursive=True), default=str))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the result of a ready-made query."""
     _destination(spark, args).replace(QUERIES[args.name](spark, args.data))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a stream over the files that have arrived, or keep it running with --interval."""
+    options = StreamOptions(args.checkpoint, args.interval, args.state_partitions)
+    inputs = {"as_of": args.as_of} if "as_of" in args else {}
+    if "source" in args:
+        inputs["history"] = _source(spark, args)
+    launcher = Launcher(spark, args.inbox, args.destination, options)
+    STREAMS[args.name](launcher, **inputs).awaitTermination()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the current rows of a stored table, for readers that don't use this library."""
+    table = KeyedTable(spark, args.table, args.key) if args.key else Table(spark, args.table)
+    _destination(spark, args).replace(table.read())
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = dict(args.source_option)
     declared = None if args.infer_schema else REVIEW_SCHEMA
-    return read_collection(spark, args.source, args.source_format, dict(args.source_option), declared)
+    return read_collection(spark, args.source, args.source_format, options, declared)
 
 
 def _destination(spark: SparkSession, args: argparse.Namespace) -> Destination:
@@ -81,60 +102,102 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratingmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
+    def command(name: str, run: Callable, about: Callable | None = None) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=_summary(about or run))
+        subparser.set_defaults(run=run)
+        return subparser
+
     for job_name, job in JOBS.items():
-        load = commands.add_parser(job_name, help=inspect.getdoc(job).splitlines()[0])
-        load.set_defaults(run=_load)
-        _add_source_arguments(load)
-        _add_load_arguments(load)
-        _add_destination_arguments(load)
-    commands.choices["daily_refresh"].add_argument(
-        "--limit", type=int, default=LIST_LENGTH, help="rows to publish, or 0 for all"
-    )
-
-    lookup = commands.add_parser("inspect_product", help="Count a product's reviews and show some.")
-    lookup.set_defaults(run=_inspect)
-    lookup.add_argument("asin", help="the product key")
-    lookup.add_argument("--show", type=int, default=PREVIEW_LENGTH, help="reviews to show")
-    _add_source_arguments(lookup)
-
-    query = commands.add_parser("query", help="Write the result of a ready-made query.")
-    query.set_defaults(run=_query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder with game_reviews.parquet and the feeds")
-    _add_destination_arguments(query)
+        _add_load_arguments(command(job_name, _load, about=job), job)
+    _add_inspect_arguments(command("inspect_product", _inspect))
+    _add_queries(command("query", _query))
+    _add_streams(command("stream", _stream))
+    _add_export_arguments(command("export", _export))
     return parser
 
 
-def _add_source_arguments(parser: argparse.ArgumentParser) -> None:
-    add = parser.add_argument_group("source").add_argument
-    add("--source", help="path of the collection; a database connector takes options instead")
-    add("--source-format", default="parquet", help="any Spark data source (default: parquet)")
-    add("--source-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
-    add("--infer-schema", action="store_true", help="let the source say which fields there are")
-
-
-def _add_load_arguments(parser: argparse.ArgumentParser) -> None:
-    add = parser.add_argument_group("load").add_argument
-    add("--as-of", type=_run_time, required=True, help="run time: ISO 8601 (UTC) or epoch seconds")
+def _add_load_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
+    add = parser.add_argument
+    _add_run_time(parser)
     add("--staging", required=True, help="folder for the snapshots")
     add("--compression", default="none", help="codec for the snapshot, such as gzip")
     add("--strict", action="store_true", help="refuse the load if any record is invalid")
     add("--allow-empty", action="store_true", help="publish even a table without rows")
     add("--resume", action="store_true", help="reuse what an earlier start of this run finished")
     add("--min-age-months", type=int, help="load only reviews at least this many months old")
+    if _takes(job, "limit"):
+        add("--limit", type=int, default=LIST_LENGTH, help="rows to publish, or 0 for all")
+    _add_source_arguments(parser)
+    _add_destination_arguments(parser)
+
+
+def _add_inspect_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("asin", help="the product key")
+    parser.add_argument("--show", type=int, default=PREVIEW_LENGTH, help="reviews to show")
+    _add_source_arguments(parser)
+
+
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in QUERIES.items():
+        query = names.add_parser(name, help=_summary(function))
+        query.add_argument("--data", required=True, help="folder with the input tables as Parquet")
+        _add_destination_arguments(query)
+
+
+def _add_streams(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, start in STREAMS.items():
+        stream = names.add_parser(name, help=_summary(start))
+        stream.add_argument("--inbox", required=True, help="folder with one folder per feed")
+        stream.add_argument("--checkpoint", required=True, help="folder for the saved progress")
+        stream.add_argument("--destination", required=True, help="folder of the output table")
+        stream.add_argument("--interval", help="keep running and look for files, like '5 minutes'")
+        stream.add_argument("--state-partitions", type=int, help="tasks that share the state")
+        if _takes(start, "as_of"):
+            _add_run_time(stream)
+        if _takes(start, "history"):
+            _add_source_arguments(stream)
+
+
+def _add_export_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", help="folder of the stored table")
+    parser.add_argument("--key", nargs="+", help="its key columns, if it is updated by key")
+    _add_destination_arguments(parser)
+
+
+def _add_run_time(parser: argparse.ArgumentParser) -> None:
+    about = "run time, from which on reviews don't count: ISO 8601 (UTC) or epoch seconds"
+    parser.add_argument("--as-of", type=_run_time, required=True, help=about)
+
+
+def _add_source_arguments(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("source").add_argument
+    add("--source", help="path of the collection; a database connector takes options instead")
+    add("--source-format", default="parquet", help="any Spark data source (default: parquet)")
+    add("--source-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
+    add("--infer-schema", action="store_true", help="let the source say which fields there are")
 
 
 def _add_destination_arguments(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("destination")
-    group.add_argument("--destination", required=True, help="table folder, or a connector's table")
-    kind = group.add_mutually_exclusive_group()
-    kind.add_argument("--view", help="also point a catalog view of this name at the table")
-    kind.add_argument("--sink-format", help="write through this Spark data source instead")
-    group.add_argument("--sink-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
+    add, add_one_of = group.add_argument, group.add_mutually_exclusive_group().add_argument
+    add("--destination", required=True, help="table folder, or a connector's table")
+    add_one_of("--view", help="also point a catalog view of this name at the table")
+    add_one_of("--sink-format", help="write through this Spark data source instead")
+    add("--sink-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("`", "").replace("%", "%%")
+
+
+def _takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
 
 
 def _run_time(text: str) -> int:
-    # Eight digits are an ISO date without hyphens, not a second in 1970.
+    # Eight digits are an ISO date without hyphens, not a second in the early 1970s.
     return int(text) if text.isdigit() and len(text) != 8 else to_epoch(text)
 
 

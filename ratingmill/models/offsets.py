@@ -69,7 +69,7 @@ def fit_offsets(reviews: DataFrame, sweeps: int, damping: float = 2) -> OffsetMo
 
 
 def adjust_for_bias(reviews: DataFrame, as_of: int, sweeps: int = 10) -> DataFrame:
-    """Each product's plain mean, beside its rating corrected for who reviewed it (adjusted_note)."""
+    """Each product's plain mean, and an adjusted_note that allows for who reviewed it."""
     rated = signed(rated_before(reviews, as_of))
     model = fit_offsets(rated, sweeps)
     plain = rated.groupBy("asin").agg(*count_and_sum())

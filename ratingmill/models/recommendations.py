@@ -38,11 +38,14 @@ def recommend(reviews: DataFrame, as_of: int, k: int = LIST_LENGTH) -> DataFrame
         signed(before(reviews, as_of)).groupBy("reviewerID", "asin").agg(age.alias("age")),
         {"demand": F.expr(f"sum(pow(0.5, age / {DEMAND_HALF_LIFE}))")},
     )
-    by_taste = join_lookup(owned.frame, _followers(owned.frame, k), ["asin"], spread_by="reviewerID")
+    followers = _followers(owned.frame, k)
+    by_taste = join_lookup(owned.frame, followers, ["asin"], spread_by="reviewerID")
+    # No sum of scores lifts a product that the reviewer already has out of minus infinity.
+    ruled_out = owned.frame.select("reviewerID", "asin", F.lit(float("-inf")).alias("score"))
     scores = (
         by_taste.selectExpr("reviewerID", "follower AS asin", "score")
         .union(_by_demand(owned, k))
-        .union(owned.frame.select("reviewerID", "asin", F.lit(float("-inf"))))
+        .union(ruled_out)
         .groupBy("reviewerID", "asin")
         .agg(F.expr("sum(score) AS score"))
         .where("score >= 0")

@@ -33,7 +33,7 @@ SIGN_WEIGHTS = {
     "disagreement": 1.5,
 }
 
-# A product with fewer other reviews than this is easy to boost, and has no consensus to depart from.
+# A product with fewer other reviews than this is easy to boost, and has no consensus.
 FEW_PEERS = 3
 
 # Stars between a reviewer's rating and their peers' mean from which they disagree.
@@ -62,9 +62,7 @@ def score_reviewers(reviews: DataFrame, as_of: int) -> DataFrame:
         deviations = (F.col(f"{sign}_share") - (mean or 0.0)) / (deviation or 1.0)
         points[sign] = weight * F.least(F.greatest(deviations, F.lit(0)), F.lit(MAX_DEVIATIONS))
     score = sum(points.values()) / (MAX_DEVIATIONS * sum(SIGN_WEIGHTS.values()))
-    strongest = F.greatest(
-        *(F.struct(value.alias("points"), F.lit(sign).alias("sign")) for sign, value in points.items())
-    )
+    strongest = F.greatest(*(F.struct(points[sign], F.lit(sign).alias("sign")) for sign in points))
     scored = measured.frame.withColumn("score", score)
     return scored.withColumn("main_sign", F.when(F.col("score") > 0, strongest["sign"]))
 
@@ -91,6 +89,7 @@ def _sign_shares(reviews: DataFrame, as_of: int) -> DataFrame:
         )
     )
     is_far = f"abs(rating_sum / review_count - peer_mean) >= {FAR_FROM_PEERS}"
+    disagrees = f"peer_count >= {FEW_PEERS} AND {is_far}"
     per_day = (
         with_peers(per_product)
         .groupBy("reviewerID", "review_day")
@@ -101,7 +100,7 @@ def _sign_shares(reviews: DataFrame, as_of: int) -> DataFrame:
             F.expr(f"sum(if(peer_count < {FEW_PEERS}, top_ratings, 0)) AS boost"),
             F.expr("sum(review_count - 1) AS repeat"),
             F.expr("sum(off_scale) AS off_scale"),
-            F.expr(f"sum(if(peer_count >= {FEW_PEERS} AND {is_far}, review_count, 0)) AS disagreement"),
+            F.expr(f"sum(if({disagrees}, review_count, 0)) AS disagreement"),
         )
     )
     shares = (

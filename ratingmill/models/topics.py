@@ -127,7 +127,7 @@ def explain_ratings(reviews: DataFrame, as_of: int) -> DataFrame:
 
 
 def _word_uses(reviews: DataFrame, passages: Column) -> DataFrame:
-    """One row per word of each review's passages, with all words of the passage and its position."""
+    """One row per word of each review's passages, with its position among the passage's words."""
     texts = over_all_cores(reviews.select("_id", "asin", "overall", "summary", "reviewText"))
     review = ("_id", "asin", "overall")
     return (

@@ -27,7 +27,7 @@ MIN_REPLAYS = 30
 
 REPLAYED_QUARTERS = 4
 
-# Kinds of product: whether the first review is under 120 days old, and how busy the last quarter was.
+# Kinds of product: whether it is under 120 days old, and how busy its last quarter was.
 _KIND = "int(age < 120) * 3 + int(last_quarter >= 3) + int(last_quarter >= 20)"
 
 # A younger product is taken to be this many days old, lest a review or two make a huge rate.
@@ -50,7 +50,10 @@ def forecast_next_quarter(reviews: DataFrame, as_of: int) -> DataFrame:
         .selectExpr("kind", "next_quarter", "posexplode(rates) AS (choice, rate)")
         .withColumn("lasting_share", F.expr(f"explode(array({shares}))"))
         .groupBy("kind", "choice", "lasting_share")
-        .agg(F.expr(f"sum(abs({_FORECAST} - next_quarter)) AS error"), F.expr("count(*) AS replays"))
+        .agg(
+            F.expr(f"sum(abs({_FORECAST} - next_quarter)) AS error"),
+            F.expr("count(*) AS replays"),
+        )
         .where(F.col("replays") >= MIN_REPLAYS)
         .groupBy("kind")
         .agg(F.expr("min(struct(error, choice, lasting_share)) AS best"))
@@ -104,5 +107,6 @@ def _views_at_quarter_starts(reviews: DataFrame, as_of: int) -> DataFrame:
             F.expr(f"array({rates}) AS rates"),
         )
         .where("age > 0")
-        .selectExpr("asin", "quarters_ago", f"{_KIND} AS kind", "rates", "last_quarter", "next_quarter")
+        .withColumn("kind", F.expr(_KIND))
+        .drop("age", "days_next")
     )

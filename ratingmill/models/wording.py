@@ -64,4 +64,5 @@ def _with_features(reviews: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_BUCKETS)
     # At unit length, a long review isn't more extreme than a short one in the same tone.
     scaling = Normalizer(inputCol="_counts", outputCol="features")
-    return scaling.transform(hashing.transform(reviews.withColumn("_words", words(review_wording()))))
+    worded = reviews.withColumn("_words", words(review_wording()))
+    return scaling.transform(hashing.transform(worded))

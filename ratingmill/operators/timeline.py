@@ -109,5 +109,7 @@ def _windowed(
         "later": backward.rangeBetween(Window.unboundedPreceding, -1),
         "all": forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
-    results = {name: merge(name).over(frames[over]) for name, (merge, _, over) in aggregates.items()}
+    results = {
+        name: running.merge(name).over(frames[running.over]) for name, running in aggregates.items()
+    }
     return rows.withColumn("_position", position).withColumns(results).drop("_position")

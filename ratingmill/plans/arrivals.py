@@ -16,6 +16,7 @@ from ratingmill.sources.scratch import scratch_scope, store
 from ratingmill.sources.tables import KeyedTable, Table, empty_frame
 
 _HISTORY = "history"
+_LEDGER_SCHEMA = "_id string, asin string, overall double, unixReviewTime bigint"
 
 
 def with_arrivals(reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -35,9 +36,7 @@ class RunningSummary:
         self.spark = spark
         self.as_of = as_of
         self.totals = KeyedTable(spark, f"{path}/totals", ["asin"])
-        self.ledger = Table(
-            spark, f"{path}/ledger", "_id string, asin string, overall double, unixReviewTime bigint"
-        )
+        self.ledger = Table(spark, f"{path}/ledger", _LEDGER_SCHEMA)
 
     def start(self, reviews: DataFrame) -> None:
         """Summarise the history. This is done once; a second call changes nothing."""

@@ -141,7 +141,7 @@ def top_lists(reviews: DataFrame, runs: Sequence[int], k: int = LIST_LENGTH) ->
 
 
 def list_spells(reviews: DataFrame, runs: Sequence[int], k: int = LIST_LENGTH) -> DataFrame:
-    """Each unbroken series of runs in which a product was among the k best of the last six months."""
+    """Each unbroken series of runs with a product among the k best of the last six months."""
     listed = top_per_run(six_month_standings(reviews, runs), len(runs), best_first(), k)
     # Along an unbroken series, the run's index and the product's listings go up in step.
     spell = F.col("run") - F.row_number().over(Window.partitionBy("asin").orderBy("run"))
@@ -159,4 +159,5 @@ def list_spells(reviews: DataFrame, runs: Sequence[int], k: int = LIST_LENGTH) -
 
 
 def _until_next_change(run_count: int) -> Column:
-    return F.lead("first_run", 1, run_count).over(Window.partitionBy("asin").orderBy("first_run")) - 1
+    changes = Window.partitionBy("asin").orderBy("first_run")
+    return F.lead("first_run", default=run_count).over(changes) - 1

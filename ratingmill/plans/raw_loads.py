@@ -105,7 +105,8 @@ def load_ragged_records(records: DataFrame, destination: Destination) -> dict[st
         raise ValueError(f"The records have more than {MAX_COLUMNS} different field names")
     columns = _column_names(name for name, _ in found)
     if columns:
-        values = (_typed(F.col("fields")[name], kinds).alias(columns[name]) for name, kinds in found)
+        fields = F.col("fields")
+        values = (_typed(fields[name], kinds).alias(columns[name]) for name, kinds in found)
         destination.replace(by_name.select(*values))
     return columns
 

@@ -88,7 +88,8 @@ def estimate_most_reviewed(
             F.expr(f"approx_top_k_accumulate(asin, {tracked}) AS sketch"),
         )
     )
-    merged = groups.agg(
+    # Merging no sketches is an error. With a key, even a constant one, no rows give no group.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     return (

@@ -101,7 +101,7 @@ def group_editions(reviews: DataFrame) -> DataFrame:
     time and whole text, so the texts aren't shuffled. Its keys are each linked to the least of
     them, not to one another, and groups follow those links through chains of any length.
     """
-    is_telling = F.expr("reviewerID IS NOT NULL AND unixReviewTime IS NOT NULL AND reviewText != ''")
+    is_telling = F.expr("isnotnull(reviewerID) AND isnotnull(unixReviewTime) AND reviewText != ''")
     content = F.concat_ws(" ", F.length("reviewerID"), "reviewerID", "unixReviewTime", "reviewText")
     digest = F.when(is_telling, F.unhex(F.sha2(content, 256))).alias("digest")
     keyed = store(reviews.where("asin IS NOT NULL").select("asin", digest)).frame

@@ -1,5 +1,6 @@
 WITH rated AS (
-    SELECT *, DATE '1970-01-01' + CAST(unixReviewTime // 86400 AS INTEGER) AS review_day FROM game_reviews
+    SELECT *, DATE '1970-01-01' + CAST(unixReviewTime // 86400 AS INTEGER) AS review_day
+    FROM game_reviews
     WHERE asin IS NOT NULL AND isfinite(overall) AND unixReviewTime BETWEEN 0 AND 1704067199
 ), months AS (
     SELECT asin, CAST(date_trunc('month', review_day) AS DATE) AS month_start,

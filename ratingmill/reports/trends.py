@@ -32,7 +32,7 @@ def with_prior_statistics(reviews: DataFrame, as_of: int) -> DataFrame:
 
 
 def trailing_ratings(reviews: DataFrame, as_of: int) -> DataFrame:
-    """On each day a product is reviewed, its count and mean over the six calendar months to then."""
+    """On each day a product is reviewed, its count and mean over the last six calendar months."""
     days = (
         rated_before(reviews, as_of, since=0)
         .groupBy("asin", review_day().alias("review_day"))

@@ -76,7 +76,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't alter the returned frame."""
-        return self.scan(self._current())
+        rows = self.scan(self._current())
+        if _REMOVED in rows.columns:
+            raise ValueError(f"{self.path} is updated by key, and has to be read with its keys")
+        return rows
 
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows that some versions wrote."""

@@ -15,7 +15,9 @@ from ratingmill.streaming.runner import StreamOptions, process_batches, write_ch
 LATEST_EDIT_KEYS = ("_id",)
 
 
-def keep_latest_edits(edits: DataFrame, latest: KeyedTable, options: StreamOptions) -> StreamingQuery:
+def keep_latest_edits(
+    edits: DataFrame, latest: KeyedTable, options: StreamOptions
+) -> StreamingQuery:
     """Keep a table keyed by LATEST_EDIT_KEYS at each edited review's deciding edit."""
     return write_changes(deciding_edits(edits), latest, options)
 
@@ -41,7 +43,8 @@ def match_quick_edits(
         "edit_type",
         "if(edit_type = 'delete', NULL, overall) AS overall",
     )
-    events = reviews.unionByName(changes, allowMissingColumns=True).dropDuplicates(["_id", "edit_id"])
+    both_feeds = reviews.unionByName(changes, allowMissingColumns=True)
+    events = both_feeds.dropDuplicates(["_id", "edit_id"])
     history = Table(arrivals.sparkSession, f"{options.checkpoint}/events", events.schema)
     in_time = (F.col("at") - F.col("stored_at")).between(0, within // timedelta(microseconds=1))
 

@@ -23,7 +23,8 @@ def stage_arrivals(
     """
     kept_fields = without_excluded_fields(arrivals).columns
     stored_day = utc_date(epoch_seconds(F.col("stored_at"))).alias("stored_day")
-    records = first_deliveries(before(arrivals, as_of), *kept_fields).select(*kept_fields, stored_day)
+    new_reviews = first_deliveries(before(arrivals, as_of), *kept_fields)
+    records = new_reviews.select(*kept_fields, stored_day)
     writer = records.writeStream.format("json").options(path=folder, **JSON_WRITE_OPTIONS)
     return start(arrivals.sparkSession, writer.partitionBy("stored_day"), options)
 

@@ -1,0 +1,86 @@
+"""Starting the streams by name, wired to folders.
+
+Files arrive as Parquet in a folder per feed under `inbox`, such as `inbox`/review_arrivals.
+`destination` is the folder of the output table. A stream with a second table keeps that in a
+folder inside it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from ratingmill.operators.selection import rated_before
+from ratingmill.plans.arrivals import RunningSummary
+from ratingmill.plans.enrichment import product_catalog
+from ratingmill.sources.dataset import TABLE_SCHEMAS
+from ratingmill.sources.tables import KeyedTable, Table
+from ratingmill.streaming import edits, intake, ratings, sittings
+from ratingmill.streaming.runner import StreamOptions, arriving_files
+
+
+class Launcher:
+    """Each public method starts one stream, or resumes it from the checkpoint in `options`."""
+
+    def __init__(self, spark: SparkSession, inbox: str, destination: str, options: StreamOptions):
+        self.spark = spark
+        self.inbox = inbox
+        self.destination = destination
+        self.options = options
+
+    def product_summary(self, as_of: int) -> StreamingQuery:
+        """Keep each product's count, mean and time span current, from game_reviews."""
+        summary = KeyedTable(self.spark, self.destination, ratings.SUMMARY_KEYS)
+        reviews = self._feed("game_reviews")
+        return ratings.keep_product_summary(reviews, summary, as_of, self.options)
+
+    def daily_ratings(self, as_of: int) -> StreamingQuery:
+        """Keep each product's count and mean per day current, from review_arrivals."""
+        days = KeyedTable(self.spark, self.destination, ratings.DAILY_KEYS)
+        return ratings.keep_daily_ratings(self._arrivals(), days, as_of, self.options)
+
+    def top_products(self, history: DataFrame, as_of: int) -> StreamingQuery:
+        """Keep the 15 best products of the history and review_arrivals current."""
+        summary = RunningSummary(self.spark, f"{self.destination}/summary", as_of)
+        summary.start(history)
+        return ratings.keep_best_products(self._arrivals(), summary, self._table(), self.options)
+
+    def enrich_arrivals(self, history: DataFrame, as_of: int) -> StreamingQuery:
+        """Give review_arrivals the ids and statistics of the full load at the run time."""
+        catalog = product_catalog(rated_before(history, as_of))
+        return ratings.enrich_arrivals(self._arrivals(), catalog, self._table(), self.options)
+
+    def stage_arrivals(self, as_of: int) -> StreamingQuery:
+        """Stage review_arrivals as JSON Lines, in a folder per day."""
+        return intake.stage_arrivals(self._arrivals(), self.destination, as_of, self.options)
+
+    def document_intake(self) -> StreamingQuery:
+        """Route review_documents to a typed table, or to the quarantine inside it."""
+        quarantine = Table(self.spark, f"{self.destination}/quarantine")
+        lines = self._feed("review_documents")
+        return intake.route_documents(lines, self._table(), quarantine, self.options)
+
+    def latest_edits(self) -> StreamingQuery:
+        """Keep each review's deciding edit current, from review_edits."""
+        latest = KeyedTable(self.spark, self.destination, edits.LATEST_EDIT_KEYS)
+        return edits.keep_latest_edits(self._feed("review_edits"), latest, self.options)
+
+    def quick_edits(self) -> StreamingQuery:
+        """List the review_edits that come within a day of their review in review_arrivals."""
+        changes = self._feed("review_edits")
+        return edits.match_quick_edits(self._arrivals(), changes, self._table(), self.options)
+
+    def reviewer_sittings(self) -> StreamingQuery:
+        """Keep each reviewer's sittings current, from review_arrivals."""
+        table = KeyedTable(self.spark, self.destination, sittings.SITTING_KEYS)
+        return sittings.keep_sittings(self._arrivals(), table, self.options)
+
+    def _feed(self, name: str) -> DataFrame:
+        return arriving_files(self.spark, f"{self.inbox}/{name}", TABLE_SCHEMAS[name])
+
+    def _arrivals(self) -> DataFrame:
+        return self._feed("review_arrivals")
+
+    def _table(self) -> Table:
+        return Table(self.spark, self.destination)
+
+
+STREAMS = {name: start for name, start in vars(Launcher).items() if not name.startswith("_")}

@@ -91,12 +91,15 @@ def process_batches(
 
 
 def _for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], output: Table, options: StreamOptions
+    stream: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    output: Table,
+    options: StreamOptions,
 ) -> StreamingQuery:
     spark = stream.sparkSession
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        # The query's id lasts as long as its checkpoint, whereas batch ids start over with a new one.
+        # Batch ids start over with a new checkpoint, which also gives the query a new id.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         delivery = f"{query_id}-{batch_id}"
         if output.holds(delivery):

@@ -108,7 +108,7 @@ def _review(draw: random.Random, review_id: str) -> dict:
         "verified": draw.choice([True, False, None]),
         "summary": draw.choice(["Fine", "", None, 'A "quote"\nand a line']),
         "reviewText": draw.choice([None, "", f"Text {draw.random()} \\   é"]),
-        "reviewerID": draw.choice([None, "", "R0", f"R{draw.randrange(90)}", f"R{draw.randrange(9)}"]),
+        "reviewerID": draw.choice([None, "", "R0", *(f"R{draw.randrange(n)}" for n in (90, 9))]),
         "reviewerName": draw.choice([None, "Guest"]),
         "vote": draw.choice(_VOTES),
         "style": draw.choice(_STYLES),
@@ -166,7 +166,8 @@ def _edits(draw: random.Random, reviews: list[dict], arrivals: list[dict]) -> li
             }
         )
     for number, review in enumerate(review for review in reviews if review["asin"] == "OLD"):
-        edits.append(edits[0] | {"edit_id": -1 - number, "edit_type": "delete", "_id": review["_id"]})
+        deletion = {"edit_id": -1 - number, "edit_type": "delete", "_id": review["_id"]}
+        edits.append(edits[0] | deletion)
     return edits + draw.choices(edits, k=30)
 
 
@@ -193,7 +194,7 @@ def _snapshot_files(draw: random.Random) -> list[dict]:
         bodies = [json.dumps(draw.choices(pool, k=40), indent=indent) for indent in (None, 2)]
         bodies += [json.dumps(pool[-6:]), "[]", "{}", bodies[0], bodies[0][:-1], bodies[0] + "]"]
         files += [(run, body) for body in bodies]
-    return [{"file_id": n, "logical_date": run, "body": body} for n, (run, body) in enumerate(files)]
+    return [{"file_id": n, "logical_date": at, "body": body} for n, (at, body) in enumerate(files)]
 
 
 def _requests(draw: random.Random) -> list[dict]:

@@ -50,7 +50,7 @@ STATUSES = {
         document(overall="+4"),
         document(time="01"),
     ],
-    "bad_time": ["{}", *(document(time=t) for t in ('"1"', "1.0", "1e3", "null", "true", str(2**63)))],
+    "bad_time": ["{}", *(document(time=t) for t in ('"1"', "1.0", "1e3", "null", "true", 2**63))],
     "bad_key": [document(asin=asin, overall="null") for asin in ("42", '["A"]', "{}", "null")],
     "bad_rating": [document(overall=o) for o in ('"4"', '"NaN"', "1e999", "true", "[4]", "null")],
 }

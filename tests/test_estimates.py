@@ -63,6 +63,11 @@ def test_most_reviewed_products(spark, data_dir, reviews):
         assert abs(estimate - counts[asin]) <= 0.001 * counts.sum()
 
 
+def test_no_reviews_have_no_most_reviewed_product(spark, awkward_dir):
+    nothing = read_reviews(spark, awkward_dir).where("asin IS NULL")
+    assert estimates.estimate_most_reviewed(nothing).collect() == []
+
+
 def test_sketches_hold_their_error_once_they_are_full(spark):
     total = 300_000
     reviews = spark.range(total).selectExpr(
@@ -75,7 +80,8 @@ def test_sketches_hold_their_error_once_they_are_full(spark):
     most_reviewed = dict(estimates.estimate_most_reviewed(reviews).collect())
     assert most_reviewed == pytest.approx({"hot": total / 3, "": total / 200}, abs=total / 1000)
     hot = reviews.where("asin = 'hot'")
-    assert estimates.estimate_reviewers(hot, total).first().reviewers == pytest.approx(100_000, 0.05)
+    reviewers = estimates.estimate_reviewers(hot, total).first().reviewers
+    assert reviewers == pytest.approx(total / 3, 0.05)
     assert estimates.estimate_reach(reviews, total).first().reviewers == pytest.approx(total, 0.05)
     quantiles = estimates.estimate_life_spans(hot, total).first()[2:]
     assert quantiles == pytest.approx((0.1 * total, 0.5 * total, 0.9 * total), abs=0.01 * total)

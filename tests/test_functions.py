@@ -42,7 +42,8 @@ def test_the_boundary_never_goes_back_and_lies_in_the_half_year_before(as_of, la
 def test_a_run_time_is_floored_and_taken_as_utc():
     assert run_time.to_epoch("2024-01-01T00:00:00.999") == 1704067200
     assert run_time.to_epoch("1969-12-31T23:59:59.5") == -1
-    assert run_time.to_epoch(datetime(2024, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))) == 1704067200
+    two_hours_east = timezone(timedelta(hours=2))
+    assert run_time.to_epoch(datetime(2024, 1, 1, 2, tzinfo=two_hours_east)) == 1704067200
     assert run_time.label_of(1704067200) == "20240101T000000"
 
 
@@ -110,7 +111,8 @@ def test_words_and_sentences_cover_any_script(spark):
         ["isn't", "größer", "橋"],
         [],
     ]
-    assert applied(spark, text.sentences, "string", ["One. Two!?\nThree"]) == [["One", " Two", "Three"]]
+    cut = applied(spark, text.sentences, "string", ["One. Two!?\nThree"])
+    assert cut == [["One", " Two", "Three"]]
 
 
 def test_item_of_is_null_beyond_the_list(spark):

@@ -77,10 +77,11 @@ def test_a_full_load_sets_invalid_rows_aside(spark, staging, table):
     found = full_load(frame(spark, RATINGS, REVIEWS + INVALID), staging, table, AS_OF)
     assert found == Validation(staged_rows=9, invalid_rows=3, missing_key=2, bad_rating=3)
     assert_rows(table.read(), PUBLISHED)
+    both_faults = "missing_key,non_finite_rating"
     assert_rows(
         staging.finished(AS_OF).quarantine().read(),
         [
-            ('{"asin":null,"overall":"NaN","unixReviewTime":1}', "missing_key,non_finite_rating", 2),
+            ('{"asin":null,"overall":"NaN","unixReviewTime":1}', both_faults, 2),
             ('{"asin":"0000000000","overall":null,"unixReviewTime":1}', "missing_rating", 1),
         ],
     )
@@ -127,12 +128,13 @@ def test_a_job_needs_a_known_name_and_a_destination_of_its_own(spark, reviews, s
         jobs.run_job("First_Load", AS_OF, reviews, staging, table)
     with pytest.raises(ValueError, match="needs a destination"):
         jobs.run_job("first_load", AS_OF, reviews, staging, None)
+    requests = frame(spark, JOB_RUN_SCHEMA, [])
     with pytest.raises(ValueError, match="of its own"):
-        jobs.run_latest(frame(spark, JOB_RUN_SCHEMA, []), reviews, staging, dict.fromkeys(jobs.JOBS, table))
+        jobs.run_latest(requests, reviews, staging, dict.fromkeys(jobs.JOBS, table))
     assert not Path(staging.root).exists()
 
 
-def test_only_the_newest_request_runs_and_a_refusal_stops_no_other(spark, reviews, staging, tmp_path):
+def test_the_newest_requests_run_even_if_one_is_refused(spark, reviews, staging, tmp_path):
     times = [("first_load", 1400000000), ("first_load", AS_OF + 0.5), ("daily_refresh", 5)]
     requests = [(0, job, "manual", datetime.fromtimestamp(time, UTC)) for job, time in times]
     tables = {job: Table(spark, str(tmp_path / job)) for job in jobs.JOBS}

@@ -45,7 +45,8 @@ def made_up(spark, rows):
 
 
 def test_predicted_ratings_beat_the_product_means(spark, sample_dir, past, future):
-    predicted = queries.predict_ratings(spark, sample_dir).toPandas().set_index("_id").predicted_note
+    result = queries.predict_ratings(spark, sample_dir).toPandas()
+    predicted = result.set_index("_id").predicted_note
     training = on_scale(past).dropna(subset=["asin", "reviewerID"])
     means = future.asin.map(training.groupby("asin").overall.mean()).fillna(training.overall.mean())
     assert sorted(predicted.index) == sorted(future.index)
@@ -61,7 +62,8 @@ def test_ratings_from_text_beat_the_overall_mean(spark, sample_dir, sample, past
         for review_id, rating in others.overall.items()
     }
     assert proposed.predicted_note.between(1, 5).all()
-    assert error(proposed.predicted_note, others) <= 0.8 * error(on_scale(past).overall.mean(), others)
+    overall_mean = on_scale(past).overall.mean()
+    assert error(proposed.predicted_note, others) <= 0.8 * error(overall_mean, others)
 
 
 def test_the_end_of_a_long_text_counts_and_no_text_is_no_error(spark):
@@ -92,7 +94,11 @@ def test_recommendations_beat_the_most_reviewed_products(spark, sample_dir, past
 
 def test_someone_who_has_nearly_everything_is_offered_the_rest(spark, as_if_huge):
     owned = {"all": range(40), "most": range(38), "one": [0], None: [99]}
-    rows = [{"reviewerID": r, "asin": f"P{n}", "unixReviewTime": -n} for r in owned for n in owned[r]]
+    rows = [
+        {"reviewerID": reviewer, "asin": f"P{n}", "unixReviewTime": -n}
+        for reviewer, products in owned.items()
+        for n in products
+    ]
     listed = recommendations.recommend(made_up(spark, rows), as_of=1).toPandas()
     assert listed.groupby("reviewerID").size().to_dict() == {"most": 2, "one": 15}
     assert set(listed[listed.reviewerID == "most"].asin) == {"P38", "P39"}
@@ -152,7 +158,7 @@ def test_topics_tell_praise_from_complaint_within_one_review(spark):
     planted = [
         {"overall": 2.0, "reviewText": "Lovely music, and yet dire servers. Simply dire."},
         {"overall": 3.0, "summary": "The servers are not lovely"},
-        {"overall": 4.0, "reviewText": "The music comes in the box. " + "1 " * 9000 + "Lovely music"},
+        {"overall": 4.0, "reviewText": f"The music comes in the box. {'1 ' * 9000}Lovely music"},
     ]
     reviews = made_up(spark, background + [row | {"asin": "X"} for row in planted])
     assert_rows(
@@ -177,9 +183,9 @@ def test_planted_manipulators_get_the_highest_scores(spark):
         for product in draw.sample(range(20), draw.randint(1, 8))
     ]
     raiders = [
-        {"reviewerID": f"raider{n}", "asin": f"P{p}", "overall": 1.0, "unixReviewTime": p * 99 * DAY}
+        {"reviewerID": f"raider{n}", "asin": target, "overall": 1.0, "unixReviewTime": day * DAY}
         for n in range(5)
-        for p in (1, 2)
+        for target, day in (("P1", 99), ("P2", 198))
     ]
     booster = [{"reviewerID": "booster", "asin": f"own{n}", "overall": 5.0} for n in range(6)]
     scored = suspicion.score_reviewers(made_up(spark, honest + raiders + booster), 1000 * DAY)

@@ -74,7 +74,8 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(spreading, "COPIES_PER_CHUNK", 10)
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
     counts = {"hot": 995, "exact": 10, "one": 1, "none": 0}
-    repeated = spreading.repeat_rows(frame(spark, "key string, n bigint", counts.items()), "n", 1006)
+    rows = frame(spark, "key string, n bigint", counts.items())
+    repeated = spreading.repeat_rows(rows, "n", total=sum(counts.values()))
     assert_rows(repeated, [(key, n + 1) for key, count in counts.items() for n in range(count)])
     assert largest_partition_share(repeated) < 0.3
 
@@ -109,19 +110,20 @@ def test_cuts_passed_counts_the_cuts_at_or_before(spark, cuts):
 
 def test_top_per_run_equals_ranking_each_run(spark, draw):
     runs, k = 300, 3
-    rows = [(name, draw.randrange(20), *sorted(draw.choices(range(runs), k=2))) for name in range(200)]
+    rows = [(n, draw.randrange(20), *sorted(draw.choices(range(runs), k=2))) for n in range(200)]
     standings = frame(spark, "name int, score int, first_run int, last_run int", rows)
     listed = top_per_run(standings, runs, [F.desc("score"), "name"], k)
     expected = []
     for run in range(runs):
-        present = sorted((-score, name) for name, score, first, last in rows if first <= run <= last)
+        present = sorted((-score, n) for n, score, first, last in rows if first <= run <= last)
         expected += [(run, place, name) for place, (_, name) in enumerate(present[:k], start=1)]
     assert_rows(listed.select("run", "place", "name"), expected)
 
 
 def components_of(spark, edges):
     groups = defaultdict(set)
-    for node, label in connected_components(frame(spark, "a string, b string", edges)).frame.collect():
+    labels = connected_components(frame(spark, "a string, b string", edges))
+    for node, label in labels.frame.collect():
         groups[label].add(node)
     return sorted(groups.values(), key=len)
 

@@ -1,4 +1,4 @@
-"""What makes the reports cheap at scale shows in their plans, so that it can't be lost unnoticed."""
+"""What makes the reports cheap at scale shows in their plans, and is pinned here."""
 
 import re
 
@@ -64,4 +64,5 @@ def test_reports_shuffle_no_more_than_they_must(spark, awkward_dir, query, expec
 
 
 def test_only_the_platform_is_read_of_the_style(spark, awkward_dir):
-    assert "style:struct<platform:string>" in plan_of(queries.platform_year_totals(spark, awkward_dir))
+    plan = plan_of(queries.platform_year_totals(spark, awkward_dir))
+    assert "style:struct<platform:string>" in plan

@@ -127,7 +127,7 @@ def test_a_snapshot_keeps_every_value_and_unknown_fields(spark, tmp_path, compre
 
 def test_a_snapshot_is_json_lines_with_explicit_nulls(spark, tmp_path):
     snapshot = StagingArea(spark, str(tmp_path)).stage(frame(spark, RATINGS, [(None, 4.0, 1)]), 2)
-    lines = [line for part in Path(snapshot.path).glob("*.json") for line in part.read_text().split()]
+    lines = "".join(part.read_text() for part in Path(snapshot.path).glob("*.json")).splitlines()
     assert list(map(json.loads, lines)) == [{"asin": None, "overall": 4.0, "unixReviewTime": 1}]
 
 

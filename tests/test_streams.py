@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from ratingmill import cli
 from ratingmill.plans.arrivals import RunningSummary
 from ratingmill.plans.enrichment import product_catalog
 from ratingmill.schema import ARRIVAL_SCHEMA, DOCUMENT_LINE_SCHEMA, EDIT_SCHEMA, EXCLUDED_FIELDS
@@ -84,7 +85,8 @@ def test_the_product_summary_survives_a_replayed_batch(spark, arrivals, options,
     ]
     for rows in deliveries:
         summary = KeyedTable(spark, output, ratings.SUMMARY_KEYS)
-        ratings.keep_product_summary(arrivals.deliver(rows), summary, AS_OF, options).awaitTermination()
+        stream = arrivals.deliver(rows)
+        ratings.keep_product_summary(stream, summary, AS_OF, options).awaitTermination()
         lose_last_commit(tmp_path)
     assert_rows(summary.read(), [("P", 2, 2.5, 900, -5), ("Q", 1, 4.0, 0, 0)])
     assert len(summary.versions()) == 2
@@ -108,17 +110,24 @@ def test_a_product_enters_the_list_when_another_falls(spark, arrivals, options,
     summary.start(frame(spark, REVIEWS, [("a", "P", 5.0, 0), ("b", "Q", 4.0, 0)]))
     best = Table(spark, output)
     for rows, leader in (([review("a", overall=1.0)], "P"), ([review("c", overall=1.0)], "Q")):
-        ratings.keep_best_products(arrivals.deliver(rows), summary, best, options, 1).awaitTermination()
+        stream = arrivals.deliver(rows)
+        ratings.keep_best_products(stream, summary, best, options, k=1).awaitTermination()
         assert_rows(best.read().select("place", "asin"), [(1, leader)])
 
 
 def test_arrivals_are_enriched_once(spark, arrivals, options, output, tmp_path):
     catalog = product_catalog(frame(spark, REVIEWS, [("x", "P", 3.0, 7)]))
     enriched = Table(spark, output)
-    for rows in ([review("a"), review("b", overall=None)], [review("a"), review("c", "new", 2.5, None)]):
-        ratings.enrich_arrivals(arrivals.deliver(rows), catalog, enriched, options).awaitTermination()
+    deliveries = [
+        [review("a"), review("b", overall=None)],
+        [review("a"), review("c", "new", 2.5, time=None)],
+    ]
+    for rows in deliveries:
+        stream = arrivals.deliver(rows)
+        ratings.enrich_arrivals(stream, catalog, enriched, options).awaitTermination()
         lose_last_commit(tmp_path)
-    assert_rows(enriched.read(), [("a", "P", 1, 3.0, 4, 7, 7), ("c", "new", None, None, 2, None, None)])
+    expected = [("a", "P", 1, 3.0, 4, 7, 7), ("c", "new", None, None, 2, None, None)]
+    assert_rows(enriched.read(), expected)
 
 
 def test_arrivals_are_staged_once_under_their_utc_day(spark, arrivals, options, output, tmp_path):
@@ -145,10 +154,12 @@ def test_documents_are_routed_once(spark, options, output, tmp_path):
     # A made-up document, and a copy that is cut off on purpose.
     sound = '{"asin": "A", "overall": 4, "unixReviewTime": 1}'
     for rows in ([(1, "one", sound), (2, "one", sound[:9])], [(3, "two", sound), (4, "two", "{}")]):
-        intake.route_documents(inbox.deliver(rows), accepted, quarantine, options).awaitTermination()
+        stream = inbox.deliver(rows)
+        intake.route_documents(stream, accepted, quarantine, options).awaitTermination()
         lose_last_commit(tmp_path)
     assert_rows(accepted.read(), [(1, "A", 4.0, 1), (3, "A", 4.0, 1)])
-    assert_rows(quarantine.read(), [(2, "one", sound[:9], "malformed"), (4, "two", "{}", "bad_time")])
+    refused = [(2, "one", sound[:9], "malformed"), (4, "two", "{}", "bad_time")]
+    assert_rows(quarantine.read(), refused)
 
 
 def test_the_latest_edit_wins_in_any_delivery_order(spark, edit_feed, options, output):
@@ -163,7 +174,7 @@ def test_the_latest_edit_wins_in_any_delivery_order(spark, edit_feed, options, o
     assert_rows(result, [("a", 1, True, None), ("b", 5, False, 1.0)])
 
 
-def test_quick_edits_match_whichever_comes_first(spark, arrivals, edit_feed, options, output, tmp_path):
+def test_quick_edits_match_in_either_order(spark, arrivals, edit_feed, options, output, tmp_path):
     matches = Table(spark, output)
     deliveries = [
         ([review("a")], [edit(1, "a", 0), edit(2, "b", 1440, "delete"), edit(3, "a", -1)]),
@@ -185,9 +196,10 @@ def test_quick_edits_match_whichever_comes_first(spark, arrivals, edit_feed, opt
 
 def test_a_late_review_unites_two_sittings(spark, arrivals, options, output, tmp_path):
     table = KeyedTable(spark, output, sittings.SITTING_KEYS)
+    just_too_late = review("d", overall=None, minute=90.001)
     deliveries = [
         [review("a", minute=0), review("b", overall=1.0, minute=60), review("x", reviewer=None)],
-        [review("a"), review("c", overall=NAN, minute=30), review("d", overall=None, minute=90.001)],
+        [review("a"), review("c", overall=NAN, minute=30), just_too_late],
     ]
     for rows in deliveries:
         sittings.keep_sittings(arrivals.deliver(rows), table, options).awaitTermination()
@@ -196,3 +208,17 @@ def test_a_late_review_unites_two_sittings(spark, arrivals, options, output, tmp
         "unix_seconds(last_at) - unix_seconds(first_at)", "review_count", "avg_note"
     )
     assert_rows(result, [(3600, 3, 2.5), (0, 1, None)])
+
+
+def test_the_command_line_runs_a_stream_and_exports_its_table(spark, output, tmp_path):
+    inbox = Inbox(spark, tmp_path / "game_reviews", ARRIVAL_SCHEMA)
+    folders = [f"--inbox={tmp_path}", f"--checkpoint={tmp_path}/saved", f"--destination={output}"]
+    stream = ["stream", "product_summary", *folders, "--as-of=9", "--state-partitions=1"]
+    for rating in (1.0, 4.0):
+        inbox.deliver([review("a", overall=rating)])
+        cli.main(stream, spark)
+    export = ["export", output, f"--destination={tmp_path}/copy", "--sink-format=orc"]
+    with pytest.raises(ValueError, match="updated by key"):
+        cli.main(export, spark)
+    cli.main([*export, "--key", "asin"], spark)
+    assert_rows(spark.read.orc(f"{tmp_path}/copy"), [("P", 2, 2.5, 0, 0)])

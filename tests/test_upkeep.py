@@ -26,7 +26,8 @@ def edits(spark, *rows):
 
 def test_a_running_summary_counts_each_review_once_despite_a_stop(spark, tmp_path, monkeypatch):
     summary = RunningSummary(spark, str(tmp_path), as_of=100)
-    summary.start(frame(spark, REVIEWS, [("a", "P", 4.0, 50), ("b", "Q", 1.0, 5), ("c", "P", NAN, 1)]))
+    history = [("a", "P", 4.0, 50), ("b", "Q", 1.0, 5), ("c", "P", NAN, 1)]
+    summary.start(frame(spark, REVIEWS, history))
     first = frame(spark, REVIEWS, [("d", "P", 2.0, 9), ("d", "P", 2.0, 9), ("c", "P", 5.0, 1)])
     second = frame(spark, REVIEWS, [("d", "P", 2.0, 9), ("e", "R", 3.0, 7), ("f", "Q", 3.0, 100)])
 
@@ -51,7 +52,8 @@ def test_a_running_summary_counts_each_review_once_despite_a_stop(spark, tmp_pat
 
 def test_an_older_edit_delivered_later_never_wins(spark, tmp_path):
     copy = ReviewCopy(spark, str(tmp_path))
-    copy.start(frame(spark, f"{REVIEWS}, reviewerID string", [(i, "P", 1.0, 1, "R") for i in "abcd"]))
+    originals = [(review_id, "P", 1.0, 1, "R") for review_id in "abcd"]
+    copy.start(frame(spark, f"{REVIEWS}, reviewerID string", originals))
     first = edits(
         spark,
         (1, 20, "delete", "a"),
@@ -92,13 +94,14 @@ def test_a_correction_writes_only_the_touched_products(spark, tmp_path):
     summary.replace(summarise_products(rated_before(reviews, 100)))
     changes = edits(spark, (1, 1, "delete", "b"), (2, 1, "replace", "c", "new", 4.0, 4))
     correct_summary(summary, reviews, changes, 100)
-    assert_rows(summary.read(), [("P", 1, 1.0, 1, 1), ("new", 1, 4.0, 4, 4), ("calm", 1, 3.0, 3, 3)])
+    corrected = [("P", 1, 1.0, 1, 1), ("new", 1, 4.0, 4, 4), ("calm", 1, 3.0, 3, 3)]
+    assert_rows(summary.read(), corrected)
     assert summary.scan(summary.versions()[-1:]).where("asin = 'calm'").isEmpty()
 
 
 def test_the_archive_touches_only_months_that_gain_reviews(spark, tmp_path):
     def reviews(**times):
-        rows = [{"_id": key, "unixReviewTime": time and to_epoch(time)} for key, time in times.items()]
+        rows = [{"_id": key, "unixReviewTime": at and to_epoch(at)} for key, at in times.items()]
         return frame(spark, REVIEW_SCHEMA, rows * 2)
 
     def data_files():
