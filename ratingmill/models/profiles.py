@@ -12,8 +12,8 @@ from ratingmill.sources.scratch import store
 from ratingmill.sources.tables import empty_frame
 
 # k-means can settle in a poor optimum, so it starts several times and the best fit is kept.
-STARTS = 2
-MAX_ITERATIONS = 12
+STARTS = 3
+MAX_ITERATIONS = 8
 
 _SHARES = [f"share_{star}" for star in STARS]
 
@@ -35,27 +35,22 @@ def cluster_products(reviews: DataFrame, as_of: int, clusters: int = 5) -> DataF
         schema = "asin string, review_count bigint, cluster_id int, distance double"
         return empty_frame(reviews.sparkSession, schema)
 
-    # Most products have a few reviews and share their profile with many, so each is fitted once.
-    profiles = store(products.frame.groupBy(*_SHARES).agg(F.expr("count(*) AS products"))).frame
-    as_vectors = VectorAssembler(inputCols=_SHARES, outputCol="features").transform
+    # Each product is a point of its own. Weighting distinct profiles would be less work, but
+    # the choice of starting centres ignores weights and then misses the crowded profiles.
+    points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(products.frame)
     # The block solver fails where there are fewer profiles than clusters.
-    k_means = KMeans(
-        k=clusters, weightCol="products", maxIter=MAX_ITERATIONS, tol=5e-3, solver="row"
-    )
-    fits = (k_means.setSeed(seed).fit(as_vectors(profiles)) for seed in range(STARTS))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    k_means = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=5e-3, solver="row")
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(STARTS))
+    assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     # The fitted centres lag one assignment behind, so the means are taken anew: a row per cluster.
     mean_stars = F.expr(" + ".join(f"{star} * mean_share_{star}" for star in STARS))
     centres = (
-        model.transform(as_vectors(profiles))
-        .groupBy("prediction")
-        .agg(*(F.expr(f"sum({s} * products) / sum(products) AS mean_{s}") for s in _SHARES))
+        assigned.groupBy("prediction")
+        .agg(*(F.avg(share).alias(f"mean_{share}") for share in _SHARES))
         .withColumn("cluster_id", F.row_number().over(Window.orderBy(-mean_stars, "prediction")))
     )
     distance = " + ".join(f"pow({share} - mean_{share}, 2)" for share in _SHARES)
-    return (
-        model.transform(as_vectors(products.frame))
-        .join(F.broadcast(centres), "prediction")
-        .selectExpr("asin", "review_count", "cluster_id", f"{distance} AS distance")
+    return assigned.join(F.broadcast(centres), "prediction").selectExpr(
+        "asin", "review_count", "cluster_id", f"{distance} AS distance"
     )

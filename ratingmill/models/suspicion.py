@@ -14,7 +14,7 @@ from ratingmill.operators.selection import rated_before
 from ratingmill.operators.statistics import count_and_sum
 from ratingmill.reports.reviewers import with_peers
 from ratingmill.reports.trends import POOR_RATING, bombed_days
-from ratingmill.schema import HIGHEST_RATING
+from ratingmill.schema import HIGHEST_RATING, RATING_FIELDS
 from ratingmill.sources.scratch import store
 
 # The signs, each a share of a reviewer's reviews, and their weights in the score:
@@ -69,7 +69,9 @@ def score_reviewers(reviews: DataFrame, as_of: int) -> DataFrame:
 
 def _sign_shares(reviews: DataFrame, as_of: int) -> DataFrame:
     rating = F.col("overall")
-    rated = rated_before(reviews, as_of).select(
+    # That a review was imported twice is not its author's doing.
+    distinct = rated_before(reviews, as_of).select("reviewerID", *RATING_FIELDS).distinct()
+    rated = distinct.select(
         "asin",
         "reviewerID",
         review_day().alias("review_day"),

@@ -61,8 +61,10 @@ def propose_ratings(reviews: DataFrame, as_of: int) -> DataFrame:
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_BUCKETS)
+    # A word counts once. Counts would make the rare words of a long text so faint, after scaling,
+    # that the solver hardly converges.
+    hashing = HashingTF(inputCol="_words", outputCol="_used", numFeatures=WORD_BUCKETS, binary=True)
     # At unit length, a long review isn't more extreme than a short one in the same tone.
-    scaling = Normalizer(inputCol="_counts", outputCol="features")
+    scaling = Normalizer(inputCol="_used", outputCol="features")
     worded = reviews.withColumn("_words", words(review_wording()))
     return scaling.transform(hashing.transform(worded))

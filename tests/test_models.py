@@ -1,5 +1,6 @@
 """Models against held-out reviews, and against patterns planted in made-up ones."""
 
+import os
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from ratingmill.models import profiles, queries, recommendations, suspicion, topics, volume, wording
 from ratingmill.run_time import months_before
-from ratingmill.schema import REVIEW_SCHEMA
+from ratingmill.schema import RATING_FIELDS, REVIEW_SCHEMA
 from ratingmill.sources.dataset import COLLECTION_END, RUN_TIME, read_reviews
 from tests.builders import RATINGS, frame
 from tests.comparison import assert_rows, assert_same_frames
@@ -104,9 +105,12 @@ def test_someone_who_has_nearly_everything_is_offered_the_rest(spark, as_if_huge
     assert set(listed[listed.reviewerID == "most"].asin) == {"P38", "P39"}
 
 
-def test_clusters_are_tighter_than_grouping_by_the_commonest_star(spark, sample_dir, past):
-    result = queries.cluster_rating_profiles(spark, sample_dir).toPandas().set_index("asin")
-    rated = on_scale(past)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_clusters_are_tighter_than_grouping_by_the_commonest_star(spark, size):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{size}"
+    result = queries.cluster_rating_profiles(spark, data_dir).toPandas().set_index("asin")
+    reviews = pd.read_parquet(f"{data_dir}/game_reviews.parquet", columns=list(RATING_FIELDS))
+    rated = on_scale(reviews[reviews.unixReviewTime < RUN_TIME])
     shapes = pd.crosstab(rated.asin, rated.overall.astype(int), normalize="index")
 
     def distances(groups):
@@ -188,9 +192,12 @@ def test_planted_manipulators_get_the_highest_scores(spark):
         for target, day in (("P1", 99), ("P2", 198))
     ]
     booster = [{"reviewerID": "booster", "asin": f"own{n}", "overall": 5.0} for n in range(6)]
-    scored = suspicion.score_reviewers(made_up(spark, honest + raiders + booster), 1000 * DAY)
+    reimported = [honest[0]] * 9
+    reviews = made_up(spark, honest + raiders + booster + reimported)
+    scored = suspicion.score_reviewers(reviews, 1000 * DAY)
     scores = scored.toPandas().set_index("reviewerID")
     assert len(scores) == 156
     assert scores.score.between(0, 1).all()
     assert set(scores.score.nlargest(6).index) == {"booster", *(f"raider{n}" for n in range(5))}
     assert scores.main_sign["raider0"] == "pile_on"
+    assert scores.repeat_share["R0"] == 0
