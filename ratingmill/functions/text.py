@@ -1,8 +1,18 @@
 """Readings of the text fields of a review. Junk gives a neutral value, never an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratingmill.schema import KEY_LENGTH
+
+# A product key consists of capitals and digits. These are what gets typed for them, and the spaces
+# that get pasted along. A full-width character lies a fixed distance above its ASCII form.
+_TYPED = string.ascii_letters + string.digits
+_FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _TYPED)
+_SPACES = " \t\r\n\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
+
 # The two forms of a written date, "07 4, 2023" and "2023-07-04", for the years 1970 to 2099.
 _YEAR = "(19[7-9][0-9]|20[0-9]{2})"
 _SPACED_DATE = r"\A([0-9]{1,2}) ([0-9]{1,2}), " + _YEAR + r"\z"
@@ -15,6 +25,13 @@ def helpful_votes(vote: Column) -> Column:
     return F.when(digits.rlike(r"\A[0-9]{1,18}\z"), digits.try_cast("long")).otherwise(0)
 
 
+def tidy_key(key: Column) -> Column:
+    """A product key as it was probably meant: in ASCII capitals, unspaced, with leading zeros."""
+    plain = F.translate(key, _TYPED + _FULL_WIDTH + _SPACES, _TYPED.upper() * 2)
+    is_number = plain.rlike(rf"\A[0-9]{{1,{KEY_LENGTH}}}\z")
+    return F.when(is_number, F.lpad(plain, KEY_LENGTH, "0")).otherwise(plain)
+
+
 def written_date(text: Column) -> Column:
     """The date that a text names, or null unless the whole text is a real day in a known form."""
     return (

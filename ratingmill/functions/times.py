@@ -3,10 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratingmill.run_time import to_epoch
 from ratingmill.schema import RECENT_MONTHS
 
 SECONDS_PER_DAY = 86_400
 
+# An epoch time from here on is taken for a mistake, such as milliseconds.
+IMPLAUSIBLE_FROM = to_epoch("2100-01-01")
+
 
 def epoch_seconds(instant: Column) -> Column:
     """A timestamp floored to whole epoch seconds."""
@@ -18,6 +22,11 @@ def utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
 
 
+def midnight_of(day: Column) -> Column:
+    """The epoch second at which a date begins in UTC."""
+    return F.unix_date(day).cast("long") * SECONDS_PER_DAY
+
+
 def utc_month(seconds: Column) -> Column:
     """The UTC month of an epoch second, written like 2023-07."""
     return utc_date(seconds).cast("string").substr(1, 7)
@@ -30,7 +39,7 @@ def review_day() -> Column:
 
 def months_back(seconds: Column, months: int = RECENT_MONTHS) -> Column:
     """UTC midnight some calendar months earlier, the day clamped to that month's length."""
-    return F.unix_date(F.add_months(utc_date(seconds), -months)).cast("long") * SECONDS_PER_DAY
+    return midnight_of(F.add_months(utc_date(seconds), -months))
 
 
 def half_year(day: Column) -> Column:

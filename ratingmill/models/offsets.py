@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.functions.ratings import clamp_to_scale, is_on_scale
-from ratingmill.operators.joins import LookupJoin, join_lookup
+from ratingmill.operators.joins import RepeatedJoin, join_lookup
 from ratingmill.operators.selection import rated_before, signed
 from ratingmill.operators.statistics import count_and_sum, mean_rating
 from ratingmill.schema import MIDDLE_RATING
 from ratingmill.sources.scratch import Sized, store
 
-# The offsets are written after this many updates, which bounds both the plan and the lost work.
-_UPDATES_PER_WRITE = 6
-
 
 @dataclass(frozen=True)
 class OffsetModel:
@@ -48,24 +45,22 @@ def fit_offsets(reviews: DataFrame, sweeps: int, damping: float = 2) -> OffsetMo
         raise ValueError("Fitting takes at least one sweep")
     ratings = store(reviews.select("asin", "reviewerID", "overall"), {"mean": F.avg("overall")})
     mean = ratings.metrics["mean"] if ratings.rows else MIDDLE_RATING
-    other_key = {"asin": "reviewerID", "reviewerID": "asin"}
-    joins = {key: LookupJoin(ratings.frame, [key], other) for key, other in other_key.items()}
     unexplained = F.col("overall") - mean - F.col("offset")
     new_offset = (F.sum(unexplained) / (F.count("*") + damping)).alias("offset")
 
-    offsets: dict[str, Sized] = {}
-    for update, key in enumerate(["asin", "reviewerID"] * sweeps):
-        other = other_key[key]
-        if other in offsets:
-            explained = joins[other].to(offsets[other])
-        else:
-            explained = ratings.frame.withColumn("offset", F.lit(0.0))
-        updated = explained.groupBy(key).agg(new_offset)
-        if key not in offsets or update % _UPDATES_PER_WRITE == 0:
-            offsets[key] = store(updated)
-        else:
-            offsets[key] = offsets[key].bounding(updated)
-    return OffsetModel(mean, offsets["asin"], offsets["reviewerID"])
+    with (
+        RepeatedJoin(ratings.frame, ["asin"], spread_by="reviewerID") as by_product,
+        RepeatedJoin(ratings.frame, ["reviewerID"], spread_by="asin") as by_reviewer,
+    ):
+        unadjusted = ratings.frame.withColumn("offset", F.lit(0.0))
+        products = store(unadjusted.groupBy("asin").agg(new_offset))
+        reviewers = store(by_product.to(products).groupBy("reviewerID").agg(new_offset))
+        # One write per sweep cuts the lineage, and the number of reviewers is known by now.
+        for _ in range(sweeps - 1):
+            products = store(by_reviewer.to(reviewers).groupBy("asin").agg(new_offset))
+            updated = by_product.to(products).groupBy("reviewerID").agg(new_offset)
+            reviewers = reviewers.bounding(updated)
+    return OffsetModel(mean, products, reviewers)
 
 
 def adjust_for_bias(reviews: DataFrame, as_of: int, sweeps: int = 10) -> DataFrame:

@@ -6,41 +6,43 @@ from ratingmill.models import offsets, profiles, recommendations, suspicion, top
 from ratingmill.sources.dataset import RUN_TIME, read_reviews
 
 
-def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def bias_adjusted_ratings(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Product ratings corrected for reviewers who are always harsh or always generous."""
-    return offsets.adjust_for_bias(read_reviews(spark, data_dir), RUN_TIME)
+    return offsets.adjust_for_bias(read_reviews(spark, data_dir), as_of)
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The rating to expect of each review from the run time on, given its product and author."""
-    return offsets.predict_later_ratings(read_reviews(spark, data_dir), RUN_TIME)
+    return offsets.predict_later_ratings(read_reviews(spark, data_dir), as_of)
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_products(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """For every reviewer, 15 products that they haven't reviewed yet."""
-    return recommendations.recommend(read_reviews(spark, data_dir), RUN_TIME)
+    return recommendations.recommend(read_reviews(spark, data_dir), as_of)
 
 
-def rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_from_text(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """A rating read from the wording, for reviews with a bad rating and for later ones."""
-    return wording.propose_ratings(read_reviews(spark, data_dir), RUN_TIME)
+    return wording.propose_ratings(read_reviews(spark, data_dir), as_of)
 
 
-def cluster_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_rating_profiles(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Products in five groups by the shape of their ratings."""
-    return profiles.cluster_products(read_reviews(spark, data_dir), RUN_TIME)
+    return profiles.cluster_products(read_reviews(spark, data_dir), as_of)
 
 
-def forecast_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_review_volume(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """How many reviews each product will get in the quarter after the run."""
-    return volume.forecast_next_quarter(read_reviews(spark, data_dir), RUN_TIME)
+    return volume.forecast_next_quarter(read_reviews(spark, data_dir), as_of)
 
 
-def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_topics(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """What each product is praised and criticised for, and how that pulls on its mean."""
-    return topics.explain_ratings(read_reviews(spark, data_dir), RUN_TIME)
+    return topics.explain_ratings(read_reviews(spark, data_dir), as_of)
 
 
-def suspicious_reviewer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_reviewer_scores(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """Each reviewer's signs of rating manipulation, and a score that combines them."""
-    return suspicion.score_reviewers(read_reviews(spark, data_dir), RUN_TIME)
+    return suspicion.score_reviewers(read_reviews(spark, data_dir), as_of)

@@ -43,6 +43,10 @@ NOT_NOUNS = ("best", "first", "last", "least", "next", "one", "second", "whole",
 # One of these within the two words before an opinion turns it around.
 NEGATIONS = ("aren't", "hardly", "isn't", "never", "no", "not", "wasn't", "weren't")
 
+# A lower bound on the number of products, which is close for a few: each sets one of 64 bits.
+# Unlike Spark's sketches it stays in generated code, where a text isn't copied for each word.
+_LEAST_PRODUCTS = "bit_count(bit_or(shiftleft(1L, pmod(hash(asin), 64))))"
+
 
 class Lexicon(NamedTuple):
     """The topics, and a table of the opinions: word and tone, which is 1 or -1."""
@@ -63,7 +67,7 @@ def learn_lexicon(reviews: DataFrame) -> Lexicon:
         .groupBy("word")
         .agg(
             F.expr("count(*) AS uses"),
-            F.expr("approx_count_distinct(asin, 0.1) AS products"),
+            F.expr(f"{_LEAST_PRODUCTS} AS products"),
             (follows_the & ~word.isin(*NOT_NOUNS)).alias("is_noun"),
             shift.alias("shift"),
         )
@@ -80,11 +84,14 @@ def learn_lexicon(reviews: DataFrame) -> Lexicon:
 def judgements(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per review and topic that it has an opinion on, with the net tone of those."""
     offsets = (side * distance for distance in range(1, REACH + 1) for side in (1, -1))
-    nearest_first = F.array(*map(_neighbour, offsets))
-    topic = F.get(F.filter(nearest_first, lambda word: word.isin(lexicon.topics)), 0)
     is_negated = _neighbour(-1).isin(*NEGATIONS) | _neighbour(-2).isin(*NEGATIONS)
-    tone = F.when(is_negated, -F.col("tone")).otherwise(F.col("tone"))
-    uses = _word_uses(reviews, sentences(review_wording()))
+    uses = (
+        _word_uses(reviews, sentences(review_wording()))
+        .withColumns({"nearby": F.array(*map(_neighbour, offsets)), "is_negated": is_negated})
+        .drop("words")
+    )
+    topic = F.get(F.filter("nearby", lambda word: word.isin(lexicon.topics)), 0)
+    tone = F.expr("if(is_negated, -tone, tone)")
     return (
         join_lookup(uses, lexicon.opinions, ["word"], spread_by="_id")
         .select("_id", "asin", "overall", tone.alias("tone"), once(topic).alias("topic"))

@@ -6,40 +6,32 @@ Each pass is written to the shared checkpoint folder, so a lost executor costs p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingmill.operators.joins import LookupJoin, join_lookup
-from ratingmill.sources.scratch import Sized, store
+from ratingmill.operators.joins import RepeatedJoin, join_lookup
+from ratingmill.sources.scratch import Sized, Stored, store
 
 
 def connected_components(edges: DataFrame) -> Sized:
-    """A label for each node of the edges (a, b) that is linked to another: node and label.
+    """Each node of the edges (a, b) with the least node that it is connected to: node and label.
 
-    Nodes get the same label exactly if they are connected. In each pass every node takes as its
-    label the neighbour, or itself, with the least hash, and nodes with one label are merged. As
-    the hash changes with each pass, any graph is expected to lose a fixed share of its nodes, so
-    even a long chain takes only logarithmically many passes. This is the randomised contraction
-    of Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
+    The least nodes themselves have no row. A node's parent is its least neighbour, if that is less
+    than itself. In each pass the edge to a node's parent moves on to the grandparent, and any
+    other edge moves to the parents of its ends, until only stars are left. Edges never multiply,
+    and a chain is halved by each pass. These are the connect, shortcut and alter steps of Liu and
+    Tarjan, "Simple concurrent labeling algorithms for connected components" (2019).
     """
-    steps: list[Sized] = []
-    remaining = store(_simplified(edges))
-    while remaining.rows:
-        arcs = remaining.frame.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        draws = (
-            F.struct(F.xxhash64(F.lit(len(steps)), end).alias("draw"), F.col(end).alias("label"))
-            for end in ("node", "other")
+    links = _store_links(edges.withColumn("moved", F.lit(True)))
+    while links.metrics["moved"]:
+        parents = links.bounding(links.frame.groupBy("node").agg(F.min("label").alias("parent")))
+        onward = parents.bounding(parents.frame.selectExpr("node AS label", "parent AS onward"))
+        joined = join_lookup(links.frame, parents, ["node"], spread_by="label")
+        moved = join_lookup(joined, onward, ["label"], "left", spread_by="node").selectExpr(
+            "if(label = parent, node, parent) AS a",
+            "coalesce(onward, label) AS b",
+            "label != parent OR onward IS NOT NULL AS moved",
         )
-        step = store(arcs.groupBy("node").agg(F.min(F.least(*draws))["label"].alias("label")))
-        steps.append(step)
-        merged = _relabelled(_relabelled(remaining.frame, "a", "b", step), "b", "a", step)
-        previous, remaining = remaining, store(_simplified(merged))
+        previous, links = links, _store_links(moved)
         previous.release()
-    if not steps:
-        return remaining.bounding(remaining.frame.toDF("node", "label"))
-
-    # Composing from the last and smallest step back reads each step once.
-    labels = steps.pop()
-    for step in reversed(steps):
-        labels = step.bounding(_relabelled(step.frame, "label", "node", labels))
-    return store(labels.frame)
+    return links.bounding(links.frame.drop("moved"))
 
 
 def core_edges(edges: DataFrame, left: str, right: str, k: int) -> DataFrame:
@@ -49,26 +41,25 @@ def core_edges(edges: DataFrame, left: str, right: str, k: int) -> DataFrame:
     left. Only the degrees are rewritten in a pass: the edges are scanned for the nodes that just
     fell out, and their neighbours lose one each. So `edges` should be cheap to read again.
     """
-    degree = F.col("degree")
-    count_thin = {"thin": F.count_if(degree < k)}
+    count_thin = {"thin": F.count_if(F.col("degree") < k)}
     arcs = edges.selectExpr(
         f"stack(2, true, {left}, {right}, false, {right}, {left}) AS (on_left, node, other)"
     )
-    arcs_from = LookupJoin(arcs, ["on_left", "node"], spread_by="other")
     nodes = store(arcs.groupBy("on_left", "node").agg(F.count("*").alias("degree")), count_thin)
-    while nodes.metrics["thin"]:
-        thin = nodes.bounding(nodes.frame.where(f"degree < {k}"), rows=nodes.metrics["thin"])
-        losses = arcs_from.to(thin, "left_semi").selectExpr("NOT on_left", "other", "-1")
-        # A node that fell out before has only losses, so its sum is negative.
-        degrees = (
-            nodes.frame.where(f"degree >= {k}")
-            .union(losses)
-            .groupBy("on_left", "node")
-            .agg(F.expr("sum(degree) AS degree"))
-            .where("degree > 0")
-        )
-        previous, nodes = nodes, store(degrees, count_thin)
-        previous.release()
+    with RepeatedJoin(arcs, ["on_left", "node"], spread_by="other") as arcs_from:
+        while nodes.metrics["thin"]:
+            thin = nodes.bounding(nodes.frame.where(f"degree < {k}"), rows=nodes.metrics["thin"])
+            losses = arcs_from.to(thin, "left_semi").selectExpr("NOT on_left", "other", "-1")
+            # A node that fell out before has only losses, so its sum is negative.
+            degrees = (
+                nodes.frame.where(f"degree >= {k}")
+                .union(losses)
+                .groupBy("on_left", "node")
+                .agg(F.expr("sum(degree) AS degree"))
+                .where("degree > 0")
+            )
+            previous, nodes = nodes, store(degrees, count_thin)
+            previous.release()
 
     for side, end, other in (("on_left", left, right), ("NOT on_left", right, left)):
         kept = nodes.bounding(nodes.frame.where(side).selectExpr(f"node AS {end}"))
@@ -76,12 +67,11 @@ def core_edges(edges: DataFrame, left: str, right: str, k: int) -> DataFrame:
     return edges
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _relabelled(frame: DataFrame, column: str, other: str, labels: Sized) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    lookup = labels.bounding(labels.frame.selectExpr(f"node AS {column}", "label AS _label"))
-    joined = join_lookup(frame, lookup, [column], "left", spread_by=other)
-    return joined.withColumn(column, F.coalesce("_label", column)).select(frame.columns)
+def _store_links(edges: DataFrame) -> Stored:
+    """The distinct edges, each from its greater end (node) to its lesser (label)."""
+    links = (
+        edges.where("a != b")
+        .groupBy(F.expr("greatest(a, b) AS node"), F.expr("least(a, b) AS label"))
+        .agg(F.expr("bool_or(moved) AS moved"))
+    )
+    return store(links, {"moved": F.count_if("moved")})

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.operators.spreading import shuffle_partitions
 from ratingmill.sources.scratch import store
 
+# The column that says to which part of its key a row belongs.
+SALT = "_salt"
+
 # A key is hot from this many rows on, and is then split into parts of about this size.
 ROWS_PER_PART = 20_000
 
@@ -45,12 +48,24 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self._found.rows > 0
 
-    def with_parts(self, frame: DataFrame) -> DataFrame:
-        """Add _parts: into how many parts the row's key is to be split, 1 unless it is hot."""
-        marked = frame.join(self._found.joinable, self._key == F.col("_hot_key"), "left")
-        return marked.drop("_hot_key").fillna({"_parts": 1})
-
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of hot ones."""
         hot, is_hot = self._found.joinable, self._key == F.col("_hot_key")
         return frame.join(hot, is_hot, "left_anti"), frame.join(hot, is_hot, "left_semi")
+
+    def salted(self, frame: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """Add SALT, which deals the rows of a hot key into parts and is 0 for any other key.
+
+        `spread_by` names a column that varies within a key. Without one, a hot key's rows stay
+        spread as they are over the input partitions. Either way a retried task salts as before.
+        """
+        spread = F.col(spread_by) if spread_by else F.spark_partition_id()
+        return self._with_salt(frame, F.pmod(F.xxhash64(spread), "_parts"))
+
+    def copied(self, frame: DataFrame) -> DataFrame:
+        """Each row once for every SALT that its key has."""
+        return self._with_salt(frame, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(self._found.joinable, self._key == F.col("_hot_key"), "left")
+        return marked.fillna({"_parts": 1}).withColumn(SALT, salt).drop("_hot_key", "_parts")

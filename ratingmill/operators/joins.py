@@ -1,69 +1,79 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from contextlib import AbstractContextManager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ratingmill.operators.hot_keys import HotKeys
-from ratingmill.sources.scratch import Sized, sized, store
+from ratingmill.operators.hot_keys import SALT, HotKeys
+from ratingmill.operators.spreading import shuffle_partitions
+from ratingmill.sources.scratch import Sized, measure, sized
 
 
-class LookupJoin:
-    """Joins one large table to lookups that hold a few rows per key at most.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame | Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Join a large table to a lookup with few rows per key: inner, left, left_semi or left_anti.
 
     A lookup that is measured to be small is broadcast, so the large table isn't shuffled at all.
-    Otherwise the rows of each hot key are salted into parts, and the lookup's rows for that key
-    are copied to every part. Hot keys are found once, however many lookups are joined.
+    Otherwise the rows of each hot key are salted into parts, by the column `spread_by` if given,
+    and the lookup's rows for that key are copied to every part.
+    """
+    lookup = sized(lookup)
+    if lookup.fits_broadcast or not (hot_keys := HotKeys(rows, keys)):
+        return rows.join(lookup.joinable, list(keys), how)
+    salted = hot_keys.salted(rows, spread_by)
+    return salted.join(hot_keys.copied(lookup.frame), [*keys, SALT], how).drop(SALT)
+
+
+class RepeatedJoin(AbstractContextManager):
+    """`join_lookup` for an iterative job, which joins the same large table in every pass.
 
-    `spread_by` names a column that varies within a key. Without one, a hot key's rows stay spread
-    as they are over the input partitions. Either way a retried task salts as the first try did.
+    Once a lookup is too large to broadcast, the table is salted, shuffled and sorted, and is cached
+    in that form until the block ends. Later passes then shuffle only their lookup. What a lost
+    executor had cached is computed again from `rows`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str):
         self.rows = rows
         self.keys = list(keys)
         self.spread_by = spread_by
+        self._hot_keys: HotKeys | None = None
+        self._arranged: DataFrame | None = None
 
-    def to(self, lookup: DataFrame | Sized, how: str = "inner") -> DataFrame:
+    def to(self, lookup: Sized, how: str = "inner") -> DataFrame:
         """Join a lookup: inner, left, left_semi or left_anti."""
-        lookup = sized(lookup)
-        if lookup.fits_broadcast or not self._hot_keys:
+        if lookup.fits_broadcast:
             return self.rows.join(lookup.joinable, self.keys, how)
-        spread = F.col(self.spread_by) if self.spread_by else F.spark_partition_id()
-        salt = F.pmod(F.xxhash64(spread), "_parts")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        salted = self._hot_keys.with_parts(self.rows).withColumn("_salt", salt)
-        copied = self._hot_keys.with_parts(lookup.frame).withColumn("_salt", every_salt)
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt", "_parts")
+        keys = [*self.keys, SALT]
+        if self._arranged is None:
+            self._hot_keys = HotKeys(self.rows, self.keys)
+            self._arranged = (
+                self._hot_keys.salted(self.rows, self.spread_by)
+                .repartition(shuffle_partitions(self.rows.sparkSession), *keys)
+                .sortWithinPartitions(*keys)
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+        return self._arranged.join(self._hot_keys.copied(lookup.frame), keys, how).drop(SALT)
 
-    @cached_property
-    def _hot_keys(self) -> HotKeys:
-        return HotKeys(self.rows, self.keys)
-
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame | Sized,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: str | None = None,
-) -> DataFrame:
-    """Join a large table to one lookup. See `LookupJoin`."""
-    return LookupJoin(rows, keys, spread_by).to(lookup, how)
+    def __exit__(self, *exception: object) -> None:
+        if self._arranged is not None:
+            self._arranged.unpersist()
 
 
 def unseen(delivery: DataFrame, history: DataFrame, key: str = "_id") -> DataFrame:
-    """One row per key of a delivery that a far larger history lacks.
+    """One row per key of a delivery that a far larger history, which holds each key once, lacks.
 
     An anti join would shuffle the history's keys. Where the delivery's keys can be broadcast, the
     history is only scanned for them.
     """
-    fresh = delivery.dropDuplicates([key])
-    delivered = store(fresh.select(key))
+    delivered = measure(delivery.select(key))
     known = history.select(key)
     if delivered.fits_broadcast:
-        found = known.join(delivered.joinable, key, "left_semi").distinct()
-        known = delivered.bounding(found).joinable
-    return fresh.join(known, key, "left_anti")
+        known = delivered.bounding(known.join(delivered.joinable, key, "left_semi")).joinable
+    return delivery.dropDuplicates([key]).join(known, key, "left_anti")

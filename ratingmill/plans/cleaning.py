@@ -1,11 +1,27 @@
-"""Clean-ups of the collection that keep bad and doubled reviews out of the means."""
+"""Clean-ups of the collection that keep bad, doubled and misfiled reviews from spoiling means."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingmill.functions.planning import once
 from ratingmill.functions.ratings import faults
+from ratingmill.functions.text import tidy_key, written_date
+from ratingmill.functions.times import IMPLAUSIBLE_FROM, midnight_of
+from ratingmill.operators.joins import join_lookup
+from ratingmill.run_time import to_epoch
+from ratingmill.sources.scratch import scratch_scope, store
 from ratingmill.sources.tables import Destination
 
+# No review is older than this. An earlier time is a placeholder, such as 0.
+EARLIEST_REVIEW = to_epoch("1980-01-01")
+
+
+def clean_up(reviews: DataFrame, clean: Destination, quarantine: Destination) -> None:
+    """Repair what can be, merge the copies, and quarantine the reviews that are still faulty."""
+    with scratch_scope(reviews.sparkSession):
+        merged = store(merge_copies(repair(reviews).drop("repairs")))
+        separate_faulty(merged.frame, clean, quarantine)
+
 
 def separate_faulty(reviews: DataFrame, clean: Destination, quarantine: Destination) -> None:
     """Write each review, whole, to one of two tables. Quarantined ones come with their reasons."""
@@ -23,3 +39,41 @@ def merge_copies(reviews: DataFrame) -> DataFrame:
     content = [name for name in reviews.columns if name != "_id"]
     merged = reviews.groupBy(*content).agg(F.min("_id").alias("_id"), F.count("*").alias("copies"))
     return merged.select(*reviews.columns, "copies")
+
+
+def repair(reviews: DataFrame) -> DataFrame:
+    """Put mistyped keys and unusable times right, and name what was done in the column repairs.
+
+    The loads take a padded or lower-case key for a product of its own, which one good review puts
+    on the best list. Such a key is replaced only if other reviews carry its tidy form. A time that
+    is missing, 0 or otherwise implausible is read as milliseconds if that helps, and else taken
+    from the written date. What can't be repaired stays as it is.
+    """
+    time = F.col("unixReviewTime")
+    in_seconds = F.expr("unixReviewTime DIV 1000")
+    from_text = midnight_of(written_date(F.col("reviewTime")))
+    time_repair = (
+        F.when(_is_plausible(time), None)
+        .when(_is_plausible(in_seconds), "milliseconds")
+        .when(_is_plausible(from_text), "written_date")
+    )
+    repaired = {
+        "asin": F.coalesce("meant", "asin"),
+        "unixReviewTime": F.when(time_repair == "milliseconds", in_seconds)
+        .when(time_repair == "written_date", from_text)
+        .otherwise(time),
+        "repairs": F.concat_ws(",", F.when(F.isnotnull("meant"), "key"), time_repair),
+    }
+    matched = join_lookup(reviews, _mistyped_keys(reviews), ["asin"], "left", spread_by="_id")
+    return matched.withColumns(repaired).select(*reviews.columns, "repairs")
+
+
+def _mistyped_keys(reviews: DataFrame) -> DataFrame:
+    """Each key (asin) whose tidy form (meant) is another key of the collection."""
+    keys = reviews.select("asin").dropna().distinct()
+    untidy = keys.withColumn("meant", once(tidy_key(F.col("asin")))).where("asin != meant")
+    return untidy.join(keys.toDF("meant"), "meant", "left_semi")
+
+
+def _is_plausible(seconds: Column) -> Column:
+    return seconds.between(EARLIEST_REVIEW, IMPLAUSIBLE_FROM - 1)

@@ -54,16 +54,15 @@ class ReviewCopy:
         self.table = KeyedTable(spark, path, ["_id"])
 
     def start(self, reviews: DataFrame) -> None:
-        """Store the collection as it is before any edit."""
-        self.table.replace(
-            reviews.selectExpr(
-                "*",
-                "'kept' AS origin",
-                "CAST(NULL AS bigint) AS edit_id",
-                "CAST(NULL AS timestamp) AS edited_at",
-                "false AS deleted",
-            )
+        """Store the collection as it is before any edit. A second call changes nothing."""
+        unedited = reviews.selectExpr(
+            "*",
+            "'kept' AS origin",
+            "CAST(NULL AS bigint) AS edit_id",
+            "CAST(NULL AS timestamp) AS edited_at",
+            "false AS deleted",
         )
+        self.table.create(unedited)
 
     def merge(self, edits: DataFrame) -> None:
         """Apply a delivery of edits. Only the reviews that they change are written."""

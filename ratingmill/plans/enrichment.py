@@ -1,20 +1,32 @@
 """From reviews to the published table: each review with its product's id and statistics.
 
+Published rows that agree in product and whole rating (user_note) are identical. So the reviews are
+first reduced to a tally, which holds the totals of each such pair. Joins happen on the tally, whose
+rows are then repeated, and no single review is ever shuffled.
+
 All functions expect reviews that have a key and a finite rating.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingmill.functions.ratings import whole_rating
 from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.numbering import number_products
 from ratingmill.operators.ranking import best_first
+from ratingmill.operators.selection import of_product
 from ratingmill.operators.spreading import repeat_rows
-from ratingmill.operators.statistics import as_summary, merged_totals, summarise_products, totals
-from ratingmill.schema import LIST_LENGTH, PUBLISHED_COLUMNS, RATING_FIELDS
+from ratingmill.operators.statistics import mean_rating, merged_totals, summarise_products, totals
+from ratingmill.schema import LIST_LENGTH, PUBLISHED_COLUMNS
 from ratingmill.sources.scratch import Sized, store
 
+_STATISTICS = ("avg_note", "latest_note", "oldest_note")
+
+
+def user_note() -> Column:
+    """A review's own rating as it is published: truncated to a whole number."""
+    return whole_rating(F.col("overall")).alias("user_note")
+
 
 def product_catalog(reviews: DataFrame) -> Sized:
     """One row per product with its statistics and the game_id that a full load gives it."""
@@ -25,55 +37,65 @@ def with_product_statistics(reviews: DataFrame) -> DataFrame:
     """Add the five published columns to each review, keeping the fields it has."""
     catalog = product_catalog(reviews)
     enriched = join_lookup(reviews, catalog.bounding(catalog.frame.drop("review_count")), ["asin"])
-    return enriched.withColumn("user_note", whole_rating(F.col("overall")))
+    return enriched.select("*", user_note())
 
 
 def enrich_ratings(reviews: DataFrame) -> DataFrame:
     """The full published table: one row per review, with only the five published columns."""
-    user_note = whole_rating(F.col("overall")).alias("user_note")
-    tally = store(reviews.groupBy("asin", user_note).agg(*totals()), {"all": F.sum("review_count")})
-    return expand_tally(tally.frame, tally.metrics["all"] or 0)
+    tally = store(_tally(reviews), {"reviews": F.sum("review_count")})
+    return all_rows(tally.frame, tally.metrics["reviews"] or 0)
 
 
 def best_ratings(reviews: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """The short published table: the first reviews of the best-rated products."""
-    return first_reviews(reviews, summarise_products(reviews), limit)
+    return best_rows(store(_tally(reviews)).frame, reviews, limit)
 
 
-def summarise_tally(tally: DataFrame) -> DataFrame:
-    """The product summary, from totals per product and whole rating."""
-    return as_summary(tally.groupBy("asin").agg(*merged_totals()))
+def all_rows(tally: DataFrame, review_count: int) -> DataFrame:
+    """The full published table, from a tally of about `review_count` reviews."""
+    catalog = number_products(_products(tally).select("asin", *_STATISTICS))
+    counts = tally.select("asin", "user_note", "review_count")
+    return _repeated(join_lookup(counts, catalog, ["asin"], spread_by="user_note"), review_count)
 
 
-def expand_tally(tally: DataFrame, review_count: int) -> DataFrame:
-    """The full published table, from totals per product and whole rating (user_note).
-
-    Published rows that agree in product and whole rating are identical. So the join happens on the
-    tally, whose rows are then repeated, and no single review is ever shuffled or read again.
-    """
-    catalog = number_products(summarise_tally(tally).drop("review_count"))
-    distinct_rows = join_lookup(
-        tally.select("asin", "user_note", "review_count"), catalog, ["asin"], spread_by="user_note"
-    )
-    counted = distinct_rows.select(*PUBLISHED_COLUMNS, "review_count")
-    return repeat_rows(counted, "review_count", review_count).drop("review_count")
-
-
-def first_reviews(reviews: DataFrame, summary: DataFrame, limit: int) -> DataFrame:
+def best_rows(tally: DataFrame, reviews: DataFrame, limit: int) -> DataFrame:
     """The first `limit` published rows: best product first, then newest and highest rating.
 
     The statistics cover all of a product's reviews, while ids number only the products that are
-    left. Since each product has a review, only the `limit` best products can contribute. Their
-    keys go into the scan as a filter, which lets it skip every other record.
+    left. Only the last of those can be cut short, and which of its reviews come first matters only
+    if their whole ratings differ. In that case alone `reviews` is read again, for that one key.
     """
-    contenders = store(summary.orderBy(*best_first()).limit(limit))
-    keys = [product.asin for product in contenders.frame.collect()]
-    theirs = reviews.where(F.col("asin").isin(keys)).select(*RATING_FIELDS)
-    return (
-        join_lookup(theirs, contenders, ["asin"])
-        .orderBy(*best_first(), F.desc("unixReviewTime"), F.desc("overall"))
+    earlier = Window.orderBy(*best_first()).rowsBetween(Window.unboundedPreceding, -1)
+    listed = store(
+        _products(tally)
+        .orderBy(*best_first())
         .limit(limit)
-        .withColumn("game_id", F.dense_rank().over(Window.orderBy("asin")).cast("long"))
-        .withColumn("user_note", whole_rating(F.col("overall")))
-        .select(*PUBLISHED_COLUMNS)
+        .withColumn("room", limit - F.coalesce(F.sum("review_count").over(earlier), F.lit(0)))
+        .where("room > 0")
+        .withColumn("game_id", F.row_number().over(Window.orderBy("asin")).cast("long"))
+        .withColumn("order_matters", F.expr("room < review_count AND whole_ratings > 1"))
+        .drop("review_count"),
+        {name: F.expr(f"max(if(order_matters, {name}, NULL))") for name in ("asin", "room")},
     )
+    counts = tally.select("asin", "user_note", "review_count")
+    if (cut_short := listed.metrics["asin"]) is not None:
+        newest = of_product(reviews, cut_short).orderBy(F.desc("unixReviewTime"), F.desc("overall"))
+        kept = newest.limit(listed.metrics["room"]).select("asin", user_note(), F.lit(1))
+        counts = counts.where(F.col("asin") != cut_short).union(kept)
+    counted = join_lookup(counts, listed, ["asin"], spread_by="user_note")
+    return _repeated(counted.withColumn("review_count", F.least("review_count", "room")), limit)
+
+
+def _tally(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("asin", user_note()).agg(*totals())
+
+
+def _products(tally: DataFrame) -> DataFrame:
+    """Each product's totals and mean, and how many different whole_ratings it has."""
+    products = tally.groupBy("asin").agg(*merged_totals(), F.expr("count(*) AS whole_ratings"))
+    return products.withColumn("avg_note", mean_rating())
+
+
+def _repeated(counted: DataFrame, total: int) -> DataFrame:
+    rows = counted.select(*PUBLISHED_COLUMNS, "review_count")
+    return repeat_rows(rows, "review_count", total).drop("review_count")

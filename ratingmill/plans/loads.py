@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingmill.functions.ratings import faults, whole_rating
+from ratingmill.functions.ratings import faults
 from ratingmill.operators.selection import older_than
 from ratingmill.operators.statistics import totals
-from ratingmill.plans.enrichment import expand_tally, first_reviews, summarise_tally
+from ratingmill.plans.enrichment import all_rows, best_rows, user_note
 from ratingmill.schema import LIST_LENGTH
 from ratingmill.sources.scratch import Stored, scratch_scope, store
-from ratingmill.sources.snapshots import JSON_WRITE_OPTIONS, StagingArea
+from ratingmill.sources.snapshots import JSON_WRITE_OPTIONS, Snapshot, StagingArea
 from ratingmill.sources.tables import Destination, Table
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ def full_load(
     Returns what validation found, or None if a resumed run had already finished. Raises
     LoadRefused, with the destination untouched, if the policy doesn't accept the snapshot.
     """
-    return _load(reviews, staging, destination, as_of, policy, limit=None)
+    return publish_snapshot(stage(reviews, staging, as_of, policy), destination, policy)
 
 
 def daily_load(
@@ -95,7 +95,33 @@ def daily_load(
     All history is read again, so late reviews are picked up. Give it a table of its own, unless
     `limit` is None, which publishes every review. Otherwise as `full_load`.
     """
-    return _load(reviews, staging, destination, as_of, policy, limit)
+    return publish_snapshot(stage(reviews, staging, as_of, policy), destination, policy, limit)
+
+
+def stage(
+    reviews: DataFrame, staging: StagingArea, as_of: int, policy: LoadPolicy = DEFAULT_POLICY
+) -> Snapshot:
+    """The first half of a load: write the run's snapshot, unless a resumed run already has one."""
+    if policy.resume and (finished := staging.finished(as_of)):
+        return finished
+    if policy.min_age_months is not None:
+        reviews = older_than(reviews, as_of, policy.min_age_months)
+    return staging.stage(reviews, as_of)
+
+
+def publish_snapshot(
+    snapshot: Snapshot,
+    destination: Destination,
+    policy: LoadPolicy = DEFAULT_POLICY,
+    limit: int | None = None,
+) -> Validation | None:
+    """The second half of a load: `publish` a snapshot, unless a resumed run already has."""
+    if policy.resume and snapshot.is_published_to(destination.name):
+        log.info("%s is already published to %s", snapshot.path, destination.name)
+        return None
+    validation = publish(snapshot.read(), destination, snapshot.quarantine(), policy, limit)
+    snapshot.record_publication(destination.name)
+    return validation
 
 
 def publish(
@@ -124,31 +150,9 @@ def publish(
 
         valid = tally.frame.where("reasons = ''")
         if limit is None:
-            table = expand_tally(valid, validation.valid_rows)
+            destination.replace(all_rows(valid, validation.valid_rows))
         else:
-            table = first_reviews(records.where(faults() == ""), summarise_tally(valid), limit)
-        destination.replace(table)
-    return validation
-
-
-def _load(
-    reviews: DataFrame,
-    staging: StagingArea,
-    destination: Destination,
-    as_of: int,
-    policy: LoadPolicy,
-    limit: int | None,
-) -> Validation | None:
-    snapshot = staging.finished(as_of) if policy.resume else None
-    if snapshot is None:
-        if policy.min_age_months is not None:
-            reviews = older_than(reviews, as_of, policy.min_age_months)
-        snapshot = staging.stage(reviews, as_of)
-    elif snapshot.is_published_to(destination.name):
-        log.info("%s is already published to %s", snapshot.path, destination.name)
-        return None
-    validation = publish(snapshot.read(), destination, snapshot.quarantine(), policy, limit)
-    snapshot.record_publication(destination.name)
+            destination.replace(best_rows(valid, records.where(faults() == ""), limit))
     return validation
 
 
@@ -164,7 +168,7 @@ def _tally(records: DataFrame) -> Stored:
         "asin",
         "overall",
         "unixReviewTime",
-        whole_rating(F.col("overall")).alias("user_note"),
+        user_note(),
         reasons.alias("reasons"),
         F.when(reasons != "", text).alias("record"),
     )

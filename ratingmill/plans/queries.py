@@ -1,4 +1,4 @@
-"""The batch jobs, ready to run on a data folder at the usual run times.
+"""The batch jobs, ready to run on a data folder.
 
 Each writes into a new scratch folder and returns what it wrote, read back. To publish somewhere
 lasting, call the job that it wraps.
@@ -28,49 +28,49 @@ from ratingmill.sources.tables import KeyedTable, Table, empty_frame
 STRICT_RUN_TIMES = (to_epoch("2017-01-01"), RUN_TIME, 0)
 
 
-def enriched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_ratings(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The table that a full load would publish, straight from the collection."""
-    return enrichment.enrich_ratings(rated_before(read_reviews(spark, data_dir), RUN_TIME))
+    return enrichment.enrich_ratings(rated_before(read_reviews(spark, data_dir), as_of))
 
 
-def best_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_ratings(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The 15 rows that the daily job would publish, straight from the collection."""
-    return enrichment.best_ratings(rated_before(read_reviews(spark, data_dir), RUN_TIME))
+    return enrichment.best_ratings(rated_before(read_reviews(spark, data_dir), as_of))
 
 
-def traced_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def traced_ratings(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Each published row beside the id and key of the review that it comes from."""
-    reviews = rated_before(read_reviews(spark, data_dir), RUN_TIME)
+    reviews = rated_before(read_reviews(spark, data_dir), as_of)
     return enrichment.with_product_statistics(reviews).select("_id", "asin", *PUBLISHED_COLUMNS)
 
 
-def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_snapshot(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The JSON snapshot of the reviews before the run time."""
-    return _staging(spark).stage(read_reviews(spark, data_dir), RUN_TIME).read()
+    return _staging(spark).stage(read_reviews(spark, data_dir), as_of).read()
 
 
-def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_load(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The full load: every review with its product's id, mean rating and time span."""
     destination = _destination(spark)
     with suppress(loads.EmptySnapshot):
-        loads.full_load(read_reviews(spark, data_dir), _staging(spark), destination, RUN_TIME)
+        loads.full_load(read_reviews(spark, data_dir), _staging(spark), destination, as_of)
     return destination.read()
 
 
-def settled_reviews_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_reviews_load(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """A full load of only the reviews that are more than six calendar months old."""
     reviews, destination = read_reviews(spark, data_dir), _destination(spark)
     policy = loads.LoadPolicy(min_age_months=RECENT_MONTHS)
     with suppress(loads.EmptySnapshot):
-        loads.full_load(reviews, _staging(spark), destination, RUN_TIME, policy)
+        loads.full_load(reviews, _staging(spark), destination, as_of, policy)
     return destination.read()
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The daily job: the first 15 reviews of the best-rated products."""
     destination = _destination(spark)
     with suppress(loads.EmptySnapshot):
-        loads.daily_load(read_reviews(spark, data_dir), _staging(spark), destination, RUN_TIME)
+        loads.daily_load(read_reviews(spark, data_dir), _staging(spark), destination, as_of)
     return destination.read()
 
 
@@ -133,10 +133,10 @@ def run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("run_id", "as_of", "six_months_back", "run_label")
 
 
-def load_ragged_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ragged_snapshot(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """How full each column is, once the run's staged records are loaded without a schema."""
     staged = read_table(spark, data_dir, "snapshot_files")
-    bodies = staged.where(F.col("logical_date") == F.timestamp_seconds(F.lit(RUN_TIME)))
+    bodies = staged.where(F.col("logical_date") == F.timestamp_seconds(F.lit(as_of)))
     table = _table(spark)
     columns = load_ragged_records(array_records(over_all_cores(bodies)), table)
     if not columns:
@@ -146,10 +146,10 @@ def load_ragged_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.explode("filled").alias("column_name", "filled_rows"), "total_rows")
 
 
-def recent_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_top_products(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The published list of the 15 best-rated products of the last six calendar months."""
     table = _table(spark)
-    table.replace(best_products(read_reviews(spark, data_dir), RUN_TIME, months=RECENT_MONTHS))
+    table.replace(best_products(read_reviews(spark, data_dir), as_of, months=RECENT_MONTHS))
     return table.read()
 
 
@@ -167,15 +167,22 @@ def drop_reimported_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("_id", *RATING_FIELDS, "copies")
 
 
-def game_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose mistyped key or unusable time was put right in a repaired collection."""
+    table = _table(spark)
+    table.replace(cleaning.repair(read_reviews(spark, data_dir)))
+    return table.read().where("repairs != ''").select("_id", "asin", "unixReviewTime", "repairs")
+
+
+def game_id_dictionary(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The game id that the full load gives each product key."""
-    catalog = enrichment.product_catalog(rated_before(read_reviews(spark, data_dir), RUN_TIME))
+    catalog = enrichment.product_catalog(rated_before(read_reviews(spark, data_dir), as_of))
     return catalog.frame.select("asin", "game_id")
 
 
-def game_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_id_remap(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """How game ids changed between the load six months ago and this one."""
-    return game_ids.remap_game_ids(read_reviews(spark, data_dir), months_before(RUN_TIME), RUN_TIME)
+    return game_ids.remap_game_ids(read_reviews(spark, data_dir), months_before(as_of), as_of)
 
 
 def stable_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,13 +212,15 @@ def top_list_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.list_spells(read_reviews(spark, data_dir), runs)
 
 
-def retract_edits_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def retract_edits_from_summary(
+    spark: SparkSession, data_dir: str, as_of: int = FEED_END
+) -> DataFrame:
     """The stored product summary after its correction for the edits, beside the old counts."""
     reviews = read_reviews(spark, data_dir)
     summary = KeyedTable(spark, new_folder(spark), ["asin"])
-    summary.replace(summarise_products(rated_before(reviews, FEED_END)))
+    summary.replace(summarise_products(rated_before(reviews, as_of)))
     old = summary.read().selectExpr("asin", "review_count AS old_count")
-    edits.correct_summary(summary, reviews, read_table(spark, data_dir, "review_edits"), FEED_END)
+    edits.correct_summary(summary, reviews, read_table(spark, data_dir, "review_edits"), as_of)
     return old.join(summary.read(), "asin", "full").selectExpr(
         "asin",
         "coalesce(old_count, 0) AS old_count",
@@ -230,9 +239,11 @@ def review_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def archive_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_reviews_by_month(
+    spark: SparkSession, data_dir: str, as_of: int = FEED_END
+) -> DataFrame:
     """What each month of the archive holds, once the collection and the arrivals are filed."""
-    archive = arrivals.MonthlyArchive(spark, new_folder(spark), horizon=FEED_END)
+    archive = arrivals.MonthlyArchive(spark, new_folder(spark), horizon=as_of)
     archive.add(read_reviews(spark, data_dir), "collection", unique=True)
     archive.add(read_table(spark, data_dir, "review_arrivals"), "feed")
     return archive.read().groupBy("review_month").agg(

@@ -1,23 +1,19 @@
-"""Checks of the raw material: review dates, exported documents and staged snapshots."""
+"""Checks of the raw material: review dates, the feed, exported documents and snapshots."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.functions import json_values
 from ratingmill.functions.planning import once
 from ratingmill.functions.ratings import faults
 from ratingmill.functions.text import written_date
-from ratingmill.functions.times import epoch_seconds, utc_date
-from ratingmill.run_time import to_epoch
+from ratingmill.functions.times import IMPLAUSIBLE_FROM, epoch_seconds, utc_date
 from ratingmill.schema import EXCLUDED_FIELDS, RATING_FIELDS
 from ratingmill.sources import documents
 from ratingmill.sources.scratch import store
 
-# An epoch time from here on is taken for a mistake, such as milliseconds.
-_IMPLAUSIBLE_FROM = to_epoch("2100-01-01")
-
 # A JSON string, or else the first 18 digits of a longer run of digits.
 _STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{18})[0-9]++'
 
@@ -29,11 +25,10 @@ def count_faults(reviews: DataFrame) -> DataFrame:
 
 def audit_dates(reviews: DataFrame) -> DataFrame:
     """The reviews whose written date doesn't confirm the epoch time that cutoffs rely on."""
-    time = F.col("unixReviewTime")
     dates = reviews.select(
         "_id",
         once(written_date(F.col("reviewTime"))).alias("text_date"),
-        F.when(time.between(0, _IMPLAUSIBLE_FROM - 1), utc_date(time)).alias("epoch_date"),
+        _epoch_date().alias("epoch_date"),
     )
     finding = (
         F.when(F.isnull("text_date") & F.isnull("epoch_date"), "no_date")
@@ -44,6 +39,30 @@ def audit_dates(reviews: DataFrame) -> DataFrame:
     return dates.where("(text_date = epoch_date) IS NOT TRUE").withColumn("finding", finding)
 
 
+def audit_feed(arrivals: DataFrame) -> DataFrame:
+    """Per UTC day of storing: the reviews, their repeated deliveries, and how late they came.
+
+    A review is late if it was written on an earlier day, so that a daily load has already missed
+    it, and postdated if it claims a later one. It is undated if its time is null or implausible.
+    """
+    stored_day = utc_date(epoch_seconds(F.col("stored_at")))
+    days_late = F.datediff(stored_day, _epoch_date())
+    return (
+        arrivals.groupBy("_id", stored_day.alias("stored_day"), days_late.alias("days_late"))
+        .agg(F.expr("count(*) AS deliveries"))
+        .groupBy("stored_day")
+        .agg(
+            F.expr("count(*) AS review_count"),
+            F.expr("sum(deliveries - 1) AS repeats"),
+            F.expr("count_if(days_late IS NULL) AS undated"),
+            F.expr("count_if(days_late < 0) AS postdated"),
+            F.expr("count_if(days_late > 0) AS late"),
+            F.expr("avg(days_late) FILTER (WHERE days_late > 0) AS avg_days_late"),
+            F.expr("max(days_late) FILTER (WHERE days_late > 0) AS max_days_late"),
+        )
+    )
+
+
 def audit_snapshots(staged_files: DataFrame) -> DataFrame:
     """Per run of the files (logical_date, body): what is unreadable, late, invalid or leaked."""
     bodies = staged_files.select(epoch_seconds(F.col("logical_date")).alias("as_of"), "body")
@@ -100,8 +119,8 @@ def describe_documents(lines: DataFrame) -> DataFrame:
     objects = shapes.frame.withColumn("path", F.lit(None).cast("string"))
     levels = []
     while not levels or levels[-1].metrics["nested"]:
-        levels.append(store(_fields_of(objects), {"nested": F.count("text")}))
-        objects = levels[-1].frame.where("text IS NOT NULL")
+        levels.append(store(_fields_of(objects), {"nested": F.count("fields")}))
+        objects = levels[-1].frame
 
     # Names with dots can lead to one path twice, yet a document counts once.
     paths = (
@@ -121,8 +140,14 @@ def describe_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def _epoch_date() -> Column:
+    """The UTC date of a review's time, or null if that time is implausible."""
+    time = F.col("unixReviewTime")
+    return F.when(time.between(0, IMPLAUSIBLE_FROM - 1), utc_date(time))
+
+
 def _examples_of_shapes(lines: DataFrame) -> DataFrame:
-    """One document's text for each combination of field names and types, and how many share it."""
+    """One document's fields for each combination of names and types, and how many share it."""
     doc, record = F.col("doc"), F.col("record")
     # Beyond 64 bits an integer would be parsed like a fraction. Only its kind matters here.
     shortened = F.regexp_replace(doc, _STRING_OR_LONG_NUMBER, "$1$2")
@@ -131,19 +156,20 @@ def _examples_of_shapes(lines: DataFrame) -> DataFrame:
         documents.with_record(texts, "text")
         .where(record.isNotNull())
         .groupBy(F.unhex(F.sha2(F.schema_of_variant(record), 256)).alias("shape"))
-        .agg(F.expr("count(*) AS documents"), F.expr("first(text) AS text"))
+        .agg(F.expr("count(*) AS documents"), json_values.fields(F.first(record)).alias("fields"))
     )
 
 
 def _fields_of(objects: DataFrame) -> DataFrame:
-    """One row per field of some objects. A field that is an object itself keeps its text."""
-    parsed = documents.with_record(objects, "text")
-    fields = F.explode(json_values.fields(F.col("record"))).alias("name", "value")
+    """One row per field of some objects. A field that is an object has fields in turn.
+
+    Those stay parsed, because as JSON text 2.0 would be written 2 and come back as an integer.
+    """
     value = F.col("value")
-    return parsed.select("shape", "documents", "path", fields).select(
+    return objects.select("*", F.explode("fields").alias("name", "value")).select(
         "shape",
         "documents",
         F.concat_ws(".", "path", "name").alias("path"),
         json_values.kind_of(value).alias("kind"),
-        F.when(json_values.is_object(value), F.to_json(value)).alias("text"),
+        json_values.fields(value).alias("fields"),
     )

@@ -1,11 +1,20 @@
-"""The reports, ready to run on a data folder at the usual run time."""
+"""The reports, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingmill.operators.selection import of_product, rated_before, split_by_age
 from ratingmill.operators.spreading import over_all_cores
 from ratingmill.operators.statistics import summarise_products
-from ratingmill.reports import audits, estimates, lookups, products, reviewers, trends
+from ratingmill.reports import (
+    audits,
+    editions,
+    estimates,
+    guarded,
+    lookups,
+    products,
+    reviewers,
+    trends,
+)
 from ratingmill.run_time import months_before, to_epoch
 from ratingmill.schema import RATING_FIELDS
 from ratingmill.sources.dataset import COLLECTION_END, RUN_TIME, read_reviews, read_table
@@ -17,81 +26,100 @@ INSPECTED_PRODUCT = "0000000042"
 MONTH_END_RUN_TIME = to_epoch("2023-08-31T15:30:00")
 
 
-def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_summary(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Each product's review count, mean rating and newest and oldest review time."""
-    return summarise_products(rated_before(read_reviews(spark, data_dir), RUN_TIME))
+    return summarise_products(rated_before(read_reviews(spark, data_dir), as_of))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The 15 best-rated products of all time."""
-    return products.best_products(read_reviews(spark, data_dir), RUN_TIME)
+    return products.best_products(read_reviews(spark, data_dir), as_of)
 
 
-def weighted_top_products_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_top_products(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
+    """The 15 best products once junk ratings, repeated reviews and raids are left out."""
+    return guarded.guarded_best_products(read_reviews(spark, data_dir), as_of)
+
+
+def weighted_top_products_by_year(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """Each year's 15 best products, with their means pulled toward the year's."""
-    return products.best_of_each_year(read_reviews(spark, data_dir), RUN_TIME)
+    return products.best_of_each_year(read_reviews(spark, data_dir), as_of)
 
 
-def six_month_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's side of the six-month boundary, for a run on the afternoon of a month's end."""
+def six_month_split(
+    spark: SparkSession, data_dir: str, as_of: int = MONTH_END_RUN_TIME
+) -> DataFrame:
+    """Each review's side of the six-month boundary: older or recent."""
     reviews = read_reviews(spark, data_dir).select("_id", *RATING_FIELDS)
-    return split_by_age(reviews, MONTH_END_RUN_TIME)
+    return split_by_age(reviews, as_of)
 
 
-def recent_versus_older_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_versus_older_rating(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """Whether each product is rated better or worse in the last six months than before."""
-    return products.compare_recent_with_older(read_reviews(spark, data_dir), RUN_TIME)
+    return products.compare_recent_with_older(read_reviews(spark, data_dir), as_of)
 
 
-def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_distribution(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Each product's reviews per star and its median rating."""
-    return products.count_stars(read_reviews(spark, data_dir), RUN_TIME)
+    return products.count_stars(read_reviews(spark, data_dir), as_of)
 
 
-def one_vote_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_vote_product_summary(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """Product means in which each reviewer counts once."""
-    return products.summarise_votes(read_reviews(spark, data_dir), RUN_TIME)
+    return products.summarise_votes(read_reviews(spark, data_dir), as_of)
 
 
-def platform_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_year_totals(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Review volume and mean rating by platform and year, with subtotals."""
-    return products.total_by_platform_and_year(read_reviews(spark, data_dir), RUN_TIME)
+    return products.total_by_platform_and_year(read_reviews(spark, data_dir), as_of)
 
 
-def late_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late reviews change the means that were published when the collection was copied."""
+def late_review_impact(
+    spark: SparkSession, data_dir: str, as_of: int = COLLECTION_END
+) -> DataFrame:
+    """How reviews that arrived after a load, but are dated before it, change its means."""
     arrivals = read_table(spark, data_dir, "review_arrivals")
-    return products.measure_late_reviews(read_reviews(spark, data_dir), arrivals, COLLECTION_END)
+    return products.measure_late_reviews(read_reviews(spark, data_dir), arrivals, as_of)
 
 
-def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_enrichment(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """Each review with its product's statistics just before it was written."""
-    return trends.with_prior_statistics(read_reviews(spark, data_dir), RUN_TIME)
+    return trends.with_prior_statistics(read_reviews(spark, data_dir), as_of)
 
 
-def trailing_six_month_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_six_month_rating(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """Each product's mean over the trailing six calendar months, day by day."""
-    return trends.trailing_ratings(read_reviews(spark, data_dir), RUN_TIME)
+    return trends.trailing_ratings(read_reviews(spark, data_dir), as_of)
 
 
-def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rating_trend(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Each product's monthly count and mean, beside the month before and the mean so far."""
-    return trends.monthly_ratings(read_reviews(spark, data_dir), RUN_TIME)
+    return trends.monthly_ratings(read_reviews(spark, data_dir), as_of)
 
 
-def review_bombing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_bombing_days(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The days on which a product got a sudden pile of poor ratings."""
-    return trends.bombed_days(read_reviews(spark, data_dir), RUN_TIME)
+    return trends.bombed_days(read_reviews(spark, data_dir), as_of)
 
 
-def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_lookup(spark: SparkSession, data_dir: str, asin: str = INSPECTED_PRODUCT) -> DataFrame:
     """Every field of every review of one product."""
-    return of_product(read_reviews(spark, data_dir), INSPECTED_PRODUCT)
+    return of_product(read_reviews(spark, data_dir), asin)
 
 
-def inspect_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_product(spark: SparkSession, data_dir: str, asin: str = INSPECTED_PRODUCT) -> DataFrame:
     """One product's review count and two of its reviews."""
-    return lookups.inspect(read_reviews(spark, data_dir), INSPECTED_PRODUCT)
+    return lookups.inspect(read_reviews(spark, data_dir), asin)
 
 
 def batch_product_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +134,9 @@ def product_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.statistics_as_of(requests, read_reviews(spark, data_dir))
 
 
-def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_helpful_reviews(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Each product's two reviews that most readers found helpful."""
-    return lookups.most_helpful(read_reviews(spark, data_dir), RUN_TIME)
+    return lookups.most_helpful(read_reviews(spark, data_dir), as_of)
 
 
 def sample_reviews_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,39 +144,52 @@ def sample_reviews_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.draw_previews(read_reviews(spark, data_dir))
 
 
-def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_profiles(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """Each reviewer's activity, and how their ratings compare with those of others."""
-    return reviewers.profile_reviewers(read_reviews(spark, data_dir), RUN_TIME)
+    return reviewers.profile_reviewers(read_reviews(spark, data_dir), as_of)
 
 
-def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_reviewed_products(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """For each product, the 15 that are most often reviewed by the same people."""
-    return reviewers.co_reviewed(read_reviews(spark, data_dir), RUN_TIME)
+    return reviewers.co_reviewed(read_reviews(spark, data_dir), as_of)
 
 
-def established_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def established_product_ratings(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """Product means among reviewers and products that each keep five counterparts."""
-    return reviewers.rate_by_established(read_reviews(spark, data_dir), RUN_TIME)
+    return reviewers.rate_by_established(read_reviews(spark, data_dir), as_of)
 
 
 def product_edition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product keys that are editions of one game."""
-    return reviewers.group_editions(read_reviews(spark, data_dir))
+    return editions.group_editions(read_reviews(spark, data_dir))
+
 
+def game_ratings_across_editions(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
+    """One rating per game over all its editions, in which a shared review counts once."""
+    return editions.rate_games(read_reviews(spark, data_dir), as_of)
 
-def approx_reviewers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def approx_reviewers_per_product(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """About how many different people reviewed each product."""
-    return estimates.estimate_reviewers(read_reviews(spark, data_dir), RUN_TIME)
+    return estimates.estimate_reviewers(read_reviews(spark, data_dir), as_of)
 
 
-def approx_six_month_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_six_month_reach(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """About how many reviewers and products were active in the six months up to each month."""
-    return estimates.estimate_reach(read_reviews(spark, data_dir), RUN_TIME)
+    return estimates.estimate_reach(read_reviews(spark, data_dir), as_of)
 
 
-def approx_review_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_review_time_quantiles(
+    spark: SparkSession, data_dir: str, as_of: int = RUN_TIME
+) -> DataFrame:
     """About when each product had 10%, 50% and 90% of its reviews."""
-    return estimates.estimate_life_spans(read_reviews(spark, data_dir), RUN_TIME)
+    return estimates.estimate_life_spans(read_reviews(spark, data_dir), as_of)
 
 
 def approx_most_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,15 +207,20 @@ def review_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_dates(read_reviews(spark, data_dir))
 
 
+def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews the feed brought each day, how often it repeated them, and how late."""
+    return audits.audit_feed(read_table(spark, data_dir, "review_arrivals"))
+
+
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each staged run."""
     return audits.audit_snapshots(over_all_cores(read_table(spark, data_dir, "snapshot_files")))
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The ratings added or removed since the snapshot of a month before."""
     staged_files = over_all_cores(read_table(spark, data_dir, "snapshot_files"))
-    return audits.diff_snapshots(staged_files, months_before(RUN_TIME, 1), RUN_TIME)
+    return audits.diff_snapshots(staged_files, months_before(as_of, 1), as_of)
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingmill.operators.graphs import connected_components, core_edges
+from ratingmill.operators.graphs import core_edges
 from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.overlap import top_partners
 from ratingmill.operators.selection import before, rated_before, signed
@@ -92,34 +92,3 @@ def rate_by_established(reviews: DataFrame, as_of: int, counterparts: int = 5) -
         .withColumn("avg_note", mean_rating())
         .drop("rating_sum")
     )
-
-
-def group_editions(reviews: DataFrame) -> DataFrame:
-    """Each product key with the group of editions it belongs to: group_asin and group_size.
-
-    Editions of a game show the same reviews. A review is known by a SHA-256 digest of its author,
-    time and whole text, so the texts aren't shuffled. Its keys are each linked to the least of
-    them, not to one another, and groups follow those links through chains of any length.
-    """
-    is_telling = F.expr("isnotnull(reviewerID) AND isnotnull(unixReviewTime) AND reviewText != ''")
-    content = F.concat_ws(" ", F.length("reviewerID"), "reviewerID", "unixReviewTime", "reviewText")
-    digest = F.when(is_telling, F.unhex(F.sha2(content, 256))).alias("digest")
-    keyed = store(reviews.where("asin IS NOT NULL").select("asin", digest)).frame
-
-    telling = keyed.where("digest IS NOT NULL")
-    shared = (
-        telling.groupBy("digest")
-        .agg(F.expr("min(asin) AS least_key"), F.expr("max(asin) AS greatest_key"))
-        .where("least_key < greatest_key")
-        .drop("greatest_key")
-    )
-    links = join_lookup(telling, shared, ["digest"]).selectExpr("asin AS a", "least_key AS b")
-    labels = connected_components(links)
-    groups = labels.frame.groupBy("label").agg(
-        F.expr("min(node) AS group_asin"), F.expr("count(*) AS group_size")
-    )
-    linked = join_lookup(labels.frame, groups, ["label"], spread_by="node")
-    products = keyed.select("asin").distinct()
-    return products.join(linked.withColumnRenamed("node", "asin"), "asin", "left").selectExpr(
-        "asin", "coalesce(group_asin, asin) AS group_asin", "coalesce(group_size, 1) AS group_size"
-    )

@@ -3,6 +3,9 @@
 # The three fields that the loads compute on: product key, rating and epoch seconds.
 RATING_FIELDS = ("asin", "overall", "unixReviewTime")
 
+# The number of characters in a well-formed product key.
+KEY_LENGTH = 10
+
 # Fields that a snapshot leaves out. Every other field passes through.
 EXCLUDED_FIELDS = ("_id", "summary", "verified", "reviewText", "reviewTime")
 

@@ -85,6 +85,12 @@ def store(
     return Stored(written, rows, row_bytes, measured, folder)
 
 
+def measure(frame: DataFrame) -> Sized:
+    """Take the size of a frame that is cheaper to read again than to store."""
+    rows, row_bytes = frame.agg(F.count("*"), F.max(_row_bytes(frame))).first()
+    return Sized(frame, rows, row_bytes or 0)
+
+
 def sized(frame: DataFrame | Sized) -> Sized:
     """Store a frame unless its size is already known."""
     return frame if isinstance(frame, Sized) else store(frame)

@@ -66,6 +66,11 @@ class Table:
         """Whether the write of a delivery has finished."""
         return any(version.delivery == delivery for version in self.versions())
 
+    def create(self, frame: DataFrame, delivery: str | None = None) -> None:
+        """Write the table's first rows, unless it exists."""
+        if not self.exists():
+            self.replace(frame, delivery)
+
     def replace(self, frame: DataFrame, delivery: str | None = None) -> None:
         """Create the table, or replace all its rows."""
         self._write(frame, "whole", delivery)

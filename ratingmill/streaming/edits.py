@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingmill.operators.joins import join_lookup
 from ratingmill.plans.edits import changing_edits, deciding_edits
-from ratingmill.sources.scratch import Stored
+from ratingmill.sources.scratch import Stored, store
 from ratingmill.sources.tables import KeyedTable, Table
 from ratingmill.streaming.runner import StreamOptions, process_batches, write_changes
 
@@ -43,30 +43,34 @@ def match_quick_edits(
         "edit_type",
         "if(edit_type = 'delete', NULL, overall) AS overall",
     )
-    both_feeds = reviews.unionByName(changes, allowMissingColumns=True)
-    events = both_feeds.dropDuplicates(["_id", "edit_id"])
+    events = reviews.unionByName(changes, allowMissingColumns=True)
     history = Table(arrivals.sparkSession, f"{options.checkpoint}/events", events.schema)
     in_time = (F.col("at") - F.col("stored_at")).between(0, within // timedelta(microseconds=1))
 
     def match(batch: Stored, delivery: str) -> None:
-        known = batch.frame.withColumn("is_new", F.lit(True))
-        earlier = [version for version in history.versions() if version.delivery != delivery]
-        if earlier:
-            touched = batch.bounding(batch.frame.select("_id").distinct())
-            related = join_lookup(history.scan(earlier), touched, ["_id"], "left_semi", "edit_id")
-            known = known.unionByName(related.withColumn("is_new", F.lit(False)))
-        stored = known.where("edit_id IS NULL").selectExpr(
+        known = _with_earlier_events(batch, history, delivery)
+        stored = known.frame.where("edit_id IS NULL").selectExpr(
             "_id", "at AS stored_at", "asin", "overall AS first_overall", "is_new AS review_is_new"
         )
-        edited = known.where("edit_id IS NOT NULL").drop("asin")
+        edited = known.frame.where("edit_id IS NOT NULL").drop("asin")
         # A pair is reported by the batch that completes it.
         found = (
-            join_lookup(edited, stored, ["_id"], spread_by="edit_id")
+            join_lookup(edited, known.bounding(stored), ["_id"], spread_by="edit_id")
             .where(in_time & F.expr("is_new OR review_is_new"))
             .withColumnRenamed("overall", "new_overall")
             .select("edit_id", "_id", "edit_type", "asin", "first_overall", "new_overall")
         )
-        history.append(batch.frame, delivery)
+        history.append(known.frame.where("is_new").select(events.columns), delivery)
         matches.append(found, delivery)
 
     return process_batches(events, match, matches, options)
+
+
+def _with_earlier_events(batch: Stored, history: Table, delivery: str) -> Stored:
+    """Every event so far of the reviews that a batch names, once, and whether it is_new."""
+    events = batch.frame.withColumn("is_new", F.lit(True))
+    if earlier := [version for version in history.versions() if version.delivery != delivery]:
+        named = batch.bounding(batch.frame.select("_id").distinct())
+        related = join_lookup(history.scan(earlier), named, ["_id"], "left_semi", "edit_id")
+        events = events.unionByName(related.withColumn("is_new", F.lit(False)))
+    return store(events.groupBy(batch.frame.columns).agg(F.expr("bool_and(is_new) AS is_new")))

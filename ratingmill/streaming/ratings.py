@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratingmill.functions.ratings import is_rated, whole_rating
+from ratingmill.functions.ratings import is_rated
 from ratingmill.functions.times import review_day
 from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.ranking import best_first, top
 from ratingmill.operators.selection import rated_before
 from ratingmill.operators.statistics import summarise_products
 from ratingmill.plans.arrivals import RunningSummary
+from ratingmill.plans.enrichment import user_note
 from ratingmill.schema import LIST_LENGTH, PUBLISHED_COLUMNS, RATING_FIELDS
 from ratingmill.sources.scratch import Sized, Stored, sized
 from ratingmill.sources.tables import KeyedTable, Table
@@ -82,7 +83,7 @@ def enrich_arrivals(
 
     def enrich(batch: Stored, delivery: str) -> None:
         joined = join_lookup(batch.frame, products, ["asin"], "left", spread_by="_id")
-        rows = joined.withColumn("user_note", whole_rating(F.col("overall")))
+        rows = joined.select("*", user_note())
         enriched.append(rows.select("_id", "asin", *PUBLISHED_COLUMNS), delivery)
 
     new_reviews = first_deliveries(arrivals.where(is_rated()), "asin", "overall")

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratingmill.sources.scratch import Stored, scratch_scope, store
@@ -53,8 +54,13 @@ def arriving_files(
 
 
 def first_deliveries(arrivals: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each arriving review, once per _id however often it is delivered."""
-    return arrivals.select("_id", *columns).dropDuplicates(["_id"])
+    """Some columns of each arriving review, once per _id however often it is delivered.
+
+    A stream drops duplicates only after the shuffle, so a flood of copies of one review would go
+    to one task. They are therefore first thinned to one per input split, by many tasks.
+    """
+    by_split = arrivals.select("_id", *columns, F.spark_partition_id().alias("_split"))
+    return by_split.dropDuplicates(["_id", "_split"]).drop("_split").dropDuplicates(["_id"])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratingmill.schema import REVIEW_SCHEMA
+
 RATINGS = "asin string, overall double, unixReviewTime bigint"
 REVIEWS = f"_id string, {RATINGS}"
 
@@ -27,6 +29,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def made_up_reviews(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """Whole reviews, numbered from 0, that are sound except where a row says otherwise."""
+    defaults = {"asin": "P", "overall": 4.0, "unixReviewTime": 0}
+    return frame(spark, REVIEW_SCHEMA, [defaults | {"_id": str(n)} | r for n, r in enumerate(rows)])
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same frame, except that any task that computes it fails."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingmill.plain_sql import plain_sql
+from ratingmill.ready_made import plain_sql
 from ratingmill.sources.dataset import TABLE_SCHEMAS
 
 

@@ -9,11 +9,8 @@ from ratingmill.session import build_session
 from ratingmill.sources import scratch
 from tests.awkward_data import write_awkward_tables
 
-# Short jobs spend their time in the JVM's compiler and in starting helper processes.
-_JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-)
+# Short jobs spend their time in the JVM's compiler and in touching fresh memory.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn192m"
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },
     )

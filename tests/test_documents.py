@@ -142,6 +142,8 @@ def test_the_described_schema_equals_a_walk_through_each_document(spark):
         '{"a": 1, "a": {"b": {"c": {"d": {"e": true}}}}}',
         '{"big": 123456789012345678901234567890123456789012, "12345678901234567890123": 1e2}',
         '{"big": 12345678901234567890123.0}',
+        '{"price": {"net": 2.0, "tax": {"rate": 10.00, "sum": 1e999}}}',
+        '{"price": {"net": 2, "tax": {"rate": 10, "sum": -0.0}}}',
         "{}",
         "{}",
     ]

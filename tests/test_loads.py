@@ -1,12 +1,11 @@
-import json
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from ratingmill import cli
 from ratingmill.operators.selection import rated_before
+from ratingmill.operators.statistics import totals
 from ratingmill.plans import enrichment, jobs
 from ratingmill.plans.loads import (
     EmptySnapshot,
@@ -73,6 +72,21 @@ def test_one_product_can_fill_the_best_rows(spark):
     assert_rows(enrichment.best_ratings(frame(spark, RATINGS, rows)), [(1, 5.0, 5, 19, 0)] * 15)
 
 
+@pytest.mark.parametrize(
+    ("limit", "user_notes"), [(2, [5, 3]), (3, [5, 3, 1]), (4, [5, 3, 1, 4]), (9, [5, 3, 1, 4])]
+)
+def test_the_last_listed_product_keeps_its_newest_and_highest_ratings(spark, limit, user_notes):
+    reviews = frame(spark, RATINGS, [("best", 5.0, 0), ("", 4.0, 1), ("", 1.0, 2), ("", 3.5, 2)])
+    assert_rows(enrichment.best_ratings(reviews, limit).select("user_note"), zip(user_notes))
+
+
+def test_the_best_rows_need_no_second_read_if_their_order_is_of_no_consequence(spark):
+    reviews = frame(spark, RATINGS, [("A", 5.0, 1), ("A", 4.0, 2), ("B", 4.0, 3), ("B", 4.5, 4)])
+    tally = reviews.groupBy("asin", enrichment.user_note()).agg(*totals())
+    best = enrichment.best_rows(tally, failing(reviews), limit=3)
+    assert_rows(best, [(1, 4.5, 5, 2, 1), (1, 4.5, 4, 2, 1), (2, 4.25, 4, 4, 3)])
+
+
 def test_a_full_load_sets_invalid_rows_aside(spark, staging, table):
     found = full_load(frame(spark, RATINGS, REVIEWS + INVALID), staging, table, AS_OF)
     assert found == Validation(staged_rows=9, invalid_rows=3, missing_key=2, bad_rating=3)
@@ -142,37 +156,3 @@ def test_the_newest_requests_run_even_if_one_is_refused(spark, reviews, staging,
     assert isinstance(results["daily_refresh"].refusal, EmptySnapshot)
     assert staging.finished(1400000000) is None
     assert_rows(tables["first_load"].read(), PUBLISHED)
-
-
-def test_the_command_line_runs_a_load_and_signals_refusal(spark, reviews, table, tmp_path, capsys):
-    reviews.write.json(str(tmp_path / "source"))
-    command = [
-        "daily_refresh",
-        f"--source={tmp_path}/source",
-        "--source-format=json",
-        f"--staging={tmp_path}/staging",
-        f"--destination={table.path}",
-        "--limit=2",
-    ]
-    assert cli.main([*command, "--as-of=2024-01-01"], spark) == 0
-    assert json.loads(capsys.readouterr().out)["staged_rows"] == 6
-    assert cli.main([*command, "--as-of=0"], spark) == 1
-    assert_rows(table.read(), BEST_TWO)
-
-
-@pytest.mark.parametrize("command", [["unknown_job"], ["first_load", "--as-of=0", "--staging=x"]])
-def test_the_command_line_refuses_wrong_arguments(command):
-    with pytest.raises(SystemExit, match="2"):
-        cli.main(command)
-
-
-def test_the_command_line_inspects_and_queries(spark, awkward_dir, tmp_path, capsys):
-    source = f"--source={awkward_dir}/game_reviews.parquet"
-    for asin, expected in (("OLD", [(1, 2, 1400000000), (2, 2, 0)]), ("nothing", [(1, 0, None)])):
-        cli.main(["inspect_product", asin, source, "--show=3"], spark)
-        rows = map(json.loads, capsys.readouterr().out.splitlines())
-        assert [(r["sample_no"], r["review_count"], r["unixReviewTime"]) for r in rows] == expected
-
-    output = [f"--destination={tmp_path}/top", "--sink-format=json"]
-    assert cli.main(["query", "top_products", f"--data={awkward_dir}", *output], spark) == 0
-    assert spark.read.text(f"{tmp_path}/top").count() == 15

@@ -9,9 +9,9 @@ import pytest
 
 from ratingmill.models import profiles, queries, recommendations, suspicion, topics, volume, wording
 from ratingmill.run_time import months_before
-from ratingmill.schema import RATING_FIELDS, REVIEW_SCHEMA
+from ratingmill.schema import RATING_FIELDS
 from ratingmill.sources.dataset import COLLECTION_END, RUN_TIME, read_reviews
-from tests.builders import RATINGS, frame
+from tests.builders import RATINGS, frame, made_up_reviews
 from tests.comparison import assert_rows, assert_same_frames
 
 DAY = 86_400
@@ -40,11 +40,6 @@ def error(predicted, reviews):
     return np.sqrt(((predicted - on_scale(reviews).overall) ** 2).mean())
 
 
-def made_up(spark, rows):
-    defaults = {"asin": "P", "overall": 4.0, "unixReviewTime": 0}
-    return frame(spark, REVIEW_SCHEMA, [defaults | {"_id": str(n)} | r for n, r in enumerate(rows)])
-
-
 def test_predicted_ratings_beat_the_product_means(spark, sample_dir, past, future):
     result = queries.predict_ratings(spark, sample_dir).toPandas()
     predicted = result.set_index("_id").predicted_note
@@ -71,10 +66,10 @@ def test_the_end_of_a_long_text_counts_and_no_text_is_no_error(spark):
     training = [{"reviewText": "great", "overall": 5.0}, {"summary": "Awful!", "overall": 1.0}] * 20
     filler = "1234567890 " * 5000
     texts = [filler + "GREAT", filler + "awful", None]
-    unrated = made_up(spark, [{"reviewText": text} for text in texts])
-    rated = wording.rate_by_wording(made_up(spark, training), unrated).orderBy("_id")
+    unrated = made_up_reviews(spark, [{"reviewText": text} for text in texts])
+    rated = wording.rate_by_wording(made_up_reviews(spark, training), unrated).orderBy("_id")
     assert rated.toPandas().predicted_note.tolist() == pytest.approx([5, 1, 3], abs=0.3)
-    untrained = wording.rate_by_wording(made_up(spark, []), unrated)
+    untrained = wording.rate_by_wording(made_up_reviews(spark, []), unrated)
     assert_rows(untrained.select("predicted_note"), [(3.0,)] * 3)
 
 
@@ -100,7 +95,7 @@ def test_someone_who_has_nearly_everything_is_offered_the_rest(spark, as_if_huge
         for reviewer, products in owned.items()
         for n in products
     ]
-    listed = recommendations.recommend(made_up(spark, rows), as_of=1).toPandas()
+    listed = recommendations.recommend(made_up_reviews(spark, rows), as_of=1).toPandas()
     assert listed.groupby("reviewerID").size().to_dict() == {"most": 2, "one": 15}
     assert set(listed[listed.reviewerID == "most"].asin) == {"P38", "P39"}
 
@@ -164,7 +159,7 @@ def test_topics_tell_praise_from_complaint_within_one_review(spark):
         {"overall": 3.0, "summary": "The servers are not lovely"},
         {"overall": 4.0, "reviewText": f"The music comes in the box. {'1 ' * 9000}Lovely music"},
     ]
-    reviews = made_up(spark, background + [row | {"asin": "X"} for row in planted])
+    reviews = made_up_reviews(spark, background + [row | {"asin": "X"} for row in planted])
     assert_rows(
         topics.explain_ratings(reviews, as_of=1).where("asin = 'X'").drop("asin"),
         [
@@ -193,7 +188,7 @@ def test_planted_manipulators_get_the_highest_scores(spark):
     ]
     booster = [{"reviewerID": "booster", "asin": f"own{n}", "overall": 5.0} for n in range(6)]
     reimported = [honest[0]] * 9
-    reviews = made_up(spark, honest + raiders + booster + reimported)
+    reviews = made_up_reviews(spark, honest + raiders + booster + reimported)
     scored = suspicion.score_reviewers(reviews, 1000 * DAY)
     scores = scored.toPandas().set_index("reviewerID")
     assert len(scores) == 156

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratingmill.operators import overlap, spreading
 from ratingmill.operators.graphs import connected_components, core_edges
-from ratingmill.operators.joins import LookupJoin, join_lookup, unseen
+from ratingmill.operators.joins import RepeatedJoin, join_lookup, unseen
 from ratingmill.operators.numbering import number_rows
 from ratingmill.operators.ranking import top_per_run
 from ratingmill.operators.timeline import Running, with_cuts_passed, with_running
@@ -40,10 +41,22 @@ def largest_partition_share(rows):
 
 
 def test_a_salted_join_equals_a_plain_one(skewed, lookup, as_if_huge):
-    join, stored = LookupJoin(skewed, ["key"], spread_by="id"), store(lookup)
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        assert_same_frames(join.to(stored, how), skewed.join(lookup, "key", how))
-    assert_same_frames(join_lookup(skewed, stored, ["key"]), skewed.join(lookup, "key"))
+    stored = store(lookup)
+    with RepeatedJoin(skewed, ["key"], spread_by="id") as repeated:
+        for how in ("inner", "left", "left_semi", "left_anti"):
+            plain = skewed.join(lookup, "key", how)
+            assert_same_frames(repeated.to(stored, how), plain)
+            assert_same_frames(join_lookup(skewed, stored, ["key"], how), plain)
+
+
+def test_a_repeated_join_shuffles_only_the_lookup_and_frees_its_cache(skewed, lookup, as_if_huge):
+    stored = store(lookup)
+    with RepeatedJoin(skewed, ["key"], spread_by="id") as repeated:
+        assert largest_partition_share(repeated.to(stored, "left")) < 0.25
+        above_cache, cache, _ = plan_of(repeated.to(stored)).partition("InMemoryTableScan")
+        assert cache and "SortMergeJoin" in above_cache
+        assert "Exchange" not in above_cache and "Sort (" not in above_cache
+    assert "InMemoryTableScan" not in plan_of(repeated.to(stored))
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(skewed, lookup, as_if_huge):
@@ -124,18 +137,21 @@ def components_of(spark, edges):
     groups = defaultdict(set)
     labels = connected_components(frame(spark, "a string, b string", edges))
     for node, label in labels.frame.collect():
-        groups[label].add(node)
+        groups[label] |= {node, label}
+    assert all(label == min(group) for label, group in groups.items())
+    assert labels.rows == sum(len(group) - 1 for group in groups.values())
     return sorted(groups.values(), key=len)
 
 
-def test_components_follow_long_chains(spark):
-    chain = [(f"c{n}", f"c{n + 1}") for n in range(120)]
-    edges = [*chain, ("x", ""), ("", "x"), ("loop", "loop")]
-    assert components_of(spark, edges) == [{"", "x"}, {f"c{n}" for n in range(121)}]
+def test_components_follow_long_chains(spark, draw):
+    nodes = [f"c{n}" for n in range(121)]
+    draw.shuffle(nodes)
+    edges = [*pairwise(nodes), ("x", ""), ("", "x"), ("loop", "loop")]
+    assert components_of(spark, edges) == [{"", "x"}, set(nodes)]
 
 
 def test_components_around_a_hub(spark, as_if_huge):
-    spokes = {f"s{n}" for n in range(60)}
+    spokes = {f"{letter}{n}" for letter in "az" for n in range(30)}
     assert components_of(spark, [("hub", spoke) for spoke in spokes]) == [{"hub", *spokes}]
     assert components_of(spark, []) == []
 

@@ -2,8 +2,7 @@
 
 import pytest
 
-from ratingmill.cli import QUERIES
-from ratingmill.plain_sql import plain_sql
+from ratingmill.ready_made import QUERIES, plain_sql
 from tests.comparison import assert_matches_sql, side_by_side
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]

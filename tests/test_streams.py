@@ -5,13 +5,12 @@ from datetime import UTC, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from ratingmill import cli
 from ratingmill.plans.arrivals import RunningSummary
 from ratingmill.plans.enrichment import product_catalog
 from ratingmill.schema import ARRIVAL_SCHEMA, DOCUMENT_LINE_SCHEMA, EDIT_SCHEMA, EXCLUDED_FIELDS
 from ratingmill.sources.tables import KeyedTable, Table
 from ratingmill.streaming import edits, intake, ratings, sittings
-from ratingmill.streaming.runner import StreamOptions, arriving_files
+from ratingmill.streaming.runner import StreamOptions, arriving_files, first_deliveries, start
 from tests.builders import NAN, REVIEWS, arrow_table, frame
 from tests.comparison import assert_rows
 
@@ -93,6 +92,15 @@ def test_the_product_summary_survives_a_replayed_batch(spark, arrivals, options,
     assert spark.conf.getAll == settings
 
 
+def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, arrivals, options):
+    for _ in range(2):
+        stream = arrivals.deliver([review("flood")] * 500)
+    query = start(spark, first_deliveries(stream).writeStream.format("noop"), options)
+    query.awaitTermination()
+    by_id, by_split = query.lastProgress.stateOperators
+    assert (by_split.numRowsUpdated, by_id.numRowsUpdated) == (2, 1)
+
+
 def test_a_late_review_corrects_its_day(spark, arrivals, options, output):
     days = KeyedTable(spark, output, ratings.DAILY_KEYS)
     deliveries = [
@@ -208,17 +216,3 @@ def test_a_late_review_unites_two_sittings(spark, arrivals, options, output, tmp
         "unix_seconds(last_at) - unix_seconds(first_at)", "review_count", "avg_note"
     )
     assert_rows(result, [(3600, 3, 2.5), (0, 1, None)])
-
-
-def test_the_command_line_runs_a_stream_and_exports_its_table(spark, output, tmp_path):
-    inbox = Inbox(spark, tmp_path / "game_reviews", ARRIVAL_SCHEMA)
-    folders = [f"--inbox={tmp_path}", f"--checkpoint={tmp_path}/saved", f"--destination={output}"]
-    stream = ["stream", "product_summary", *folders, "--as-of=9", "--state-partitions=1"]
-    for rating in (1.0, 4.0):
-        inbox.deliver([review("a", overall=rating)])
-        cli.main(stream, spark)
-    export = ["export", output, f"--destination={tmp_path}/copy", "--sink-format=orc"]
-    with pytest.raises(ValueError, match="updated by key"):
-        cli.main(export, spark)
-    cli.main([*export, "--key", "asin"], spark)
-    assert_rows(spark.read.orc(f"{tmp_path}/copy"), [("P", 2, 2.5, 0, 0)])

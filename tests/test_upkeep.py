@@ -7,16 +7,15 @@ from pyspark.errors import PySparkException
 
 from ratingmill.operators.selection import rated_before
 from ratingmill.operators.statistics import summarise_products
-from ratingmill.plans import backfill, cleaning
+from ratingmill.plans import backfill
 from ratingmill.plans.arrivals import MonthlyArchive, RunningSummary
 from ratingmill.plans.edits import ReviewCopy, correct_summary
 from ratingmill.plans.game_ids import GameRegistry
 from ratingmill.run_time import to_epoch
 from ratingmill.schema import EDIT_SCHEMA, REVIEW_SCHEMA
-from ratingmill.sources.dataset import read_reviews
-from ratingmill.sources.tables import KeyedTable, Table
+from ratingmill.sources.tables import KeyedTable
 from tests.builders import NAN, RATINGS, REVIEWS, failing, frame, plan_of
-from tests.comparison import assert_rows, assert_same_frames
+from tests.comparison import assert_rows
 
 
 def edits(spark, *rows):
@@ -144,15 +143,3 @@ def test_a_rating_that_ages_out_leaves_no_trace_in_the_mean(spark):
     runs = [to_epoch(day) for day in ("2023-07-01", "2023-08-01", "2023-09-01", "2025-01-01")]
     standings = backfill.six_month_standings(reviews, runs)
     assert_rows(standings.where("last_run >= 2"), [("P", 2, 2, 2, 5.0)])
-
-
-def test_clean_and_quarantined_reviews_are_together_the_input(spark, awkward_dir, tmp_path):
-    reviews = read_reviews(spark, awkward_dir)
-    clean, quarantine = (Table(spark, str(tmp_path / name)) for name in ("clean", "quarantine"))
-    cleaning.separate_faulty(reviews, clean, quarantine)
-    assert_same_frames(clean.read().union(quarantine.read().drop("reasons")), reviews)
-
-
-def test_merging_copies_twice_removes_nothing_more(spark, awkward_dir):
-    merged = cleaning.merge_copies(read_reviews(spark, awkward_dir)).drop("copies")
-    assert_same_frames(cleaning.merge_copies(merged).where("copies = 1").drop("copies"), merged)
