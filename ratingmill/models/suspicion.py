@@ -13,7 +13,7 @@ from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.selection import rated_before
 from ratingmill.operators.statistics import count_and_sum
 from ratingmill.reports.reviewers import with_peers
-from ratingmill.reports.trends import POOR_RATING, bombed_days
+from ratingmill.reports.trends import POOR_RATING, raid_dates
 from ratingmill.schema import HIGHEST_RATING, RATING_FIELDS
 from ratingmill.sources.scratch import store
 
@@ -78,7 +78,7 @@ def _sign_shares(reviews: DataFrame, as_of: int) -> DataFrame:
         clamp_to_scale(rating).alias("overall"),
         (~is_on_scale(rating)).alias("is_off_scale"),
     )
-    bombings = bombed_days(reviews, as_of).selectExpr("asin", "review_day", "true AS is_bombed")
+    bombings = raid_dates(reviews, as_of).withColumn("is_bombed", F.lit(True))
     per_product = (
         join_lookup(rated, bombings, ["asin", "review_day"], "left")
         .groupBy("reviewerID", "asin")

@@ -13,7 +13,7 @@ from ratingmill.operators.statistics import SUMMARY_COLUMNS, mean_rating, merged
 from ratingmill.schema import RATING_FIELDS, REVIEW_SCHEMA
 from ratingmill.sources import files
 from ratingmill.sources.scratch import scratch_scope, store
-from ratingmill.sources.tables import KeyedTable, Table, empty_frame
+from ratingmill.sources.tables import KeyedTable, Table, Version, empty_frame
 
 _HISTORY = "history"
 _LEDGER_SCHEMA = "_id string, asin string, overall double, unixReviewTime bigint"
@@ -30,6 +30,8 @@ class RunningSummary:
     Beside the totals lies a ledger of every _id seen. A delivery is first entered in the ledger,
     with its ratings, and then added to the totals. Both writes carry the delivery's name, so after
     a stop between them the next merge finds the entry that is still to be added.
+
+    A review that is dated from `as_of` on is entered, but never counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, as_of: int):
@@ -40,9 +42,9 @@ class RunningSummary:
 
     def start(self, reviews: DataFrame) -> None:
         """Summarise the history. This is done once; a second call changes nothing."""
-        self.ledger.replace(reviews.select("_id"), _HISTORY)
+        self.ledger.create(reviews.select("_id"), _HISTORY)
         history = self._totals_of(reviews).withColumn("arrived_count", F.lit(0).cast("long"))
-        self.totals.replace(history, _HISTORY)
+        self.totals.create(history, _HISTORY)
 
     def merge(self, arrivals: DataFrame, delivery: str) -> None:
         """Add the reviews of a named delivery, rewriting only the products that gain any."""
@@ -52,10 +54,8 @@ class RunningSummary:
             if not self.ledger.holds(delivery):
                 new_reviews = unseen(arrivals.select("_id", *RATING_FIELDS), self.ledger.read())
                 self.ledger.append(new_reviews, delivery)
-            added = {version.delivery for version in self.totals.versions()}
-            for entry in self.ledger.versions():
-                if entry.delivery not in added:
-                    self._add(self.ledger.scan([entry]), entry.delivery)
+            for entry in self._pending():
+                self._add(self.ledger.scan([entry]), entry.delivery)
 
     def read(self) -> DataFrame:
         """The summary, with each product's status: unchanged, updated or inserted by arrivals."""
@@ -67,6 +67,12 @@ class RunningSummary:
         summary = self.totals.read().withColumn("avg_note", mean_rating())
         return summary.select(*SUMMARY_COLUMNS, status.alias("status"))
 
+    def _pending(self) -> list[Version]:
+        """The ledger's entries after the one that was added last. They are added in order."""
+        entries = self.ledger.versions()
+        added_last = self.totals.versions()[-1].delivery
+        return entries[[entry.delivery for entry in entries].index(added_last) + 1 :]
+
     def _add(self, reviews: DataFrame, delivery: str) -> None:
         gains = store(self._totals_of(reviews).withColumn("arrived_count", F.col("review_count")))
         stored = self.totals.read(matching=gains.bounding(gains.frame.select("asin")))

@@ -11,7 +11,7 @@ from ratingmill.functions.times import review_day
 from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.ranking import top
 from ratingmill.operators.selection import rated_before, signed
-from ratingmill.reports.trends import POOR_RATING, bombed_days
+from ratingmill.reports.trends import POOR_RATING, raid_dates
 from ratingmill.schema import LIST_LENGTH
 
 
@@ -26,7 +26,7 @@ def guarded_best_products(
     ratings = signed(rated_before(reviews, as_of, since=0)).where(is_on_scale(F.col("overall")))
     dated = ratings.withColumn("review_day", review_day())
     is_poor = F.col("overall") <= POOR_RATING
-    raids = bombed_days(reviews, as_of).select("asin", "review_day")
+    raids = raid_dates(reviews, as_of)
     sincere = join_lookup(dated.where(is_poor), raids, raids.columns, "left_anti", spread_by="_id")
     products = (
         dated.where(~is_poor)

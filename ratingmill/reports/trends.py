@@ -107,3 +107,9 @@ def bombed_days(reviews: DataFrame, as_of: int) -> DataFrame:
         f"poor_count >= {BOMBING_MINIMUM} "
         f"AND poor_count * {BOMBING_LOOKBACK} > prior_poor * {BOMBING_FACTOR}"
     )
+
+
+def raid_dates(reviews: DataFrame, as_of: int) -> DataFrame:
+    """Only the asin and review_day of `bombed_days`, which the poor ratings alone decide."""
+    poor = reviews.where(F.col("overall") <= POOR_RATING)
+    return bombed_days(poor, as_of).select("asin", "review_day")

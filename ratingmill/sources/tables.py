@@ -62,9 +62,9 @@ class Table:
         """Whether any write has finished."""
         return bool(self.versions())
 
-    def holds(self, delivery: str) -> bool:
-        """Whether the write of a delivery has finished."""
-        return any(version.delivery == delivery for version in self.versions())
+    def holds(self, delivery: str | None) -> bool:
+        """Whether the write of a named delivery has finished."""
+        return delivery is not None and any(v.delivery == delivery for v in self.versions())
 
     def create(self, frame: DataFrame, delivery: str | None = None) -> None:
         """Write the table's first rows, unless it exists."""
@@ -73,11 +73,13 @@ class Table:
 
     def replace(self, frame: DataFrame, delivery: str | None = None) -> None:
         """Create the table, or replace all its rows."""
-        self._write(frame, "whole", delivery)
+        if not self.holds(delivery):
+            self._write(frame, "whole", delivery)
 
     def append(self, frame: DataFrame, delivery: str | None = None) -> None:
         """Add rows."""
-        self._write(frame, "change", delivery)
+        if not self.holds(delivery):
+            self._write(frame, "change", delivery)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't alter the returned frame."""
@@ -112,11 +114,8 @@ class Table:
         return versions[max((i for i, v in enumerate(versions) if v.is_whole), default=0) :]
 
     def _write(self, frame: DataFrame, kind: str, delivery: str | None) -> None:
-        if delivery is not None:
-            if not re.fullmatch(r"[\w-]+", delivery, re.ASCII):
-                raise ValueError(f"A delivery is named by letters, digits, _ and -: {delivery!r}")
-            if self.holds(delivery):
-                return
+        if delivery is not None and not re.fullmatch(r"[\w-]+", delivery, re.ASCII):
+            raise ValueError(f"A delivery is named by letters, digits, _ and -: {delivery!r}")
         # Folders of failed writes count too, so that none is ever written to twice.
         taken = files.glob(self.spark, f"{self.path}/{'[0-9]' * 8}.*")
         number = int(taken[-1].rpartition("/")[2][:8]) + 1 if taken else 1
@@ -139,7 +138,7 @@ class KeyedTable(Table):
         self.max_changes = max_changes
 
     def replace(self, frame: DataFrame, delivery: str | None = None) -> None:
-        super().replace(frame.withColumn(_REMOVED, F.lit(False)), delivery)
+        super().replace(_present(frame), delivery)
 
     def append(self, frame: DataFrame, delivery: str | None = None) -> None:
         self.upsert(frame, delivery)
@@ -151,14 +150,17 @@ class KeyedTable(Table):
 
         A key that is in both is kept.
         """
-        change = rows.withColumn(_REMOVED, F.lit(False))
+        if self.holds(delivery):
+            return
+        change = _present(rows)
         if removed is not None:
             markers = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             change = change.unionByName(markers, allowMissingColumns=True)
         depth = len(self._current())
         self._write(change, "change" if depth else "whole", delivery)
         if depth >= self.max_changes:
-            self.replace(self.read())
+            # Under the same name, so the newest delivery is still known once its change expires.
+            self._write(_present(self.read()), "whole", delivery)
 
     def read(self, matching: Sized | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with it on its key columns."""
@@ -234,3 +236,7 @@ class ConnectorTable:
     def read(self) -> DataFrame:
         """The table as the connector returns it."""
         return self.spark.read.format(self.sink_format).options(**self.options).load(self.name)
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_REMOVED, F.lit(False))

@@ -1,13 +1,15 @@
 import os
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from ratingmill.operators import hot_keys
 from ratingmill.session import build_session
-from ratingmill.sources import scratch
+from ratingmill.sources.dataset import TABLE_SCHEMAS
 from tests.awkward_data import write_awkward_tables
+from tests.builders import arrow_table
+from tests.scale import pretending_to_be_huge
 
 # Short jobs spend their time in the JVM's compiler and in touching fresh memory.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn192m"
@@ -48,17 +50,17 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: no broadcasts, salted keys and many partitions."""
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 10)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with pretending_to_be_huge(spark):
+        yield

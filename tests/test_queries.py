@@ -4,9 +4,30 @@ import pytest
 
 from ratingmill.ready_made import QUERIES, plain_sql
 from tests.comparison import assert_matches_sql, side_by_side
+from tests.scale import pretending_to_be_huge
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
+# The queries whose joins, windows or numbering take another path once the data is large.
+SIZE_DEPENDENT = [
+    "backfill_product_summary",
+    "batch_product_inspection",
+    "bias_adjusted_ratings",
+    "co_reviewed_products",
+    "daily_refresh",
+    "established_product_ratings",
+    "first_load",
+    "game_ratings_across_editions",
+    "guarded_top_products",
+    "late_review_impact",
+    "point_in_time_enrichment",
+    "product_rating_as_of",
+    "repair_reviews",
+    "retract_edits_from_summary",
+    "review_rating_history",
+    "reviewer_profiles",
+]
+
 
 @pytest.fixture(scope="module")
 def on_awkward_data(request, spark, awkward_dir):
@@ -18,6 +39,23 @@ def on_sample_data(request, spark, sample_dir):
     return side_by_side(request, lambda name: assert_matches_sql(spark, QUERIES[name], sample_dir))
 
 
+@pytest.fixture(scope="module")
+def as_for_huge_data(request, spark, awkward_dir):
+    with pretending_to_be_huge(spark):
+        return side_by_side(request, lambda n: assert_matches_sql(spark, QUERIES[n], awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    def check(name):
+        if name in STATED_IN_SQL:
+            assert_matches_sql(spark, QUERIES[name], empty_dir)
+        else:
+            assert QUERIES[name](spark, empty_dir).collect() == []
+
+    return side_by_side(request, check)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_sql_on_awkward_data(on_awkward_data, name):
     on_awkward_data[name].result()
@@ -26,3 +64,13 @@ def test_query_matches_sql_on_awkward_data(on_awkward_data, name):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_sql_on_sample_data(on_sample_data, name):
     on_sample_data[name].result()
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_query_matches_sql_without_broadcasts(as_for_huge_data, name):
+    as_for_huge_data[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -1,6 +1,8 @@
 """Jobs that keep stored tables current: they equal a recomputation and are safe to repeat."""
 
+import shutil
 from datetime import UTC, datetime
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -49,6 +51,24 @@ def test_a_running_summary_counts_each_review_once_despite_a_stop(spark, tmp_pat
     )
 
 
+def test_expiring_superseded_folders_makes_no_delivery_count_again(spark, tmp_path):
+    summary = RunningSummary(spark, str(tmp_path), as_of=100)
+    summary.totals.max_changes = 1
+    history, first, second = (frame(spark, REVIEWS, [(name, "P", 4.0, 1)]) for name in "abc")
+    summary.start(history)
+    summary.merge(first, "first")
+    for folder in summary.totals.superseded():
+        shutil.rmtree(urlparse(folder).path)
+
+    summary.start(history)
+    summary.merge(second, "second")
+    assert_rows(summary.read().select("asin", "review_count"), [("P", 3)])
+    for folder in summary.totals.superseded():
+        shutil.rmtree(urlparse(folder).path)
+    summary.merge(first, "first")
+    assert_rows(summary.read().select("asin", "review_count"), [("P", 3)])
+
+
 def test_an_older_edit_delivered_later_never_wins(spark, tmp_path):
     copy = ReviewCopy(spark, str(tmp_path))
     originals = [(review_id, "P", 1.0, 1, "R") for review_id in "abcd"]
