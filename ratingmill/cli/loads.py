@@ -1,7 +1,7 @@
 """Commands that stage a snapshot, publish one, or do both."""
 
 from argparse import ArgumentParser, Namespace
-from dataclasses import asdict
+from dataclasses import asdict, fields
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +27,15 @@ from ratingmill.sources.tables import Table
 def add_commands(new_parser: NewParser) -> None:
     """Declare the commands of this module."""
     run = (add_run_time, _add_staging)
-    whole_load = (*run, add_source, add_destination, _add_policy)
-    add_command(new_parser, first_load, *whole_load)
-    add_command(new_parser, daily_refresh, *whole_load, _add_limit).set_defaults(limit=LIST_LENGTH)
-    add_command(new_parser, stage, *run, add_source, _add_policy)
-    add_command(new_parser, publish, *run, add_destination, _add_policy, _add_limit)
-
-    add = add_command(new_parser, run_latest, _add_staging, add_source, _add_policy).add_argument
+    whole_load = (_add_extraction, _add_validation, _add_resume)
+    add_command(new_parser, first_load, *run, *whole_load, add_destination)
+    daily = add_command(new_parser, daily_refresh, *run, *whole_load, add_destination, _add_limit)
+    daily.set_defaults(limit=LIST_LENGTH)
+    add_command(new_parser, stage, *run, _add_extraction, _add_resume)
+    publishing = (*run, _add_validation, add_destination)
+    add_command(new_parser, publish, *publishing, _add_resume, _add_limit)
+
+    add = add_command(new_parser, run_latest, _add_staging, *whole_load).add_argument
     add("--job-runs", required=True, help="Parquet table of the requested runs")
     add("--job", required=True, help="a job's name and the folder of its table", **KEY_VALUE_PAIRS)
 
@@ -41,7 +43,7 @@ def add_commands(new_parser: NewParser) -> None:
     add("--export", required=True, help="path of the JSON Lines files")
     add("--quarantine", required=True, help="folder of the table for refused lines")
 
-    add = add_command(new_parser, publish_arrays, *run, add_destination, _add_policy).add_argument
+    add = add_command(new_parser, publish_arrays, *publishing).add_argument
     add("--quarantine", required=True, help="folder for the lists of what is left out")
 
 
@@ -130,16 +132,27 @@ def _staging_of(spark: SparkSession, args: Namespace) -> StagingArea:
     return StagingArea(spark, args.staging, args.compression)
 
 
-def _add_policy(parser: ArgumentParser) -> None:
-    add = parser.add_argument_group("policy").add_argument
-    add("--min-age-months", type=int, help="stage only reviews at least this many months old")
+def _add_extraction(parser: ArgumentParser) -> None:
+    add_source(parser)
+    about = "stage only reviews that are more than this many calendar months old"
+    parser.add_argument("--min-age-months", type=int, help=about)
+
+
+def _add_validation(parser: ArgumentParser) -> None:
+    add = parser.add_argument
     add("--strict", action="store_true", help="refuse to publish if any record is invalid")
     add("--allow-empty", action="store_true", help="publish even a table without rows")
-    add("--resume", action="store_true", help="reuse what an earlier start of this run finished")
+
+
+def _add_resume(parser: ArgumentParser) -> None:
+    about = "reuse what an earlier start of this run finished"
+    parser.add_argument("--resume", action="store_true", help=about)
 
 
 def _policy_of(args: Namespace) -> loads.LoadPolicy:
-    return loads.LoadPolicy(args.strict, args.allow_empty, args.resume, args.min_age_months)
+    """The policy that the arguments ask for. Each command offers the parts that apply to it."""
+    offered = (field.name for field in fields(loads.LoadPolicy) if field.name in args)
+    return loads.LoadPolicy(**{name: getattr(args, name) for name in offered})
 
 
 def _add_limit(parser: ArgumentParser) -> None:

@@ -38,6 +38,8 @@ def add_commands(new_parser: NewParser) -> None:
     add("table", help="folder of the stored table")
     add("--key", nargs="+", help="its key columns, if it is updated by key")
 
+    add_command(new_parser, superseded).add_argument("table", help="folder of the stored table")
+
     about = "Write the result of a ready-made query."
     parser = new_parser("query", help=about, description=about)
     new_query = parser.add_subparsers(required=True, metavar="NAME").add_parser
@@ -58,6 +60,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
     destination_of(spark, args).replace(table.read())
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a stored table no longer needs. Nothing is deleted."""
+    report({"superseded": Table(spark, args.table).superseded()})
+
+
 def _add_query(new_parser: NewParser, query: Query) -> None:
     parser = add_command(new_parser, query, add_destination)
     parser.add_argument("--data", required=True, help="folder with the input tables as Parquet")

@@ -75,8 +75,9 @@ def _by_demand(owned: Stored, k: int) -> DataFrame:
     """The products most in demand for each reviewer: enough that k are left without their own."""
     all_demand = owned.metrics["demand"] or 1.0
     share = F.expr(f"sum(pow(0.5, age / {DEMAND_HALF_LIFE}))") / all_demand
-    demand = owned.frame.groupBy("asin").agg((share * DEMAND_WEIGHT).alias("score"))
-    ranking = number_rows(demand, [F.desc("score"), "asin"], "rank")
+    # Stored, since a sum that is computed again can differ in its last digit and sort elsewhere.
+    demand = store(owned.frame.groupBy("asin").agg((share * DEMAND_WEIGHT).alias("score")))
+    ranking = number_rows(demand.frame, [F.desc("score"), "asin"], "rank")
     depths = owned.frame.groupBy("reviewerID").agg((F.count("*") + k).alias("rank"))
     ranks = repeat_rows(depths, "rank", total=owned.rows * (k + 1))
     ranked = join_lookup(ranks, ranking, ["rank"], spread_by="reviewerID")

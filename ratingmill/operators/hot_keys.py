@@ -6,52 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.operators.spreading import shuffle_partitions
+from ratingmill.settings import HOT_KEY_ROWS
 from ratingmill.sources.scratch import store
 
 # The column that says to which part of its key a row belongs.
 SALT = "_salt"
 
-# A key is hot from this many rows on, and is then split into parts of about this size.
-ROWS_PER_PART = 20_000
-
 # Only the heaviest keys are split. Any other holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
-# Rows that a key of ROWS_PER_PART is expected to leave in the sample.
+# Rows that one part of a hot key is expected to leave in the sample.
 _SAMPLED_PER_PART = 100
 
 
 class HotKeys:
     """The hot keys of a table. True if there are any.
 
-    They are estimated from a sample, and stored so that every use sees the same ones. The sample
-    only steers which way a row takes; it never affects a result.
+    They are estimated from a sample, and stored so that every use sees the same ones. They are
+    known by their hash, which also covers nulls, so their list is at most MAX_HOT_KEYS pairs of
+    numbers and can always be broadcast. It only steers which way a row takes: neither the sample
+    nor two keys with one hash can affect a result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        # Structs compare their nulls as equal, so a null key is found and split like any other.
-        self._key = F.struct(*keys)
-        fraction = min(1.0, _SAMPLED_PER_PART / ROWS_PER_PART)
-        parts = F.ceil(F.col("count") / (fraction * ROWS_PER_PART))
+        # A key must hash alike in every frame, even where it has another type.
+        self._hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        rows_per_part = HOT_KEY_ROWS.of(rows.sparkSession)
+        fraction = min(1.0, _SAMPLED_PER_PART / rows_per_part)
+        parts = F.ceil(F.col("count") / (fraction * rows_per_part))
         most_parts = 16 * shuffle_partitions(rows.sparkSession)
-        self._found = store(
+        found = store(
             rows.select(*keys)
             .sample(fraction=fraction, seed=0)
-            .groupBy(*keys)
+            .groupBy(self._hash.alias("_hot_hash"))
             .count()
             .where(parts > 1)
             .orderBy(F.desc("count"))
             .limit(MAX_HOT_KEYS)
-            .select(self._key.alias("_hot_key"), F.least(parts, F.lit(most_parts)).alias("_parts"))
+            .select("_hot_hash", F.least(parts, F.lit(most_parts)).alias("_parts"))
         )
+        self._count, self._list = found.rows, F.broadcast(found.frame)
 
     def __bool__(self) -> bool:
-        return self._found.rows > 0
+        return self._count > 0
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of hot ones."""
-        hot, is_hot = self._found.joinable, self._key == F.col("_hot_key")
-        return frame.join(hot, is_hot, "left_anti"), frame.join(hot, is_hot, "left_semi")
+        return self._matched(frame, "left_anti"), self._matched(frame, "left_semi")
 
     def salted(self, frame: DataFrame, spread_by: str | None = None) -> DataFrame:
         """Add SALT, which deals the rows of a hot key into parts and is 0 for any other key.
@@ -67,5 +68,8 @@ class HotKeys:
         return self._with_salt(frame, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
 
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(self._found.joinable, self._key == F.col("_hot_key"), "left")
-        return marked.fillna({"_parts": 1}).withColumn(SALT, salt).drop("_hot_key", "_parts")
+        marked = self._matched(frame, "left").fillna({"_parts": 1})
+        return marked.withColumn(SALT, salt).drop("_hot_hash", "_parts")
+
+    def _matched(self, frame: DataFrame, how: str) -> DataFrame:
+        return frame.join(self._list, self._hash == F.col("_hot_hash"), how)

@@ -20,8 +20,6 @@ from ratingmill.operators.statistics import mean_rating, merged_totals, summaris
 from ratingmill.schema import LIST_LENGTH, PUBLISHED_COLUMNS
 from ratingmill.sources.scratch import Sized, store
 
-_STATISTICS = ("avg_note", "latest_note", "oldest_note")
-
 
 def user_note() -> Column:
     """A review's own rating as it is published: truncated to a whole number."""
@@ -53,7 +51,8 @@ def best_ratings(reviews: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
 
 def all_rows(tally: DataFrame, review_count: int) -> DataFrame:
     """The full published table, from a tally of about `review_count` reviews."""
-    catalog = number_products(_products(tally).select("asin", *_STATISTICS))
+    products = _products(tally).select("asin", "avg_note", "latest_note", "oldest_note")
+    catalog = number_products(products)
     counts = tally.select("asin", "user_note", "review_count")
     return _repeated(join_lookup(counts, catalog, ["asin"], spread_by="user_note"), review_count)
 
@@ -65,17 +64,10 @@ def best_rows(tally: DataFrame, reviews: DataFrame, limit: int) -> DataFrame:
     left. Only the last of those can be cut short, and which of its reviews come first matters only
     if their whole ratings differ. In that case alone `reviews` is read again, for that one key.
     """
-    earlier = Window.orderBy(*best_first()).rowsBetween(Window.unboundedPreceding, -1)
+    order_matters = F.expr("room < all_reviews AND whole_ratings > 1")
     listed = store(
-        _products(tally)
-        .orderBy(*best_first())
-        .limit(limit)
-        .withColumn("room", limit - F.coalesce(F.sum("review_count").over(earlier), F.lit(0)))
-        .where("room > 0")
-        .withColumn("game_id", F.row_number().over(Window.orderBy("asin")).cast("long"))
-        .withColumn("order_matters", F.expr("room < review_count AND whole_ratings > 1"))
-        .drop("review_count"),
-        {name: F.expr(f"max(if(order_matters, {name}, NULL))") for name in ("asin", "room")},
+        _listed_products(tally, limit),
+        {name: F.max(F.when(order_matters, F.col(name))) for name in ("asin", "room")},
     )
     counts = tally.select("asin", "user_note", "review_count")
     if (cut_short := listed.metrics["asin"]) is not None:
@@ -96,6 +88,20 @@ def _products(tally: DataFrame) -> DataFrame:
     return products.withColumn("avg_note", mean_rating())
 
 
+def _listed_products(tally: DataFrame, limit: int) -> DataFrame:
+    """The products that reach the first `limit` rows, with the room that better ones leave them."""
+    better = Window.orderBy(*best_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _products(tally)
+        .orderBy(*best_first())
+        .limit(limit)
+        .withColumn("room", limit - F.coalesce(F.sum("review_count").over(better), F.lit(0)))
+        .where("room > 0")
+        .withColumn("game_id", F.row_number().over(Window.orderBy("asin")).cast("long"))
+        .withColumnRenamed("review_count", "all_reviews")
+    )
+
+
 def _repeated(counted: DataFrame, total: int) -> DataFrame:
     rows = counted.select(*PUBLISHED_COLUMNS, "review_count")
     return repeat_rows(rows, "review_count", total).drop("review_count")

@@ -19,11 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from ratingmill.settings import BROADCAST_BYTES
 from ratingmill.sources import files
 
-# Upper bound on the uncompressed size of anything that is broadcast.
-BROADCAST_BYTES = 32 * 2**20
-
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -39,7 +37,8 @@ class Sized:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.rows * self.row_bytes <= BROADCAST_BYTES
+        """Whether the frame is sure to be within the session's limit for broadcasts."""
+        return self.rows * self.row_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     @property
     def joinable(self) -> DataFrame:

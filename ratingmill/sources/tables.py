@@ -105,9 +105,14 @@ class Table:
         return [Version(m[1], int(m[2]), m[3] == "whole", m[4]) for m in found if m]
 
     def superseded(self) -> list[str]:
-        """The folders that `read` no longer needs, for a retention policy to expire."""
-        current = self._current()
-        return [v.path for v in self.versions() if current and v.number < current[0].number]
+        """The folders of replaced and failed writes, for a retention policy to expire."""
+        first_needed = min((version.number for version in self._current()), default=0)
+        return [path for number, path in self._folders() if number < first_needed]
+
+    def _folders(self) -> list[tuple[int, str]]:
+        """The number and path of every write that was begun, oldest first."""
+        paths = files.glob(self.spark, f"{self.path}/{'[0-9]' * 8}.*")
+        return [(int(path.rpartition("/")[2][:8]), path) for path in paths]
 
     def _current(self) -> list[Version]:
         versions = self.versions()
@@ -117,8 +122,7 @@ class Table:
         if delivery is not None and not re.fullmatch(r"[\w-]+", delivery, re.ASCII):
             raise ValueError(f"A delivery is named by letters, digits, _ and -: {delivery!r}")
         # Folders of failed writes count too, so that none is ever written to twice.
-        taken = files.glob(self.spark, f"{self.path}/{'[0-9]' * 8}.*")
-        number = int(taken[-1].rpartition("/")[2][:8]) + 1 if taken else 1
+        number = max((taken for taken, _ in self._folders()), default=0) + 1
         folder = ".".join(filter(None, [f"{number:08d}", kind, delivery]))
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}")

@@ -3,13 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pytest
 from pyspark.sql import SparkSession
 
-from ratingmill.operators import hot_keys
-from ratingmill.sources import scratch
+from ratingmill.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 _SETTINGS = {
+    BROADCAST_BYTES.key: "0",
+    HOT_KEY_ROWS.key: "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -17,14 +17,11 @@ _SETTINGS = {
 
 @contextmanager
 def pretending_to_be_huge(spark: SparkSession) -> Iterator[None]:
-    """No broadcasts, salted keys and many partitions."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(scratch, "BROADCAST_BYTES", 0)
-        patch.setattr(hot_keys, "ROWS_PER_PART", 10)
-        for key, value in _SETTINGS.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in _SETTINGS:
-                spark.conf.unset(key)
+    """No broadcast lookups, salted keys and many partitions."""
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in _SETTINGS:
+            spark.conf.unset(key)

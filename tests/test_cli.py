@@ -161,6 +161,14 @@ def test_a_keyed_table_is_exported_only_with_its_keys(spark, run, tmp_path):
     assert_rows(spark.read.orc(str(tmp_path / "copy")), [(0, "new")])
 
 
+def test_superseded_folders_are_listed(run, capsys):
+    for _ in range(2):
+        run(f"first_load {SOURCE} --as-of=9 --staging=~/staging --destination=~/out")
+    run("superseded ~/out")
+    (folder,) = printed(capsys)[-1]["superseded"]
+    assert folder.endswith("/out/00000001.whole")
+
+
 def test_a_product_is_inspected_whether_or_not_it_exists(run, capsys):
     for asin, expected in (("A", [(1, 2, "b"), (2, 2, "a")]), ("nothing", [(1, 0, None)])):
         run(f"inspect_product {asin} {SOURCE} --show=3")

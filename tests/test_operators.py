@@ -64,6 +64,12 @@ def test_a_salted_join_spreads_hot_and_null_keys(skewed, lookup, as_if_huge):
     assert largest_partition_share(join_lookup(skewed, lookup, ["key"], "left", "id")) < 0.25
 
 
+def test_a_salted_join_matches_keys_of_different_types(spark, as_if_huge):
+    rows = spark.range(200).selectExpr("int(7) AS key", "id")
+    lookup = frame(spark, "key bigint", [(7,), (2**40,)])
+    assert_same_frames(join_lookup(rows, lookup, ["key"], "left_semi", "id"), rows)
+
+
 def test_a_small_lookup_spares_the_shuffle(skewed, lookup):
     plan = plan_of(join_lookup(skewed, lookup, ["key"]))
     assert "BroadcastHashJoin" in plan

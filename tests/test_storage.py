@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ratingmill.settings import BROADCAST_BYTES
 from ratingmill.sources import scratch
 from ratingmill.sources.dataset import read_collection
 from ratingmill.sources.snapshots import RECEIPT, StagingArea
@@ -34,7 +35,7 @@ def test_store_writes_to_the_shared_folder_and_measures(spark):
 
 
 def test_few_but_wide_rows_are_not_broadcast(spark):
-    wide = spark.range(3).select(F.repeat(F.lit("x"), scratch.BROADCAST_BYTES // 2).alias("text"))
+    wide = spark.range(3).select(F.repeat(F.lit("x"), BROADCAST_BYTES.default // 2).alias("text"))
     assert not scratch.store(wide).fits_broadcast
 
 
@@ -74,6 +75,16 @@ def test_replace_is_whole_and_a_failure_leaves_the_old_rows(spark, destination):
     assert_rows(destination.read(), [("d", 4)])
 
 
+def test_old_and_failed_writes_are_superseded_but_a_running_one_is_not(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    assert table.superseded() == []
+    table.replace(pairs(spark, a=1))
+    (tmp_path / "00000002.whole").mkdir()
+    table.replace(pairs(spark, a=3))
+    (tmp_path / "00000004.whole").mkdir()
+    assert [Path(folder).stem for folder in table.superseded()] == ["00000001", "00000002"]
+
+
 def test_an_absent_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
     assert_rows(Table(spark, str(tmp_path), PAIRS).read(), [])
     with pytest.raises(FileNotFoundError):

@@ -1,5 +1,6 @@
 """Each stream is stopped after every delivery and restarted from its checkpoint."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -29,7 +30,10 @@ class Inbox:
     def deliver(self, rows):
         """Add a file of rows, and return the folder as a stream."""
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.schema, rows), self.folder / name)
+        # A running stream must not see the file before it is whole.
+        hidden = self.folder / f".{name}"
+        pq.write_table(arrow_table(self.schema, rows), hidden)
+        hidden.rename(self.folder / name)
         return arriving_files(self.spark, str(self.folder), self.schema)
 
 
@@ -92,6 +96,21 @@ def test_the_product_summary_survives_a_replayed_batch(spark, arrivals, options,
     assert spark.conf.getAll == settings
 
 
+def test_a_stream_with_an_interval_keeps_taking_files_in(spark, arrivals, options, output):
+    summary = KeyedTable(spark, output, ratings.SUMMARY_KEYS, max_changes=1)
+    running = replace(options, interval="100 milliseconds")
+    query = ratings.keep_product_summary(arrivals.deliver([]), summary, AS_OF, running)
+    try:
+        for count in (1, 2):
+            arrivals.deliver([review(f"number {count}")])
+            # The first call can return on a listing that was taken just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(summary.read().select("asin", "review_count"), [("P", count)])
+    finally:
+        query.stop()
+
+
 def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, arrivals, options):
     for _ in range(2):
         stream = arrivals.deliver([review("flood")] * 500)
