@@ -43,10 +43,14 @@ def fit_offsets(reviews: DataFrame, sweeps: int, damping: float = 2) -> OffsetMo
     """
     if sweeps < 1:
         raise ValueError("Fitting takes at least one sweep")
-    ratings = store(reviews.select("asin", "reviewerID", "overall"), {"mean": F.avg("overall")})
+    # One row per pair, so that either key can spread the rows of the other.
+    ratings = store(
+        reviews.groupBy("asin", "reviewerID").agg(*count_and_sum()),
+        {"mean": F.expr("sum(rating_sum) / sum(review_count)")},
+    )
     mean = ratings.metrics["mean"] if ratings.rows else MIDDLE_RATING
-    unexplained = F.col("overall") - mean - F.col("offset")
-    new_offset = (F.sum(unexplained) / (F.count("*") + damping)).alias("offset")
+    unexplained = F.col("rating_sum") - F.col("review_count") * (F.col("offset") + mean)
+    new_offset = (F.sum(unexplained) / (F.sum("review_count") + damping)).alias("offset")
 
     with (
         RepeatedJoin(ratings.frame, ["asin"], spread_by="reviewerID") as by_product,

@@ -7,6 +7,7 @@ drop them. State is therefore never evicted, and is kept in RocksDB instead of o
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Held while the session carries one stream's settings, so that no other starts with them.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -69,7 +73,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions)
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _temporarily(spark, settings):
+    with _STARTING, _temporarily(spark, settings):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
 
 

@@ -1,5 +1,6 @@
 """Each stream is stopped after every delivery and restarted from its checkpoint."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -111,6 +112,20 @@ def test_a_stream_with_an_interval_keeps_taking_files_in(spark, arrivals, option
         query.stop()
 
 
+def test_streams_that_start_together_leave_the_settings_as_they_were(spark, arrivals, tmp_path):
+    settings, stream = spark.conf.getAll, arrivals.deliver([review("a")])
+
+    def state_partitions_when_asking_for(count):
+        options = StreamOptions(str(tmp_path / f"progress-{count}"), state_partitions=count)
+        query = start(spark, stream.dropDuplicates(["_id"]).writeStream.format("noop"), options)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numShufflePartitions
+
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(state_partitions_when_asking_for, [1, 2, 3])) == [1, 2, 3]
+    assert spark.conf.getAll == settings
+
+
 def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, arrivals, options):
     for _ in range(2):
         stream = arrivals.deliver([review("flood")] * 500)
