@@ -1,5 +1,7 @@
 """Sizes that a cluster may want to tune, as Spark settings. They never affect a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,3 +23,19 @@ BROADCAST_BYTES = Setting("spark.ratingmill.broadcastBytes", 32 * 2**20)
 
 # A key is hot from this many rows on, and is then split into parts of about this size.
 HOT_KEY_ROWS = Setting("spark.ratingmill.hotKeyRows", 20_000)
+
+
+@contextmanager
+def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the jobs of a block, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

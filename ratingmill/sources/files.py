@@ -35,9 +35,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     file_system, located = locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     if not file_system.rename(draft, located):
         raise OSError(f"Could not create {path}")

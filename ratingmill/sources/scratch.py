@@ -5,7 +5,6 @@ measured size, on which every decision to broadcast rests. This is the only modu
 anything, and it deletes only folders that it named and made itself in the running application.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -97,8 +96,12 @@ def sized(frame: DataFrame | Sized) -> Sized:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path in scratch space. It lasts until its scope or the application ends."""
-    parent = _open_scope.get() or _application_folder(spark.sparkContext, shared_folder(spark))
-    return f"{parent}/{uuid.uuid4().hex}"
+    return f"{_open_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of scratch space, which lasts until the application ends."""
+    return _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 @contextmanager
@@ -114,15 +117,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
+    """The folder named by spark.checkpoint.dir. A local session may use its warehouse instead."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratingmill-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 @cache
