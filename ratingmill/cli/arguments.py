@@ -8,9 +8,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingmill.run_time import to_epoch
-from ratingmill.schema import REVIEW_SCHEMA
-from ratingmill.sources.dataset import read_collection
-from ratingmill.sources.tables import CatalogTable, ConnectorTable, Destination, Table
+from ratingmill.sources.dataset import read_collection, read_whole_collection
+from ratingmill.sources.named_tables import CatalogTable, ConnectorTable
+from ratingmill.sources.tables import Destination, Table
 
 Command = Callable[[SparkSession, Namespace], object]
 ArgumentGroup = Callable[[ArgumentParser], None]
@@ -55,14 +55,15 @@ def add_source(parser: ArgumentParser) -> None:
     add("--source", help="path of the collection; a database connector takes options instead")
     add("--source-format", default="parquet", help="any Spark data source (default: parquet)")
     add("--source-option", help="an option of that data source", **KEY_VALUE_PAIRS)
-    add("--infer-schema", action="store_true", help="let the source say which fields there are")
+    add("--infer-schema", action="store_true", help="let the source say the types of all fields")
 
 
 def source_of(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The collection that the arguments of `add_source` name."""
-    declared = None if args.infer_schema else REVIEW_SCHEMA
-    options = dict(args.source_option)
-    return read_collection(spark, args.source, args.source_format, options, declared)
+    """The collection that the arguments of `add_source` name, with all fields that it has."""
+    source = (args.source, args.source_format, dict(args.source_option))
+    if args.infer_schema:
+        return read_collection(spark, *source, declared=None)
+    return read_whole_collection(spark, *source)
 
 
 def add_destination(parser: ArgumentParser) -> None:
@@ -70,7 +71,7 @@ def add_destination(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("destination")
     add, add_one_of = group.add_argument, group.add_mutually_exclusive_group().add_argument
     add("--destination", required=True, help="table folder, or a connector's table")
-    add_one_of("--view", help="also point a catalog view of this name at the table")
+    add_one_of("--table-name", "--view", help="also publish it under this name in the catalog")
     add_one_of("--sink-format", help="write through this Spark data source instead")
     add("--sink-option", help="an option of that data source", **KEY_VALUE_PAIRS)
 
@@ -79,8 +80,8 @@ def destination_of(spark: SparkSession, args: Namespace) -> Destination:
     """The table that the arguments of `add_destination` name."""
     if args.sink_format:
         return ConnectorTable(spark, args.destination, args.sink_format, dict(args.sink_option))
-    if args.view:
-        return CatalogTable(spark, args.view, args.destination)
+    if args.table_name:
+        return CatalogTable(spark, args.table_name, args.destination)
     return Table(spark, args.destination)
 
 

@@ -33,12 +33,15 @@ def add_commands(new_parser: NewParser) -> None:
     daily.set_defaults(limit=LIST_LENGTH)
     add_command(new_parser, stage, *run, _add_extraction, _add_resume)
     publishing = (*run, _add_validation, add_destination)
-    add_command(new_parser, publish, *publishing, _add_resume, _add_limit)
+    add_command(new_parser, publish, *publishing, _add_min_age, _add_resume, _add_limit)
 
     add = add_command(new_parser, run_latest, _add_staging, *whole_load).add_argument
     add("--job-runs", required=True, help="Parquet table of the requested runs")
     add("--job", required=True, help="a job's name and the folder of its table", **KEY_VALUE_PAIRS)
 
+    add = add_command(new_parser, stage_documents, *run).add_argument
+    add("--export", required=True, help="path of the JSON Lines files")
+
     add = add_command(new_parser, load_documents, *run, add_destination).add_argument
     add("--export", required=True, help="path of the JSON Lines files")
     add("--quarantine", required=True, help="folder of the table for refused lines")
@@ -68,11 +71,13 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Only publish a run's finished snapshot, without touching the collection."""
-    staging = _staging_of(spark, args)
-    snapshot = staging.finished(args.as_of)
+    staging, policy = _staging_of(spark, args), _policy_of(args)
+    cutoff = policy.cutoff(args.as_of)
+    snapshot = staging.finished(args.as_of, cutoff)
     if snapshot is None:
-        raise FileNotFoundError(f"{staging.folder(args.as_of)} holds no finished snapshot")
-    destination, policy = destination_of(spark, args), _policy_of(args)
+        folder = staging.folder(args.as_of)
+        raise FileNotFoundError(f"{folder} holds no finished snapshot with the cutoff {cutoff}")
+    destination = destination_of(spark, args)
     report(_outcome(loads.publish_snapshot(snapshot, destination, policy, args.limit or None)))
 
 
@@ -92,6 +97,12 @@ def run_latest(spark: SparkSession, args: Namespace) -> None:
             raise result.refusal
 
 
+def stage_documents(spark: SparkSession, args: Namespace) -> None:
+    """Write a run's snapshot from a raw JSON export, with whatever fields its documents have."""
+    lines = read_json_lines(spark, args.export)
+    report({"snapshot": _staging_of(spark, args).stage_documents(lines, args.as_of).path})
+
+
 def load_documents(spark: SparkSession, args: Namespace) -> None:
     """Run a full load from a raw JSON export, setting broken and mistyped lines aside."""
     found = raw_loads.load_documents(
@@ -134,7 +145,11 @@ def _staging_of(spark: SparkSession, args: Namespace) -> StagingArea:
 
 def _add_extraction(parser: ArgumentParser) -> None:
     add_source(parser)
-    about = "stage only reviews that are more than this many calendar months old"
+    _add_min_age(parser)
+
+
+def _add_min_age(parser: ArgumentParser) -> None:
+    about = "load only reviews that are more than this many calendar months old"
     parser.add_argument("--min-age-months", type=int, help=about)
 
 

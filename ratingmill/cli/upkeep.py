@@ -21,7 +21,8 @@ from ratingmill.plans.arrivals import MonthlyArchive, RunningSummary
 from ratingmill.plans.backfill import backfill_summaries
 from ratingmill.plans.edits import ReviewCopy
 from ratingmill.plans.game_ids import GameRegistry
-from ratingmill.schema import ARRIVAL_SCHEMA, EDIT_SCHEMA
+from ratingmill.plans.snapshot_history import SnapshotHistory
+from ratingmill.schema import ARRIVAL_SCHEMA, EDIT_SCHEMA, SNAPSHOT_FILE_SCHEMA
 from ratingmill.sources.dataset import read_collection
 from ratingmill.sources.tables import Table
 
@@ -44,6 +45,9 @@ def add_commands(new_parser: NewParser) -> None:
     add = add_command(new_parser, backfill, *kept_table).add_argument
     add("--runs", type=run_time, nargs="+", required=True, help="the past run times")
 
+    add = add_command(new_parser, compact_snapshots, add_folder).add_argument
+    add("--snapshot-files", required=True, help="Parquet table of the staged files")
+
     add = add_command(new_parser, clean, add_source, add_destination).add_argument
     add("--quarantine", required=True, help="folder of the table for reviews beyond repair")
 
@@ -78,6 +82,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_summaries(source_of(spark, args), sorted(set(args.runs)), args.destination)
 
 
+def compact_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Fold the staged runs that are new into a history that stores unchanged ratings once."""
+    staged = read_collection(spark, args.snapshot_files, declared=SNAPSHOT_FILE_SCHEMA)
+    report(SnapshotHistory(spark, args.destination).extend(staged)._asdict())
+
+
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Write the collection with keys and times repaired, copies merged and faults set aside."""
     quarantine = Table(spark, args.quarantine)

@@ -19,11 +19,6 @@ def rated_before(reviews: DataFrame, as_of: int, since: int | None = None) -> Da
     return before(reviews, as_of, since).where(is_rated())
 
 
-def older_than(reviews: DataFrame, as_of: int, months: int = RECENT_MONTHS) -> DataFrame:
-    """Reviews that are more than some calendar months old at a run time."""
-    return before(reviews, months_before(as_of, months))
-
-
 def split_by_age(reviews: DataFrame, as_of: int, months: int = RECENT_MONTHS) -> DataFrame:
     """Reviews before a run time, with their side: older or recent. The boundary is recent."""
     is_older = F.col("unixReviewTime") < months_before(as_of, months)

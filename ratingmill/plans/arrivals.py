@@ -21,7 +21,8 @@ _LEDGER_SCHEMA = "_id string, asin string, overall double, unixReviewTime bigint
 
 def with_arrivals(reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The collection plus each arrived review that it doesn't hold yet, once."""
-    return reviews.unionByName(unseen(arrivals.select(reviews.columns), reviews))
+    shared = [name for name in reviews.columns if name in arrivals.columns]
+    return reviews.unionByName(unseen(arrivals.select(shared), reviews), allowMissingColumns=True)
 
 
 class RunningSummary:

@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.functions.ratings import faults
-from ratingmill.operators.selection import older_than
 from ratingmill.operators.statistics import totals
 from ratingmill.plans.enrichment import all_rows, best_rows, user_note
+from ratingmill.run_time import months_before
 from ratingmill.schema import LIST_LENGTH
 from ratingmill.sources.scratch import Stored, scratch_scope, store
-from ratingmill.sources.snapshots import JSON_WRITE_OPTIONS, Snapshot, StagingArea
+from ratingmill.sources.snapshots import JSON_WRITE_OPTIONS, Journal, Snapshot, StagingArea
 from ratingmill.sources.tables import Destination, Table
 
 log = logging.getLogger(__name__)
 
+# The states in the journal of a load.
+_STARTED, _PUBLISHED = "started", "published"
+
 
 @dataclass(frozen=True)
 class LoadPolicy:
@@ -33,6 +36,10 @@ class LoadPolicy:
     resume: bool = False
     min_age_months: int | None = None
 
+    def cutoff(self, as_of: int) -> int:
+        """The time from which on reviews aren't loaded."""
+        return as_of if self.min_age_months is None else months_before(as_of, self.min_age_months)
+
 
 DEFAULT_POLICY = LoadPolicy()
 
@@ -79,7 +86,7 @@ def full_load(
     Returns what validation found, or None if a resumed run had already finished. Raises
     LoadRefused, with the destination untouched, if the policy doesn't accept the snapshot.
     """
-    return publish_snapshot(stage(reviews, staging, as_of, policy), destination, policy)
+    return _load(reviews, staging, destination, as_of, policy, None)
 
 
 def daily_load(
@@ -95,18 +102,17 @@ def daily_load(
     All history is read again, so late reviews are picked up. Give it a table of its own, unless
     `limit` is None, which publishes every review. Otherwise as `full_load`.
     """
-    return publish_snapshot(stage(reviews, staging, as_of, policy), destination, policy, limit)
+    return _load(reviews, staging, destination, as_of, policy, limit)
 
 
 def stage(
     reviews: DataFrame, staging: StagingArea, as_of: int, policy: LoadPolicy = DEFAULT_POLICY
 ) -> Snapshot:
-    """The first half of a load: write the run's snapshot, unless a resumed run already has one."""
-    if policy.resume and (finished := staging.finished(as_of)):
+    """The first half of a load: write the run's snapshot, unless a resumed run already has it."""
+    cutoff = policy.cutoff(as_of)
+    if policy.resume and (finished := staging.finished(as_of, cutoff)):
         return finished
-    if policy.min_age_months is not None:
-        reviews = older_than(reviews, as_of, policy.min_age_months)
-    return staging.stage(reviews, as_of)
+    return staging.stage(reviews, as_of, cutoff)
 
 
 def publish_snapshot(
@@ -116,11 +122,13 @@ def publish_snapshot(
     limit: int | None = None,
 ) -> Validation | None:
     """The second half of a load: `publish` a snapshot, unless a resumed run already has."""
-    if policy.resume and snapshot.is_published_to(destination.name):
+    journal = _journal(snapshot.staging, snapshot.as_of, snapshot.cutoff, destination, limit)
+    published = f"{_PUBLISHED} {snapshot.attempt}"
+    if policy.resume and journal.state() == published:
         log.info("%s is already published to %s", snapshot.path, destination.name)
         return None
     validation = publish(snapshot.read(), destination, snapshot.quarantine(), policy, limit)
-    snapshot.record_publication(destination.name)
+    journal.note(published)
     return validation
 
 
@@ -156,6 +164,30 @@ def publish(
     return validation
 
 
+def _load(
+    reviews: DataFrame,
+    staging: StagingArea,
+    destination: Destination,
+    as_of: int,
+    policy: LoadPolicy,
+    limit: int | None,
+) -> Validation | None:
+    """Both halves. A load that has finished stays so, whatever other jobs stage for its run time."""
+    journal = _journal(staging, as_of, policy.cutoff(as_of), destination, limit)
+    if (journal.state() or "").startswith(_PUBLISHED):
+        if policy.resume:
+            log.info("The run is already published to %s", destination.name)
+            return None
+        journal.note(_STARTED)
+    return publish_snapshot(stage(reviews, staging, as_of, policy), destination, policy, limit)
+
+
+def _journal(
+    staging: StagingArea, as_of: int, cutoff: int, destination: Destination, limit: int | None
+) -> Journal:
+    return staging.journal(as_of, f"load {limit} rows before {cutoff} into {destination.name}")
+
+
 def _tally(records: DataFrame) -> Stored:
     """Totals per product and whole rating, with invalid records kept apart by their text.
 

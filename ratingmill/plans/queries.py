@@ -4,22 +4,32 @@ Each writes into a new scratch folder and returns what it wrote, read back. To p
 lasting, call the job that it wraps.
 """
 
+import json
 from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingmill.functions.times import epoch_seconds
 from ratingmill.operators.selection import rated_before
 from ratingmill.operators.spreading import over_all_cores
 from ratingmill.operators.statistics import summarise_products
 from ratingmill.plans import arrivals, backfill, cleaning, edits, enrichment, game_ids, jobs, loads
 from ratingmill.plans.raw_loads import load_ragged_records
+from ratingmill.plans.snapshot_history import SnapshotHistory
 from ratingmill.reports.products import best_products
 from ratingmill.run_time import months_before, to_epoch
 from ratingmill.schema import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, RATING_FIELDS, RECENT_MONTHS
-from ratingmill.sources.dataset import COLLECTION_END, FEED_END, RUN_TIME, read_reviews, read_table
-from ratingmill.sources.documents import array_records
+from ratingmill.sources.dataset import (
+    COLLECTION_END,
+    FEED_END,
+    RUN_TIME,
+    read_reviews,
+    read_table,
+    read_whole_reviews,
+)
+from ratingmill.sources.documents import array_records, leaves
 from ratingmill.sources.scratch import new_folder
 from ratingmill.sources.snapshots import StagingArea
 from ratingmill.sources.tables import KeyedTable, Table, empty_frame
@@ -46,20 +56,33 @@ def traced_ratings(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) ->
 
 def stage_snapshot(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The JSON snapshot of the reviews before the run time."""
-    return _staging(spark).stage(read_reviews(spark, data_dir), as_of).read()
+    return _staging(spark).stage(read_whole_reviews(spark, data_dir), as_of).read()
+
+
+def stage_undeclared_fields(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
+    """Every value in the snapshot of the exported documents, which is staged without a schema."""
+    lines = over_all_cores(read_table(spark, data_dir, "review_documents").select("doc"))
+    staged = _staging(spark).stage_documents(lines, as_of).read()
+    return leaves(staged.select("unixReviewTime", "record")).selectExpr(
+        "unixReviewTime",
+        "path",
+        "if(kind IN ('integer', 'float'), 'number', kind) AS kind",
+        "if(kind IN ('string', 'boolean'), string(value), NULL) AS text_value",
+        "if(kind IN ('integer', 'float'), double(value), NULL) AS number_value",
+    )
 
 
 def first_load(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """The full load: every review with its product's id, mean rating and time span."""
     destination = _destination(spark)
     with suppress(loads.EmptySnapshot):
-        loads.full_load(read_reviews(spark, data_dir), _staging(spark), destination, as_of)
+        loads.full_load(read_whole_reviews(spark, data_dir), _staging(spark), destination, as_of)
     return destination.read()
 
 
 def settled_reviews_load(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:
     """A full load of only the reviews that are more than six calendar months old."""
-    reviews, destination = read_reviews(spark, data_dir), _destination(spark)
+    reviews, destination = read_whole_reviews(spark, data_dir), _destination(spark)
     policy = loads.LoadPolicy(min_age_months=RECENT_MONTHS)
     with suppress(loads.EmptySnapshot):
         loads.full_load(reviews, _staging(spark), destination, as_of, policy)
@@ -70,14 +93,14 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) ->
     """The daily job: the first 15 reviews of the best-rated products."""
     destination = _destination(spark)
     with suppress(loads.EmptySnapshot):
-        loads.daily_load(read_reviews(spark, data_dir), _staging(spark), destination, as_of)
+        loads.daily_load(read_whole_reviews(spark, data_dir), _staging(spark), destination, as_of)
     return destination.read()
 
 
 def daily_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full table after two daily runs without a row limit, the second with the arrivals."""
     staging, destination = _staging(spark), _destination(spark)
-    reviews = read_reviews(spark, data_dir)
+    reviews = read_whole_reviews(spark, data_dir)
     grown = arrivals.with_arrivals(reviews, read_table(spark, data_dir, "review_arrivals"))
     for source, as_of in ((reviews, COLLECTION_END), (grown, FEED_END)):
         with suppress(loads.EmptySnapshot):
@@ -88,7 +111,7 @@ def daily_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of three strict loads into one table, and what it holds after each."""
     staging, destination = _staging(spark), _destination(spark)
-    reviews = read_reviews(spark, data_dir)
+    reviews = read_whole_reviews(spark, data_dir)
     strict = loads.LoadPolicy(strict=True)
 
     def attempt(as_of: int) -> DataFrame:
@@ -114,7 +137,8 @@ def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_latest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load job stages and publishes at its newest requested run time."""
     destinations = {job_name: _destination(spark) for job_name in jobs.JOBS}
-    requests, reviews = read_table(spark, data_dir, "job_runs"), read_reviews(spark, data_dir)
+    requests = read_table(spark, data_dir, "job_runs")
+    reviews = read_whole_reviews(spark, data_dir)
     report = empty_frame(
         spark,
         "job_name string, as_of bigint, staged_rows bigint, invalid_rows bigint, "
@@ -141,9 +165,26 @@ def load_ragged_snapshot(spark: SparkSession, data_dir: str, as_of: int = RUN_TI
     columns = load_ragged_records(array_records(over_all_cores(bodies)), table)
     if not columns:
         return empty_frame(spark, "column_name string, filled_rows bigint, total_rows bigint")
-    filled = F.map_from_arrays(F.lit(list(columns)), F.array(*map(F.count, columns.values())))
-    counts = table.read().agg(filled.alias("filled"), F.count("*").alias("total_rows"))
-    return counts.select(F.explode("filled").alias("column_name", "filled_rows"), "total_rows")
+    filled = ", ".join(f"`{column}` IS NOT NULL" for column in columns.values())
+    names = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    return (
+        table.read()
+        .selectExpr(f"posexplode(array({filled})) AS (position, filled)")
+        .groupBy("position")
+        .agg(F.expr("count_if(filled) AS filled_rows"), F.expr("count(*) AS total_rows"))
+        .select(F.get(names, "position").alias("column_name"), "filled_rows", "total_rows")
+    )
+
+
+def compact_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of all staged runs: stored from the earlier ones, then extended by the newest."""
+    staged = read_table(spark, data_dir, "snapshot_files")
+    run = epoch_seconds(F.col("logical_date"))
+    newest = F.lit(staged.agg(F.max(run)).first()[0])
+    history = SnapshotHistory(spark, new_folder(spark))
+    history.extend(staged.where(run < newest))
+    history.extend(staged)
+    return history.read()
 
 
 def recent_top_products(spark: SparkSession, data_dir: str, as_of: int = RUN_TIME) -> DataFrame:

@@ -6,23 +6,20 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.functions import json_values
 from ratingmill.functions.ratings import faults
 from ratingmill.plans.loads import DEFAULT_POLICY, LoadPolicy, Validation, full_load, publish
 from ratingmill.schema import RATING_FIELDS
-from ratingmill.sources import documents
+from ratingmill.sources import documents, files
 from ratingmill.sources.scratch import scratch_scope, store
 from ratingmill.sources.snapshots import StagingArea
 from ratingmill.sources.tables import Destination, Table
 
 log = logging.getLogger(__name__)
 
-# Records with more distinct field names than this use names as data, and don't make a table.
-MAX_COLUMNS = 10_000
-
 # The column type for a field whose values are all of one plain kind.
 _COLUMN_TYPES = {"string": "string", "integer": "bigint", "float": "double", "boolean": "boolean"}
 
@@ -64,7 +61,7 @@ def publish_arrays(
     invalid_records under `report_dir` list what is left out, if anything.
     """
     spark = staging.spark
-    bodies = documents.read_json_arrays(spark, staging.folder(as_of))
+    bodies = documents.read_json_arrays(spark, files.literal(staging.folder(as_of)))
     entries = documents.unpack_arrays(bodies).where("record IS NOT NULL OR NOT readable")
     raw_text = F.when(faults() != "", F.to_json("record")).alias("raw_text")
     with scratch_scope(spark):
@@ -90,31 +87,34 @@ def load_ragged_records(records: DataFrame, destination: Destination) -> dict[st
     A field whose values are all of one plain kind gets that type. Any other holds JSON text, so no
     value is lost. Returns the column for each field; without any field, nothing is written.
     """
-    by_name = records.select(json_values.fields(F.col("record")).alias("fields"))
     kind = F.nullif(json_values.kind_of(F.col("value")), F.lit("null"))
-    found = (
-        by_name.select(F.explode("fields").alias("name", "value"))
-        .select("name", kind.alias("kind"))
-        .distinct()
-        .groupBy("name")
-        .agg(F.collect_list("kind").alias("kinds"))
-        .orderBy("name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} different field names")
-    columns = _column_names(name for name, _ in found)
-    if columns:
-        fields = F.col("fields")
-        values = (_typed(fields[name], kinds).alias(columns[name]) for name, kinds in found)
-        destination.replace(by_name.select(*values))
+    # The names and the rows come from one parse. A lost executor's share is simply parsed again.
+    by_name = records.select(json_values.fields(F.col("record")).alias("fields"))
+    by_name.persist(StorageLevel.DISK_ONLY)
+    try:
+        found = (
+            by_name.select(F.explode("fields").alias("name", "value"))
+            .select("name", kind.alias("kind"))
+            .distinct()
+            .groupBy("name")
+            .agg(F.collect_list("kind").alias("kinds"))
+            .collect()
+        )
+        columns = _column_names(sorted(name for name, _ in found))
+        if columns:
+            values = (f"{_typed(name, kinds)} AS `{columns[name]}`" for name, kinds in sorted(found))
+            destination.replace(by_name.selectExpr(*values))
+    finally:
+        by_name.unpersist()
     return columns
 
 
-def _typed(value: Column, kinds: list[str]) -> Column:
+def _typed(name: str, kinds: list[str]) -> str:
+    """The SQL for a field's column. The name is spelled in hexadecimal, which needs no quoting."""
+    value = f"fields[string(X'{name.encode().hex()}')]"
     if len(kinds) == 1 and kinds[0] in _COLUMN_TYPES:
-        return value.cast(_COLUMN_TYPES[kinds[0]])
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+        return f"CAST({value} AS {_COLUMN_TYPES[kinds[0]]})"
+    return f"if(is_variant_null({value}), NULL, to_json({value}))"
 
 
 def _column_names(field_names: Iterable[str]) -> dict[str, str]:

@@ -4,10 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from ratingmill.sources.documents import LAST_NAME_WINS
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    LAST_NAME_WINS: "true",
     # Recording the Python call site of each column expression costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

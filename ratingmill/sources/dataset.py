@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratingmill import schema
 from ratingmill.run_time import to_epoch
@@ -34,6 +36,11 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_reviews")
 
 
+def read_whole_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review collection of a data folder, with any fields that it has gained."""
+    return read_whole_collection(spark, f"{data_dir}/game_reviews.parquet")
+
+
 def read_collection(
     spark: SparkSession,
     path: str | None = None,
@@ -47,3 +54,35 @@ def read_collection(
     `declared=None` the source infers the schema, and fields beyond the known ones come along.
     """
     return spark.read.load(path, format=source_format, schema=declared, **(options or {}))
+
+
+def read_whole_collection(
+    spark: SparkSession,
+    path: str | None = None,
+    source_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    declared: str = schema.REVIEW_SCHEMA,
+) -> DataFrame:
+    """As `read_collection`, with the declared fields and then all others that the source has.
+
+    That takes a look at every file's footer, or for JSON a pass of its own over the records.
+    """
+    fields = StructType.fromDDL(declared)
+    try:
+        probing = {"mergeSchema": "true", **(options or {})}
+        fields = _widened(fields, read_collection(spark, path, source_format, probing, None).schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return spark.read.load(path, format=source_format, schema=fields, **(options or {}))
+
+
+def _widened(declared: StructType, found: StructType) -> StructType:
+    """The declared fields with their declared types, and at every depth the others after them."""
+    others = {field.name.lower(): field for field in found}
+    widened = StructType()
+    for field in declared:
+        kind, twin = field.dataType, others.pop(field.name.lower(), field).dataType
+        is_nested = isinstance(kind, StructType) and isinstance(twin, StructType)
+        widened.add(field.name, _widened(kind, twin) if is_nested else kind)
+    return StructType([*widened, *others.values()])

@@ -5,18 +5,26 @@ text after a value and keeps the leading records of a cut-off array. So the text
 variants, which keep the type that each value was written with.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingmill.functions import json_values
 from ratingmill.functions.planning import once
 from ratingmill.schema import EXCLUDED_FIELDS, RATING_FIELDS
+from ratingmill.sources.scratch import store
 
 ACCEPTED = "accepted"
 
 # The declared fields that a document passes on to a snapshot, each with whatever type it has.
 PASSED_FIELDS = ("reviewerID", "reviewerName", "vote", "style", "image")
 
+# Where an object repeats a name, the last value counts. Spark offers that only as a session setting.
+LAST_NAME_WINS = "spark.sql.variant.allowDuplicateKeys"
+
+_LEVELS_PER_PASS = 4
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -97,13 +105,44 @@ def with_rating_fields(records: DataFrame) -> DataFrame:
     return records.select("*", F.inline(F.array(typed)))
 
 
+def leaves(records: DataFrame) -> DataFrame:
+    """Replace each record by a row per scalar, null, empty object and empty array inside it.
+
+    A leaf has its kind, its value and its path: field names and positions from 0, joined by dots.
+    """
+    carried = [name for name in records.columns if name != "record"]
+    value = F.col("value")
+    elements = F.transform(json_values.elements(value), lambda it, n: F.struct(n.cast("string"), it))
+    children = F.coalesce(json_values.fields(value), F.map_from_entries(elements))
+    has_children = F.expr("children IS NOT NULL AND size(children) > 0")
+
+    def one_level_down(nodes: DataFrame) -> DataFrame:
+        return (
+            nodes.select("*", F.explode_outer("children").alias("step", "child"))
+            .selectExpr(*carried, "concat_ws('.', path, step) AS path", "nvl(child, value) AS value")
+            .withColumn("children", once(children))
+        )
+
+    roots = records.withColumnRenamed("record", "value").withColumn("children", once(children))
+    nodes, passes = roots.withColumn("path", F.lit(None).cast("string")), []
+    while not passes or passes[-1].metrics["open"]:
+        nodes = nodes.where(has_children)
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = one_level_down(nodes)
+        passes.append(store(nodes, {"open": F.count_if(has_children)}))
+        nodes = passes[-1].frame
+    found = reduce(DataFrame.union, (walked.frame.where(~has_children) for walked in passes))
+    return found.select(*carried, "path", once(json_values.kind_of(value)).alias("kind"), "value")
+
+
 def _with_parsed(frame: DataFrame, text: str, as_type: str) -> DataFrame:
     """Add a text column as _parsed, null unless all of it is one strict JSON value of the type.
 
-    Where an object repeats a name, the last value counts. Spark offers that only as a session
-    setting, which is turned on here.
+    A session that has no value of its own for LAST_NAME_WINS gets one, as the frame is computed
+    only after this returns.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    settings = frame.sparkSession.conf
+    settings.set(LAST_NAME_WINS, settings.get(LAST_NAME_WINS, "true"))
     # The parser stops after the first value, so the text is put in an array in front of its own
     # hash. That comes out as the second element only if the text was one value and no more.
     seal = F.concat(F.lit("["), F.xxhash64(text), F.lit("]"))

@@ -1,5 +1,6 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -20,10 +21,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, located = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
+def literal(path: str) -> str:
+    """A path in the form that Spark's readers take as it is, and not as a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a pattern, sorted."""
+    file_system, located = locate(spark, f"{literal(folder)}/{pattern}")
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(located))
+    if not found:
+        return []
+    # As one text, since every element of a Java array would cost a call of its own.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(found).mkString("\n").split("\n"))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, located = locate(spark, path)
+    if exists(spark, target) or not file_system.rename(located, locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -79,7 +79,7 @@ def store(
     observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     measured = dict(observation.get)
     rows, row_bytes = measured.pop("_rows"), measured.pop("_row_bytes") or 0
-    written = spark.read.schema(frame.schema).parquet(folder)
+    written = spark.read.schema(frame.schema).parquet(files.literal(folder))
     return Stored(written, rows, row_bytes, measured, folder)
 
 

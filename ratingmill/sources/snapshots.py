@@ -1,21 +1,31 @@
-"""Run snapshots: the reviews before a run time, as JSON Lines in one folder per run."""
+"""Run snapshots: the reviews before a run time, as JSON Lines in one folder per run.
+
+A past snapshot can't be rebuilt from a collection that has since changed. So each attempt is written
+among the run's records, under `_runs`, and takes the place of the run's folder only once it is
+complete. The snapshot that it replaces moves there too, and nothing is deleted.
+"""
 
 import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratingmill.functions import json_values
 from ratingmill.operators.selection import before, without_excluded_fields
 from ratingmill.run_time import label_of
-from ratingmill.sources import files
+from ratingmill.schema import EXCLUDED_FIELDS
+from ratingmill.sources import documents, files
 from ratingmill.sources.tables import Table, empty_frame
 
 # Written last, so it proves that staging finished. Spark's readers skip names with an underscore.
 RECEIPT = "_STAGED"
 
+_NUMBER = "[0-9]" * 8
+
 # Spark's default formats stop at milliseconds.
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -25,38 +35,58 @@ JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", **_TIME_FORMATS}
 JSON_READ_OPTIONS = {"mode": "FAILFAST", **_TIME_FORMATS}
 
 
+class Journal:
+    """The state of one task of a run, as numbered notes of which the newest counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def state(self) -> str | None:
+        """What was noted last, if anything."""
+        notes = self._notes()
+        return files.read_text(self.spark, notes[-1]) if notes else None
+
+    def note(self, state: str) -> None:
+        """Record a new state."""
+        files.create_text(self.spark, f"{self.path}/{_next_number(self._notes())}", state)
+
+    def _notes(self) -> list[str]:
+        return files.glob(self.spark, self.path, _NUMBER)
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """A finished snapshot: where it lies, its run time and the schema it was written with."""
+    """A finished snapshot of a run, which holds the reviews before `cutoff`.
+
+    `attempt` tells it from the run's other snapshots. Raw documents were staged without a `schema`.
+    """
 
-    spark: SparkSession
+    staging: "StagingArea"
     path: str
     as_of: int
-    schema: StructType
+    cutoff: int
+    attempt: str
+    schema: StructType | None
 
     def read(self) -> DataFrame:
-        """The staged records. A damaged file fails the read instead of giving null rows."""
-        return self.spark.read.schema(self.schema).options(**JSON_READ_OPTIONS).json(self.path)
-
-    def quarantine(self, name: str = "records") -> Table:
-        """A table for what a load of this snapshot sets aside."""
-        return Table(self.spark, f"{self.path}/_quarantine/{name}")
-
-    def is_published_to(self, destination: str) -> bool:
-        """Whether a load of this very snapshot into a destination has finished."""
-        return files.exists(self.spark, self._publication(destination))
+        """The staged records. A damaged file fails the read instead of giving null rows.
 
-    def record_publication(self, destination: str) -> None:
-        """Note that a load finished. Staging the run again clears the note."""
-        if not self.is_published_to(destination):
-            files.create_text(self.spark, self._publication(destination), destination)
+        Raw documents come as their parsed `record`, beside the rating fields of the right type.
+        """
+        spark, path = self.staging.spark, files.literal(self.path)
+        if self.schema is None:
+            parsed = documents.with_record(documents.read_json_lines(spark, path), "doc")
+            return documents.with_rating_fields(parsed.select("record"))
+        return spark.read.schema(self.schema).options(**JSON_READ_OPTIONS).json(path)
 
-    def _publication(self, destination: str) -> str:
-        return f"{self.path}/_PUBLISHED-{hashlib.sha256(destination.encode()).hexdigest()[:16]}"
+    def quarantine(self, name: str = "records") -> Table:
+        """A table for what the loads of this run set aside. It outlasts the snapshot."""
+        return Table(self.staging.spark, f"{self.staging.records_of(self.as_of)}/quarantine/{name}")
 
 
 class StagingArea:
-    """A folder, on any file system or object store, that holds the snapshots of all runs."""
+    """A folder that holds the snapshots of all runs. Its file system should rename atomically."""
 
     def __init__(self, spark: SparkSession, root: str, compression: str = "none"):
         self.spark = spark
@@ -67,34 +97,92 @@ class StagingArea:
         """Where the snapshot of a run lies."""
         return f"{self.root}/{label_of(as_of)}"
 
-    def stage(self, reviews: DataFrame, as_of: int) -> Snapshot:
-        """Write the reviews before `as_of`, unvalidated and without the excluded fields.
+    def records_of(self, as_of: int) -> str:
+        """Where a run's attempts, replaced snapshots, quarantine and journals lie."""
+        return f"{self.root}/_runs/{label_of(as_of)}"
+
+    def journal(self, as_of: int, task: str) -> Journal:
+        """The journal of a task of a run. It outlasts the snapshot."""
+        name = hashlib.sha256(task.encode()).hexdigest()[:16]
+        return Journal(self.spark, f"{self.records_of(as_of)}/journals/{name}")
 
-        Each input split becomes a file, with no shuffle. A rerun replaces the folder of its own
-        run time, even with no rows, and touches no other.
+    def stage(self, reviews: DataFrame, as_of: int, cutoff: int | None = None) -> Snapshot:
+        """Write the reviews before `cutoff`, by default `as_of`, without the excluded fields.
+
+        Nothing is validated, and each input split becomes a file, with no shuffle. A rerun that
+        succeeds replaces the snapshot of its own run time, even with no rows, and touches no other.
         """
-        records = without_excluded_fields(before(reviews, as_of))
-        path = self.folder(as_of)
+        cutoff = as_of if cutoff is None else cutoff
+        records = without_excluded_fields(before(reviews, cutoff))
         writer = records.write.options(compression=self.compression, **JSON_WRITE_OPTIONS)
-        writer.json(path, mode="overwrite")
-        receipt = {"path": path, "as_of": as_of, "schema": records.schema.jsonValue()}
-        files.create_text(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
-        return Snapshot(self.spark, path, as_of, records.schema)
-
-    def finished(self, as_of: int) -> Snapshot | None:
-        """A run's snapshot, or None if it was never staged or staging stopped halfway."""
-        path = self.folder(as_of)
-        if not files.exists(self.spark, f"{path}/{RECEIPT}"):
+        return self._attempt(writer.json, as_of, cutoff, records.schema)
+
+    def stage_documents(self, lines: DataFrame, as_of: int) -> Snapshot:
+        """As `stage`, for lines (doc) of JSON whose fields nobody has declared.
+
+        Every field that isn't excluded keeps its value and kind, and an absent one stays absent. A
+        line is passed over unless it is one JSON object with an integer time before `as_of`.
+        """
+        record = F.col("record")
+        time = json_values.as_integer(json_values.field(record, "unixReviewTime"))
+        kept = F.map_filter(json_values.fields(record), lambda name, _: ~name.isin(*EXCLUDED_FIELDS))
+        staged = documents.with_record(lines, "doc").where(time < as_of).select(F.to_json(kept))
+        writer = staged.write.option("compression", self.compression)
+        return self._attempt(writer.text, as_of, as_of, None)
+
+    def finished(self, as_of: int, cutoff: int | None = None) -> Snapshot | None:
+        """A run's snapshot, or None unless one with that cutoff, by default `as_of`, is complete."""
+        path = self._locations(label_of(as_of)).get(label_of(as_of))
+        if path is None:
             return None
         receipt = json.loads(files.read_text(self.spark, f"{path}/{RECEIPT}"))
-        return Snapshot(self.spark, path, as_of, StructType.fromJson(receipt["schema"]))
+        schema = receipt["schema"] and StructType.fromJson(receipt["schema"])
+        staged_before, attempt = receipt.get("cutoff", as_of), receipt.get("attempt", "")
+        if staged_before != (as_of if cutoff is None else cutoff):
+            return None
+        return Snapshot(self, path, as_of, staged_before, attempt, schema)
 
     def read_all(self, declared: str) -> DataFrame:
         """The declared fields of the records of all finished snapshots, with their run_label."""
-        receipts = files.glob(self.spark, f"{self.root}/*/{RECEIPT}")
-        if not receipts:
+        folders = [files.literal(folder) for folder in self._locations("*").values()]
+        if not folders:
             return empty_frame(self.spark, f"run_label string, {declared}")
-        folders = [receipt.removesuffix(f"/{RECEIPT}") for receipt in receipts]
         records = self.spark.read.schema(declared).options(**JSON_READ_OPTIONS).json(folders)
         label = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
         return records.select(label.alias("run_label"), "*")
+
+    def _attempt(
+        self, write: Callable[[str], None], as_of: int, cutoff: int, schema: StructType | None
+    ) -> Snapshot:
+        attempts, folder = f"{self.records_of(as_of)}/attempts", self.folder(as_of)
+        number = _next_number(files.glob(self.spark, attempts, _NUMBER))
+        draft = f"{attempts}/{number}/{label_of(as_of)}"
+        write(draft)
+        receipt = {
+            "path": folder,
+            "as_of": as_of,
+            "cutoff": cutoff,
+            "attempt": number,
+            "schema": schema and schema.jsonValue(),
+        }
+        files.create_text(self.spark, f"{draft}/{RECEIPT}", json.dumps(receipt))
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, f"{attempts}/{number}/replaced")
+        files.move(self.spark, draft, folder)
+        return Snapshot(self, folder, as_of, cutoff, number, schema)
+
+    def _locations(self, labels: str) -> dict[str, str]:
+        """The folder of the finished snapshot of each run whose label matches a pattern.
+
+        That is the run's own, unless staging stopped just as it had moved the old snapshot away.
+        """
+        found = {}
+        for pattern in (f"_runs/{labels}/attempts/*/[0-9]*/{RECEIPT}", f"{labels}/{RECEIPT}"):
+            for receipt in files.glob(self.spark, self.root, pattern):
+                steps = receipt.split("/")[-1 - pattern.count("/") : -1]
+                found[steps[-1]] = "/".join([self.root, *steps])
+        return found
+
+
+def _next_number(numbered: list[str]) -> str:
+    return f"{max((int(path.rpartition('/')[2]) for path in numbered), default=0) + 1:08d}"

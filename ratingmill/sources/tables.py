@@ -6,7 +6,7 @@ folder rename, so it also holds on object stores. A table has one writer at a ti
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple, Protocol
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingmill.sources import files
-from ratingmill.sources.scratch import Sized, scratch_scope, store
+from ratingmill.sources.scratch import Sized
 
 # Folder names like 00000003.change.monday: number, kind and the name of the delivery, if any.
 _VERSION = re.compile(r"(.*/(\d{8})\.(whole|change)(?:\.([\w-]+))?)/_SUCCESS")
@@ -90,7 +90,7 @@ class Table:
 
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows that some versions wrote."""
-        paths = [version.path for version in versions]
+        paths = [files.literal(version.path) for version in versions]
         if self._schema is None:
             if not paths:
                 raise FileNotFoundError(f"No table has been written to {self.path}")
@@ -101,7 +101,7 @@ class Table:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
-        found = map(_VERSION.fullmatch, files.glob(self.spark, f"{self.path}/*/_SUCCESS"))
+        found = map(_VERSION.fullmatch, files.glob(self.spark, self.path, "*/_SUCCESS"))
         return [Version(m[1], int(m[2]), m[3] == "whole", m[4]) for m in found if m]
 
     def superseded(self) -> list[str]:
@@ -111,7 +111,7 @@ class Table:
 
     def _folders(self) -> list[tuple[int, str]]:
         """The number and path of every write that was begun, oldest first."""
-        paths = files.glob(self.spark, f"{self.path}/{'[0-9]' * 8}.*")
+        paths = files.glob(self.spark, self.path, f"{'[0-9]' * 8}.*")
         return [(int(path.rpartition("/")[2][:8]), path) for path in paths]
 
     def _current(self) -> list[Version]:
@@ -192,55 +192,5 @@ class KeyedTable(Table):
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
 
 
-class CatalogTable:
-    """A table that SQL users reach by name. A catalog view points at its newest version."""
-
-    def __init__(self, spark: SparkSession, name: str, path: str):
-        self.spark = spark
-        self.name = name
-        self._table = Table(spark, path)
-
-    def replace(self, frame: DataFrame) -> None:
-        """Write a new version, then switch the view to it."""
-        self._table.replace(frame)
-        location = self._table.versions()[-1].path.replace("`", "``")
-        view = ".".join(f"`{part.replace('`', '``')}`" for part in self.name.split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
-
-    def read(self) -> DataFrame:
-        """The table as SQL users see it."""
-        return self.spark.table(self.name)
-
-
-class ConnectorTable:
-    """A table behind a Spark connector, such as a warehouse, or a folder in another format.
-
-    The rows are computed in full before the connector is called, so bad data can't empty the
-    table. Whether the overwrite itself is atomic is up to the connector.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        sink_format: str,
-        options: Mapping[str, str] | None = None,
-    ):
-        self.spark = spark
-        self.name = name
-        self.sink_format = sink_format
-        self.options = dict(options or {})
-
-    def replace(self, frame: DataFrame) -> None:
-        """Create the table, or have the connector replace all its rows."""
-        with scratch_scope(self.spark):
-            writer = store(frame).frame.write.format(self.sink_format).options(**self.options)
-            writer.save(self.name, mode="overwrite")
-
-    def read(self) -> DataFrame:
-        """The table as the connector returns it."""
-        return self.spark.read.format(self.sink_format).options(**self.options).load(self.name)
-
-
 def _present(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_REMOVED, F.lit(False))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratingmill import cli
+from ratingmill.plans.queries import stage_snapshot
 from ratingmill.sources.dataset import TABLE_SCHEMAS
 from ratingmill.sources.tables import KeyedTable, Table
 from tests.builders import arrow_table
@@ -93,6 +94,18 @@ def test_staging_and_publishing_can_be_separate_tasks(run, output, capsys):
     assert_rows(output(), PUBLISHED)
 
 
+def test_fields_that_the_collection_has_gained_reach_the_snapshot(spark, run, tmp_path):
+    gained = "unixReviewTime bigint, helpful int, shop struct<name: string>, style struct<age: int>"
+    rows = arrow_table(gained, [(4, 7, {"name": "corner"}, {"age": 12})])
+    pq.write_table(rows, tmp_path / "game_reviews" / "year.parquet")
+    (tmp_path / "game_reviews.parquet").symlink_to(tmp_path / "game_reviews")
+    assert run(f"stage --as-of=9 --staging=~/staging {SOURCE}") == 0
+    by_command = spark.read.json(str(tmp_path / "staging" / "19700101T000009"))
+    for staged in (by_command, stage_snapshot(spark, str(tmp_path), 9)):
+        newest = staged.where("unixReviewTime > 2").select("asin", "helpful", "shop.name", "style.age")
+        assert_rows(newest, [("A", None, None, None), (None, 7, "corner", 12)])
+
+
 def test_one_refused_job_fails_the_command_but_not_the_other_job(run, output):
     jobs = "--job=daily_refresh=~/best --job=first_load=~/out"
     assert run(f"run_latest --job-runs=~/job_runs --staging=~/staging {SOURCE} {jobs}") == 1
@@ -108,6 +121,9 @@ def test_raw_json_is_loaded_from_lines_and_from_arrays(run, output, tmp_path):
     assert_rows(output(), [(1, 4.0, 4, 1, 1)])
     run(f"publish_arrays --staging=~ {common}")
     assert_rows(output(), [(1, 4.0, 4, 1, 1)] * 2)
+    run("stage_documents --export=~/lines.json --staging=~/raw --as-of=9")
+    run("publish --staging=~/raw --as-of=9 --destination=~/out")
+    assert_rows(output(), [(1, 4.0, 4, 1, 1)])
 
 
 def test_merges_can_be_repeated(run, output):

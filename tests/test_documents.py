@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ratingmill.plans import raw_loads
@@ -117,7 +118,7 @@ def test_an_array_load_reads_whole_files_of_the_named_run_only(spark, tmp_path):
     assert_rows(published.read(), [(1, 4.0, 4, 9, 9), (2, 4.0, 4, 1, 1)])
 
 
-def test_a_ragged_load_keeps_every_value(spark, tmp_path, monkeypatch):
+def test_a_ragged_load_keeps_every_value(spark, tmp_path):
     records = [
         {"asin": "007", "n": 1, "mixed": 12, "never": None, "a b": {}},
         {"Asin": True, "n": None, "mixed": "12", "a.b": 0.5},
@@ -130,9 +131,38 @@ def test_a_ragged_load_keeps_every_value(spark, tmp_path, monkeypatch):
         table.read().select(*(columns[name] for name in names)),
         [("007", None, 1, "12", None, "{}", None), (None, True, None, '"12"', None, None, 0.5)],
     )
-    monkeypatch.setattr(raw_loads, "MAX_COLUMNS", 6)
-    with pytest.raises(ValueError, match="field names"):
-        raw_loads.load_ragged_records(parsed, table)
+
+
+def test_a_ragged_load_takes_any_number_of_field_names(spark, tmp_path):
+    records = [{f"field{n}": n for n in range(first, 10_001, 50)} for first in range(50)]
+    parsed = documents.array_records(frame(spark, "body string", [(json.dumps(records),)]))
+    assert len(raw_loads.load_ragged_records(parsed, Table(spark, str(tmp_path)))) == 10_001
+    (written,) = tmp_path.rglob("*.parquet")
+    assert pq.read_table(written, columns=["field10000"])[0].drop_null().to_pylist() == [10_000]
+
+
+def test_documents_are_staged_with_whatever_fields_they_have(spark, tmp_path):
+    deep = [[[[[{"summary": None}]]]]]
+    kept = [
+        {"unixReviewTime": 1, "Summary": "é\n", "asin": 7, "style": {}, "new": deep},
+        {"unixReviewTime": -1, "asin": ["7", True, 0.5, []], "style": None},
+    ]
+    passed_over = ['{"unixReviewTime": 2}', '{"unixReviewTime": "1"}', '{"unixReviewTime": 1', "[]"]
+    lines = [*passed_over, *(json.dumps(it | {"summary": "", "_id": 1}, indent=1) for it in kept)]
+    staging = StagingArea(spark, str(tmp_path))
+    folder = Path(staging.stage_documents(frame(spark, "doc string", zip(lines)), 2).path)
+    written = "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
+    assert list(map(json.loads, written)) == kept
+    assert_rows(
+        documents.leaves(staging.finished(2).read()).where("path LIKE '%.%'").select("path", "kind"),
+        [
+            ("new.0.0.0.0.0.summary", "null"),
+            ("asin.0", "string"),
+            ("asin.1", "boolean"),
+            ("asin.2", "float"),
+            ("asin.3", "array"),
+        ],
+    )
 
 
 def test_the_described_schema_equals_a_walk_through_each_document(spark):

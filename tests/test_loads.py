@@ -118,7 +118,7 @@ def test_refused_and_failed_loads_leave_the_table(spark, reviews, staging, table
         full_load(reviews, staging, table, 0)
     with pytest.raises(PySparkException):
         full_load(failing(reviews), staging, table, AS_OF)
-    assert staging.finished(AS_OF) is None
+    assert_rows(staging.finished(AS_OF).read(), INVALID)
     assert_rows(table.read(), PUBLISHED)
 
     full_load(reviews, staging, table, 0, LoadPolicy(allow_empty=True))
@@ -133,8 +133,30 @@ def test_a_restart_reuses_finished_work_only(spark, reviews, staging, table):
     assert len(table.versions()) == 1
 
     Path(staging.folder(AS_OF), RECEIPT).unlink()
-    full_load(frame(spark, RATINGS, [("A", 2.0, 7)]), staging, table, AS_OF, resume)
-    assert_rows(table.read(), [(1, 2.0, 2, 7, 7)])
+    other = Table(spark, f"{table.path}-other")
+    full_load(frame(spark, RATINGS, [("A", 2.0, 7)]), staging, other, AS_OF, resume)
+    assert_rows(other.read(), [(1, 2.0, 2, 7, 7)])
+
+
+def test_jobs_that_share_a_run_time_keep_out_of_each_others_way(spark, reviews, staging, table):
+    resume, other = LoadPolicy(resume=True), Table(spark, f"{table.path}-other")
+    full_load(reviews, staging, other, AS_OF, LoadPolicy(min_age_months=6))
+    assert other.read().count() == 5
+    full_load(reviews, staging, table, AS_OF, resume)
+    assert_rows(table.read(), PUBLISHED)
+
+    daily_load(reviews, staging, other, AS_OF)
+    assert full_load(reviews, staging, table, AS_OF, resume) is None
+    assert len(table.versions()) == 1
+
+
+def test_a_rerun_that_stopped_is_finished_by_a_restart(spark, reviews, staging, table):
+    full_load(frame(spark, RATINGS, [("A", 2.0, 7)]), staging, table, AS_OF)
+    grown = reviews.union(frame(spark, RATINGS, INVALID))
+    with pytest.raises(InvalidSnapshot):
+        full_load(grown, staging, table, AS_OF, LoadPolicy(strict=True))
+    full_load(failing(reviews), staging, table, AS_OF, LoadPolicy(resume=True))
+    assert_rows(table.read(), PUBLISHED)
 
 
 def test_a_job_needs_a_known_name_and_a_destination_of_its_own(spark, reviews, staging, table):

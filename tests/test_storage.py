@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ratingmill.settings import BROADCAST_BYTES
-from ratingmill.sources import scratch
+from ratingmill.sources import files, scratch
 from ratingmill.sources.dataset import read_collection
+from ratingmill.sources.named_tables import CatalogTable, ConnectorTable
 from ratingmill.sources.snapshots import RECEIPT, StagingArea
-from ratingmill.sources.tables import CatalogTable, ConnectorTable, KeyedTable, Table
+from ratingmill.sources.tables import KeyedTable, Table
 from tests.builders import INFINITY, NAN, RATINGS, failing, frame
 from tests.comparison import assert_rows, assert_same_frames
 
@@ -75,6 +76,32 @@ def test_replace_is_whole_and_a_failure_leaves_the_old_rows(spark, destination):
     assert_rows(destination.read(), [("d", 4)])
 
 
+@pytest.mark.parametrize("kind", ["TABLE", "VIEW"])
+def test_a_name_that_was_made_elsewhere_is_taken_over_and_nothing_is_dropped(spark, tmp_path, kind):
+    name = f"default.foreign_{kind.lower()}"
+    spark.sql(f"CREATE {kind} {name} AS SELECT 'old' AS other")
+    destination = CatalogTable(spark, name, str(tmp_path / "it's here"))
+    with pytest.raises(PySparkException):
+        destination.replace(failing(pairs(spark, a=1)))
+    assert_rows(spark.table(name), [("old",)])
+
+    for value in (1, 2):
+        destination.replace(pairs(spark, a=value))
+        assert_rows(spark.newSession().table(name), [("a", value)])
+    (kept,) = spark.catalog.listTables(pattern=f"foreign_{kind.lower()}_replaced_*")
+    assert_rows(spark.table(kept.name), [("old",)])
+
+
+def test_paths_are_never_taken_for_patterns(spark, tmp_path):
+    root = tmp_path / "lake[1] {a,b}*?"
+    Table(spark, f"{root}/table").replace(pairs(spark, a=1))
+    assert_rows(Table(spark, f"{root}/table").read(), [("a", 1)])
+    staging = StagingArea(spark, f"{root}/staging")
+    staging.stage(frame(spark, RATINGS, [("A", 1.0, 0)]), 1)
+    assert_rows(staging.finished(1).read(), [("A", 1.0, 0)])
+    assert_rows(staging.read_all("asin string"), [("19700101T000001", "A")])
+
+
 def test_old_and_failed_writes_are_superseded_but_a_running_one_is_not(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert table.superseded() == []
@@ -116,6 +143,26 @@ def test_a_keyed_table_lays_changes_over_its_rows_and_folds_them_in(spark, tmp_p
     assert_rows(before_changes, [("a", 1), ("b", 1), ("c", 1)])
 
 
+def test_small_changes_are_folded_among_themselves_and_leave_the_bulk_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
+    table.replace(spark.range(20_000).selectExpr("concat('k', id) AS key", "xxhash64(id) AS value"))
+    for n in range(6):
+        table.upsert(pairs(spark, k99=n), removed=pairs(spark, **{f"k{n}": 0}))
+        assert len(table.current()) <= 3
+    assert table.current()[0].number == 1
+    assert table.read().count() == 20_000 - 6
+    assert_rows(table.read().where("key IN ('k0', 'k5', 'k99')"), [("k99", 5)])
+
+
+def test_a_table_that_is_appended_to_fifty_times_is_read_from_a_few_folders(spark, tmp_path):
+    table, row = Table(spark, str(tmp_path), max_changes=8), spark.range(1, numPartitions=1)
+    for n in range(50):
+        table.append(row, f"batch-{n}")
+        table.compact()
+        assert len(table.current()) <= 8
+    assert table.read().count() == 50
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_a_snapshot_keeps_every_value_and_unknown_fields(spark, tmp_path, compression):
     schema = f"{RATINGS}, style struct<platform: string>, image array<string>, seen timestamp"
@@ -158,6 +205,33 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
     )
 
 
+def test_a_failed_rerun_leaves_the_finished_snapshot(spark, tmp_path):
+    staging, old = StagingArea(spark, str(tmp_path)), frame(spark, RATINGS, [("old", 1.0, 0)])
+    staging.stage(old, 1)
+    for as_of in (1, 2):
+        with pytest.raises(PySparkException):
+            staging.stage(old.union(failing(old)), as_of)
+    assert_rows(spark.read.json(staging.folder(1)), [("old", 1.0, 0)])
+    assert staging.finished(2) is None
+    staging.stage(frame(spark, RATINGS, [("new", 1.0, 0)]), 1)
+    assert_rows(staging.read_all("asin string"), [("19700101T000001", "new")])
+
+
+def test_a_stop_between_the_two_moves_of_a_rerun_loses_no_snapshot(spark, tmp_path, monkeypatch):
+    staging, move = StagingArea(spark, str(tmp_path)), files.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    staging.stage(frame(spark, RATINGS, [("old", 1.0, 0)]), 1)
+    monkeypatch.setattr(files, "move", move_and_stop)
+    with pytest.raises(InterruptedError):
+        staging.stage(frame(spark, RATINGS, [("new", 1.0, 0)]), 1)
+    assert_rows(staging.finished(1).read(), [("new", 1.0, 0)])
+    assert_rows(staging.read_all("asin string"), [("19700101T000001", "new")])
+
+
 def test_a_collection_can_be_read_with_an_inferred_schema(spark, tmp_path):
     (tmp_path / "export.json").write_text('[\n{"asin": "A"},\n{"style": {"format": "disc"}}\n]')
     reviews = read_collection(spark, str(tmp_path), "json", {"multiLine": "true"}, declared=None)
