@@ -52,6 +52,7 @@ def sentences(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of letters and apostrophes in a text, in any script."""
+    """The runs of letters and apostrophes in a text, in any script. Apostrophes are made plain."""
+    plain = F.replace(text, F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))
     # Unlike split, this compiles its pattern once instead of for every row.
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}']+"), 0)
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}']+"), 0)

@@ -1 +1,4 @@
 """Models learned from the reviews: predictions, recommendations, groupings and scores."""
+
+# MLlib's solvers want a limit on their passes. With this one, only their tolerance ends a fit.
+UNLIMITED_PASSES = 2**31 - 1

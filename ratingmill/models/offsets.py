@@ -5,6 +5,7 @@ than its plain mean.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from ratingmill.operators.statistics import count_and_sum, mean_rating
 from ratingmill.schema import MIDDLE_RATING
 from ratingmill.sources.scratch import Sized, store
 
+# A fit has settled when a sweep moves the products' offsets by less than this root mean square.
+TOLERANCE = 0.005
+
 
 @dataclass(frozen=True)
 class OffsetModel:
@@ -35,13 +39,14 @@ class OffsetModel:
         return reviews.withColumn("predicted_note", clamp_to_scale(F.col("predicted_note")))
 
 
-def fit_offsets(reviews: DataFrame, sweeps: int, damping: float = 2) -> OffsetModel:
+def fit_offsets(reviews: DataFrame, sweeps: int | None = None, damping: float = 2) -> OffsetModel:
     """Fit the offsets by turns, from reviews with both keys and a finite rating.
 
     A sweep sets each product's offset to the mean of what its ratings leave unexplained, and then
-    each reviewer's. `damping` reviews with nothing to explain pull thin histories toward 0.
+    each reviewer's. `damping` reviews with nothing to explain pull thin histories toward 0. Without a
+    number of `sweeps`, they go on until the fit has settled.
     """
-    if sweeps < 1:
+    if sweeps is not None and sweeps < 1:
         raise ValueError("Fitting takes at least one sweep")
     # One row per pair, so that either key can spread the rows of the other.
     ratings = store(
@@ -60,10 +65,15 @@ def fit_offsets(reviews: DataFrame, sweeps: int, damping: float = 2) -> OffsetMo
         products = store(unadjusted.groupBy("asin").agg(new_offset))
         reviewers = store(by_product.to(products).groupBy("reviewerID").agg(new_offset))
         # One write per sweep cuts the lineage, and the number of reviewers is known by now.
-        for _ in range(sweeps - 1):
+        for _ in count() if sweeps is None else range(sweeps - 1):
+            previous = products
             products = store(by_reviewer.to(reviewers).groupBy("asin").agg(new_offset))
             updated = by_product.to(products).groupBy("reviewerID").agg(new_offset)
             reviewers = reviewers.bounding(updated)
+            has_settled = sweeps is None and _movement(previous, products) < TOLERANCE
+            previous.release()
+            if has_settled:
+                break
     return OffsetModel(mean, products, reviewers)
 
 
@@ -80,8 +90,13 @@ def adjust_for_bias(reviews: DataFrame, as_of: int, sweeps: int = 10) -> DataFra
     )
 
 
-def predict_later_ratings(reviews: DataFrame, as_of: int, sweeps: int = 2) -> DataFrame:
+def predict_later_ratings(reviews: DataFrame, as_of: int) -> DataFrame:
     """Learn from the ratings before `as_of` and predict every review from then on."""
     training = signed(rated_before(reviews, as_of)).where(is_on_scale(F.col("overall")))
     later = reviews.where(F.col("unixReviewTime") >= as_of).select("_id", "asin", "reviewerID")
-    return fit_offsets(training, sweeps).predict(later).select(*later.columns, "predicted_note")
+    return fit_offsets(training).predict(later).select(*later.columns, "predicted_note")
+
+
+def _movement(before: Sized, after: Sized) -> float:
+    both = after.frame.join(before.joinable.withColumnRenamed("offset", "earlier"), "asin")
+    return both.agg(F.expr("sqrt(avg(pow(offset - earlier, 2)))")).first()[0] or 0.0

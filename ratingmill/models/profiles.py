@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingmill.functions.ratings import is_on_scale
+from ratingmill.models import UNLIMITED_PASSES
 from ratingmill.operators.selection import rated_before
 from ratingmill.schema import STARS
 from ratingmill.sources.scratch import store
@@ -13,7 +14,9 @@ from ratingmill.sources.tables import empty_frame
 
 # k-means can settle in a poor optimum, so it starts several times and the best fit is kept.
 STARTS = 3
-MAX_ITERATIONS = 8
+
+# A fit ends when no centre moves further than this in a pass.
+TOLERANCE = 5e-3
 
 _SHARES = [f"share_{star}" for star in STARS]
 
@@ -39,7 +42,7 @@ def cluster_products(reviews: DataFrame, as_of: int, clusters: int = 5) -> DataF
     # the choice of starting centres ignores weights and then misses the crowded profiles.
     points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(products.frame)
     # The block solver fails where there are fewer profiles than clusters.
-    k_means = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=5e-3, solver="row")
+    k_means = KMeans(k=clusters, maxIter=UNLIMITED_PASSES, tol=TOLERANCE, solver="row")
     fits = (k_means.setSeed(seed).fit(points) for seed in range(STARTS))
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 

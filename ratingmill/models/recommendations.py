@@ -1,11 +1,12 @@
-"""Recommendations from what people with the same products turned to next.
+"""Recommendations from what people of a like taste have reviewed, and from what is in demand.
 
-The model is a table from each product to the products that its reviewers reviewed most lately,
-blended with what is in demand overall. Its cost is a fixed multiple of the number of reviews: no
-step pairs all products of a reviewer, or scores all products for one.
+A rare product says most about its reviewers, so those whose rarest shared product is the same form a
+circle. Every review of a member, however old, counts towards the circle's ranking of products. The
+cost is a fixed multiple of the number of reviews: no step pairs all products of a reviewer, and a
+ranking is read only as far as it takes to be sure of a reviewer's list.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.functions.times import SECONDS_PER_DAY
@@ -15,20 +16,14 @@ from ratingmill.operators.ranking import top_per_group
 from ratingmill.operators.selection import before, signed
 from ratingmill.operators.spreading import repeat_rows
 from ratingmill.schema import LIST_LENGTH
-from ratingmill.sources.scratch import Stored, store
-
-# A reviewer's latest products are what the model learns to predict from their others.
-LATEST_PRODUCTS = 3
+from ratingmill.sources.scratch import Sized, store
 
 # Days in which a review loses half its weight: tastes last longer than demand.
 TASTE_HALF_LIFE = 365
 DEMAND_HALF_LIFE = 60
 
-# Added to the weight of a product's followers, so that a few chance ones say little.
-DAMPING = 2.0
-
-# Overall demand counts as much as this many of a reviewer's own products.
-DEMAND_WEIGHT = 2.0
+# Overall demand counts as much as this many new reviews by a circle's own members.
+DEMAND_WEIGHT = 50.0
 
 
 def recommend(reviews: DataFrame, as_of: int, k: int = LIST_LENGTH) -> DataFrame:
@@ -36,49 +31,60 @@ def recommend(reviews: DataFrame, as_of: int, k: int = LIST_LENGTH) -> DataFrame
     age = (F.lit(float(as_of)) - F.max("unixReviewTime")) / SECONDS_PER_DAY
     owned = store(
         signed(before(reviews, as_of)).groupBy("reviewerID", "asin").agg(age.alias("age")),
-        {"demand": F.expr(f"sum(pow(0.5, age / {DEMAND_HALF_LIFE}))")},
+        {"demand": _weight(DEMAND_HALF_LIFE)},
+    )
+    demand = DEMAND_WEIGHT * _weight(DEMAND_HALF_LIFE) / (owned.metrics["demand"] or 1.0)
+    products = store(
+        owned.frame.groupBy("asin").agg(F.expr("count(*) AS reach"), demand.alias("demand"))
     )
-    followers = _followers(owned.frame, k)
-    by_taste = join_lookup(owned.frame, followers, ["asin"], spread_by="reviewerID")
-    # No sum of scores lifts a product that the reviewer already has out of minus infinity.
-    ruled_out = owned.frame.select("reviewerID", "asin", F.lit(float("-inf")).alias("score"))
+    described = join_lookup(owned.frame, products, ["asin"], spread_by="reviewerID")
+    reviewers = store(
+        described.groupBy("reviewerID").agg(
+            F.expr("min(if(reach > 1, struct(reach, asin), NULL)).asin AS circle"),
+            # Enough places of a ranking that k are left without the reviewer's own products.
+            F.expr(f"count(*) + {k:d} AS depth"),
+        )
+    )
+    offers = _offers(reviewers.frame, _rankings(described, reviewers, products), owned.rows * k)
+    ruled_out = owned.frame.select("reviewerID", "asin", F.lit(None).alias("score"))
     scores = (
-        by_taste.selectExpr("reviewerID", "follower AS asin", "score")
-        .union(_by_demand(owned, k))
-        .union(ruled_out)
+        offers.union(ruled_out)
         .groupBy("reviewerID", "asin")
-        .agg(F.expr("sum(score) AS score"))
-        .where("score >= 0")
+        .agg(F.expr("max(score) AS score"), F.expr("bool_and(score IS NOT NULL) AS is_new"))
+        .where("is_new")
     )
-    # Single precision hides the last digits of a sum, which depend on the order of its terms.
-    best = top_per_group(scores, ["reviewerID"], [F.col("score").cast("float").desc(), "asin"], k)
+    best = top_per_group(scores, ["reviewerID"], [F.desc("score"), "asin"], k)
     return best.select("reviewerID", "place", "asin")
 
 
-def _followers(owned: DataFrame, k: int) -> DataFrame:
-    """For each product, the k that its reviewers most often turned to, with their share (score)."""
-    latest = top_per_group(owned, ["reviewerID"], ["age", "asin"], LATEST_PRODUCTS).selectExpr(
-        "reviewerID", "asin AS follower", f"pow(0.5, age / {TASTE_HALF_LIFE}) AS weight"
-    )
-    moves = (
-        join_lookup(owned, latest, ["reviewerID"], spread_by="asin")
-        .where("asin != follower")
-        .groupBy("asin", "follower")
-        .agg(F.expr("float(sum(weight)) AS weight"))
+def _weight(half_life: int) -> Column:
+    return F.expr(f"sum(pow(0.5, age / {half_life}))")
+
+
+def _rankings(described: DataFrame, reviewers: Sized, products: Sized) -> Sized:
+    """The products of each circle by score, and all by demand under no circle, ranked end to end."""
+    of_circles = (
+        join_lookup(described, reviewers, ["reviewerID"], spread_by="asin")
+        .where("circle IS NOT NULL")
+        .groupBy("circle", "asin")
+        .agg((_weight(TASTE_HALF_LIFE) + F.max("demand")).alias("score"))
     )
-    strongest = top_per_group(moves, ["asin"], [F.desc("weight"), "follower"], k)
-    share = F.col("weight") / (F.sum("weight").over(Window.partitionBy("asin")) + DAMPING)
-    return strongest.select("asin", "follower", share.alias("score"))
+    scores = of_circles.union(products.frame.selectExpr("NULL", "asin", "demand"))
+    # Single precision hides the last digits of a sum, which depend on the order of its terms.
+    settled = store(scores.withColumn("score", F.col("score").cast("float")))
+    return number_rows(settled.frame, ["circle", F.desc("score"), "asin"], "rank")
 
 
-def _by_demand(owned: Stored, k: int) -> DataFrame:
-    """The products most in demand for each reviewer: enough that k are left without their own."""
-    all_demand = owned.metrics["demand"] or 1.0
-    share = F.expr(f"sum(pow(0.5, age / {DEMAND_HALF_LIFE}))") / all_demand
-    # Stored, since a sum that is computed again can differ in its last digit and sort elsewhere.
-    demand = store(owned.frame.groupBy("asin").agg((share * DEMAND_WEIGHT).alias("score")))
-    ranking = number_rows(demand.frame, [F.desc("score"), "asin"], "rank")
-    depths = owned.frame.groupBy("reviewerID").agg((F.count("*") + k).alias("rank"))
-    ranks = repeat_rows(depths, "rank", total=owned.rows * (k + 1))
-    ranked = join_lookup(ranks, ranking, ["rank"], spread_by="reviewerID")
+def _offers(reviewers: DataFrame, rankings: Sized, about: int) -> DataFrame:
+    """The first places of each reviewer's circle and of overall demand: `about` so many rows."""
+    extents = rankings.frame.groupBy(F.expr("struct(circle) AS ranking")).agg(
+        F.expr("min(rank) - 1 AS skipped"), F.expr("count(*) AS length")
+    )
+    both = "array(struct(circle), struct(string(NULL) AS circle))"
+    readers = reviewers.selectExpr("reviewerID", "depth", f"explode({both}) AS ranking")
+    reads = join_lookup(readers, extents, ["ranking"], spread_by="reviewerID").selectExpr(
+        "reviewerID", "skipped", "least(depth, length) AS place"
+    )
+    ranks = repeat_rows(reads, "place", about).selectExpr("reviewerID", "skipped + place AS rank")
+    ranked = join_lookup(ranks, rankings, ["rank"], spread_by="reviewerID")
     return ranked.select("reviewerID", "asin", "score")

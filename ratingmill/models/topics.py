@@ -6,8 +6,6 @@ A topic is a frequent word that is used as a noun, which in English shows by its
 across products. Each opinion is credited to the nearest topic in its sentence.
 """
 
-from typing import NamedTuple
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +19,6 @@ from ratingmill.operators.spreading import over_all_cores
 from ratingmill.schema import MIDDLE_RATING
 from ratingmill.sources.scratch import Sized, store
 
-# The number of topics: the most used nouns.
-TOPICS = 2_000
-
 # A word counts once it is used for this many products, which rules out names from a single game.
 MIN_PRODUCTS = 5
 
@@ -40,64 +35,59 @@ REACH = 6
 # Words that follow "the" without being things.
 NOT_NOUNS = ("best", "first", "last", "least", "next", "one", "second", "whole", "worst")
 
-# One of these within the two words before an opinion turns it around.
-NEGATIONS = ("aren't", "hardly", "isn't", "never", "no", "not", "wasn't", "weren't")
-
-# A lower bound on the number of products, which is close for a few: each sets one of 64 bits.
-# Unlike Spark's sketches it stays in generated code, where a text isn't copied for each word.
-_LEAST_PRODUCTS = "bit_count(bit_or(shiftleft(1L, pmod(hash(asin), 64))))"
-
+# One of these, or any word ending in n't, within the two words before an opinion turns it around.
+NEGATIONS = ("cannot", "hardly", "never", "no", "not")
 
-class Lexicon(NamedTuple):
-    """The topics, and a table of the opinions: word and tone, which is 1 or -1."""
 
-    topics: list[str]
-    opinions: Sized
+def learn_lexicon(reviews: DataFrame) -> Sized:
+    """All topics and opinions in reviews whose ratings are on the scale.
 
-
-def learn_lexicon(reviews: DataFrame) -> Lexicon:
-    """Find the topics and opinions in reviews whose ratings are on the scale."""
+    Each has its word and its tone, which is 1 or -1 for an opinion and 0 for a topic.
+    """
     mean, deviation = reviews.agg(F.avg("overall"), F.stddev_pop("overall")).first()
-    shift = (F.avg("overall") - (mean or MIDDLE_RATING)) / (deviation or 1.0)
+    shift = (F.sum("rating_sum") / F.sum("uses") - (mean or MIDDLE_RATING)) / (deviation or 1.0)
     word = F.col("word")
-    follows_the = F.count_if(_neighbour(-1) == "the") >= F.count("*") * MIN_NOUN_SHARE
-    stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *NEGATIONS])
-    vocabulary = store(
+    follows_the = F.sum("after_the") >= F.sum("uses") * MIN_NOUN_SHARE
+    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords("english"))
+    is_opinion = f"abs(shift) >= greatest({MIN_SHIFT}, {MIN_STANDARD_ERRORS} / sqrt(uses))"
+    return store(
         _word_uses(reviews, F.array(review_wording()))
-        .groupBy("word")
+        .groupBy("word", "asin")
         .agg(
             F.expr("count(*) AS uses"),
-            F.expr(f"{_LEAST_PRODUCTS} AS products"),
+            F.expr("sum(overall) AS rating_sum"),
+            F.count_if(_neighbour(-1) == "the").alias("after_the"),
+        )
+        .groupBy("word")
+        .agg(
+            F.expr("count(*) AS products"),
             (follows_the & ~word.isin(*NOT_NOUNS)).alias("is_noun"),
             shift.alias("shift"),
+            F.expr("sum(uses) AS uses"),
         )
-        .where(F.col("products") >= MIN_PRODUCTS)
-        .where(~F.array_contains(words(F.lit(stop_words)), word))
+        .where(f"products >= {MIN_PRODUCTS} AND (is_noun OR {is_opinion})")
+        .select(once(word).alias("word"), F.expr("if(is_noun, 0, int(signum(shift))) AS tone"))
+        .where(~F.array_contains(words(F.lit(stop_words)), word) & ~_is_negation(word))
     )
-    nouns = vocabulary.frame.where("is_noun").orderBy(F.desc("uses"), "word").take(TOPICS)
-    opinions = vocabulary.frame.where(
-        f"NOT is_noun AND abs(shift) >= greatest({MIN_SHIFT}, {MIN_STANDARD_ERRORS} / sqrt(uses))"
-    ).selectExpr("word", "int(signum(shift)) AS tone")
-    return Lexicon([noun.word for noun in nouns], vocabulary.bounding(opinions))
 
 
-def judgements(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+def judgements(reviews: DataFrame, lexicon: Sized) -> DataFrame:
     """One row per review and topic that it has an opinion on, with the net tone of those."""
-    offsets = (side * distance for distance in range(1, REACH + 1) for side in (1, -1))
-    is_negated = _neighbour(-1).isin(*NEGATIONS) | _neighbour(-2).isin(*NEGATIONS)
-    uses = (
-        _word_uses(reviews, sentences(review_wording()))
-        .withColumns({"nearby": F.array(*map(_neighbour, offsets)), "is_negated": is_negated})
-        .drop("words")
-    )
-    topic = F.get(F.filter("nearby", lambda word: word.isin(lexicon.topics)), 0)
-    tone = F.expr("if(is_negated, -tone, tone)")
+    is_negated = _is_negation(_neighbour(-1)) | _is_negation(_neighbour(-2))
+    uses = _word_uses(reviews, sentences(review_wording())).withColumn("is_negated", is_negated)
+    topics = """(if(tone = 0, struct(position, word), NULL)) IGNORE NULLS
+                OVER (PARTITION BY _id, passage_no ORDER BY position)"""
+    # Of two topics at the same distance, the later one is taken.
+    nearest = f"""least(
+        named_struct('away', nvl(next.position - position, {REACH + 1}), 'side', 0, 'it', next),
+        named_struct('away', nvl(position - last.position, {REACH + 1}), 'side', 1, 'it', last))"""
     return (
-        join_lookup(uses, lexicon.opinions, ["word"], spread_by="_id")
-        .select("_id", "asin", "overall", tone.alias("tone"), once(topic).alias("topic"))
-        .where("topic IS NOT NULL")
-        .groupBy("_id", "asin", "overall", "topic")
-        .agg(F.expr("sum(tone) AS tone"))
+        join_lookup(uses.drop("words"), lexicon, ["word"], spread_by="_id")
+        .selectExpr("*", f"lag{topics} AS last", f"lead{topics} AS next")
+        .withColumn("nearest", F.expr(nearest))
+        .where(f"tone != 0 AND nearest.away <= {REACH}")
+        .groupBy("_id", "asin", "overall", F.col("nearest.it.word").alias("topic"))
+        .agg(F.expr("sum(if(is_negated, -tone, tone)) AS tone"))
     )
 
 
@@ -138,11 +128,15 @@ def _word_uses(reviews: DataFrame, passages: Column) -> DataFrame:
     texts = over_all_cores(reviews.select("_id", "asin", "overall", "summary", "reviewText"))
     review = ("_id", "asin", "overall")
     return (
-        texts.select(*review, F.explode(passages).alias("passage"))
-        .select(*review, once(words(F.col("passage"))).alias("words"))
+        texts.select(*review, F.posexplode(passages).alias("passage_no", "passage"))
+        .select(*review, "passage_no", once(words(F.col("passage"))).alias("words"))
         .select("*", F.posexplode("words").alias("position", "word"))
     )
 
 
 def _neighbour(offset: int) -> Column:
     return F.expr(f"get(words, position + {offset})")
+
+
+def _is_negation(word: Column) -> Column:
+    return word.isin(*NEGATIONS) | word.endswith("n't")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingmill.functions.ratings import clamp_to_scale, is_on_scale
 from ratingmill.functions.text import review_wording, words
+from ratingmill.models import UNLIMITED_PASSES
 from ratingmill.operators.spreading import over_all_cores
 from ratingmill.schema import MIDDLE_RATING
 
@@ -16,7 +17,9 @@ WORD_BUCKETS = 2**16
 
 # The penalty on squared weights, in units of one review's squared error.
 RIDGE = 1.0
-MAX_ITERATIONS = 20
+
+# The fit ends when the gradient, or the gain of the latest passes, is this share of the loss.
+TOLERANCE = 1e-3
 
 
 def rate_by_wording(training: DataFrame, unrated: DataFrame) -> DataFrame:
@@ -33,7 +36,8 @@ def rate_by_wording(training: DataFrame, unrated: DataFrame) -> DataFrame:
         regParam=RIDGE / count,
         standardization=False,
         solver="l-bfgs",
-        maxIter=MAX_ITERATIONS,
+        maxIter=UNLIMITED_PASSES,
+        tol=TOLERANCE,
     )
     texts = over_all_cores(training.select("overall", "summary", "reviewText"))
     examples = _with_features(texts).select("overall", "features")

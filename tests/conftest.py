@@ -37,9 +37,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples_root() -> str:
+    """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_root: str) -> str:
     """A data folder of about 10,000 reviews."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

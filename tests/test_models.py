@@ -1,7 +1,8 @@
 """Models against held-out reviews, and against patterns planted in made-up ones."""
 
-import os
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -40,14 +41,18 @@ def error(predicted, reviews):
     return np.sqrt(((predicted - on_scale(reviews).overall) ** 2).mean())
 
 
-def test_predicted_ratings_beat_the_product_means(spark, sample_dir, past, future):
-    result = queries.predict_ratings(spark, sample_dir).toPandas()
+@pytest.mark.parametrize(("size", "bar"), [("sf0.01", 0.99), ("sf0.1", 0.95)])
+def test_predicted_ratings_beat_the_product_means(spark, samples_root, size, bar):
+    reviews = pd.read_parquet(f"{samples_root}/{size}/game_reviews.parquet").set_index("_id")
+    past = reviews[reviews.unixReviewTime < RUN_TIME]
+    future = reviews[reviews.unixReviewTime >= RUN_TIME]
+    result = queries.predict_ratings(spark, f"{samples_root}/{size}").toPandas()
     predicted = result.set_index("_id").predicted_note
     training = on_scale(past).dropna(subset=["asin", "reviewerID"])
     means = future.asin.map(training.groupby("asin").overall.mean()).fillna(training.overall.mean())
     assert sorted(predicted.index) == sorted(future.index)
     assert predicted.between(1, 5).all()
-    assert error(predicted, future) <= 0.99 * error(means, future)
+    assert error(predicted, future) <= bar * error(means, future)
 
 
 def test_ratings_from_text_beat_the_overall_mean(spark, sample_dir, sample, past):
@@ -88,6 +93,18 @@ def test_recommendations_beat_the_most_reviewed_products(spark, sample_dir, past
     assert hits >= 1.1 * usual_hits
 
 
+def test_even_the_oldest_reviews_of_a_like_minded_reviewer_are_passed_on(spark):
+    products = ["rare", *(f"old{n}" for n in range(8))]
+    rows = [
+        {"reviewerID": "a", "asin": asin, "unixReviewTime": -age * DAY}
+        for age, asin in enumerate(products)
+    ]
+    rows += [{"reviewerID": "b", "asin": "rare"}]
+    rows += [{"reviewerID": f"other{n}", "asin": f"new{n}"} for n in range(200)]
+    listed = recommendations.recommend(made_up_reviews(spark, rows), as_of=1, k=8)
+    assert_rows(listed.where("reviewerID = 'b'"), [("b", n + 1, f"old{n}") for n in range(8)])
+
+
 def test_someone_who_has_nearly_everything_is_offered_the_rest(spark, as_if_huge):
     owned = {"all": range(40), "most": range(38), "one": [0], None: [99]}
     rows = [
@@ -101,8 +118,8 @@ def test_someone_who_has_nearly_everything_is_offered_the_rest(spark, as_if_huge
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_clusters_are_tighter_than_grouping_by_the_commonest_star(spark, size):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/{size}"
+def test_clusters_are_tighter_than_grouping_by_the_commonest_star(spark, samples_root, size):
+    data_dir = f"{samples_root}/{size}"
     result = queries.cluster_rating_profiles(spark, data_dir).toPandas().set_index("asin")
     reviews = pd.read_parquet(f"{data_dir}/game_reviews.parquet", columns=list(RATING_FIELDS))
     rated = on_scale(reviews[reviews.unixReviewTime < RUN_TIME])
@@ -159,9 +176,15 @@ def test_topics_tell_praise_from_complaint_within_one_review(spark):
         {"overall": 3.0, "summary": "The servers are not lovely"},
         {"overall": 4.0, "reviewText": f"The music comes in the box. {'1 ' * 9000}Lovely music"},
     ]
-    reviews = made_up_reviews(spark, background + [row | {"asin": "X"} for row in planted])
+    denials = [
+        {"asin": "Y", "overall": 1.0, "reviewText": f"I {denial} find lovely the music"}
+        for denial in ("didn't", "don't", "didn’t", "DON’T")
+    ]
+    rows = background + denials + [row | {"asin": "X"} for row in planted]
+    explained = topics.explain_ratings(made_up_reviews(spark, rows), as_of=1)
+    assert_rows(explained.where("asin = 'Y'").select("topic", "criticised"), [("music", 4)])
     assert_rows(
-        topics.explain_ratings(reviews, as_of=1).where("asin = 'X'").drop("asin"),
+        explained.where("asin = 'X'").drop("asin"),
         [
             ("music", 2, 2, 0, 3.0, 3.0, 0.0, "praised"),
             ("servers", 2, 0, 2, 2.5, 3.0, -1.0, "criticised"),
@@ -169,17 +192,35 @@ def test_topics_tell_praise_from_complaint_within_one_review(spark):
     )
 
 
+def test_every_noun_that_five_products_share_is_a_topic(spark):
+    nouns = ["zz" + "".join(it) for it in islice(product(ascii_lowercase, repeat=3), 2400)]
+    opinions = [(5.0, "lovely"), (1.0, "dire")]
+    rows = [
+        {"asin": f"{noun}{n}", "overall": rating, "reviewText": f"The {noun} is {opinion}"}
+        for place, noun in enumerate(nouns)
+        for n in range(5 if place < 2300 else 4)
+        for rating, opinion in opinions
+    ]
+    explained = topics.explain_ratings(made_up_reviews(spark, rows), as_of=1)
+    assert_rows(explained.select("topic").distinct(), zip(nouns[:2300]))
+
+
+def test_the_main_aspects_of_games_are_found(spark, sample_dir):
+    found = queries.review_topics(spark, sample_dir).select("topic").distinct().toPandas()
+    assert {"price", "servers", "music", "story"} <= set(found.topic)
+
+
 def test_planted_manipulators_get_the_highest_scores(spark):
     draw = random.Random(5)
     honest = [
         {
             "reviewerID": f"R{reviewer}",
-            "asin": f"P{product}",
+            "asin": f"P{game}",
             "overall": draw.choice([3.0, 4.0, 4.0, 5.0]),
             "unixReviewTime": draw.randrange(900) * DAY,
         }
         for reviewer in range(150)
-        for product in draw.sample(range(20), draw.randint(1, 8))
+        for game in draw.sample(range(20), draw.randint(1, 8))
     ]
     raiders = [
         {"reviewerID": f"raider{n}", "asin": target, "overall": 1.0, "unixReviewTime": day * DAY}
