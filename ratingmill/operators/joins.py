@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ratingmill.operators.hot_keys import SALT, HotKeys
+from ratingmill.operators.sieves import sift
 from ratingmill.operators.spreading import shuffle_partitions
 from ratingmill.sources.scratch import Sized, measure, sized
 
@@ -69,11 +70,10 @@ class RepeatedJoin(AbstractContextManager):
 def unseen(delivery: DataFrame, history: DataFrame, key: str = "_id") -> DataFrame:
     """One row per key of a delivery that a far larger history, which holds each key once, lacks.
 
-    An anti join would shuffle the history's keys. Where the delivery's keys can be broadcast, the
-    history is only scanned for them.
+    An anti join would shuffle the history's keys. Instead the history is sifted for the delivery's.
     """
     delivered = measure(delivery.select(key))
-    known = history.select(key)
+    known, _ = sift(history.select(key), delivered)
     if delivered.fits_broadcast:
-        known = delivered.bounding(known.join(delivered.joinable, key, "left_semi")).joinable
+        known = delivered.bounding(known).joinable
     return delivery.dropDuplicates([key]).join(known, key, "left_anti")

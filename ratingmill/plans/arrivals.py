@@ -57,6 +57,7 @@ class RunningSummary:
                 self.ledger.append(new_reviews, delivery)
             for entry in self._pending():
                 self._add(self.ledger.scan([entry]), entry.delivery)
+        self.ledger.compact()
 
     def read(self) -> DataFrame:
         """The summary, with each product's status: unchanged, updated or inserted by arrivals."""
@@ -69,10 +70,14 @@ class RunningSummary:
         return summary.select(*SUMMARY_COLUMNS, status.alias("status"))
 
     def _pending(self) -> list[Version]:
-        """The ledger's entries after the one that was added last. They are added in order."""
-        entries = self.ledger.versions()
+        """The ledger's entries after the one that was added last. They are added in order.
+
+        Entries are folded only once they have been added.
+        """
+        entries = [entry for entry in self.ledger.current() if entry.since == entry.number]
+        deliveries = [entry.delivery for entry in entries]
         added_last = self.totals.versions()[-1].delivery
-        return entries[[entry.delivery for entry in entries].index(added_last) + 1 :]
+        return entries[deliveries.index(added_last) + 1 :] if added_last in deliveries else entries
 
     def _add(self, reviews: DataFrame, delivery: str) -> None:
         gains = store(self._totals_of(reviews).withColumn("arrived_count", F.col("review_count")))

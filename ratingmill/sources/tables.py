@@ -14,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratingmill.operators.sieves import among, apart_from
 from ratingmill.sources import files
-from ratingmill.sources.scratch import Sized
+from ratingmill.sources.scratch import Sized, measure, scratch_scope
 
-# Folder names like 00000003.change.monday: number, kind and the name of the delivery, if any.
-_VERSION = re.compile(r"(.*/(\d{8})\.(whole|change)(?:\.([\w-]+))?)/_SUCCESS")
+# Folder names like 00000003.change.monday: number, kind and the name of the delivery, if any. The
+# kind fold-00000002 stands for all changes from that number on.
+_VERSION = re.compile(r"(.*/(\d{8})\.(?:(whole)|change|fold-(\d{8}))(?:\.([\w-]+))?)/_SUCCESS")
 _REMOVED = "_removed"
 
+# A fold leaves an older folder alone if that is more than this many times as large as the fold.
+_FOLD_RATIO = 2
+
 
 class Version(NamedTuple):
-    """One finished write: either the whole table or a change to the versions before it."""
+    """One finished write. It replaces the versions from number `since` on, so all if that is 0."""
 
     path: str
     number: int
-    is_whole: bool
+    since: int
     delivery: str | None
 
 
@@ -53,8 +58,15 @@ class Table:
     which makes a job safe to repeat after a stop. With a `schema`, an absent table reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        max_changes: int = 16,
+    ):
         self.spark = spark
+        self.max_changes = max_changes
         self.name = self.path = path.rstrip("/")
         self._declared = self._schema = schema
 
@@ -81,9 +93,27 @@ class Table:
         if not self.holds(delivery):
             self._write(frame, "change", delivery)
 
+    def compact(self) -> None:
+        """Fold the newest folders into one, if a read would open more than `max_changes`.
+
+        Folders far larger than the fold stay as they are. So a row is rewritten a logarithmic number
+        of times, and the bulk of a table only once its changes are of a like size.
+        """
+        current = self.current()
+        if len(current) <= max(self.max_changes, 1):
+            return
+        sizes = [files.size(self.spark, version.path) for version in current]
+        first = len(current) - 2
+        while first and sizes[first - 1] <= _FOLD_RATIO * sum(sizes[first:]):
+            first -= 1
+        kind = f"fold-{current[first].since:08d}" if first else "whole"
+        with scratch_scope(self.spark):
+            # Under the same name, so the newest delivery is still known once its change expires.
+            self._write(self._folded(current[first:]), kind, current[-1].delivery)
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't alter the returned frame."""
-        rows = self.scan(self._current())
+        rows = self.scan(self.current())
         if _REMOVED in rows.columns:
             raise ValueError(f"{self.path} is updated by key, and has to be read with its keys")
         return rows
@@ -102,21 +132,28 @@ class Table:
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
         found = map(_VERSION.fullmatch, files.glob(self.spark, self.path, "*/_SUCCESS"))
-        return [Version(m[1], int(m[2]), m[3] == "whole", m[4]) for m in found if m]
+        return [Version(m[1], int(m[2]), 0 if m[3] else int(m[4] or m[2]), m[5]) for m in found if m]
+
+    def current(self) -> list[Version]:
+        """The versions that make up the table now, oldest first."""
+        needed = []
+        for version in self.versions():
+            needed = [*(older for older in needed if older.number < version.since), version]
+        return needed
 
     def superseded(self) -> list[str]:
         """The folders of replaced and failed writes, for a retention policy to expire."""
-        first_needed = min((version.number for version in self._current()), default=0)
-        return [path for number, path in self._folders() if number < first_needed]
+        needed = {version.number for version in self.current()}
+        newest = max(needed, default=0)
+        return [path for number, path in self._folders() if number < newest and number not in needed]
 
     def _folders(self) -> list[tuple[int, str]]:
         """The number and path of every write that was begun, oldest first."""
         paths = files.glob(self.spark, self.path, f"{'[0-9]' * 8}.*")
         return [(int(path.rpartition("/")[2][:8]), path) for path in paths]
 
-    def _current(self) -> list[Version]:
-        versions = self.versions()
-        return versions[max((i for i, v in enumerate(versions) if v.is_whole), default=0) :]
+    def _folded(self, versions: Sequence[Version]) -> DataFrame:
+        return self.scan(versions)
 
     def _write(self, frame: DataFrame, kind: str, delivery: str | None) -> None:
         if delivery is not None and not re.fullmatch(r"[\w-]+", delivery, re.ASCII):
@@ -132,14 +169,13 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per non-null key, to which an update writes only the changed rows.
 
-    Reading lays the changes over the last whole version. After `max_changes` updates they are
-    folded into a new whole version, so that reads stay cheap.
+    Reading lays the changes over the last whole version, which is sifted and not shuffled. Each
+    update ends with `compact`, so that reads stay cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_changes=max_changes)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def replace(self, frame: DataFrame, delivery: str | None = None) -> None:
         super().replace(_present(frame), delivery)
@@ -160,36 +196,41 @@ class KeyedTable(Table):
         if removed is not None:
             markers = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             change = change.unionByName(markers, allowMissingColumns=True)
-        depth = len(self._current())
-        self._write(change, "change" if depth else "whole", delivery)
-        if depth >= self.max_changes:
-            # Under the same name, so the newest delivery is still known once its change expires.
-            self._write(_present(self.read()), "whole", delivery)
+        self._write(change, "change" if self.exists() else "whole", delivery)
+        self.compact()
 
     def read(self, matching: Sized | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with it on its key columns."""
-
-        def rows_of(versions: Sequence[Version]) -> DataFrame:
-            rows = self.scan(versions)
-            if matching is None:
-                return rows
-            wanted = rows.join(matching.joinable, matching.frame.columns, "left_semi")
-            return wanted.select(rows.columns)
-
-        current = self._current()
-        rows = rows_of(current[:1])
-        if current[1:]:
-            changes = reduce(
-                DataFrame.unionByName,
-                (rows_of([v]).withColumn("_version", F.lit(v.number)) for v in current[1:]),
-            )
-            recency = F.struct("_version", ~F.col(_REMOVED))
-            newest = changes.groupBy(*self.keys).agg(
-                F.max_by(F.struct(*rows.columns), recency).alias("row")
-            )
-            untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-            rows = newest.select("row.*").unionByName(untouched)
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
+        return self._overlaid(self.current(), matching).where(~F.col(_REMOVED)).drop(_REMOVED)
+
+    def _folded(self, versions: Sequence[Version]) -> DataFrame:
+        rows = self._overlaid(versions)
+        # The marks of removed keys are needed for as long as an older version holds those keys.
+        return rows if versions[0].since else rows.where(~F.col(_REMOVED))
+
+    def _overlaid(self, versions: Sequence[Version], matching: Sized | None = None) -> DataFrame:
+        """The newest row of each key in some versions, be it only the mark of its removal."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else among(rows, matching)
+
+        wholes = [version for version in versions if not version.since]
+        if len(wholes) == len(versions):
+            return wanted(self.scan(wholes))
+        changes = reduce(
+            DataFrame.unionByName,
+            (self.scan([v]).withColumn("_version", F.lit(v.number)) for v in versions if v.since),
+        )
+        row, recency = F.struct(*changes.columns[:-1]), F.struct("_version", ~F.col(_REMOVED))
+        changes = wanted(changes)
+        newest = changes.groupBy(*self.keys).agg(F.max_by(row, recency).alias("row")).select("row.*")
+        if not wholes:
+            return newest
+        if matching is None:
+            untouched = apart_from(self.scan(wholes), measure(changes.select(*self.keys)))
+        else:
+            untouched = wanted(self.scan(wholes)).join(changes, self.keys, "left_anti")
+        return newest.unionByName(untouched)
 
 
 def _present(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingmill.operators.joins import join_lookup
+from ratingmill.operators.sieves import sift
 from ratingmill.plans.edits import changing_edits, deciding_edits
 from ratingmill.sources.scratch import Stored, store
 from ratingmill.sources.tables import KeyedTable, Table
+from ratingmill.streaming.periods import near_batch
 from ratingmill.streaming.runner import StreamOptions, process_batches, write_changes
 
 LATEST_EDIT_KEYS = ("_id",)
@@ -45,10 +47,11 @@ def match_quick_edits(
     )
     events = reviews.unionByName(changes, allowMissingColumns=True)
     history = Table(arrivals.sparkSession, f"{options.checkpoint}/events", events.schema)
-    in_time = (F.col("at") - F.col("stored_at")).between(0, within // timedelta(microseconds=1))
+    reach = within // timedelta(microseconds=1)
+    in_time = (F.col("at") - F.col("stored_at")).between(0, reach)
 
     def match(batch: Stored, delivery: str) -> None:
-        known = _with_earlier_events(batch, history, delivery)
+        known = _with_earlier_events(batch, history, delivery, reach)
         stored = known.frame.where("edit_id IS NULL").selectExpr(
             "_id", "at AS stored_at", "asin", "overall AS first_overall", "is_new AS review_is_new"
         )
@@ -62,15 +65,16 @@ def match_quick_edits(
         )
         history.append(known.frame.where("is_new").select(events.columns), delivery)
         matches.append(found, delivery)
+        history.compact()
 
     return process_batches(events, match, matches, options)
 
 
-def _with_earlier_events(batch: Stored, history: Table, delivery: str) -> Stored:
-    """Every event so far of the reviews that a batch names, once, and whether it is_new."""
-    events = batch.frame.withColumn("is_new", F.lit(True))
-    if earlier := [version for version in history.versions() if version.delivery != delivery]:
-        named = batch.bounding(batch.frame.select("_id").distinct())
-        related = join_lookup(history.scan(earlier), named, ["_id"], "left_semi", "edit_id")
+def _with_earlier_events(batch: Stored, history: Table, delivery: str, reach: int) -> Stored:
+    """A batch's events and all earlier ones that they could match, once, and whether each is_new."""
+    events, at = batch.frame.withColumn("is_new", F.lit(True)), F.col("at")
+    if earlier := [version for version in history.current() if version.delivery != delivery]:
+        in_reach = history.scan(earlier).where(near_batch(batch.frame, at, reach, at, at))
+        related, _ = sift(in_reach, batch.bounding(batch.frame.select("_id").distinct()))
         events = events.unionByName(related.withColumn("is_new", F.lit(False)))
     return store(events.groupBy(batch.frame.columns).agg(F.expr("bool_and(is_new) AS is_new")))

@@ -49,6 +49,7 @@ def route_documents(
 
     def route(batch: Stored, delivery: str) -> None:
         quarantine.append(batch.frame.where(~is_accepted).drop(*RATING_FIELDS), delivery)
+        quarantine.compact()
         accepted.append(batch.frame.where(is_accepted).select("line_id", *RATING_FIELDS), delivery)
 
     return process_batches(checked, route, accepted, options)

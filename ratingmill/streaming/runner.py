@@ -4,8 +4,7 @@ No stream has a watermark. Reviews come years late and carry wrong times, and a
 drop them. State is therefore never evicted, and is kept in RocksDB instead of on the heap.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from threading import Lock
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratingmill.settings import holding
 from ratingmill.sources.scratch import Stored, scratch_scope, store
 from ratingmill.sources.tables import Table
 
@@ -73,7 +73,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions)
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _STARTING, _temporarily(spark, settings):
+    with _STARTING, holding(spark, settings):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
 
 
@@ -117,20 +117,6 @@ def _for_each_batch(
             batch.write.save(format="noop", mode="append")
         else:
             write(batch, delivery)
+            output.compact()
 
     return start(spark, stream.writeStream.outputMode("update").foreachBatch(write_once), options)
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

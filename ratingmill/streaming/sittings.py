@@ -1,7 +1,8 @@
 """Sittings: the series of reviews that one person stores without a long pause.
 
 Spark's session windows need a watermark, which drops late reviews, or else rewrite all sessions in
-every batch. Here a batch is merged into the stored sittings of just the reviewers that it names.
+every batch. Here a batch is merged into the stored sittings of the reviewers that it names, on the
+days that it covers, and only the sittings that it changes are written.
 """
 
 from datetime import timedelta
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingmill.functions.ratings import is_finite
-from ratingmill.sources.scratch import Stored
+from ratingmill.sources.scratch import Stored, store
 from ratingmill.sources.tables import KeyedTable
+from ratingmill.streaming.periods import near_batch
 from ratingmill.streaming.runner import StreamOptions, first_deliveries, process_batches
 
 SITTING_KEYS = ("reviewerID", "first_at")
@@ -32,12 +34,19 @@ def keep_sittings(
     pause = longest_pause // timedelta(microseconds=1)
 
     def merge(batch: Stored, delivery: str) -> None:
-        pieces, stored = _pieces(batch.frame, pause), None
-        if sittings.exists():
-            reviewers = batch.bounding(batch.frame.select("reviewerID").distinct())
-            stored = sittings.read(matching=reviewers)
-            pieces = pieces.unionByName(stored)
-        sittings.upsert(_united(pieces, pause), delivery, removed=stored)
+        pieces = _pieces(batch.frame, pause).withColumn("is_new", F.lit(True))
+        if not sittings.exists():
+            sittings.upsert(_united(_in_sittings(pieces, pause)), delivery)
+            return
+        reviewers = batch.bounding(batch.frame.select("reviewerID").distinct())
+        at, first, last = map(F.unix_micros, ("stored_at", "first_at", "last_at"))
+        stored = sittings.read(reviewers).where(near_batch(batch.frame, at, pause, first, last))
+        changed = store(
+            _in_sittings(pieces.unionByName(stored.withColumn("is_new", F.lit(False))), pause)
+            .selectExpr("*", "bool_or(is_new) OVER (PARTITION BY reviewerID, sitting) AS changes")
+            .where("changes")
+        ).frame
+        sittings.upsert(_united(changed), delivery, removed=changed.where("NOT is_new"))
 
     signed = arrivals.where("reviewerID IS NOT NULL")
     new_reviews = first_deliveries(signed, "reviewerID", "stored_at", "overall")
@@ -70,18 +79,16 @@ def _pieces(reviews: DataFrame, pause: int) -> DataFrame:
     )
 
 
-def _united(pieces: DataFrame, pause: int) -> DataFrame:
-    """Join a reviewer's pieces that overlap or lie no more than the pause apart."""
+def _in_sittings(pieces: DataFrame, pause: int) -> DataFrame:
+    """Give one `sitting` to a reviewer's pieces that overlap or lie no more than the pause apart."""
     timeline = Window.partitionBy("reviewerID").orderBy("first_at")
     reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("after_pause", F.unix_micros("first_at") - F.unix_micros(reached) > pause)
-        .withColumn("sitting", F.count_if("after_pause").over(timeline))
-        .groupBy("reviewerID", "sitting")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            *(F.sum(name).alias(name) for name in ("review_count", "rating_count", "rating_sum")),
-        )
-        .drop("sitting")
-    )
+    after_pause = F.unix_micros("first_at") - F.unix_micros(reached) > pause
+    marked = pieces.withColumn("after_pause", after_pause)
+    return marked.withColumn("sitting", F.count_if("after_pause").over(timeline))
+
+
+def _united(pieces: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("review_count", "rating_count", "rating_sum"))
+    ends = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    return pieces.groupBy("reviewerID", "sitting").agg(*ends, *sums).drop("sitting")

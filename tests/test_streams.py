@@ -6,12 +6,14 @@ from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ratingmill.plans.arrivals import RunningSummary
 from ratingmill.plans.enrichment import product_catalog
 from ratingmill.schema import ARRIVAL_SCHEMA, DOCUMENT_LINE_SCHEMA, EDIT_SCHEMA, EXCLUDED_FIELDS
 from ratingmill.sources.tables import KeyedTable, Table
 from ratingmill.streaming import edits, intake, ratings, sittings
+from ratingmill.streaming.periods import near_batch
 from ratingmill.streaming.runner import StreamOptions, arriving_files, first_deliveries, start
 from tests.builders import NAN, REVIEWS, arrow_table, frame
 from tests.comparison import assert_rows
@@ -250,3 +252,22 @@ def test_a_late_review_unites_two_sittings(spark, arrivals, options, output, tmp
         "unix_seconds(last_at) - unix_seconds(first_at)", "review_count", "avg_note"
     )
     assert_rows(result, [(3600, 3, 2.5), (0, 1, None)])
+
+
+def test_only_the_periods_around_a_batch_are_read(spark):
+    day, at = DAY * 10**6, F.col("at")
+    batch = frame(spark, "at bigint", [(3 * day,), (4 * day,), (90 * day,)])
+    stored = spark.range(100).selectExpr("id", f"id * {day} AS at")
+    read = stored.where(near_batch(batch, at, day, at, at)).select("id")
+    assert_rows(read, zip([2, 3, 4, 5, 89, 90, 91]))
+    scattered = stored.where("id % 2 = 0")
+    assert scattered.where(near_batch(scattered, at, 0, at, at)).count() == 50
+
+
+def test_sittings_that_a_batch_leaves_alone_are_not_written_again(spark, arrivals, options, output):
+    table = KeyedTable(spark, output, sittings.SITTING_KEYS)
+    for minutes in ([0, 100, 5000], [10, 200]):
+        stream = arrivals.deliver([review(str(minute), minute=minute) for minute in minutes])
+        sittings.keep_sittings(stream, table, options).awaitTermination()
+    assert_rows(table.read().select("review_count"), zip([2, 1, 1, 1]))
+    assert_rows(table.scan(table.versions()[-1:]).select("review_count").dropna(), zip([2, 1]))
