@@ -39,32 +39,44 @@ def core_edges(edges: DataFrame, left: str, right: str, k: int) -> DataFrame:
 
     The core is what remains when nodes with fewer than k neighbours are removed until none is
     left. Only the degrees are rewritten in a pass: the edges are scanned for the nodes that just
-    fell out, and their neighbours lose one each. So `edges` should be cheap to read again.
+    fell out, and their neighbours lose one each. So `edges` should be cheap to read again. Whenever
+    half of them have died, the passes go on over a copy of the others.
     """
-    count_thin = {"thin": F.count_if(F.col("degree") < k)}
-    arcs = edges.selectExpr(
+    nodes = _store_degrees(_arcs(edges, left, right).selectExpr("on_left", "node", "1 AS degree"), k)
+    while True:
+        nodes = _peel_half(_arcs(edges, left, right), nodes, k)
+        for side, end, other in (("on_left", left, right), ("NOT on_left", right, left)):
+            kept = nodes.bounding(nodes.frame.where(side).selectExpr(f"node AS {end}"))
+            edges = join_lookup(edges, kept, [end], "left_semi", spread_by=other)
+        if not nodes.metrics["thin"]:
+            return edges
+        edges = store(edges).frame
+
+
+def _arcs(edges: DataFrame, left: str, right: str) -> DataFrame:
+    return edges.selectExpr(
         f"stack(2, true, {left}, {right}, false, {right}, {left}) AS (on_left, node, other)"
     )
-    nodes = store(arcs.groupBy("on_left", "node").agg(F.count("*").alias("degree")), count_thin)
+
+
+def _peel_half(arcs: DataFrame, nodes: Stored, k: int) -> Stored:
+    """Remove thin nodes until none is left, or until no more than half of the arcs are."""
+    half = (nodes.metrics["arcs"] or 0) / 2
     with RepeatedJoin(arcs, ["on_left", "node"], spread_by="other") as arcs_from:
-        while nodes.metrics["thin"]:
+        while nodes.metrics["thin"] and nodes.metrics["arcs"] > half:
             thin = nodes.bounding(nodes.frame.where(f"degree < {k}"), rows=nodes.metrics["thin"])
             losses = arcs_from.to(thin, "left_semi").selectExpr("NOT on_left", "other", "-1")
-            # A node that fell out before has only losses, so its sum is negative.
-            degrees = (
-                nodes.frame.where(f"degree >= {k}")
-                .union(losses)
-                .groupBy("on_left", "node")
-                .agg(F.expr("sum(degree) AS degree"))
-                .where("degree > 0")
-            )
-            previous, nodes = nodes, store(degrees, count_thin)
+            previous = nodes
+            nodes = _store_degrees(nodes.frame.where(f"degree >= {k}").union(losses), k)
             previous.release()
+    return nodes
+
 
-    for side, end, other in (("on_left", left, right), ("NOT on_left", right, left)):
-        kept = nodes.bounding(nodes.frame.where(side).selectExpr(f"node AS {end}"))
-        edges = join_lookup(edges, kept, [end], "left_semi", spread_by=other)
-    return edges
+def _store_degrees(terms: DataFrame, k: int) -> Stored:
+    # A node that fell out before has only losses, so its sum is negative.
+    degrees = terms.groupBy("on_left", "node").agg(F.expr("sum(degree) AS degree"))
+    metrics = {"thin": F.count_if(F.col("degree") < k), "arcs": F.sum("degree")}
+    return store(degrees.where("degree > 0"), metrics)
 
 
 def _store_links(edges: DataFrame) -> Stored:

@@ -1,24 +1,29 @@
 """Exact top-k Jaccard partners of items that are sets of members.
 
-Counting shared members by listing the item pairs of each member is cheap for ordinary members and
-hopeless for one who belongs to most items. So the busiest members never list pairs. Each becomes
-one bit in a mask on the items, and what two items share of them is a bit count. No member and no
-partner is left out.
+Listing the item pairs of each member is cheap for ordinary members and hopeless for one who belongs
+to most items. So only ordinary members list pairs, which gives each item a floor: the similarity of
+its k-th best partner so far. Busy members, however many, become bits in masks on the items, and
+bring up only the pairs that could reach the floor. These are the size, prefix and position filters
+of Xiao et al., "Top-k set similarity joins" (2009). No member and no partner is left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.operators.joins import join_lookup
+from ratingmill.operators.numbering import number_rows
 from ratingmill.operators.ranking import top_per_group
+from ratingmill.operators.timeline import Running, with_running
 from ratingmill.sources.scratch import Sized, store
 
-# A member with more items than this is busy. No row holds many more items than this.
+# A member with more items than this is busy. No row holds more items than this.
 BASKET_SIZE = 256
 
-# As many busy members as a bigint has bits are taken into the masks.
+# The busy members are dealt into words of this many bits, the busiest first.
 MASK_BITS = 64
 
+_TAIL = ["word", "tail", "digest"]
+
 
 def top_partners(memberships: DataFrame, k: int, min_shared: int) -> DataFrame:
     """For each item of the pairs (item, member), its k most similar items.
@@ -26,104 +31,124 @@ def top_partners(memberships: DataFrame, k: int, min_shared: int) -> DataFrame:
     Returns item, place, other, shared and similarity. Partners share at least `min_shared`
     members, and ties in similarity go to the lesser key.
     """
+    best = _best(candidate_pairs(memberships, k, min_shared), k, min_shared)
+    return best.select("item", "place", "other", "shared", "similarity")
+
+
+def candidate_pairs(memberships: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Every pair whose `shared` members are counted: item and other, with size and other_size."""
     links = store(memberships.select("item", "member").distinct()).frame
-    busy = store(links.groupBy("member").count().where(F.col("count") > BASKET_SIZE))
-    busiest = busy.frame.orderBy(F.desc("count"), "member").take(MASK_BITS) if busy.rows else []
-    links = links.withColumn("bit", _bit_of([row["member"] for row in busiest]))
-    items = store(
-        links.groupBy("item")
-        .agg(F.expr("count(*) AS size"), F.expr("bit_or(bit) AS mask"))
-        .where(F.col("size") >= min_shared)
+    sizes = links.groupBy("item").agg(F.expr("count(*) AS size"))
+    items = store(sizes.where(F.col("size") >= min_shared), {"largest": F.max("size")})
+    loads = links.groupBy("member").count().where(F.col("count") > BASKET_SIZE)
+    busy = number_rows(loads, [F.desc("count"), "member"], "rank")
+    links = join_lookup(links, items, ["item"], spread_by="member")
+    if not busy.rows or not items.rows:
+        return _listed_pairs(links)
+
+    links = join_lookup(links, busy, ["member"], "left", spread_by="item")
+    masks = store(
+        links.where("rank IS NOT NULL")
+        .groupBy("item", "size", F.expr(f"(rank - 1) DIV {MASK_BITS} AS word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int((rank - 1) % {MASK_BITS}))) AS mask"))
+    )
+    tails = _tails(masks.frame).where(F.col("reach") >= min_shared)
+    # Of the items with one tail, the smaller is the more similar to anything that meets it there.
+    # So only the k + 1 smallest can be partners, one of which may be the item itself.
+    index = store(
+        top_per_group(tails, _TAIL, ["size", "item"], k + 1).selectExpr(
+            *_TAIL, "bit", "busier AS other_busier", "item AS other", "size AS other_size"
+        )
     )
+    alike = _unlisted(join_lookup(tails, index, _TAIL, spread_by="item"))
+    known = store(_with_busy(_listed_pairs(links.where("rank IS NULL")).union(alike), masks)).frame
+    floors = _best(known, k, min_shared).where(F.col("place") == k)
+    probes = join_lookup(
+        tails, floors.selectExpr("item", "similarity AS floor"), ["item"], "left", spread_by="tail"
+    ).fillna({"floor": 0.0})
+    further = _unlisted(_within_reach(probes, index, items.metrics["largest"], min_shared))
+    return _merged(known.union(_with_busy(further, masks)))
+
+
+def _best(pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
+    both_ways = pairs.where(F.col("shared") >= min_shared).selectExpr(
+        "stack(2, item, other, other, item) AS (item, other)",
+        "shared",
+        "shared / (size + other_size - shared) AS similarity",
+    )
+    return top_per_group(both_ways, ["item"], [F.desc("similarity"), "other"], k)
+
 
-    listed = join_lookup(links.where("bit = 0"), items, ["item"], spread_by="member")
-    entries = listed.selectExpr("member", "struct(item, size, mask) AS entry")
-    pairs = (
-        _pairs_within(entries, busy if busy.rows > len(busiest) else None)
-        .selectExpr("a.*", "b.item AS other", "b.size AS other_size", "a.mask & b.mask AS common")
-        .groupBy("item", "other", F.expr("size + other_size AS sizes"), "common")
-        .agg(F.expr("count(*) + bit_count(common) AS shared"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "sizes", "shared")
+def _listed_pairs(links: DataFrame) -> DataFrame:
+    """The pairs of items that members share, the smaller item first."""
+    return (
+        links.groupBy("member")
+        .agg(F.expr("sort_array(collect_list(struct(size, item))) AS basket"))
+        .selectExpr("basket", "posexplode(basket) AS (position, b)")
+        .selectExpr("explode(slice(basket, 1, position)) AS a", "b")
+        .groupBy("a.item", "a.size", F.expr("b.item AS other"), F.expr("b.size AS other_size"))
+        .agg(F.expr("count(*) AS shared"))
     )
-    if len(busiest) >= min_shared:
-        # A pair that is found both ways has its full count in the listed pairs.
-        pairs = (
-            pairs.unionByName(_masked_partners(items.frame, k, min_shared))
-            .groupBy("item", "other", "sizes")
-            .agg(F.expr("max(shared) AS shared"))
-        )
-    scored = pairs.withColumn("similarity", F.expr("shared / (sizes - shared)"))
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], k)
-    return best.select("item", "place", "other", "shared", "similarity")
 
 
-def _bit_of(members: list[str]) -> Column:
-    """The member's bit in a mask, or 0 for an ordinary member."""
-    if not members:
-        return F.lit(0).cast("long")
-    position = F.array_position(F.lit(members), F.col("member")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)
-    return F.when(position > 0, bit).otherwise(0)
+def _unlisted(pairs: DataFrame) -> DataFrame:
+    """Pairs in the form of `_listed_pairs`, with no shared member counted yet."""
+    ends = "struct(size, item), struct(other_size AS size, other AS item)"
+    return (
+        pairs.where("item != other")
+        .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
+        .selectExpr("a.item", "a.size", "b.item AS other", "b.size AS other_size", "0L AS shared")
+    )
 
 
-def _masked_partners(items: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """All partners that could be listed on the strength of the masks alone.
+def _merged(pairs: DataFrame) -> DataFrame:
+    """Each pair once. One that came up in several ways has its full count among the listed ones."""
+    return pairs.groupBy("item", "size", "other", "other_size").agg(F.expr("max(shared) AS shared"))
 
-    Among partners whose masks overlap an item's by the same count, the smaller is the more
-    similar, and shared ordinary members only add to that. So only the k + 1 smallest can be
-    listed, one of which may be the item itself, and they are the same for all items of a mask.
-    """
-    items = items.where(F.bit_count("mask") >= min_shared)
-    smallest = store(top_per_group(items, ["mask"], ["size", "item"], k + 1))
-    masks = smallest.frame.where("place = 1")
-    by_bit = masks.selectExpr(
-        "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) AS member", "mask AS entry"
-    )
-    crowded = store(by_bit.groupBy("member").count()) if smallest.rows > BASKET_SIZE else None
-    overlapping = (
-        _pairs_within(by_bit, crowded)
-        # Two masks meet under each bit they share, and count under the lowest.
-        .where(f"bit_count(a & b) >= {min_shared} AND (a & b & ~shiftleft(-1L, member)) = 0")
-        .selectExpr("stack(2, a, b, b, a) AS (mask, other_mask)")
-        .union(masks.select("mask", "mask"))
-    )
-    others = smallest.frame.selectExpr("mask AS other_mask", "item AS other", "size AS other_size")
-    candidates = join_lookup(
-        overlapping, smallest.bounding(others), ["other_mask"], spread_by="mask"
-    ).withColumn("shared", F.expr("bigint(bit_count(mask & other_mask))"))
-    finalists = top_per_group(candidates, ["mask", "shared"], ["other_size", "other"], k + 1)
+
+def _with_busy(pairs: DataFrame, masks: Sized) -> DataFrame:
+    """Each pair once, with the busy members that it shares added to its count."""
+    own = masks.bounding(masks.frame.drop("size"))
+    theirs = masks.bounding(masks.frame.selectExpr("item AS other", "word", "mask AS other_mask"))
+    words = join_lookup(store(_merged(pairs)).frame, own, ["item"], "left", spread_by="other")
     return (
-        join_lookup(items, finalists, ["mask"], spread_by="item")
-        .where("item != other")
-        .selectExpr("item", "other", "size + other_size AS sizes", "shared")
+        join_lookup(words, theirs, ["other", "word"], "left", spread_by="item")
+        .groupBy("item", "size", "other", "other_size")
+        .agg(F.expr("max(shared) + coalesce(sum(bit_count(mask & other_mask)), 0) AS shared"))
     )
 
 
-def _pairs_within(entries: DataFrame, busy: Sized | None) -> DataFrame:
-    """Each pair a < b of a member's entries, made in pieces of bounded size.
+def _tails(masks: DataFrame) -> DataFrame:
+    """For each busy member of an item, the item's members that are at least as busy.
 
-    `busy` counts the entries of the members for whom one basket is too small, if there are any.
-    Theirs are dealt into several baskets, and each two of those meet in a tile of their own, which
-    any task can expand.
+    These are the bits `tail` of the member's own word, and `busier` ones in earlier words, which
+    have a `digest`. Together they are the `reach`: all that the item can share with one whose least
+    busy member in common is this one.
     """
-    earlier_entries = "slice(sides[0], 1, position)"
-    if busy is None:
-        tiles = entries.groupBy("member").agg(F.expr("array(collect_list(entry)) AS sides"))
-        partners = earlier_entries
-    else:
-        tiles = (
-            join_lookup(entries, busy, ["member"], "left", spread_by="entry")
-            .withColumn("baskets", F.expr(f"coalesce(ceil(count / {BASKET_SIZE}), 1)"))
-            .groupBy("member", "baskets", F.expr("pmod(xxhash64(entry), baskets) AS basket"))
-            .agg(F.expr("collect_list(entry) AS entries"))
-            .withColumn("partner", F.expr("explode(sequence(0, baskets - 1))"))
-            .groupBy("member", F.expr("sort_array(array(basket, partner)) AS tile"))
-            .agg(F.expr("collect_list(entries) AS sides"))
-        )
-        partners = f"if(tile[0] = tile[1], {earlier_entries}, get(sides, 1))"
+    earlier = {
+        "busier": Running(F.sum, F.bit_count("mask").cast("long")),
+        "digest": Running(F.bit_xor, F.xxhash64("word", "mask")),
+    }
+    return (
+        with_running(masks, "item", "word", 10, earlier)
+        .fillna(0, list(earlier))
+        .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) AS bit")
+        .selectExpr("*", "mask & shiftrightunsigned(-1L, 63 - bit) AS tail")
+        .selectExpr("*", "busier + bit_count(tail) AS reach")
+    )
+
+
+def _within_reach(probes: DataFrame, index: Sized, largest: int, min_shared: int) -> DataFrame:
+    """The items that share a busy member with a probe, and could be as similar as its floor."""
+    least_size = "greatest(floor * size - 1, 1)"
+    most_size = f"least(try_divide(reach, floor) + reach - size + 1, {largest})"
+    in_bands = probes.where("reach / size >= floor").selectExpr(
+        "*", f"explode(sequence(int(log2({least_size})), int(log2({most_size})))) AS band"
+    )
+    banded = index.frame.drop("digest").withColumnRenamed("tail", "other_tail")
+    partners = index.bounding(banded.selectExpr("*", "int(log2(other_size)) AS band"))
     return (
-        tiles.selectExpr("*", "posexplode(sides[0]) AS (position, a)")
-        .selectExpr("member", "a", f"explode({partners}) AS b")
-        .selectExpr("member", "least(a, b) AS a", "greatest(a, b) AS b")
+        join_lookup(in_bands, partners, ["word", "bit", "band"], spread_by="item")
+        .selectExpr("*", "bit_count(tail & other_tail) + least(busier, other_busier) AS most")
+        .where(f"most >= {min_shared} AND most / (size + other_size - most) >= floor")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratingmill.functions.planning import item_of
 from ratingmill.operators.hot_keys import HotKeys
 from ratingmill.operators.joins import join_lookup
+from ratingmill.sources.scratch import store
 
 # A hot product's timeline is cut into spans of 2**18 seconds, which is about three days.
 _SPAN_BITS = 18
@@ -34,17 +35,19 @@ def with_running(
     Ordinary keys take a plain window. That would put all rows of a hot key in one task, so its
     rows are merged per moment, and its timeline is cut into spans of 2**span_bits. A first window,
     over one row per span, finds what each span inherits from the others. That is put in front of
-    the span as an extra row, and each span is then a window of its own.
+    the span as an extra row, and each span is then a window of its own. The hot rows are stored, so
+    `rows` is read once for them and once for the others.
     """
     values = {name: running.value for name, running in aggregates.items()}
     hot_keys = HotKeys(rows, [key])
     if not hot_keys:
         return _windowed(rows.withColumns(values), [key], at, aggregates)
     ordinary, hot = hot_keys.split(rows)
+    hot = store(hot).frame
 
     merged = [running.merge(name).alias(name) for name, running in aggregates.items()]
     span = F.shiftright(at, span_bits).alias("_span")
-    moments = hot.withColumns(values).groupBy(key, at).agg(*merged).select("*", span)
+    moments = store(hot.withColumns(values).groupBy(key, at).agg(*merged)).frame.select("*", span)
     inherited = _windowed(moments.groupBy(key, "_span").agg(*merged), [key], "_span", aggregates)
     # An aggregate over all rows is inherited whole, so a span's own rows add nothing to it.
     whole = (name for name, running in aggregates.items() if running.over == "all")

@@ -8,6 +8,7 @@ from ratingmill.functions.ratings import faults
 from ratingmill.functions.text import tidy_key, written_date
 from ratingmill.functions.times import IMPLAUSIBLE_FROM, midnight_of
 from ratingmill.operators.joins import join_lookup
+from ratingmill.operators.sieves import sift
 from ratingmill.run_time import to_epoch
 from ratingmill.sources.scratch import scratch_scope, store
 from ratingmill.sources.tables import Destination
@@ -33,12 +34,16 @@ def separate_faulty(reviews: DataFrame, clean: Destination, quarantine: Destinat
 def merge_copies(reviews: DataFrame) -> DataFrame:
     """One row for the reviews that differ in nothing but _id: the least _id, and their number.
 
-    The fields themselves are compared, not a hash of them. Copies are merged within each task
-    before the shuffle, so a review that was imported very often doesn't overload one.
+    A hash of the fields tells which reviews may have copies. Only those are shuffled, and compared
+    field by field. Copies are merged within each task first, so a review that was imported very
+    often doesn't overload one.
     """
     content = [name for name in reviews.columns if name != "_id"]
-    merged = reviews.groupBy(*content).agg(F.min("_id").alias("_id"), F.count("*").alias("copies"))
-    return merged.select(*reviews.columns, "copies")
+    hashed = reviews.withColumn("_content", F.xxhash64(*content))
+    repeated = store(hashed.groupBy("_content").count().where("count > 1").select("_content"))
+    suspects, single = sift(hashed, repeated)
+    merged = suspects.groupBy(*content).agg(F.min("_id").alias("_id"), F.count("*").alias("copies"))
+    return single.drop("_content").withColumn("copies", F.lit(1).cast("long")).unionByName(merged)
 
 
 def repair(reviews: DataFrame) -> DataFrame:

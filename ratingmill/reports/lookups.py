@@ -9,8 +9,10 @@ from ratingmill.functions.times import epoch_seconds
 from ratingmill.operators.joins import join_lookup
 from ratingmill.operators.ranking import top, top_per_group
 from ratingmill.operators.selection import of_product, rated_before
+from ratingmill.operators.sieves import sift
 from ratingmill.operators.timeline import with_statistics_before
 from ratingmill.schema import PREVIEW_LENGTH, RATING_FIELDS
+from ratingmill.sources.scratch import store
 
 
 def inspect(reviews: DataFrame, asin: str, shown: int = PREVIEW_LENGTH) -> DataFrame:
@@ -30,7 +32,7 @@ def inspect_many(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 
     A product is answered once, however often it is asked for.
     """
-    keyed = reviews.where("asin IS NOT NULL").select("asin", "_id", "unixReviewTime")
+    keyed = store(_asked_for(reviews.select("asin", "_id", "unixReviewTime"), requests)).frame
     newest = (
         top_per_group(keyed, ["asin"], _newest_first(), 2)
         .groupBy("asin")
@@ -54,7 +56,7 @@ def statistics_as_of(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     cutoff = epoch_seconds(F.col("as_of")).alias("unixReviewTime")
     asked = requests.select("request_id", "asin", cutoff)
     has_moment = F.expr("asin IS NOT NULL AND unixReviewTime IS NOT NULL")
-    rated = reviews.where(is_rated()).select(*RATING_FIELDS)
+    rated = _asked_for(reviews.where(is_rated()).select(*RATING_FIELDS), requests)
     timeline = rated.unionByName(asked, allowMissingColumns=True).where(has_moment)
     answered = with_statistics_before(timeline).where("request_id IS NOT NULL")
     return answered.unionByName(asked.where(~has_moment), allowMissingColumns=True).selectExpr(
@@ -91,5 +93,10 @@ def _review_counts(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("asin").agg(F.expr("count(*) AS review_count"))
 
 
+def _asked_for(reviews: DataFrame, requests: DataFrame) -> DataFrame:
+    """The reviews of the requested products, and perhaps of a few others."""
+    return sift(reviews, store(requests.select("asin").dropna().distinct()))[0]
+
+
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("unixReviewTime"), F.asc("_id")]

@@ -1,10 +1,11 @@
 """How products are rated. Reviews are aggregated before any window or join sees them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.functions.times import review_day
 from ratingmill.operators.joins import unseen
+from ratingmill.operators.numbering import number_rows
 from ratingmill.operators.ranking import best_first, top, top_per_group
 from ratingmill.operators.selection import rated_before, split_by_age
 from ratingmill.operators.statistics import (
@@ -13,8 +14,10 @@ from ratingmill.operators.statistics import (
     merged_count_and_sum,
     summarise_products,
 )
+from ratingmill.operators.timeline import Running, with_running
 from ratingmill.run_time import months_before
 from ratingmill.schema import LIST_LENGTH, RATING_FIELDS, STARS
+from ratingmill.settings import HOT_KEY_ROWS
 
 # Means that differ by no more than this are the same.
 STEADY_WITHIN = 1e-9
@@ -78,19 +81,18 @@ def compare_recent_with_older(reviews: DataFrame, as_of: int) -> DataFrame:
 def count_stars(reviews: DataFrame, as_of: int) -> DataFrame:
     """Each product's reviews per star and its exact median rating.
 
-    The median is read off the counts per distinct rating, so no product's reviews are gathered.
+    The median is read off the counts per distinct rating, so no product's reviews are gathered. The
+    counts are range-sorted, and a product with very many of them is summed up by several tasks.
     """
-    ascending = Window.partitionBy("asin").orderBy("overall")
-    histogram = (
-        rated_before(reviews, as_of)
-        .groupBy("asin", "overall")
-        .agg(F.expr("count(*) AS reviews"))
-        .withColumns(
-            {
-                "up_to": F.sum("reviews").over(ascending),
-                "total": F.sum("reviews").over(Window.partitionBy("asin")),
-            }
-        )
+    counts = rated_before(reviews, as_of).groupBy("asin", "overall").count()
+    ordered = number_rows(counts.withColumnRenamed("count", "reviews"), ["asin", "overall"], "place")
+    sums = {
+        "below": Running(F.sum, F.col("reviews")),
+        "total": Running(F.sum, F.col("reviews"), "all"),
+    }
+    span_bits = HOT_KEY_ROWS.of(reviews.sparkSession).bit_length()
+    histogram = with_running(ordered.frame, "asin", "place", span_bits, sums).withColumn(
+        "up_to", F.expr("coalesce(below, 0) + reviews")
     )
     stars = (
         F.expr(f"sum(if(overall >= {star} AND overall < {star + 1}, reviews, 0)) AS stars_{star}")

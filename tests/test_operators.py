@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from ratingmill.operators import overlap, spreading
+from ratingmill.operators import graphs, overlap, sieves, spreading
 from ratingmill.operators.graphs import connected_components, core_edges
 from ratingmill.operators.joins import RepeatedJoin, join_lookup, unseen
 from ratingmill.operators.numbering import number_rows
@@ -183,16 +183,23 @@ def test_the_core_around_a_hub(spark, draw, as_if_huge):
     assert_rows(core.select("a", "b"), brute_force_core(list(edges), 3))
 
 
-@pytest.mark.parametrize("mask_bits", [1, 3, 64])
-def test_partners_are_exact_with_busy_members(spark, draw, monkeypatch, mask_bits):
-    monkeypatch.setattr(overlap, "BASKET_SIZE", 4)
-    monkeypatch.setattr(overlap, "MASK_BITS", mask_bits)
-    items, k = [f"i{n}" for n in range(70)], 3
-    members = defaultdict(set)
-    for member, size in enumerate([70, 60, 40, 25, 12, *[5] * 62, *[3] * 20, 1]):
-        for item in draw.sample(items if size > 5 else items[:35], size):
-            members[item].add(f"m{member}")
+def test_the_core_is_peeled_from_ever_fewer_arcs(spark, monkeypatch):
+    square = [(a, b) for a in "01" for b in "01"]
+    chain = [(str(n + step), str(n + 1)) for n in range(1, 3) for step in (0, 1)]
+    leaves = [("0", f"leaf{n}") for n in range(100)]
+    scanned, peel = [], graphs._peel_half
+
+    def counting(arcs, nodes, k):
+        scanned.append(arcs.count())
+        return peel(arcs, nodes, k)
+
+    monkeypatch.setattr(graphs, "_peel_half", counting)
+    core = core_edges(frame(spark, "a string, b string", square + chain + leaves), "a", "b", 2)
+    assert_rows(core.select("a", "b"), square)
+    assert scanned == [2 * 108, 2 * 7]
+
 
+def brute_force_partners(members, k):
     expected = []
     for item, own in members.items():
         partners = sorted(
@@ -201,6 +208,44 @@ def test_partners_are_exact_with_busy_members(spark, draw, monkeypatch, mask_bit
             if other != item and len(own & theirs) >= 2
         )
         expected += [(item, n + 1, o, shared, -s) for n, (s, o, shared) in enumerate(partners[:k])]
+    return expected
+
+
+def memberships_of(spark, members):
     rows = [(item, member) for item, own in members.items() for member in own]
-    memberships = frame(spark, "item string, member string", rows + rows[:9])
-    assert_rows(overlap.top_partners(memberships, k, min_shared=2), expected)
+    return frame(spark, "item string, member string", rows + rows[:9])
+
+
+@pytest.mark.parametrize("mask_bits", [1, 3, 64])
+def test_partners_are_exact_with_busy_members(spark, draw, monkeypatch, mask_bits):
+    monkeypatch.setattr(overlap, "BASKET_SIZE", 4)
+    monkeypatch.setattr(overlap, "MASK_BITS", mask_bits)
+    items = [f"i{n}" for n in range(70)]
+    members = defaultdict(set)
+    for member, size in enumerate([70, 60, 40, 25, 12, *[5] * 62, *[3] * 20, 1]):
+        for item in draw.sample(items if size > 5 else items[:35], size):
+            members[item].add(f"m{member}")
+    partners = overlap.top_partners(memberships_of(spark, members), 3, min_shared=2)
+    assert_rows(partners, brute_force_partners(members, 3))
+
+
+def test_pairs_that_only_busy_members_share_are_pruned(spark, draw, monkeypatch):
+    monkeypatch.setattr(overlap, "BASKET_SIZE", 20)
+    members = {f"i{n}": {f"fan{n // 5}-{fan}" for fan in range(20)} for n in range(400)}
+    for member in range(70):
+        for item in draw.sample(list(members), 133):
+            members[item].add(f"busy{member}")
+    candidates = store(overlap.candidate_pairs(memberships_of(spark, members), 3, min_shared=2))
+    assert candidates.rows < 0.1 * (400 * 399 / 2)
+    monkeypatch.setattr(overlap, "candidate_pairs", lambda *_: candidates.frame)
+    assert_rows(overlap.top_partners(None, 3, min_shared=2), brute_force_partners(members, 3))
+
+
+def test_a_sieve_passes_the_wanted_rows_and_few_others_without_a_shuffle(spark, as_if_huge):
+    rows = spark.range(20_000).selectExpr("id AS value", "string(nullif(id, 1)) AS key")
+    keys = store(rows.where("value % 20 = 0").select("key"))
+    passed, stopped = sieves.sift(rows, keys)
+    assert "hashpartitioning" not in plan_of(passed.union(stopped))
+    assert 1000 <= passed.count() < 1500
+    assert_same_frames(sieves.among(rows, keys), rows.where("value % 20 = 0"))
+    assert_same_frames(sieves.apart_from(rows, keys), rows.where("value % 20 != 0"))

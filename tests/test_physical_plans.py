@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from ratingmill.reports import queries
-from ratingmill.sources.dataset import RUN_TIME
+from ratingmill.plans.cleaning import merge_copies
+from ratingmill.reports import products, queries
+from ratingmill.sources.dataset import RUN_TIME, read_reviews
 from tests.builders import plan_of
+from tests.comparison import assert_rows
 
 
 def shuffles(plan):
@@ -50,7 +52,7 @@ def test_a_list_per_group_is_cut_before_the_shuffle(spark, awkward_dir, query):
         (queries.review_date_audit, 0),
         (queries.recent_versus_older_rating, 1),
         (queries.approx_reviewers_per_product, 1),
-        (queries.rating_distribution, 2),
+        (queries.rating_distribution, 1),
         (queries.monthly_rating_trend, 2),
         (queries.trailing_six_month_rating, 2),
         (queries.review_bombing_days, 2),
@@ -66,3 +68,28 @@ def test_reports_shuffle_no_more_than_they_must(spark, awkward_dir, query, expec
 def test_only_the_platform_is_read_of_the_style(spark, awkward_dir):
     plan = plan_of(queries.platform_year_totals(spark, awkward_dir))
     assert "style:struct<platform:string>" in plan
+
+
+def test_hot_timelines_are_not_read_from_the_collection_again(spark, awkward_dir, as_if_huge):
+    plan = plan_of(queries.point_in_time_enrichment(spark, awkward_dir))
+    assert "_hot_hash" in plan
+    assert plan.count("game_reviews.parquet") == 1
+
+
+def test_only_requested_products_reach_the_timeline(spark, awkward_dir):
+    plan = plan_of(queries.product_rating_as_of(spark, awkward_dir))
+    assert re.search(r"Window.*Exchange.*BroadcastHashJoin LeftSemi", plan, re.DOTALL)
+
+
+def test_reviews_without_a_copy_are_neither_sorted_nor_shuffled(spark, awkward_dir):
+    plan = plan_of(merge_copies(read_reviews(spark, awkward_dir)))
+    above_first_scan = plan[: plan.index("Scan parquet")]
+    assert "LeftAnti" in above_first_scan
+    assert not re.search("Sort|Exchange", above_first_scan)
+
+
+def test_the_median_of_very_many_distinct_ratings_is_found_in_spans(spark, as_if_huge):
+    reviews = spark.range(1000).selectExpr("'P' AS asin", "id / 8 AS overall", "0 AS unixReviewTime")
+    stars = products.count_stars(reviews, 1)
+    assert "_hot_hash" in plan_of(stars)
+    assert_rows(stars, [("P", 8, 8, 8, 8, 8, 960, 499.5 / 8)])
