@@ -42,13 +42,13 @@ _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, counted do
 
 @dataclass(frozen=True)
 class Training:
-    """Every block of about `block_bytes` of text is learned from once, in one of `rounds` rounds.
+    """Every block of about `block_bytes` of text is learned from once, in one of several `waves`.
 
-    The blocks of a round descend side by side from the same weights, and their changes are averaged.
+    The tasks of a wave descend side by side from the same weights, and their changes are averaged.
     Each feature has 2^`row_bits` rows of weights, which makes a model of 16 MB by default.
     """
 
-    rounds: int = 4
+    waves: int = 4
     row_bits: int = 15
     block_bytes: int = 12 * 2**20
 
@@ -126,17 +126,18 @@ def _assign_slots(vocabulary: DataFrame) -> _Slots:
 
 def _train(blocks: Stored, slots: _Slots, training: Training) -> MaxEnt:
     model = MaxEnt.untrained(slots.masses, training.row_bits)
-    rounds = min(training.rounds, blocks.rows)
+    waves = min(training.waves, blocks.rows)
     # A block's id is its partition above 33 bits of its number in that partition.
-    turn = F.expr(f"(shiftright(block, 33) + (block & {2**33 - 1})) % {rounds}")
-    for number in range(rounds):
-        share = math.ceil(blocks.rows / rounds)
-        model = _train_round(model, blocks.frame.where(turn == number), share, slots)
+    wave = F.expr(f"(shiftright(block, 33) + (block & {2**33 - 1})) % {waves}")
+    tasks = blocks.frame.select("block").rdd.getNumPartitions()
+    for number in range(waves):
+        busy = min(tasks, math.ceil(blocks.rows / waves))
+        model = _train_wave(model, blocks.frame.where(wave == number), busy, slots)
     return model
 
 
-def _train_round(model: MaxEnt, blocks: DataFrame, count: int, slots: _Slots) -> MaxEnt:
-    """Let about `count` blocks descend, and average their changes in a tree."""
+def _train_wave(model: MaxEnt, blocks: DataFrame, count: int, slots: _Slots) -> MaxEnt:
+    """Let about `count` tasks descend over their blocks, and average their changes in a tree."""
     shared = blocks.sparkSession.sparkContext.broadcast(model)
     updates = blocks.drop("counts").mapInArrow(
         lambda batches: _updates(batches, slots, shared.value), _UPDATE
@@ -207,18 +208,21 @@ def _read_tokens(block: pa.RecordBatch | pa.Table, slots: _Slots) -> tuple[np.nd
 def _updates(
     batches: Iterator[pa.RecordBatch], slots: _Slots, model: MaxEnt
 ) -> Iterator[pa.RecordBatch]:
-    """What each block would change, in chunks of rows."""
+    """What a task's blocks would change, in chunks of rows."""
+    trained, block = model, None
     for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
         learned = np.repeat(np.asarray(_field(block, "learned")), _field(block, "lengths"))
-        tokens = Tokens(*(column[learned] for column in _read_tokens(block, slots)[1]))
-        change, hits = model.descend(tokens)
-        cuts = range(_ROWS_PER_CHUNK, len(hits), _ROWS_PER_CHUNK)
+        _, tokens = _read_tokens(block, slots)
+        trained = trained.trained_on(Tokens(*(column[learned] for column in tokens)))
+    if block is not None:
+        hits = (trained.hits - model.hits).reshape(-1, _ROWS_PER_CHUNK)
+        changes = (trained.weights - model.weights).astype(np.float16).reshape(len(hits), -1)
         yield pa.record_batch(
             {
-                "chunk": np.arange(len(cuts) + 1, dtype=np.int32),
-                "origin": pa.repeat(block["block"][0], len(cuts) + 1),
-                "hits": [part.tobytes() for part in np.split(hits, cuts)],
-                "change": [part.tobytes() for part in np.split(change.astype(np.float16), cuts)],
+                "chunk": np.arange(len(hits), dtype=np.int32),
+                "origin": pa.repeat(block["block"][0], len(hits)),
+                "hits": [chunk.tobytes() for chunk in hits],
+                "change": [chunk.tobytes() for chunk in changes],
             }
         )
 

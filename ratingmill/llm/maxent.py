@@ -83,9 +83,9 @@ class MaxEnt:
             parts.append(np.log(chances.clip(1e-37)).reshape(2, -1).sum(0))
         return np.concatenate(parts)
 
-    def descend(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """One pass of stochastic gradient descent: the change of each row, and its hits."""
-        weights, hits = self.weights.copy(), np.zeros_like(self.hits)
+    def trained_on(self, tokens: Tokens) -> "MaxEnt":
+        """The model after one pass of stochastic gradient descent over the tokens."""
+        weights, hits = self.weights.copy(), self.hits.copy()
         # Adding pairs of weights as complex numbers halves the number of scattered writes.
         cells, across = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for batch in self._batches(tokens, np.random.default_rng(0).permutation(len(tokens.slots))):
@@ -93,13 +93,13 @@ class MaxEnt:
             ascent *= (-1 / (ascent @ np.ones(WIDTH, np.float32)))[:, None]
             ascent[np.arange(len(ascent)), batch.taken] += 1
             for rows in batch.rows:
-                before = hits[rows]
+                past = hits[rows]
                 np.add.at(hits, rows, np.float32(1))
-                past, now = self.hits[rows] + before, hits[rows] - before
+                now = hits[rows] - past
                 moves = ascent / (_CALM + _PER_BATCH_HIT * now + _PER_PAST_HIT * past)[:, None]
                 places = (rows * len(across))[:, None] + across
                 np.add.at(cells, places.ravel(), moves.view(np.complex64).ravel())
-        return weights - self.weights, hits
+        return MaxEnt(self.priors, weights, hits)
 
     def _batches(self, tokens: Tokens, order: np.ndarray) -> Iterator[_Decisions]:
         """The decisions of a few tokens at a time: first for their classes, then for their slots."""

@@ -7,7 +7,6 @@ shared bit patterns form the top of the index, and only pairs that these don't r
 task. So no task grows with the corpus or with a group of copies.
 """
 
-from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -95,12 +94,11 @@ def close_fingerprints(
     meetings = settle(_segments_to_compare(placed, max_distance, segment_rows))
     visitors = join_lookup(placed, meetings, ["turn", "lead", "segment"])
     tiles = placed.withColumns({"low": F.col("segment"), "high": F.col("segment")})
-    search = partial(_search_tile, distance=max_distance, lead_bits=lead_bits)
     return (
         tiles.unionByName(visitors)
         .select("turn", "low", "high", "position", "code", "doc_id")
         .groupBy("turn", "low", "high")
-        .applyInArrow(lambda tile: search(tile), groups.LINK_SCHEMA)
+        .applyInArrow(lambda tile: _search_tile(tile, max_distance, lead_bits), groups.LINK_SCHEMA)
     )
 
 

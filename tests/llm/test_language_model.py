@@ -15,7 +15,7 @@ def test_the_slots_of_any_context_sum_to_one_after_training():
     model = maxent.MaxEnt.untrained(draw.random(maxent.SLOTS), row_bits=8)
     slots = draw.integers(40, size=3000)
     tokens = maxent.Tokens.in_context(slots.astype(np.uint32), slots, np.array([1000, 2000]))
-    trained = maxent.MaxEnt(model.priors, *model.descend(tokens))
+    trained = model.trained_on(tokens)
     every_slot = maxent.Tokens(np.arange(maxent.SLOTS), tokens.contexts[[7] * maxent.SLOTS])
     chances = np.exp(trained.log_probabilities(every_slot))
     assert chances.sum() == pytest.approx(1, rel=1e-4)
@@ -30,7 +30,7 @@ def test_counts_are_exact_and_word_order_is_learned(spark, as_if_huge):
     fresh = " ".join(phrases)
     unlearned = [fresh, " ".join(reversed(fresh.split())), "unheard words"]
     rows = [*((1, text) for text in texts), *zip((-1, -2, None), unlearned)]
-    training = Training(rounds=2, row_bits=10, block_bytes=10_000)
+    training = Training(waves=2, row_bits=10, block_bytes=10_000)
     found = score_documents(documents(spark, rows), F.col("doc_id") > 0, training).collect()
 
     expected = plain.unigram_scores(texts + unlearned, [doc_id == 1 for doc_id, _ in rows])
