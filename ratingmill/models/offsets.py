@@ -43,8 +43,8 @@ def fit_offsets(reviews: DataFrame, sweeps: int | None = None, damping: float =
     """Fit the offsets by turns, from reviews with both keys and a finite rating.
 
     A sweep sets each product's offset to the mean of what its ratings leave unexplained, and then
-    each reviewer's. `damping` reviews with nothing to explain pull thin histories toward 0. Without a
-    number of `sweeps`, they go on until the fit has settled.
+    each reviewer's. `damping` reviews with nothing to explain pull thin histories toward 0. Without
+    a number of `sweeps`, they go on until the fit has settled.
     """
     if sweeps is not None and sweeps < 1:
         raise ValueError("Fitting takes at least one sweep")

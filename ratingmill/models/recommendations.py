@@ -1,9 +1,9 @@
 """Recommendations from what people of a like taste have reviewed, and from what is in demand.
 
-A rare product says most about its reviewers, so those whose rarest shared product is the same form a
-circle. Every review of a member, however old, counts towards the circle's ranking of products. The
-cost is a fixed multiple of the number of reviews: no step pairs all products of a reviewer, and a
-ranking is read only as far as it takes to be sure of a reviewer's list.
+A rare product says most about its reviewers, so those whose rarest shared product is the same form
+a circle. Every review of a member, however old, counts towards the circle's ranking of products.
+The cost is a fixed multiple of the number of reviews: no step pairs all products of a reviewer, and
+a ranking is read only as far as it takes to be sure of a reviewer's list.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,7 @@ def _weight(half_life: int) -> Column:
 
 
 def _rankings(described: DataFrame, reviewers: Sized, products: Sized) -> Sized:
-    """The products of each circle by score, and all by demand under no circle, ranked end to end."""
+    """Each circle's products by score, and all by demand under no circle, ranked end to end."""
     of_circles = (
         join_lookup(described, reviewers, ["reviewerID"], spread_by="asin")
         .where("circle IS NOT NULL")

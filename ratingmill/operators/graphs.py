@@ -42,7 +42,7 @@ def core_edges(edges: DataFrame, left: str, right: str, k: int) -> DataFrame:
     fell out, and their neighbours lose one each. So `edges` should be cheap to read again. Whenever
     half of them have died, the passes go on over a copy of the others.
     """
-    nodes = _store_degrees(_arcs(edges, left, right).selectExpr("on_left", "node", "1 AS degree"), k)
+    nodes = _store_degrees(_arcs(edges, left, right).withColumn("degree", F.lit(1)), k)
     while True:
         nodes = _peel_half(_arcs(edges, left, right), nodes, k)
         for side, end, other in (("on_left", left, right), ("NOT on_left", right, left)):

@@ -15,7 +15,7 @@ _KEYS_PER_WORD = 4
 
 
 def sift(rows: DataFrame, keys: Sized) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of the keys, and the rest, which have none. Nothing is shuffled."""
+    """The rows that may have one of the keys, and those that have none. Nothing is shuffled."""
     columns = keys.frame.columns
     if keys.fits_broadcast:
         sieve, matches = keys.joinable, columns

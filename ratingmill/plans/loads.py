@@ -172,7 +172,7 @@ def _load(
     policy: LoadPolicy,
     limit: int | None,
 ) -> Validation | None:
-    """Both halves. A load that has finished stays so, whatever other jobs stage for its run time."""
+    """Both halves. A finished load stays so, whatever other jobs stage for its run time."""
     journal = _journal(staging, as_of, policy.cutoff(as_of), destination, limit)
     if (journal.state() or "").startswith(_PUBLISHED):
         if policy.resume:

@@ -92,7 +92,7 @@ def load_ragged_records(records: DataFrame, destination: Destination) -> dict[st
     by_name = records.select(json_values.fields(F.col("record")).alias("fields"))
     by_name.persist(StorageLevel.DISK_ONLY)
     try:
-        found = (
+        found = sorted(
             by_name.select(F.explode("fields").alias("name", "value"))
             .select("name", kind.alias("kind"))
             .distinct()
@@ -100,9 +100,9 @@ def load_ragged_records(records: DataFrame, destination: Destination) -> dict[st
             .agg(F.collect_list("kind").alias("kinds"))
             .collect()
         )
-        columns = _column_names(sorted(name for name, _ in found))
+        columns = _column_names(name for name, _ in found)
         if columns:
-            values = (f"{_typed(name, kinds)} AS `{columns[name]}`" for name, kinds in sorted(found))
+            values = (f"{_typed(name, kinds)} AS `{columns[name]}`" for name, kinds in found)
             destination.replace(by_name.selectExpr(*values))
     finally:
         by_name.unpersist()

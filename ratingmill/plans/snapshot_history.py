@@ -84,7 +84,7 @@ def _count_ratings(staged: DataFrame) -> Stored:
         .withColumn("reviewerID", reviewer)
         .groupBy("as_of", "readable", *RATING)
         .agg(F.count("*").alias("copies"))
-        .selectExpr("*", "NOT (isnull(asin) OR isnull(overall) OR isnull(unixReviewTime)) AS usable")
+        .withColumn("usable", ~F.expr("isnull(asin) OR isnull(overall) OR isnull(unixReviewTime)"))
     )
     return store(
         counts,
@@ -108,6 +108,6 @@ def _spells(going_on: DataFrame, counts: DataFrame, runs: list[int]) -> DataFram
     return (
         held.withColumn("spell", F.col("run") - F.row_number().over(in_order))
         .groupBy(*RATING, "copies", "spell")
-        .agg(F.min("first_as_of").alias("first_as_of"), F.max("run").alias("last_run"))
-        .select(*RATING, "copies", "first_as_of", item_of(runs, F.col("last_run")).alias("end_as_of"))
+        .agg(F.min("first_as_of").alias("first_as_of"), F.max("run").alias("last"))
+        .select(*RATING, "copies", "first_as_of", item_of(runs, F.col("last")).alias("end_as_of"))
     )

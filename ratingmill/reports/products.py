@@ -84,8 +84,9 @@ def count_stars(reviews: DataFrame, as_of: int) -> DataFrame:
     The median is read off the counts per distinct rating, so no product's reviews are gathered. The
     counts are range-sorted, and a product with very many of them is summed up by several tasks.
     """
-    counts = rated_before(reviews, as_of).groupBy("asin", "overall").count()
-    ordered = number_rows(counts.withColumnRenamed("count", "reviews"), ["asin", "overall"], "place")
+    by_rating = rated_before(reviews, as_of).groupBy("asin", "overall")
+    counts = by_rating.agg(F.expr("count(*) AS reviews"))
+    ordered = number_rows(counts, ["asin", "overall"], "place")
     sums = {
         "below": Running(F.sum, F.col("reviews")),
         "total": Running(F.sum, F.col("reviews"), "all"),

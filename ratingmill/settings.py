@@ -24,7 +24,8 @@ BROADCAST_BYTES = Setting("spark.ratingmill.broadcastBytes", 32 * 2**20)
 # A key is hot from this many rows on, and is then split into parts of about this size.
 HOT_KEY_ROWS = Setting("spark.ratingmill.hotKeyRows", 20_000)
 
-# The most rows, of two numbers each, in the broadcast filter for keys that are too many to broadcast.
+# The most rows, of two numbers each, in the broadcast filter for keys that are too many to
+# broadcast.
 SIEVE_WORDS = Setting("spark.ratingmill.sieveWords", 2**21)
 
 

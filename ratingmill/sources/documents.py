@@ -20,7 +20,8 @@ ACCEPTED = "accepted"
 # The declared fields that a document passes on to a snapshot, each with whatever type it has.
 PASSED_FIELDS = ("reviewerID", "reviewerName", "vote", "style", "image")
 
-# Where an object repeats a name, the last value counts. Spark offers that only as a session setting.
+# Where an object repeats a name, the last value counts. Spark offers that only as a session
+# setting.
 LAST_NAME_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 _LEVELS_PER_PASS = 4
@@ -112,14 +113,14 @@ def leaves(records: DataFrame) -> DataFrame:
     """
     carried = [name for name in records.columns if name != "record"]
     value = F.col("value")
-    elements = F.transform(json_values.elements(value), lambda it, n: F.struct(n.cast("string"), it))
+    elements = F.transform(json_values.elements(value), lambda x, n: F.struct(n.cast("string"), x))
     children = F.coalesce(json_values.fields(value), F.map_from_entries(elements))
     has_children = F.expr("children IS NOT NULL AND size(children) > 0")
 
     def one_level_down(nodes: DataFrame) -> DataFrame:
         return (
-            nodes.select("*", F.explode_outer("children").alias("step", "child"))
-            .selectExpr(*carried, "concat_ws('.', path, step) AS path", "nvl(child, value) AS value")
+            nodes.select("*", F.explode_outer("children").alias("step", "part"))
+            .selectExpr(*carried, "concat_ws('.', path, step) AS path", "nvl(part, value) AS value")
             .withColumn("children", once(children))
         )
 

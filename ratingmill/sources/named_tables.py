@@ -16,8 +16,8 @@ class CatalogTable:
     """A table that SQL users reach by name, which may include its database.
 
     It is an external Parquet table whose location is switched, in one step, to each new version
-    under `path`. A view, a table made elsewhere or one with other columns can't be switched. That is
-    renamed to `<name>_replaced_<suffix>` once the new rows are written, and is never dropped.
+    under `path`. A view, a table made elsewhere or one with other columns can't be switched. That
+    is renamed to `<name>_replaced_<suffix>` once the new rows are written, and is never dropped.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str):

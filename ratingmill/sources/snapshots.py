@@ -1,8 +1,8 @@
 """Run snapshots: the reviews before a run time, as JSON Lines in one folder per run.
 
-A past snapshot can't be rebuilt from a collection that has since changed. So each attempt is written
-among the run's records, under `_runs`, and takes the place of the run's folder only once it is
-complete. The snapshot that it replaces moves there too, and nothing is deleted.
+A past snapshot can't be rebuilt from a collection that has since changed. So each attempt is
+written among the run's records, under `_runs`, and takes the place of the run's folder only once it
+is complete. The snapshot that it replaces moves there too, and nothing is deleted.
 """
 
 import hashlib
@@ -125,13 +125,13 @@ class StagingArea:
         """
         record = F.col("record")
         time = json_values.as_integer(json_values.field(record, "unixReviewTime"))
-        kept = F.map_filter(json_values.fields(record), lambda name, _: ~name.isin(*EXCLUDED_FIELDS))
+        kept = F.map_filter(json_values.fields(record), lambda key, _: ~key.isin(*EXCLUDED_FIELDS))
         staged = documents.with_record(lines, "doc").where(time < as_of).select(F.to_json(kept))
         writer = staged.write.option("compression", self.compression)
         return self._attempt(writer.text, as_of, as_of, None)
 
     def finished(self, as_of: int, cutoff: int | None = None) -> Snapshot | None:
-        """A run's snapshot, or None unless one with that cutoff, by default `as_of`, is complete."""
+        """A run's snapshot, if one with that cutoff, by default `as_of`, is complete."""
         path = self._locations(label_of(as_of)).get(label_of(as_of))
         if path is None:
             return None

@@ -96,8 +96,8 @@ class Table:
     def compact(self) -> None:
         """Fold the newest folders into one, if a read would open more than `max_changes`.
 
-        Folders far larger than the fold stay as they are. So a row is rewritten a logarithmic number
-        of times, and the bulk of a table only once its changes are of a like size.
+        Folders far larger than the fold stay as they are. So a row is rewritten a logarithmic
+        number of times, and the bulk of a table only once its changes are of a like size.
         """
         current = self.current()
         if len(current) <= max(self.max_changes, 1):
@@ -132,7 +132,10 @@ class Table:
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
         found = map(_VERSION.fullmatch, files.glob(self.spark, self.path, "*/_SUCCESS"))
-        return [Version(m[1], int(m[2]), 0 if m[3] else int(m[4] or m[2]), m[5]) for m in found if m]
+        return [
+            Version(path, int(number), 0 if whole else int(since or number), delivery)
+            for path, number, whole, since, delivery in (name.groups() for name in found if name)
+        ]
 
     def current(self) -> list[Version]:
         """The versions that make up the table now, oldest first."""
@@ -145,7 +148,7 @@ class Table:
         """The folders of replaced and failed writes, for a retention policy to expire."""
         needed = {version.number for version in self.current()}
         newest = max(needed, default=0)
-        return [path for number, path in self._folders() if number < newest and number not in needed]
+        return [path for n, path in self._folders() if n < newest and n not in needed]
 
     def _folders(self) -> list[tuple[int, str]]:
         """The number and path of every write that was begun, oldest first."""
@@ -223,7 +226,8 @@ class KeyedTable(Table):
         )
         row, recency = F.struct(*changes.columns[:-1]), F.struct("_version", ~F.col(_REMOVED))
         changes = wanted(changes)
-        newest = changes.groupBy(*self.keys).agg(F.max_by(row, recency).alias("row")).select("row.*")
+        latest = changes.groupBy(*self.keys).agg(F.max_by(row, recency).alias("row"))
+        newest = latest.select("row.*")
         if not wholes:
             return newest
         if matching is None:

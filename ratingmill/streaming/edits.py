@@ -71,7 +71,7 @@ def match_quick_edits(
 
 
 def _with_earlier_events(batch: Stored, history: Table, delivery: str, reach: int) -> Stored:
-    """A batch's events and all earlier ones that they could match, once, and whether each is_new."""
+    """A batch's events and all earlier ones that they could match, once, with is_new."""
     events, at = batch.frame.withColumn("is_new", F.lit(True)), F.col("at")
     if earlier := [version for version in history.current() if version.delivery != delivery]:
         in_reach = history.scan(earlier).where(near_batch(batch.frame, at, reach, at, at))

@@ -80,7 +80,7 @@ def _pieces(reviews: DataFrame, pause: int) -> DataFrame:
 
 
 def _in_sittings(pieces: DataFrame, pause: int) -> DataFrame:
-    """Give one `sitting` to a reviewer's pieces that overlap or lie no more than the pause apart."""
+    """Give one `sitting` to a reviewer's pieces that overlap or lie at most the pause apart."""
     timeline = Window.partitionBy("reviewerID").orderBy("first_at")
     reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.unix_micros("first_at") - F.unix_micros(reached) > pause

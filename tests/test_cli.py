@@ -102,7 +102,8 @@ def test_fields_that_the_collection_has_gained_reach_the_snapshot(spark, run, tm
     assert run(f"stage --as-of=9 --staging=~/staging {SOURCE}") == 0
     by_command = spark.read.json(str(tmp_path / "staging" / "19700101T000009"))
     for staged in (by_command, stage_snapshot(spark, str(tmp_path), 9)):
-        newest = staged.where("unixReviewTime > 2").select("asin", "helpful", "shop.name", "style.age")
+        fields = staged.select("asin", "helpful", "shop.name", "style.age")
+        newest = fields.where("unixReviewTime > 2")
         assert_rows(newest, [("A", None, None, None), (None, 7, "corner", 12)])
 
 

@@ -153,8 +153,9 @@ def test_documents_are_staged_with_whatever_fields_they_have(spark, tmp_path):
     folder = Path(staging.stage_documents(frame(spark, "doc string", zip(lines)), 2).path)
     written = "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
     assert list(map(json.loads, written)) == kept
+    leaves = documents.leaves(staging.finished(2).read())
     assert_rows(
-        documents.leaves(staging.finished(2).read()).where("path LIKE '%.%'").select("path", "kind"),
+        leaves.where("path LIKE '%.%'").select("path", "kind"),
         [
             ("new.0.0.0.0.0.summary", "null"),
             ("asin.0", "string"),

@@ -89,7 +89,7 @@ def test_reviews_without_a_copy_are_neither_sorted_nor_shuffled(spark, awkward_d
 
 
 def test_the_median_of_very_many_distinct_ratings_is_found_in_spans(spark, as_if_huge):
-    reviews = spark.range(1000).selectExpr("'P' AS asin", "id / 8 AS overall", "0 AS unixReviewTime")
-    stars = products.count_stars(reviews, 1)
+    rows = spark.range(1000).selectExpr("'P' AS asin", "id / 8 AS overall", "0 AS unixReviewTime")
+    stars = products.count_stars(rows, 1)
     assert "_hot_hash" in plan_of(stars)
     assert_rows(stars, [("P", 8, 8, 8, 8, 8, 960, 499.5 / 8)])

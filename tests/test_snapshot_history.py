@@ -19,7 +19,8 @@ def staged(spark, *files):
 
 def test_spells_end_with_a_change_of_copies_and_with_an_empty_run(spark, tmp_path):
     history = SnapshotHistory(spark, str(tmp_path))
-    earlier = [(10, body("A", "B")), (20, body("A", "B", 7)), (20.5, body("B")), (20, body("C")[:-1])]
+    cut_off = body("C")[:-1]
+    earlier = [(10, body("A", "B")), (20, body("A", "B", 7)), (20.5, body("B")), (20, cut_off)]
     assert history.extend(staged(spark, *earlier)) == Extension([10, 20], 1, 1)
     everything = staged(spark, *earlier, (30, body("A")), (40, "[]"), (50, body("A")))
     assert history.extend(everything) == Extension([30, 40, 50], 0, 0)

@@ -204,7 +204,8 @@ EXAMPLES = {
     ),
     "most_helpful_reviews": Example(
         [
-            *[("A", 1, 1, {"vote": "1,024"}), ("A", 2, 1, {"vote": "9"}), ("A", 3, 2, {"vote": "9"})],
+            ("A", 1, 1, {"vote": "1,024"}),
+            *[("A", 2, 1, {"vote": "9"}), ("A", 3, 2, {"vote": "9"})],
             *[("B", 4, 1, {"vote": " 7"}), ("B", 5, 1), ("B", 1, 1)],
         ],
         [("A", 1, "r0", 1024, 1), ("A", 2, "r2", 9, 3), ("B", 1, "r3", 0, 4), ("B", 2, "r4", 0, 5)],
@@ -261,11 +262,12 @@ def outcomes(request, spark, tmp_path_factory):
 
     def check(name):
         reviews, expected, tables = EXAMPLES[name]
-        (root / name).mkdir()
+        folder = root / name
+        folder.mkdir()
         tables = {"game_reviews": [review(n, *row) for n, row in enumerate(reviews)], **tables}
         for table, rows in tables.items():
-            pq.write_table(arrow_table(TABLE_SCHEMAS[table], rows), root / name / f"{table}.parquet")
-        result = QUERIES[name](spark, str(root / name)).toArrow()
+            pq.write_table(arrow_table(TABLE_SCHEMAS[table], rows), folder / f"{table}.parquet")
+        result = QUERIES[name](spark, str(folder)).toArrow()
         rows = [dict(zip(result.column_names, row)) for row in expected]
         assert_same_table(result, pa.Table.from_pylist(rows, result.schema))
 
