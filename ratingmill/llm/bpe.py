@@ -25,7 +25,8 @@ from ratingmill.llm.words import bounds_of
 from ratingmill.llm.workers import list_array, over_texts, ship_package, struct_array
 from ratingmill.sources import files
 
-# Cuts a text into the pieces that are encoded separately, as the 50k byte-level vocabularies expect.
+# Cuts a text into the pieces that are encoded separately, as the 50k byte-level vocabularies
+# expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A worker remembers this many pieces, of up to this length, and as many pairs of tokens.

@@ -39,7 +39,7 @@ class Merged(NamedTuple):
 
 
 def transform(text: np.ndarray, sizes: np.ndarray) -> Transform:
-    """Sort the suffixes of one shard by prefix doubling. Each string's last symbol is its marker."""
+    """Sort the suffixes of a shard by prefix doubling. Each string's last symbol is its marker."""
     bounds = bounds_of(sizes)
     keys, step = _letters(text, markers=bounds[1:] - 1), 1
     while True:

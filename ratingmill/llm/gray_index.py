@@ -48,7 +48,7 @@ class GrayIndex:
     def close_pairs(
         self, distance: int, equal_bits: int = 0
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of rows i < j whose codes differ in at most `distance` bits, none in `equal_bits`.
+        """Batches of rows i < j that differ in at most `distance` bits, none in `equal_bits`.
 
         Two nodes are compared only on the bits that their parents left open. Once the differences
         add up to more than `distance`, no pair of codes below them is looked at.

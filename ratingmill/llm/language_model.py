@@ -1,11 +1,12 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
-A token's probability is that of its slot in its context (see `maxent`) times the word's share of the
-slot. The most frequent words have a slot each, and all others share slots by how they end. Shares
-come from exact counts of all words, which stay in a Spark table, so the vocabulary has no limit.
+A token's probability is that of its slot in its context (see `maxent`) times the word's share of
+the slot. The most frequent words have a slot each, and all others share slots by how they end.
+Shares come from exact counts of all words, which stay in a Spark table, so the vocabulary has no
+limit.
 
-The corpus is tokenised once, into blocks that list each of their words once. Counting and looking up
-words then moves one row per block and word, and not one per token.
+The corpus is tokenised once, into blocks that list each of their words once. Counting and looking
+up words then moves one row per block and word, and not one per token.
 """
 
 import math

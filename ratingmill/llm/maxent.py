@@ -102,7 +102,7 @@ class MaxEnt:
         return MaxEnt(self.priors, weights, hits)
 
     def _batches(self, tokens: Tokens, order: np.ndarray) -> Iterator[_Decisions]:
-        """The decisions of a few tokens at a time: first for their classes, then for their slots."""
+        """The decisions of a few tokens at a time: for their classes, then for their slots."""
         rows_per_feature = len(self.weights) // FEATURES
         sections = np.arange(FEATURES)[:, None] * rows_per_feature
         for start in range(0, len(order), _BATCH_TOKENS):

@@ -3,7 +3,8 @@
 A source's target is some whole passes over it and a part of one. The part is the documents whose
 hash lies below a threshold, so a smaller budget always picks a subset of what a larger one picks.
 The threshold is read from a histogram of sizes by the hash's leading bits, and only the bucket that
-the budget ends in is counted again by further bits. Documents are never sorted or grouped by source.
+the budget ends in is counted again by further bits. Documents are never sorted or grouped by
+source.
 """
 
 from collections.abc import Mapping, Sequence

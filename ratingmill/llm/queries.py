@@ -46,7 +46,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what these decode to."""
     docs = read_corpus_table(spark, data_dir)
     return bpe.encode(docs, load_codec(spark, tokenizer_dir), round_trip=True).selectExpr(

@@ -1,8 +1,8 @@
 """Finding the windows that occur twice among excerpts, by merging the transforms of their shards.
 
-Excerpts are read as symbols of up to eight bytes, aligned at their anchors. Equal windows then share
-all symbols between their two ragged ends. Suffixes with that many symbols in common form an interval
-of the merged transform, within which only the two ends remain to be compared.
+Excerpts are read as symbols of up to eight bytes, aligned at their anchors. Equal windows then
+share all symbols between their two ragged ends. Suffixes with that many symbols in common form an
+interval of the merged transform, within which only the two ends remain to be compared.
 """
 
 import math
@@ -18,7 +18,7 @@ from ratingmill.llm.workers import list_array, struct_array
 _SHARDS = 4
 
 _SHARD = """bucket long, symbols binary, strings array<struct<
-              head: long, size: long, lead: long, bytes: long, id: long, content: long, offset: long>>"""
+            head long, size long, lead long, bytes long, id long, content long, offset long>>"""
 _SPANS = "id long, content long, start long, end long"
 
 

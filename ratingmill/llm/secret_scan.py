@@ -31,7 +31,8 @@ _FOUND_ARROW = pa.list_(pa.struct({"rule": pa.string(), **dict.fromkeys(_POSITIO
 class Rule(NamedTuple):
     """A kind of secret: the leftmost matches of a pattern whose secret part is long enough.
 
-    The pattern must mean the same to RE2, which screens the texts, and to Python with ASCII classes.
+    The pattern must mean the same to RE2, which screens the texts, and to Python with ASCII
+    classes.
     """
 
     kind: str

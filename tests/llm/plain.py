@@ -54,7 +54,7 @@ def without_repeats(texts: Sequence[str | None], window: int) -> list[tuple[byte
 
 
 def unigram_scores(texts: Sequence[str | None], learned: Sequence[bool]) -> list[tuple]:
-    """For each text, its tokens, its known tokens, all training tokens and its log10 probability."""
+    """Each text's tokens and known tokens, all training tokens, and its log10 probability."""
     tokens = [[*words(text), None] for text in texts]
     counts = Counter(token for some, used in zip(tokens, learned) if used for token in some)
     total = counts.total() + 0.1 * (len(counts) + 1)
@@ -70,11 +70,17 @@ def unigram_scores(texts: Sequence[str | None], learned: Sequence[bool]) -> list
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    name = "(?ia)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     found = [
-        *(("assign", *m.span()) for m in re.finditer(assign, text or "") if len(m[2]) >= 8),
-        *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) > 15),
-        *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32),
+        (kind, *match.span())
+        for kind, pattern, group, least in kinds
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
     ]
     return sorted(found, key=lambda span: span[1])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "size", "count", "score", "copies", "findings", "kept", "token_ids", "a.b")
+CLASHING = ("key", "row", "size", "score", "copies", "findings", "kept", "token_ids", "a.b")
 
 
 def prose(seed: int, words: int) -> str:

@@ -55,7 +55,7 @@ def test_a_huge_piece_and_broken_bytes_make_the_round_trip(codec):
 
 
 def test_documents_are_encoded_and_decoded_whole(spark, codec, merged):
-    rows = [(1, None), (2, ""), (3, "<|endoftext|>  it's"), (3, "same id"), (None, prose(0, 90_000))]
+    rows = [(1, None), (2, ""), (3, "<|endoftext|>  it's"), (3, "same"), (None, prose(0, 90_000))]
     decoded = bpe.decode(bpe.encode(documents(spark, rows), codec), codec)
     expected = [(doc_id, merged(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert_rows(decoded.select("doc_id", "token_ids", "decoded"), expected)

@@ -62,10 +62,10 @@ def unlabelled_page(seed):
 
 def test_a_host_template_tells_the_article_from_unlabelled_boilerplate(spark, as_if_huge):
     cases = [(n, f"https://Site.example/{n}", *unlabelled_page(n)) for n in range(1, 25)]
-    mirrored = "<h1>Same</h1><p><b>Lead</b></p><p>Body of the text</p><blockquote>Quote</blockquote>"
+    same = "<h1>Same</h1><p><b>Lead</b></p><p>Body of the text</p><blockquote>Quote</blockquote>"
     long = [prose(n, 50) for n in range(3000)]
     cases += [
-        *[(30, "//mirror.example", mirrored, "Same\n\nLead\n\nBody of the text\n\nQuote")] * 4,
+        *[(30, "//mirror.example", same, "Same\n\nLead\n\nBody of the text\n\nQuote")] * 4,
         (31, "http://long.example", "".join(f"<p>{it}" for it in long), "\n\n".join(long)),
         (32, "https://site.example/null", None, ""),
         (33, "no address", "", ""),

@@ -64,4 +64,5 @@ def test_metadata_counts_only_where_it_is_named(spark):
 def test_without_labels_every_document_stays(spark):
     docs = documents(spark, [(1, "a")])
     model = quality.fit_quality(docs, frame(spark, LABELS, []))
-    assert_rows(quality.with_quality(quality.keep_good(docs, model), model).select("score"), [(0.5,)])
+    kept = quality.keep_good(docs, model)
+    assert_rows(quality.with_quality(kept, model).select("score"), [(0.5,)])

@@ -81,6 +81,7 @@ def test_very_frequent_passages_are_split_without_loss(spark, window):
     def noise(length):
         return "".join(draw.choices("ab", k=length))
 
-    texts = [noise(20) + common[draw.randrange(30) : draw.randrange(30, 70)] + noise(30) for _ in range(60)]
+    parts = (common[draw.randrange(30) : draw.randrange(30, 70)] for _ in range(60))
+    texts = [noise(20) + part + noise(30) for part in parts]
     texts += ["a" * draw.randrange(15, 60) + noise(9) for _ in range(20)]
     assert_equals_brute_force(spark, list(enumerate(texts)), window, Portions(50, 500))
