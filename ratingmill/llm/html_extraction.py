@@ -22,9 +22,11 @@ from ratingmill.llm.workers import list_array, over_texts, struct_array
 from ratingmill.operators.joins import join_lookup
 from ratingmill.sources.scratch import Stored
 
-# A token of a template is on at least this share of its host's pages; a text on this many pages.
+# A token of a template is on at least this share of its host's pages.
 MIN_SUPPORT = 0.1
-MIN_PAGES_OF_TEXT = 3
+
+# It takes this many pages to tell that a text, or a number of occurrences, is fixed.
+MIN_PAGES = 3
 
 _COUNTED = ("token", "count", "first", "path", "chars")
 _COUNTS = f"array<struct<{', '.join(f'{name}: long' for name in _COUNTED)}>>"
@@ -49,7 +51,7 @@ def deduce_templates(pages: DataFrame) -> Stored:
         tokens.frame.where(F.col("token") == ROOT_TOKEN).selectExpr("key", "support AS pages"),
         rows=tokens.metrics["hosts"],
     )
-    candidates = tokens.frame.where(f"chars = 0 OR support >= {MIN_PAGES_OF_TEXT}")
+    candidates = tokens.frame.where(f"chars = 0 OR support >= {MIN_PAGES}")
     # However many pages a host has, this leaves it 1 / MIN_SUPPORT pages' worth of tokens at most.
     frequent = join_lookup(candidates, hosts, ["key"], spread_by="token").where(
         F.col("support") >= MIN_SUPPORT * F.col("pages")
@@ -78,6 +80,7 @@ def _token_statistics(pages: DataFrame) -> DataFrame:
     return counts.groupBy("key", "token").agg(
         F.count("*").alias("support"),
         F.sum("count").alias("total"),
+        F.max("count").alias("most"),
         F.sum(F.hash("page", "count")).alias("vector"),
         F.sum("first").alias("position"),
         F.first("path").alias("path"),
@@ -88,11 +91,12 @@ def _token_statistics(pages: DataFrame) -> DataFrame:
 def _classes(frequent: DataFrame) -> DataFrame:
     """Each host's groups of tokens with one vector that span an element, the strongest first."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
-    described = F.struct(
-        "support", "size", "tokens", (F.col("total") > F.col("support")).alias("repeats")
-    )
+    # Tokens that come equally often on all their pages, like the columns of a layout, are no list.
+    is_constant = F.expr(f"support >= {MIN_PAGES} AND total = support * most")
+    repeats = (F.col("most") > 1) & ~is_constant
+    described = F.struct("support", "size", "tokens", repeats.alias("repeats"))
     return (
-        frequent.groupBy("key", "support", "total", "vector")
+        frequent.groupBy("key", "support", "total", "most", "vector")
         .agg(in_order.alias("tokens"), F.count_if(F.col("chars") == 0).alias("size"))
         .where("size >= 2")
         .groupBy("key")

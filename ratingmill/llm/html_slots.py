@@ -17,6 +17,10 @@ _STOCK_VARIETY = 0.25
 
 # A repeated class with the tags of this many elements is a record, such as a comment or a teaser.
 _RECORD_ELEMENTS = 3
+_RECORD_TAGS = frozenset({"article", "div", "li"})
+
+# Blocks whose texts may well repeat from one article to the next.
+_SHORT_PARTS = frozenset({"dd", "dt", "li", "td", "th"})
 
 
 class Template(NamedTuple):
@@ -37,7 +41,9 @@ class _Block(NamedTuple):
     slot: int
     text: str
     weight: float
-    is_templated: bool
+    variety: float
+    has_fixed_text: bool
+    in_record: bool
     is_link: bool
 
 
@@ -52,7 +58,7 @@ def read_template(described: str | None) -> Template:
 
 
 def main_text(page: str, template: Template) -> str:
-    """The blocks of the element that holds the page's weightiest slot, less what is boilerplate."""
+    """The blocks around the page's weightiest slot, less those that are boilerplate."""
     tokens = tokenise(page)
     _spare_wrappers(tokens)
     blocks = _blocks(tokens, template)
@@ -62,38 +68,85 @@ def main_text(page: str, template: Template) -> str:
     if not weights:
         return ""
     main_slot = max(weights, key=weights.get)
-    body = [block for block in blocks if block.slot == main_slot]
-    container = _container(body)
-    running_text = max(body, key=lambda block: block.weight).element.path
-    usual_variety = template.variety.get(running_text, 1.0)
-
-    def is_content(block: _Block) -> bool:
-        if block.element.path == running_text or block.element.name == "h1":
-            return True
-        variety = template.variety.get(block.element.path, 1.0)
-        if block.is_templated and block.slot != main_slot and variety != usual_variety:
-            return False
-        is_stock = variety < _STOCK_VARIETY * usual_variety
-        return block.element.name in HEADINGS or not (is_stock or block.is_link)
-
-    inside = [block for block in blocks if container in block.element.lineage()]
-    article = list(filter(is_content, inside))
-    if container.name != "article" and all(block.element.name != "h1" for block in article):
-        above = blocks[: blocks.index(inside[0])]
-        article[:0] = [it for it in above if it.element.name == "h1" and not it.is_templated][-1:]
-    return "\n\n".join(block.text for block in article)
+    in_slot = [block for block in blocks if block.slot == main_slot]
+    container = _container(in_slot)
+    body = [block for block in in_slot if container in block.element.lineage()]
+    by_path = Counter()
+    for block in body:
+        by_path[block.element.path] += block.weight
+    usual = max(body, key=lambda block: (by_path[block.element.path], block.weight))
+    article = _extent(blocks, container, usual)
+    return "\n\n".join(block.text for block in article if _is_content(block, usual))
+
+
+def _extent(blocks: list[_Block], container: Element, usual: _Block) -> list[_Block]:
+    """The blocks of an article element, or else those from the headline to the last paragraph.
+
+    `usual` is a paragraph of the article. Lists and the like may follow the last one, but a further
+    container holds something else.
+    """
+
+    def places_in(element: Element) -> list[int]:
+        return [at for at, block in enumerate(blocks) if element in block.element.lineage()]
+
+    inside = places_in(container)
+    if container.name == "article":
+        return blocks[inside[0] : inside[-1] + 1]
+    first, headline = inside[0], _headline(blocks[: blocks.index(usual) + 1])
+    if headline is not None:
+        first = headline
+        around = set(blocks[headline].element.lineage())
+        inside = places_in(next(it for it in container.lineage() if it in around))
+    alike = (at for at in inside if blocks[at].element.path == usual.element.path)
+    last = max(at for at in alike if not blocks[at].has_fixed_text or blocks[at] is usual)
+    home = _home(blocks[last])
+    while last < inside[-1] and _home(blocks[last + 1]) is home:
+        last += 1
+    return blocks[first : last + 1]
+
+
+def _headline(blocks: list[_Block]) -> int | None:
+    """The place of the last top-level heading, unless that is the same on every page."""
+    places = [
+        at
+        for at, block in enumerate(blocks)
+        if block.element.name == "h1" and block.has_fixed_text <= blocks[-1].has_fixed_text
+    ]
+    return max(places, default=None)
+
+
+def _home(block: _Block) -> Element:
+    return next(it for it in block.element.lineage() if it.name in CONTAINERS - _SHORT_PARTS)
+
+
+def _is_content(block: _Block, usual: _Block) -> bool:
+    name = block.element.name
+    if block.element.path == usual.element.path or name == "h1":
+        return True
+    if block.in_record > usual.in_record or (block.is_link and name not in HEADINGS):
+        return False
+    if name in _SHORT_PARTS:
+        return True
+    if block.has_fixed_text and block.variety != usual.variety:
+        return False
+    return name in HEADINGS or block.variety >= _STOCK_VARIETY * usual.variety
 
 
 def _spare_wrappers(tokens: list[Token]) -> None:
-    """Nothing around the main element or an article's headline is furniture, whatever its name."""
+    """What encloses the main element, or a headline and its text, is no furniture by any name."""
+    doubtful = set()
     for element in {token.element for token in tokens if token.element.name in ("h1", "main")}:
         around = element.lineage()
-        if any(it.name in ("article", "main") for it in around):
-            spared = around
-        else:
-            spared = [it for it in around if it.name == "form"]
-        for wrapper in spared:
-            wrapper.is_furniture = False
+        is_certain = any(it.name in ("article", "main") for it in around)
+        for wrapper in (it for it in around if it.is_furniture):
+            wrapper.is_furniture = not is_certain
+            doubtful.add(wrapper)
+    if doubtful:
+        held = Counter()
+        for token in (it for it in tokens if it.text):
+            held.update(dict.fromkeys(token.element.lineage(), len(token.text)))
+        for wrapper in doubtful:
+            wrapper.is_furniture &= 2 * held[wrapper] <= held[tokens[0].element]
 
 
 def _valid_classes(tokens: list[Token], template: Template) -> dict[int, tuple[int, int]]:
@@ -148,7 +201,7 @@ def _blocks(tokens: list[Token], template: Template) -> list[_Block]:
             number, place = roles[position]
             size = len(template.classes[number]["tokens"])
             is_record = template.classes[number]["repeats"] and size >= 2 * _RECORD_ELEMENTS
-            if is_record and element.name in CONTAINERS - {"section"} | {"li"}:
+            if is_record and element.name in _RECORD_TAGS:
                 open_records += (place == 0) - (place == size - 1)
                 slot = position
             elif not template.classes[number]["repeats"] and token.ends_block:
@@ -161,15 +214,16 @@ def _join(
 ) -> _Block:
     """One block from its texts, the weight of each and whether the template fixes it."""
     element = texts[0][0].element.block()
-    weight, is_templated, is_link = 0.0, in_record, True
+    variety = template.variety.get(element.path, 1.0)
+    weight, has_fixed_text, is_link = 0.0, False, True
     for token, factor, is_fixed in texts:
         if not token.text.isspace():
             weight += len(token.text) * factor * (_WEIGHT_OF_FIXED if is_fixed else 1)
-            is_templated |= is_fixed
+            has_fixed_text |= is_fixed
             is_link &= token.element.name == "a"
-    weight *= template.variety.get(element.path, 1.0) * (_WEIGHT_IN_RECORD if in_record else 1)
+    weight *= variety * (_WEIGHT_IN_RECORD if in_record else 1)
     text = readable("".join(token.text for token, _, _ in texts))
-    return _Block(element, slot, text, weight, is_templated, is_link)
+    return _Block(element, slot, text, weight, variety, has_fixed_text, in_record, is_link)
 
 
 def _container(body: list[_Block]) -> Element:

@@ -10,7 +10,7 @@ import xxhash
 
 # Element names, by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("#document html body main article section div center form".split())
+CONTAINERS = frozenset("#document html body main article section div center form td".split())
 _PARAGRAPHS = HEADINGS | {"p", "pre", "dt", "dd", "li", "td", "th", "caption", "figcaption"}
 _FURNITURE = frozenset(
     "nav menu header footer aside form dialog button select noscript template svg iframe".split()
@@ -35,8 +35,8 @@ _ENDED_BY = {
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu
     breadcrumb breadcrumbs masthead footer contentinfo sidebar complementary widget related share
-    social cookie cookies consent notice newsletter subscribe popup modal comment comments
-    replies""".split()
+    social cookie cookies consent notice newsletter subscribe signup login popup modal pagination
+    comment comments replies""".split()
 )
 
 _MARKUP = re.compile(
@@ -50,6 +50,9 @@ _MARKUP = re.compile(
 _LABELS = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$)|display:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
 
+# Python refuses numbers of thousands of digits. Eight of them are already beyond all characters.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Elements nest no deeper than this, as in browsers; deeper ones become siblings.
 _MAX_DEPTH = 256
 
@@ -105,8 +108,12 @@ def tokenise(page: str) -> list[Token]:
             if closed is element:
                 return
 
+    previous = ""
     for _, slash, name, attributes, text in _MARKUP.findall(page):
         name = name.lower()
+        # Two line breaks in a row part blocks, as a rule would.
+        name = "hr" if name == previous == "br" else name
+        previous = previous if text.isspace() else name
         if text or name == "br":
             text = text or " "
             tokens.append(Token(_hash(text.strip(), stack[-1].path + 1), stack[-1], text))
@@ -132,7 +139,7 @@ def tokenise(page: str) -> list[Token]:
 
 def readable(text: str) -> str:
     """A text with its character references decoded, and single spaces between its words."""
-    return " ".join(html.unescape(text).split())
+    return " ".join(html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)).split())
 
 
 def _hash(text: str, seed: int) -> int:

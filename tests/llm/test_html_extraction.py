@@ -28,9 +28,12 @@ def alone(page):
             f"<section id=comments><p>{'long ' * 99}</p></section></article><aside>More</aside>",
             "Title\n\nFirst\n\na\n\nb",
         ),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
+        ("<div class=ad><h1>Offer</h1></div>" * 3000, ""),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<div>one<br> <br/>two<br>halves</div>", "one\n\ntwo halves"),
     ],
-    ids=range(6),
+    ids=range(9),
 )
 def test_a_page_without_a_template_is_read_by_its_markup(page, text):
     assert alone(page) == text
@@ -60,8 +63,32 @@ def unlabelled_page(seed):
     return page, "\n\n".join(blocks)
 
 
+LAYOUTS = {
+    "columns": "<table><tr><td><p>{fixed}<td><h1>{title}</h1>{first}{rest}<td><p>{stock}<p>{other}",
+    "parts": "<div><h1>{title}</h1><div class=a1>{first}</div><div class=b>{stock}</div>"
+    "<div class=a2>{rest}</div><div class=c><h3>Replies</h3><p>{other}</div></div><p>{fixed}",
+    "flat": "<div>{other}</div><h1>{title}</h1>{first}{rest}<div><p>{stock}</div><div>{fixed}",
+    "wrapped": "<form><div class=with-sidebar><h1>{title}</h1>{first}{rest}<aside>{other}</aside>",
+}
+
+
+def laid_out(layout, seed):
+    """A page in one of LAYOUTS, and the text of its article, which ends in a list."""
+    title, first, *rest = [prose(50 * seed + n, 40 if n else 4) for n in range(3 + seed % 4)]
+    page = LAYOUTS[layout].format(
+        title=title,
+        first=f"<p>{first}</p>",
+        rest=f"<p>{'<p>'.join(rest)}<ul><li>yes<li>no</ul>",
+        fixed=prose(0, 20),
+        stock=prose(seed % 2, 10),
+        other=prose(50 * seed + 49, 12),
+    )
+    return page, "\n\n".join([title, first, *rest, "yes", "no"])
+
+
 def test_a_host_template_tells_the_article_from_unlabelled_boilerplate(spark, as_if_huge):
     cases = [(n, f"https://Site.example/{n}", *unlabelled_page(n)) for n in range(1, 25)]
+    cases += [(n, f"//{it}.example", *laid_out(it, n)) for it in LAYOUTS for n in range(100, 120)]
     same = "<h1>Same</h1><p><b>Lead</b></p><p>Body of the text</p><blockquote>Quote</blockquote>"
     long = [prose(n, 50) for n in range(3000)]
     cases += [
