@@ -32,9 +32,10 @@ SIEVE_WORDS = Setting("spark.ratingmill.sieveWords", 2**21)
 @contextmanager
 def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the jobs of a block, and put them back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    # A value that is already held, perhaps by another thread, is left for its holder to put back.
+    before = {key: old for key in settings if (old := spark.conf.get(key, None)) != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

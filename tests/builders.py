@@ -1,6 +1,6 @@
 """Small frames for tests. All their content is made up."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +44,20 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     execution = rows._jdf.queryExecution()
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+def largest_shuffle(rows: DataFrame) -> int:
+    """Compute a frame, and return the most rows that any one of its shuffles moved."""
+
+    def moved(node) -> Iterator[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from moved(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from moved(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(node.children().size()):
+            yield from moved(node.children().apply(place))
+
+    rows.collect()
+    return max(moved(rows._jdf.queryExecution().executedPlan()), default=0)

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from ratingmill.operators.joins import unseen
 from ratingmill.plans.cleaning import merge_copies
 from ratingmill.reports import products, queries
 from ratingmill.sources.dataset import RUN_TIME, read_reviews
-from tests.builders import plan_of
+from ratingmill.sources.scratch import store
+from ratingmill.sources.tables import KeyedTable
+from tests.builders import largest_shuffle, plan_of
 from tests.comparison import assert_rows
 
 
@@ -93,3 +96,12 @@ def test_the_median_of_very_many_distinct_ratings_is_found_in_spans(spark, as_if
     stars = products.count_stars(rows, 1)
     assert "_hot_hash" in plan_of(stars)
     assert_rows(stars, [("P", 8, 8, 8, 8, 8, 960, 499.5 / 8)])
+
+
+def test_a_stored_table_is_not_shuffled_for_a_delivery(spark, tmp_path, as_if_huge):
+    history, delivery = spark.range(20_000), spark.range(19_900, 20_100)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(history)
+    table.upsert(delivery)
+    for rows in (table.read(store(delivery)), table.read(), unseen(delivery, history, "id")):
+        assert 200 <= largest_shuffle(rows) < 1000
