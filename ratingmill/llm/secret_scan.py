@@ -116,6 +116,7 @@ class BlobLedger:
                 found.alias("found"),
             )
             self._table.append(scans.distinct())
+            self._table.compact()
         pending.release()
         return pending.metrics["pairs"] or 0
 
