@@ -5,11 +5,14 @@ but the last return the columns that they were given, including any beyond the u
 table stays empty, and a null text is treated as an empty one but stays null.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingmill.llm import bpe, mixing, quality, secret_scan, simhash
 from ratingmill.llm.queries import load_codec, read_corpus_table
 from ratingmill.llm.rows import settle
+from ratingmill.session import build_session
 from ratingmill.sources.scratch import new_folder
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         docs, previous = written.frame, written
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write the tokens as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("destination", help="folder for the result, which must not exist yet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.destination)
+
+
+if __name__ == "__main__":
+    main()
