@@ -5,23 +5,28 @@ A window's anchor is the leftmost of its least-hashed runs of `gram` bytes (Schl
 at the same place. Neighbouring windows mostly share theirs, and together make up an excerpt.
 """
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 
 from ratingmill.llm.words import GOLDEN, flat_bytes, overlapping
 from ratingmill.llm.workers import list_array, struct_array
 
-EXCERPTS = "array<struct<anchor: long, start: int, size: int, phases: int, sites: int>>"
+EXCERPTS = "array<struct<anchor long, digest binary, start int, size int, phases int, sites int>>"
 
 # In a periodic text one anchor serves all windows, so an excerpt also ends after so many of them.
 _WINDOWS_PER_EXCERPT = 1024
 
+_DIGEST_BYTES = 12
+
 
 def cut_excerpts(texts: pa.Array, window: int, gram: int, width: int) -> pa.ListArray:
     """Each text's excerpts, which hold each of its windows once. No text may be shorter than one.
 
-    An excerpt has its `anchor`, its `start` and `size` in bytes, the number of `sites` at which its
-    windows have the anchor, and a bit in `phases` for each site's offset modulo `width`.
+    An excerpt has its `anchor`, a `digest` of its bytes, their `start` and `size`, the number of
+    `sites` at which its windows have the anchor, and in `phases` a bit for each site modulo
+    `width`.
     """
     data, bounds = flat_bytes(texts)
     hashes = _gram_hashes(data, gram, width)
@@ -41,16 +46,18 @@ def cut_excerpts(texts: pa.Array, window: int, gram: int, width: int) -> pa.List
     covered = firsts - firsts[begins][np.cumsum(begins) - 1]
     begins[1:] |= np.diff(covered // _WINDOWS_PER_EXCERPT) > 0
     leaders = np.flatnonzero(begins)
-    starts = firsts[leaders]
+    starts, ends = firsts[leaders], np.maximum.reduceat(afters, leaders) + window - 1
     phases = 1 << (sites[firsts] - starts[np.cumsum(begins) - 1]) % width
     fields = {
         "start": starts - bounds[owners[leaders]],
-        "size": np.maximum.reduceat(afters, leaders) - starts + window - 1,
+        "size": ends - starts,
         "phases": np.bitwise_or.reduceat(phases, leaders),
         "sites": np.diff(leaders, append=len(begins)),
     }
+    bodies = map(memoryview(data).__getitem__, map(slice, starts.tolist(), ends.tolist()))
     excerpts = struct_array(
         anchor=anchors[leaders].view(np.int64),
+        digest=pa.array([hashlib.sha256(body).digest()[:_DIGEST_BYTES] for body in bodies]),
         **{name: values.astype(np.int32) for name, values in fields.items()},
     )
     return list_array(np.searchsorted(owners[leaders], np.arange(len(bounds))), excerpts)

@@ -2,12 +2,13 @@
 
 A byte is repeated if it lies in a window of `window` bytes that also starts anywhere else, in any
 document. Equal windows have equal anchors (see `anchors`), so only the excerpts of anchors with
-several sites are moved, and the suffixes of all the rest are never sorted. Hashes only decide which
-excerpts meet; what is repeated is decided on their bytes (see `repeated_windows`).
+several sites matter, and the suffixes of all the rest are never sorted. Equal excerpts are wholly
+repeated and go on as one. What the distinct ones share is found by merging their Burrows-Wheeler
+transforms (see `repeated_windows`).
 
-The excerpts of an anchor that is too frequent for one task go round again with longer anchors.
-Equal excerpts are wholly repeated and go on as one, and the longest anchor is the window itself, so
-this ends with tasks of bounded size however often a passage occurs.
+The excerpts of an anchor that has too many for one task go round again with longer anchors. The
+longest anchor is the window itself, so this ends with tasks of bounded size however often a passage
+occurs.
 """
 
 import math
@@ -22,14 +23,16 @@ from pyspark.sql import functions as F
 
 from ratingmill.llm.anchors import EXCERPTS, cut_excerpts
 from ratingmill.llm.repeated_windows import repeated_windows, symbol_width
-from ratingmill.llm.rows import attach, content_address, row_key, settle, text_bytes, unpack
+from ratingmill.llm.rows import attach, row_key, settle, text_bytes, unpack
 from ratingmill.llm.workers import over_texts
 from ratingmill.operators.joins import join_lookup
+from ratingmill.operators.sieves import sift
 from ratingmill.sources.scratch import Sized, Stored
 
 WINDOW = 400
 
 _PLACE = ["id", "content", "offset"]
+_CONTENT = ["anchor", "digest"]
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"kept": pa.binary(), "removed": pa.list_(_SPAN)})
 _CUT_SCHEMA = "struct<kept: binary, removed: array<struct<start: long, end: long>>>"
@@ -53,8 +56,8 @@ def remove_repeats(
 
     Offsets count UTF-8 bytes from 0, so `kept` may be cut inside a character. Every occurrence of a
     passage goes, also one that overlaps another, and no passage crosses documents. A null text is
-    empty. Every row is a document, whatever its id, so a repeated row loses all its text unless that
-    is shorter than a window. The new columns replace any of the same name.
+    empty. Every row is a document, whatever its id, so a repeated row loses all its text unless
+    that is shorter than a window. The new columns replace any of the same name.
     """
     if window < 16:
         raise ValueError(f"A window must have at least 16 bytes: {window}")
@@ -82,100 +85,97 @@ def _pieces(docs: DataFrame, window: int, piece_bytes: int) -> DataFrame:
     return (
         docs.select(row_key().alias("key"), text_bytes().alias("text"))
         .where(F.length("text") >= window)
-        .selectExpr("key.*", "text", f"explode(sequence(0L, length(text) - {window}, {piece_bytes}))")
+        .selectExpr("*", f"explode(sequence(0L, length(text) - {window}, {piece_bytes})) AS offset")
         .selectExpr(
-            "id",
-            "content",
-            "col AS offset",
-            f"substring(text, int(col) + 1, {piece_bytes + window - 1}) AS body",
+            "key.*",
+            "offset",
+            f"substring(text, int(offset) + 1, {piece_bytes + window - 1}) AS body",
         )
     )
 
 
 def _repeated_spans(pieces: DataFrame, window: int, portions: Portions) -> list[Stored]:
     """Tables of spans (id, content, start, end) that together cover all repeated windows."""
-    width = symbol_width(window)
     found, carried = [], []
-    for gram in sorted({max(window // 4, width), window - window // 8, window - 4, window}):
-        spans, crowded = _search(pieces, window, gram, portions.bucket_bytes)
+    shortest = max(window // 4, symbol_width(window))
+    for gram in sorted({shortest, window - window // 8, window - 4, window}):
+        spans, crowded = _search(pieces, window, gram, portions)
         found.append(spans)
         if crowded is None:
             break
         carried.append(crowded)
         pieces = crowded.frame
-    else:
-        # What is left of a frequent window is its occurrences, with a few periods more at most.
-        found.append(_search(pieces, window, window, portions.bucket_bytes, final=True)[0])
     for step in carried:
         step.release()
     return found
 
 
 def _search(
-    pieces: DataFrame, window: int, gram: int, bucket_bytes: int, final: bool = False
+    pieces: DataFrame, window: int, gram: int, portions: Portions
 ) -> tuple[Stored, Stored | None]:
     """The repeats that anchors of `gram` bytes settle, and the excerpts of too frequent anchors."""
-    width = symbol_width(window)
-    excerpts = over_texts(
-        lambda texts: cut_excerpts(texts, window, gram, width),
-        EXCERPTS,
-        F.col("body"),
-        slice_bytes=2**16,
+    excerpts = _excerpts_of_shared_anchors(pieces, window, gram)
+    one = F.min(F.struct(*_PLACE, "start", "size", "phases", "sites")).alias("one")
+    distinct = settle(
+        excerpts.frame.groupBy(*_CONTENT)
+        .agg(one, (F.count("*") > 1).alias("copied"))
+        .select(*_CONTENT, "copied", "one.*"),
+        {"copied": F.count_if("copied")},
     )
-    cut = settle(
-        pieces.select(
-            *_PLACE,
-            F.length("body").alias("bytes"),
-            content_address(F.col("body")).alias("address"),
-            excerpts.alias("excerpts"),
-        )
-    )
-    copies, distinct = _copies_and_distinct(cut.frame)
-    sites = distinct.select(*_PLACE, F.inline("excerpts"))
-    load = F.sum(F.col("size") * F.bit_count("phases"))
-    shared = settle(
-        sites.groupBy("anchor")
-        .agg(F.sum("sites").alias("sites"), load.alias("load"))
+    is_crowded = (F.col("load") > portions.bucket_bytes) & (gram < window)
+    contested = settle(
+        distinct.frame.groupBy("anchor")
+        .agg(F.expr("sum(sites) AS sites"), F.expr("sum(size * bit_count(phases)) AS load"))
         .where("sites > 1")
-        .select("anchor", "load", ((F.col("load") > bucket_bytes) & (not final)).alias("crowded")),
+        .select("anchor", "load", is_crowded.alias("crowded")),
         {"load": F.sum(F.when(~F.col("crowded"), F.col("load"))), "crowded": F.count_if("crowded")},
     )
     wanted = settle(
-        join_lookup(sites, shared, ["anchor"], spread_by="id")
+        join_lookup(distinct.frame, contested, ["anchor"], spread_by="id")
         .groupBy(*_PLACE)
         .agg(F.collect_list(F.struct("anchor", "start", "size", "phases", "crowded")).alias("cuts"))
     )
 
-    buckets = math.ceil((shared.metrics["load"] or 1) / bucket_bytes)
-    bodies = _excerpt_bodies(pieces, wanted)
-    spans = settle(copies.union(repeated_windows(bodies.where("NOT crowded"), window, buckets)))
-    crowded = None
-    if shared.metrics["crowded"]:
-        crowded = settle(bodies.where("crowded").select(*_PLACE, "body"))
-    for step in (cut, shared, wanted):
+    copied = distinct.bounding(distinct.frame.where("copied"), distinct.metrics["copied"])
+    copies = join_lookup(excerpts.frame, copied, _CONTENT, "left_semi", spread_by="id").selectExpr(
+        "id", "content", "offset + start AS start", "offset + start + size AS end"
+    )
+    buckets = math.ceil((contested.metrics["load"] or 1) / portions.bucket_bytes)
+    merged = repeated_windows(_excerpt_bodies(pieces, wanted, crowded=False), window, buckets)
+    spans, crowded = settle(copies.union(merged)), None
+    if contested.metrics["crowded"]:
+        crowded = settle(_excerpt_bodies(pieces, wanted, crowded=True).select(*_PLACE, "body"))
+    for step in (excerpts, distinct, contested, wanted):
         step.release()
     return spans, crowded
 
 
-def _copies_and_distinct(cut: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of the pieces that occur twice as a whole, and one piece for each body."""
-    copied = settle(cut.groupBy("address").count().where("count > 1").select("address"))
-    copies = join_lookup(cut, copied, ["address"], "left_semi", spread_by="id")
-    single = join_lookup(cut, copied, ["address"], "left_anti", spread_by="id")
-    piece = F.struct(*_PLACE, "excerpts")
-    firsts = copies.groupBy("address").agg(F.min(piece).alias("piece")).select("piece.*")
-    spans = copies.selectExpr("id", "content", "offset AS start", "offset + bytes AS end")
-    return spans, single.select(*_PLACE, "excerpts").union(firsts)
+def _excerpts_of_shared_anchors(pieces: DataFrame, window: int, gram: int) -> Stored:
+    """The places of the excerpts whose anchor has several sites, without their bytes."""
+    excerpts = over_texts(
+        lambda texts: cut_excerpts(texts, window, gram, symbol_width(window)),
+        EXCERPTS,
+        F.col("body"),
+        slice_bytes=2**16,
+    )
+    cut = settle(pieces.select(*_PLACE, excerpts.alias("excerpts")))
+    listed = cut.frame.select(*_PLACE, F.inline("excerpts"))
+    sites = listed.groupBy("anchor").agg(F.sum("sites").alias("sites"))
+    shared = settle(sites.where("sites > 1").select("anchor"))
+    found = settle(join_lookup(listed, shared, ["anchor"], "left_semi", spread_by="id"))
+    cut.release()
+    shared.release()
+    return found
 
 
-def _excerpt_bodies(pieces: DataFrame, wanted: Stored) -> DataFrame:
-    """The wanted excerpts with their bytes. Pieces of which none is wanted aren't shuffled."""
-    places = Sized(wanted.frame.select(*_PLACE), wanted.rows, 8 * (len(_PLACE) + 1))
-    if places.fits_broadcast:
-        pieces = pieces.join(places.joinable, _PLACE, "left_semi")
+def _excerpt_bodies(pieces: DataFrame, wanted: Stored, crowded: bool) -> DataFrame:
+    """The wanted excerpts of one kind with their bytes. Pieces without any aren't shuffled."""
+    of_kind = F.filter("cuts", lambda cut: cut.crowded == crowded)
+    cuts = wanted.frame.withColumn("cuts", of_kind).where(F.size("cuts") > 0)
+    touched, _ = sift(pieces, Sized(cuts.select(*_PLACE), wanted.rows, 8 * (len(_PLACE) + 1)))
     return (
-        pieces.dropDuplicates(_PLACE)
-        .join(wanted.frame, _PLACE)
+        touched.dropDuplicates(_PLACE)
+        .join(cuts, _PLACE)
         .select(*_PLACE, "body", F.inline("cuts"))
         .withColumn("body", F.expr("substring(body, start + 1, size)"))
         .withColumn("offset", F.col("offset") + F.col("start"))
