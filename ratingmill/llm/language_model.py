@@ -37,6 +37,8 @@ _UPDATES_PER_MERGE = 256
 
 _BLOCK = """doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary,
             words array<binary>, counts array<int>, endings array<short>"""
+_PREDICTED = """block long, doc_ids array<long>, learned array<boolean>, lengths array<int>,
+                tokens binary, per_count array<double>"""
 _UPDATE = "chunk int, origin long, hits binary, change binary"
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, counted double, score double"
 
@@ -92,13 +94,19 @@ def score_documents(docs: DataFrame, learn: Column, training: Training = Trainin
     shared = spark.sparkContext.broadcast(_train(blocks, slots, training))
 
     wanted = blocks.frame.selectExpr("block AS owner", "posexplode(words) AS (place, word)")
-    counts = join_lookup(wanted, vocabulary, ["word"], spread_by="owner")
-    scores = (
-        blocks.frame.drop("counts")
-        .groupBy("block")
-        .cogroup(counts.select("owner", "place", "count").groupBy("owner"))
-        .applyInArrow(lambda block, known: _score(block, known, slots, shared.value), _SCORES)
+    looked_up = join_lookup(wanted, vocabulary, ["word"], spread_by="owner")
+    counts = settle(looked_up.select("owner", "place", "count"))
+    predicted = settle(
+        blocks.frame.drop("counts").mapInArrow(
+            lambda batches: (_predict(it, slots, shared.value) for it in _one_by_one(batches)),
+            _PREDICTED,
+        )
     )
+    blocks.release()
+    vocabulary.release()
+
+    both = predicted.frame.groupBy("block").cogroup(counts.frame.groupBy("owner"))
+    scores = both.applyInArrow(_score, _SCORES)
     tokens = vocabulary.metrics["tokens"] or 0
     log_total = math.log10(tokens + SMOOTHING * (vocabulary.rows + 1))
     return scores.select(
@@ -194,16 +202,30 @@ def _field(block: pa.RecordBatch | pa.Table, name: str) -> pa.Array:
     return block[name][0].values
 
 
-def _read_tokens(block: pa.RecordBatch | pa.Table, slots: _Slots) -> tuple[np.ndarray, Tokens]:
-    """A block's tokens as places in its list of words, and as the model sees them."""
-    lengths, words = _field(block, "lengths").to_numpy(), _field(block, "words").cast(pa.binary())
-    planes = pa.decompress(block["tokens"][0].as_buffer(), 4 * int(lengths.sum()), "zstd")
-    places = np.frombuffer(planes, np.uint8).reshape(4, -1).T.flatten().view(np.int32)
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
+def _places(block: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """A block's tokens as places in its list of words."""
+    size = 4 * pc.sum(_field(block, "lengths")).as_py()
+    planes = pa.decompress(block["tokens"][0].as_buffer(), size, "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.flatten().view(np.int32)
+
+
+def _per_document(block: pa.RecordBatch | pa.Table, terms: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(terms, bounds_of(_field(block, "lengths").to_numpy())[:-1])
+
+
+def _read_tokens(block: pa.RecordBatch, slots: _Slots) -> Tokens:
+    """A block's tokens as the model sees them."""
+    places, words = _places(block), _field(block, "words").cast(pa.binary())
+    lengths = _field(block, "lengths").to_numpy()
     own = pc.index_in(words, slots.own_words).cast(pa.int16())
     slot_of_word = pc.coalesce(own, _field(block, "endings")).to_numpy()
     letters, bounds = flat_bytes(words)
     hashes = hash_spans(letters, bounds[:-1], bounds[1:]).astype(np.uint32)
-    return places, Tokens.in_context(hashes[places], slot_of_word[places], lengths)
+    return Tokens.in_context(hashes[places], slot_of_word[places], lengths)
 
 
 def _updates(
@@ -211,9 +233,9 @@ def _updates(
 ) -> Iterator[pa.RecordBatch]:
     """What a task's blocks would change, in chunks of rows."""
     trained, block = model, None
-    for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+    for block in _one_by_one(batches):
         learned = np.repeat(np.asarray(_field(block, "learned")), _field(block, "lengths"))
-        _, tokens = _read_tokens(block, slots)
+        tokens = _read_tokens(block, slots)
         trained = trained.trained_on(Tokens(*(column[learned] for column in tokens)))
     if block is not None:
         hits = (trained.hits - model.hits).reshape(-1, _ROWS_PER_CHUNK)
@@ -239,26 +261,28 @@ def _average(updates: pa.Table) -> pa.Table:
     return pa.table({**keys, "hits": [hits.sum(0).tobytes()], "change": [mean.tobytes()]})
 
 
-def _score(block: pa.Table, known: pa.Table, slots: _Slots, model: MaxEnt) -> pa.Table:
-    """The scores of a block's documents, given the corpus counts of its words."""
-    counts = np.zeros(len(_field(block, "words")))
-    counts[known["place"].to_numpy()] = known["count"].to_numpy()
-    places, tokens = _read_tokens(block, slots)
-    lengths = _field(block, "lengths").to_numpy()
+def _predict(block: pa.RecordBatch, slots: _Slots, model: MaxEnt) -> pa.RecordBatch:
+    """Add each document's log10 probability per unit of the counts of its words."""
+    tokens = _read_tokens(block, slots)
+    masses = np.log10(slots.masses.clip(SMOOTHING))[tokens.slots]
+    per_count = _per_document(block, model.log_probabilities(tokens) / math.log(10) - masses)
+    kept = block.select(["block", "doc_ids", "learned", "lengths", "tokens"])
+    return kept.append_column("per_count", list_array([0, len(per_count)], per_count))
 
-    def per_document(terms: np.ndarray, kind: type = np.float64) -> np.ndarray:
-        return np.add.reduceat(terms, bounds_of(lengths)[:-1], dtype=kind)
 
-    counted = per_document(np.log10(counts + SMOOTHING)[places])
-    of_slots = per_document(model.log_probabilities(tokens)) / math.log(10)
-    masses = per_document(np.log10(slots.masses.clip(SMOOTHING))[tokens.slots])
+def _score(block: pa.Table, known: pa.Table) -> pa.Table:
+    """The scores of a block's documents, given the corpus counts of its words."""
+    places = _places(block)
+    counts = np.zeros(places.max() + 1, np.int64)
+    counts[known["place"].to_numpy()] = known["count"].to_numpy()
+    counted = _per_document(block, np.log10(counts + SMOOTHING)[places])
     return pa.table(
         {
             "doc_id": _field(block, "doc_ids"),
             "learned": _field(block, "learned"),
-            "n_tokens": lengths.astype(np.int64),
-            "n_known": per_document((counts > 0)[places], np.int64),
+            "n_tokens": _field(block, "lengths").cast(pa.int64()),
+            "n_known": _per_document(block, np.sign(counts)[places]),
             "counted": counted,
-            "score": of_slots + counted - masses,
+            "score": _field(block, "per_count").to_numpy() + counted,
         }
     )
