@@ -19,6 +19,7 @@ from ratingmill.llm.rows import content_address, settle, text_bytes, with_fields
 from ratingmill.llm.words import Runs, flat_bytes, hash_shingles, hash_words, mix
 from ratingmill.llm.workers import list_array, over_texts, struct_array
 from ratingmill.operators.joins import join_lookup
+from ratingmill.operators.sieves import among
 
 SIMILARITY = 0.8
 
@@ -116,11 +117,13 @@ def near_duplicate_classes(
     )
     distinct, copies = groups.collapse_copies(sketches.frame, "address")
     members = settle(_bucket_members(distinct.frame, block_rows), {"blocks": F.max("blocks")})
-    steps = [sketches, distinct, members]
+    member_ids = members.bounding(members.frame.select("doc_id").distinct())
+    suspects = settle(among(texts, member_ids).distinct())
+    steps = [sketches, distinct, members, suspects]
 
     def verified(tiles: DataFrame) -> DataFrame:
         seats = settle(tiles)
-        seated = join_lookup(texts, seats, ["doc_id"]).groupBy("bucket", "low", "high")
+        seated = join_lookup(suspects.frame, seats, ["doc_id"]).groupBy("bucket", "low", "high")
         links = settle(
             seated.applyInArrow(
                 lambda tile: _verify_tile(tile, minhash, similarity), groups.LINK_SCHEMA

@@ -6,7 +6,7 @@ several sites matter, and the suffixes of all the rest are never sorted. Equal e
 repeated and go on as one. What the distinct ones share is found by merging their Burrows-Wheeler
 transforms (see `repeated_windows`).
 
-The excerpts of an anchor that has too many for one task go round again with longer anchors. The
+The excerpts of an anchor that has too many for one task are cut again with longer anchors. The
 longest anchor is the window itself, so this ends with tasks of bounded size however often a passage
 occurs.
 """
