@@ -1,10 +1,13 @@
 """Extracting the main text of web pages, with templates that are deduced from each host's pages.
 
 Tokens that a template writes together occur equally often on every page. So a host's tokens are
-grouped by their vector of occurrences, and the large and frequent groups are the classes of its
+grouped by their vector of occurrences, and the groups that span an element are the classes of its
 template (Arasu and Garcia-Molina, "Extracting structured data from web pages", 2003). A vector is
 known by a digest that can be summed in any order, so no task sees all pages of a host, and the
 pages themselves aren't shuffled to deduce anything.
+
+A host may have any number of layouts, so its template is kept as rows. A page is handed only the
+parts that its own tags call for, which can't hold more tokens than the page does.
 """
 
 from collections import Counter
@@ -15,16 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingmill.llm.html_slots import main_text, read_template
-from ratingmill.llm.html_tokens import ROOT_TOKEN, tokenise
+from ratingmill.llm.html_tokens import tokenise
 from ratingmill.llm.rows import attach, settle, text_bytes, unpack
 from ratingmill.llm.words import bounds_of
 from ratingmill.llm.workers import list_array, over_texts, struct_array
 from ratingmill.operators.joins import join_lookup
 from ratingmill.sources.scratch import Stored
 
-# A token of a template is on at least this share of its host's pages.
-MIN_SUPPORT = 0.1
-
 # It takes this many pages to tell that a text, or a number of occurrences, is fixed.
 MIN_PAGES = 3
 
@@ -40,29 +40,53 @@ def extract_main_text(pages: DataFrame, templates: Stored | None = None) -> Data
     empty text. Broken markup is read as far as it goes. Pages without a host share one template,
     and a page that is alone on its host is judged by its markup. Rows may repeat or lack an id.
     """
+    counts = settle(_page_tokens(pages))
+    parts = templates or _deduce(counts.frame)
+    by_layout = settle(_layout_templates(counts.frame, parts))
+    layouts = settle(counts.frame.selectExpr("page AS key", "layout").distinct())
+    counts.release()
+    if templates is None:
+        parts.release()
+    # Either way the pages are shuffled once at most.
+    if layouts.fits_broadcast or by_layout.fits_broadcast:
+        attached = join_lookup(attach(pages, _page(), layouts), by_layout, ["layout"], "left")
+    else:
+        by_page = settle(join_lookup(layouts.frame, by_layout, ["layout"], spread_by="key"))
+        attached = attach(pages, _page(), by_page)
     text = over_texts(_main_texts, "string", text_bytes("row.html"), F.col("template"))
-    return unpack(attach(pages, _host(), templates or deduce_templates(pages)), text=text)
+    return unpack(attached, text=text)
 
 
 def deduce_templates(pages: DataFrame) -> Stored:
-    """Each host as `key`, with its `template` as JSON text, from all of its pages."""
-    tokens = settle(_token_statistics(pages), {"hosts": F.count_if(F.col("token") == ROOT_TOKEN)})
-    hosts = tokens.bounding(
-        tokens.frame.where(F.col("token") == ROOT_TOKEN).selectExpr("key", "support AS pages"),
-        rows=tokens.metrics["hosts"],
-    )
-    candidates = tokens.frame.where(f"chars = 0 OR support >= {MIN_PAGES}")
-    # However many pages a host has, this leaves it 1 / MIN_SUPPORT pages' worth of tokens at most.
-    frequent = join_lookup(candidates, hosts, ["key"], spread_by="token").where(
-        F.col("support") >= MIN_SUPPORT * F.col("pages")
+    """The parts of each host's template, from all of its pages.
+
+    A row has the host as `key` and an opening tag as `token`, and either a `class` that the tag is
+    in or the `place` that it opens.
+    """
+    return _deduce(_page_tokens(pages))
+
+
+def _deduce(counts: DataFrame) -> Stored:
+    tokens = settle(_token_statistics(counts))
+    classes = _classes(tokens.frame.where(f"chars = 0 OR support >= {MIN_PAGES}"))
+    parts = settle(classes.unionByName(_places(tokens.frame), allowMissingColumns=True))
+    tokens.release()
+    return parts
+
+
+def _layout_templates(counts: DataFrame, parts: Stored) -> DataFrame:
+    """Each layout's `template` as JSON text: its classes, the strongest first, and its places."""
+    layouts = counts.select("key", "layout", "tags").distinct()
+    tags = layouts.select("key", "layout", F.explode("tags").alias("token"))
+    template = F.struct(
+        F.sort_array(F.collect_list("class"), asc=False).alias("classes"),
+        F.sort_array(F.collect_list("place")).alias("places"),
     )
-    templates = settle(
-        _classes(frequent)
-        .join(_places(tokens.frame, frequent), "key", "left")
-        .select("key", F.to_json(F.struct("classes", "places")).alias("template"))
+    return (
+        join_lookup(tags, parts, ["key", "token"], spread_by="layout")
+        .groupBy("layout")
+        .agg(F.to_json(template).alias("template"))
     )
-    tokens.release()
-    return templates
 
 
 def _host() -> Column:
@@ -70,14 +94,26 @@ def _host() -> Column:
     return F.lower(F.coalesce(F.regexp_extract("url", authority, 1), F.lit("")))
 
 
-def _token_statistics(pages: DataFrame) -> DataFrame:
-    """For each host and token: on how many pages it occurs, how often, where and in what vector."""
+def _page() -> Column:
+    return F.xxhash64("page_id", _host(), "url", "html")
+
+
+def _page_tokens(pages: DataFrame) -> DataFrame:
+    """Each page's `counts` of tokens, and its `layout`: its host and its set of opening `tags`."""
     counts = pages.select(
         _host().alias("key"),
-        F.xxhash64("page_id", "url", "html").alias("page"),
+        _page().alias("page"),
         over_texts(_count_tokens, _COUNTS, text_bytes("html")).alias("counts"),
-    ).select("key", "page", F.inline_outer("counts"))
-    return counts.groupBy("key", "token").agg(
+    )
+    opening = F.filter("counts", lambda it: (it.chars == 0) & (it.token % 2 == 0))
+    tagged = counts.withColumn("tags", F.sort_array(opening["token"]))
+    return tagged.withColumn("layout", F.xxhash64("key", "tags"))
+
+
+def _token_statistics(counts: DataFrame) -> DataFrame:
+    """For each host and token: on how many pages it occurs, how often, where and in what vector."""
+    occurrences = counts.select("key", "page", F.inline_outer("counts"))
+    return occurrences.groupBy("key", "token").agg(
         F.count("*").alias("support"),
         F.sum("count").alias("total"),
         F.max("count").alias("most"),
@@ -88,32 +124,33 @@ def _token_statistics(pages: DataFrame) -> DataFrame:
     )
 
 
-def _classes(frequent: DataFrame) -> DataFrame:
-    """Each host's groups of tokens with one vector that span an element, the strongest first."""
+def _classes(tokens: DataFrame) -> DataFrame:
+    """Each host's groups of tokens with one vector that span an element.
+
+    The tokens of a group are on the same pages, so one of its opening tags stands for it.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
     # Tokens that come equally often on all their pages, like the columns of a layout, are no list.
     is_constant = F.expr(f"support >= {MIN_PAGES} AND total = support * most")
     repeats = (F.col("most") > 1) & ~is_constant
     described = F.struct("support", "size", "tokens", repeats.alias("repeats"))
+    tag = F.when(F.col("chars") == 0, F.col("token"))
     return (
-        frequent.groupBy("key", "support", "total", "most", "vector")
-        .agg(in_order.alias("tokens"), F.count_if(F.col("chars") == 0).alias("size"))
+        tokens.groupBy("key", "support", "total", "most", "vector")
+        .agg(in_order.alias("tokens"), F.count(tag).alias("size"), F.min(tag).alias("token"))
         .where("size >= 2")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(described), asc=False).alias("classes"))
+        .select("key", "token", described.alias("class"))
     )
 
 
-def _places(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
-    """For each frequent block of a host, its variety: the share of its text that isn't a repeat."""
+def _places(tokens: DataFrame) -> DataFrame:
+    """For each block of a host, its variety: the share of its text that isn't a repeat."""
     variety = F.sum("chars") / F.sum(F.col("chars") * F.col("support"))
     return (
         tokens.where("chars > 0")
         .groupBy("key", "path")
         .agg(variety.alias("variety"))
-        .join(frequent.selectExpr("key", "token AS path"), ["key", "path"], "left_semi")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("path", "variety"))).alias("places"))
+        .select("key", F.col("path").alias("token"), F.struct("path", "variety").alias("place"))
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratingmill.llm.html_extraction import extract_main_text
+from ratingmill.llm.html_extraction import deduce_templates, extract_main_text
 from ratingmill.llm.html_slots import main_text, read_template
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -101,3 +101,43 @@ def test_a_host_template_tells_the_article_from_unlabelled_boilerplate(spark, as
     pages = with_clashes(frame(spark, "page_id long, url string, html string, text string", cases))
     extracted = extract_main_text(pages.withColumn("text", pages.url))
     assert_rows(extracted.select("page_id", "text"), [(case[0], case[3]) for case in cases])
+
+
+def in_section(section, seed):
+    """An unlabelled page whose body has the class of its section, and the text of its article."""
+    page, text = unlabelled_page(seed)
+    return page.replace("<body>", f"<body class={section}>"), text
+
+
+def on_one_host(spark, cases):
+    rows = [(n, f"//site.example/{n}", page) for n, (page, _) in enumerate(cases)]
+    return frame(spark, "page_id long, url string, html string", rows)
+
+
+@pytest.mark.parametrize(
+    "cases",
+    [
+        [*map(unlabelled_page, range(1, 25)), *(laid_out("flat", n) for n in range(100, 400))],
+        [in_section(it, 24 * at + n) for at, it in enumerate("abcdefghijk") for n in range(1, 25)],
+    ],
+    ids=["beside a large one", "eleven equal ones"],
+)
+def test_a_layout_has_a_template_however_small_its_share_of_the_host(spark, cases):
+    extracted = extract_main_text(on_one_host(spark, cases))
+    assert_rows(extracted.select("page_id", "text"), enumerate(text for _, text in cases))
+
+
+def test_copies_of_an_article_with_tags_of_its_own_are_no_template(spark):
+    page, text = unlabelled_page(50)
+    copy = page.replace("<p>The end.", "<h2 id=closing>The end.</h2>"), text
+    cases = [*map(unlabelled_page, range(1, 49)), copy, copy, copy]
+    extracted = extract_main_text(on_one_host(spark, cases))
+    assert_rows(extracted.select("page_id", "text"), enumerate(text for _, text in cases))
+
+
+def test_templates_serve_later_pages_with_further_tags(spark):
+    templates = deduce_templates(on_one_host(spark, map(unlabelled_page, range(1, 25))))
+    page, text = unlabelled_page(31)
+    later = on_one_host(spark, [(page.replace("</h1>", "</h1><img src=photo>"), text)])
+    for _ in range(2):
+        assert_rows(extract_main_text(later, templates).select("text"), [(text,)])
