@@ -1,9 +1,10 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
-A token's probability is that of its slot in its context (see `maxent`) times the word's share of
-the slot. The most frequent words have a slot each, and all others share slots by how they end.
-Shares come from exact counts of all words, which stay in a Spark table, so the vocabulary has no
-limit.
+A token's probability is that of its cell in its context (see `maxent`) times the word's share of
+the cell. The most frequent words have a slot each. All others share slots by how they end, and two
+further levels of the softmax choose their cell in the slot, which a hash of the whole word names.
+Only words whose hashes collide share a cell. Shares come from exact counts of all words, which stay
+in a Spark table, so the vocabulary has no limit.
 
 The corpus is tokenised once, into blocks that list each of their words once. Counting and looking
 up words then moves one row per block and word, and not one per token.
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingmill.llm.maxent import SLOTS, WIDTH, MaxEnt, Tokens
+from ratingmill.llm.maxent import CELLS, SECTIONS, SLOTS, WIDTH, MaxEnt, Tokens
 from ratingmill.llm.rows import settle, text_bytes
 from ratingmill.llm.words import bounds_of, flat_bytes, hash_spans
 from ratingmill.llm.workers import list_array, ship_package, slices
@@ -32,13 +33,14 @@ SMOOTHING = 0.1
 
 _OWN_SLOTS = SLOTS // 2
 _ENDING_BYTES = 3
-_ROWS_PER_CHUNK = 512
+_ROWS_PER_CHUNK = 128 * SECTIONS
 _UPDATES_PER_MERGE = 256
 
 _BLOCK = """doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary,
-            words array<binary>, counts array<int>, endings array<short>"""
+            words array<binary>, counts array<int>, cells array<int>"""
 _PREDICTED = """block long, doc_ids array<long>, learned array<boolean>, lengths array<int>,
-                tokens binary, per_count array<double>"""
+                tokens binary, per_count array<double>, doubtful array<int>,
+                if_unknown array<float>"""
 _UPDATE = "chunk int, origin long, hits binary, change binary"
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, counted double, score double"
 
@@ -48,7 +50,7 @@ class Training:
     """Every block of about `block_bytes` of text is learned from once, in one of several `waves`.
 
     The tasks of a wave descend side by side from the same weights, and their changes are averaged.
-    Each feature has 2^`row_bits` rows of weights, which makes a model of 16 MB by default.
+    Each section of the weights has 2^`row_bits` rows, which makes 44 MB in all by default.
     """
 
     waves: int = 4
@@ -57,7 +59,7 @@ class Training:
 
 
 class _Slots(NamedTuple):
-    """The words with a slot of their own, and the smoothed count of all words in each slot."""
+    """The words with a slot of their own, and the smoothed count of all words in each cell."""
 
     own_words: pa.Array
     masses: np.ndarray
@@ -83,10 +85,10 @@ def score_documents(docs: DataFrame, learn: Column, training: Training = Trainin
             "block", F.monotonically_increasing_id()
         )
     )
-    entries = blocks.frame.select("block", F.posexplode(F.arrays_zip("words", "counts", "endings")))
+    entries = blocks.frame.select("block", F.posexplode(F.arrays_zip("words", "counts", "cells")))
     vocabulary = settle(
         entries.where("col.counts > 0")
-        .groupBy(F.col("col.words").alias("word"), F.col("col.endings").alias("ending"))
+        .groupBy(F.col("col.words").alias("word"), F.col("col.cells").alias("cell"))
         .agg(F.sum("col.counts").alias("count")),
         {"tokens": F.sum("count")},
     )
@@ -97,7 +99,7 @@ def score_documents(docs: DataFrame, learn: Column, training: Training = Trainin
     looked_up = join_lookup(wanted, vocabulary, ["word"], spread_by="owner")
     counts = settle(looked_up.select("owner", "place", "count"))
     predicted = settle(
-        blocks.frame.drop("counts").mapInArrow(
+        blocks.frame.mapInArrow(
             lambda batches: (_predict(it, slots, shared.value) for it in _one_by_one(batches)),
             _PREDICTED,
         )
@@ -121,15 +123,18 @@ def score_documents(docs: DataFrame, learn: Column, training: Training = Trainin
 
 
 def _assign_slots(vocabulary: DataFrame) -> _Slots:
-    # Each shared slot also holds one unknown word.
-    masses = np.where(np.arange(SLOTS) < _OWN_SLOTS, 0, SMOOTHING)
-    by_ending = vocabulary.groupBy("ending").agg(F.sum("count") + SMOOTHING * F.count("*"))
-    for ending, mass in by_ending.collect():
-        masses[ending] += mass
     frequent = vocabulary.orderBy(F.desc("count"), "word").limit(_OWN_SLOTS).collect()
-    for slot, (_, ending, count) in enumerate(frequent):
-        masses[slot] = count + SMOOTHING
-        masses[ending] -= masses[slot]
+    by_cell = vocabulary.groupBy("cell").agg(F.sum("count"), F.count("*")).toArrow()
+    cells, *totals = (column.to_numpy() for column in by_cell.columns)
+    # Whole numbers of tokens and words, so that a cell that its only word leaves is exactly empty.
+    held = np.zeros((2, SLOTS * CELLS), np.int64)
+    held[:, cells] = totals
+    for slot, (_, cell, count) in enumerate(frequent):
+        held[:, slot * CELLS] = count, 1
+        held[:, cell] -= count, 1
+    # Each shared slot also holds one unknown word.
+    held[1, _OWN_SLOTS * CELLS :: CELLS] = 1
+    masses = held[0] + SMOOTHING * held[1]
     return _Slots(pa.array([row.word for row in frequent], pa.binary()), masses)
 
 
@@ -184,13 +189,16 @@ def _tokenise(docs: pa.RecordBatch) -> pa.RecordBatch:
     learned = tokens[np.repeat(np.asarray(docs["learned"]), lengths)]
     letters, bounds = flat_bytes(encoded.dictionary)
     endings = hash_spans(letters, np.maximum(bounds[:-1], bounds[1:] - _ENDING_BYTES), bounds[1:])
+    slots = _OWN_SLOTS + endings % (SLOTS - _OWN_SLOTS)
+    # A slot's first cell is kept for its own word, or else for the unknown word.
+    within = 1 + (hash_spans(letters, bounds[:-1], bounds[1:]) >> 32) % (CELLS - 1)
     lists = {
         "doc_ids": docs["doc_id"],
         "learned": docs["learned"],
         "lengths": lengths,
         "words": encoded.dictionary,
         "counts": np.bincount(learned, minlength=len(endings)).astype(np.int32),
-        "endings": (_OWN_SLOTS + endings % (SLOTS - _OWN_SLOTS)).astype(np.int16),
+        "cells": (slots * CELLS + within).astype(np.int32),
     }
     block = pa.record_batch({name: list_array([0, len(it)], it) for name, it in lists.items()})
     # The high bytes of the tokens compress far better apart from the low ones.
@@ -221,11 +229,11 @@ def _read_tokens(block: pa.RecordBatch, slots: _Slots) -> Tokens:
     """A block's tokens as the model sees them."""
     places, words = _places(block), _field(block, "words").cast(pa.binary())
     lengths = _field(block, "lengths").to_numpy()
-    own = pc.index_in(words, slots.own_words).cast(pa.int16())
-    slot_of_word = pc.coalesce(own, _field(block, "endings")).to_numpy()
+    own = pc.multiply(pc.index_in(words, slots.own_words), CELLS).cast(pa.int32())
+    cell_of_word = pc.coalesce(own, _field(block, "cells")).to_numpy()
     letters, bounds = flat_bytes(words)
     hashes = hash_spans(letters, bounds[:-1], bounds[1:]).astype(np.uint32)
-    return Tokens.in_context(hashes[places], slot_of_word[places], lengths)
+    return Tokens.in_context(hashes[places], cell_of_word[places], lengths)
 
 
 def _updates(
@@ -262,12 +270,28 @@ def _average(updates: pa.Table) -> pa.Table:
 
 
 def _predict(block: pa.RecordBatch, slots: _Slots, model: MaxEnt) -> pa.RecordBatch:
-    """Add each document's log10 probability per unit of the counts of its words."""
+    """Add each document's log10 probability per unit of the counts of its words.
+
+    A token is `doubtful` if the block's training texts lack its word. Should the whole corpus lack
+    it, it takes the cell of the unknown word, which changes that probability by `if_unknown`.
+    """
+
+    def per_count(tokens: Tokens) -> np.ndarray:
+        masses = np.log10(slots.masses[tokens.outputs].clip(SMOOTHING))
+        return model.log_probabilities(tokens) / math.log(10) - masses
+
     tokens = _read_tokens(block, slots)
-    masses = np.log10(slots.masses.clip(SMOOTHING))[tokens.slots]
-    per_count = _per_document(block, model.log_probabilities(tokens) / math.log(10) - masses)
-    kept = block.select(["block", "doc_ids", "learned", "lengths", "tokens"])
-    return kept.append_column("per_count", list_array([0, len(per_count)], per_count))
+    terms = per_count(tokens)
+    doubtful = np.flatnonzero((_field(block, "counts").to_numpy() == 0)[_places(block)])
+    unknown = Tokens(tokens.outputs[doubtful] // CELLS * CELLS, tokens.contexts[doubtful])
+    lists = {
+        "per_count": _per_document(block, terms),
+        "doubtful": doubtful.astype(np.int32),
+        "if_unknown": (per_count(unknown) - terms[doubtful]).astype(np.float32),
+    }
+    kept = {name: block[name] for name in ("block", "doc_ids", "learned", "lengths", "tokens")}
+    added = {name: list_array([0, len(it)], it) for name, it in lists.items()}
+    return pa.record_batch(kept | added)
 
 
 def _score(block: pa.Table, known: pa.Table) -> pa.Table:
@@ -276,6 +300,9 @@ def _score(block: pa.Table, known: pa.Table) -> pa.Table:
     counts = np.zeros(places.max() + 1, np.int64)
     counts[known["place"].to_numpy()] = known["count"].to_numpy()
     counted = _per_document(block, np.log10(counts + SMOOTHING)[places])
+    doubtful, unknown = _field(block, "doubtful").to_numpy(), np.zeros(len(places))
+    unknown[doubtful] = _field(block, "if_unknown").to_numpy() * (counts[places[doubtful]] == 0)
+    per_count = _field(block, "per_count").to_numpy() + _per_document(block, unknown)
     return pa.table(
         {
             "doc_id": _field(block, "doc_ids"),
@@ -283,6 +310,6 @@ def _score(block: pa.Table, known: pa.Table) -> pa.Table:
             "n_tokens": _field(block, "lengths").cast(pa.int64()),
             "n_known": _per_document(block, np.sign(counts)[places]),
             "counted": counted,
-            "score": _field(block, "per_count").to_numpy() + counted,
+            "score": per_count + counted,
         }
     )

@@ -1,9 +1,10 @@
-"""A hashed maximum-entropy model of the next token's slot, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next token, with a class-factored softmax.
 
-There are WIDTH classes of WIDTH slots. A token takes two decisions, for its class and for its slot
-in that class. In each, the scores are a fixed prior plus one row of weights per context feature,
-found by hashing the feature together with the decision (Mikolov et al., "Strategies for training
-large scale neural network language models", 2011).
+The outputs are the leaves of a tree with WIDTH branches at each node. A token takes one decision
+per level: for its class, for its slot in that class, and so on down to its output. In each, the
+scores are a fixed prior plus one row of weights per context feature, found by hashing the feature
+together with the decision (Mikolov et al., "Strategies for training large scale neural network
+language models", 2011).
 """
 
 from collections.abc import Iterator
@@ -17,8 +18,17 @@ from ratingmill.llm.words import GOLDEN, bounds_of, mix
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
 
-# The word before, the two slots before, and the slots two and three tokens back on their own.
-FEATURES = 4
+# The outputs under one slot.
+CELLS = WIDTH * WIDTH
+
+# The word before, the two words before, and the words two and three tokens back on their own.
+_WORD_FEATURES = 4
+
+# The choice of a slot also sees the last three as slots, which stand in where the words are rare.
+FEATURES = _WORD_FEATURES + 3
+
+# The weights have a section per feature for choosing a slot, and per word feature for a cell.
+SECTIONS = FEATURES + _WORD_FEATURES
 
 _BATCH_TOKENS = 1024
 
@@ -27,14 +37,14 @@ _CALM, _PER_BATCH_HIT, _PER_PAST_HIT = 5.0, 0.25, 0.01
 
 
 class Tokens(NamedTuple):
-    """Each token's slot, and a 32-bit hash of each feature of its context."""
+    """Each token's output, and a 32-bit hash of each feature of its context."""
 
-    slots: np.ndarray
+    outputs: np.ndarray
     contexts: np.ndarray
 
     @classmethod
-    def in_context(cls, words: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> "Tokens":
-        """From the word hashes and slots of texts of these lengths. Contexts stay within a text."""
+    def in_context(cls, words: np.ndarray, outputs: np.ndarray, lengths: np.ndarray) -> "Tokens":
+        """From the word hashes and outputs of texts of these lengths. Contexts stay in a text."""
         starts = bounds_of(lengths)[:-1]
 
         def earlier(values: np.ndarray) -> np.ndarray:
@@ -42,16 +52,20 @@ class Tokens(NamedTuple):
             shifted[starts] = SLOTS
             return shifted
 
-        one_back = earlier(slots.astype(np.uint32))
-        two_back = earlier(one_back)
-        pair = one_back * np.uint32(SLOTS + 1) + two_back
-        contexts = np.empty((len(slots), FEATURES), np.uint32)
-        for column, feature in enumerate((earlier(words), pair, two_back, earlier(two_back))):
+        def features(values: np.ndarray) -> list[np.ndarray]:
+            one_back = earlier(values.astype(np.uint32))
+            two_back = earlier(one_back)
+            pair = one_back.astype(np.uint64) << 32 | two_back
+            return [one_back, pair, two_back, earlier(two_back)]
+
+        contexts = np.empty((len(outputs), FEATURES), np.uint32)
+        for column, feature in enumerate(features(words) + features(outputs // CELLS)[1:]):
             contexts[:, column] = mix(feature + GOLDEN)
-        return cls(slots, contexts)
+        return cls(outputs, contexts)
 
 
 class _Decisions(NamedTuple):
+    owners: np.ndarray
     rows: np.ndarray
     priors: np.ndarray
     taken: np.ndarray
@@ -67,28 +81,34 @@ class MaxEnt:
 
     @classmethod
     def untrained(cls, masses: np.ndarray, row_bits: int) -> "MaxEnt":
-        """The model in which a slot is as likely as its mass, with 2^row_bits rows per feature."""
-        by_class = masses.reshape(WIDTH, WIDTH)
-        options = np.vstack([by_class.sum(1), by_class]) + 1e-30
+        """The model in which an output is as likely as its mass, with 2^row_bits rows per section.
+
+        The number of outputs is a power of WIDTH.
+        """
+        levels = [masses.reshape(-1, WIDTH)]
+        while len(levels[0]) > 1:
+            levels.insert(0, levels[0].sum(1).reshape(-1, WIDTH))
+        options = np.vstack(levels) + 1e-30
         priors = np.log(options / options.sum(1, keepdims=True)).clip(-60).astype(np.float32)
-        rows = FEATURES << row_bits
+        rows = SECTIONS << row_bits
         return cls(priors, np.zeros((rows, WIDTH), np.float32), np.zeros(rows, np.float32))
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
-        """The natural logarithm of the probability of each token's slot in its context."""
-        parts = []
-        for batch in self._batches(tokens, np.arange(len(tokens.slots))):
+        """The natural logarithm of the probability of each token's output in its context."""
+        logs = np.zeros(len(tokens.outputs), np.float32)
+        for batch in self._batches(tokens, np.arange(len(logs))):
             odds = _odds(self.weights, batch)
             chances = odds[np.arange(len(odds)), batch.taken] / (odds @ np.ones(WIDTH, np.float32))
-            parts.append(np.log(chances.clip(1e-37)).reshape(2, -1).sum(0))
-        return np.concatenate(parts)
+            np.add.at(logs, batch.owners, np.log(chances.clip(1e-37)))
+        return logs
 
     def trained_on(self, tokens: Tokens) -> "MaxEnt":
         """The model after one pass of stochastic gradient descent over the tokens."""
         weights, hits = self.weights.copy(), self.hits.copy()
         # Adding pairs of weights as complex numbers halves the number of scattered writes.
         cells, across = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for batch in self._batches(tokens, np.random.default_rng(0).permutation(len(tokens.slots))):
+        order = np.random.default_rng(0).permutation(len(tokens.outputs))
+        for batch in self._batches(tokens, order):
             ascent = _odds(weights, batch)
             ascent *= (-1 / (ascent @ np.ones(WIDTH, np.float32)))[:, None]
             ascent[np.arange(len(ascent)), batch.taken] += 1
@@ -102,17 +122,26 @@ class MaxEnt:
         return MaxEnt(self.priors, weights, hits)
 
     def _batches(self, tokens: Tokens, order: np.ndarray) -> Iterator[_Decisions]:
-        """The decisions of a few tokens at a time: for their classes, then for their slots."""
-        rows_per_feature = len(self.weights) // FEATURES
-        sections = np.arange(FEATURES)[:, None] * rows_per_feature
+        """The decisions of a few tokens at a time: for their slots, then for their cells."""
         for start in range(0, len(order), _BATCH_TOKENS):
             chosen = order[start : start + _BATCH_TOKENS]
-            classes, members = np.divmod(tokens.slots[chosen], WIDTH)
-            kinds = np.concatenate([np.zeros_like(classes), classes + 1])
-            contexts = np.tile(tokens.contexts.take(chosen, axis=0).T, 2)
-            rows = sections + ((contexts + kinds) & (rows_per_feature - 1))
-            taken = np.concatenate([classes, members])
-            yield _Decisions(rows, self.priors.take(kinds, axis=0), taken)
+            # Nodes are numbered level by level from the root, and the outputs come last.
+            nodes, levels = tokens.outputs[chosen] + len(self.priors), []
+            while nodes[0]:
+                nodes, branches = np.divmod(nodes - 1, WIDTH)
+                levels.insert(0, (chosen, nodes, branches))
+            yield self._decisions(tokens, np.hstack(levels[:2]), np.arange(FEATURES))
+            if levels[2:]:
+                yield self._decisions(tokens, np.hstack(levels[2:]), np.arange(FEATURES, SECTIONS))
+
+    def _decisions(self, tokens: Tokens, steps: np.ndarray, sections: np.ndarray) -> _Decisions:
+        """From each step's token, node and branch. A node with one possible branch is passed."""
+        owners, nodes, taken = steps.compress(self.priors[steps[1], steps[2]] < 0, axis=1)
+        size = len(self.weights) // SECTIONS
+        contexts = tokens.contexts.take(owners, axis=0).T[: len(sections)].copy()
+        contexts += mix(nodes.astype(np.uint64)).astype(np.uint32)
+        rows = sections[:, None] * size + (contexts & (size - 1))
+        return _Decisions(owners, rows, self.priors.take(nodes, axis=0), taken)
 
 
 def _odds(weights: np.ndarray, batch: _Decisions) -> np.ndarray:

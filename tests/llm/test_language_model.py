@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratingmill.llm import maxent
+from ratingmill.llm import language_model, maxent
 from ratingmill.llm.language_model import Training, score_documents
 from tests.llm import plain
 from tests.llm.samples import documents, prose
@@ -45,3 +46,36 @@ def test_without_training_documents_nothing_is_known(spark):
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(False), Training(1, 7)).collect()
     assert row[:6] == (1, False, 3, 0, 0, 0.0)
     assert -np.inf < row.score < 0
+
+
+@pytest.mark.parametrize("gap", ["", "and", "and then"])
+def test_a_rare_word_predicts_another_among_words_that_all_end_alike(spark, gap):
+    frequent = " ".join(f"word{n}" for n in range(600))
+    pairs = [f"cue{n}ing {gap} reply{n}ing" for n in range(8)]
+    rows = [*[(1, frequent)] * 60, *((1, pair) for pair in pairs * 50)]
+    rows += [(-1, pair) for pair in pairs]
+    rows += [(-2, f"cue{n}ing {gap} reply{(n + 1) % 8}ing") for n in range(8)]
+    scores = score_documents(documents(spark, rows), F.col("doc_id") > 0, Training(waves=1))
+    totals = dict(scores.groupBy("doc_id").sum("score").collect())
+    assert totals[-1] > totals[-2] + len(pairs) * np.log10(2)
+
+
+def test_known_words_and_one_unknown_word_per_slot_sum_to_one(spark):
+    texts = [prose(seed, 100) for seed in range(40)]
+    block = language_model._tokenise(
+        pa.record_batch({"doc_id": range(40), "learned": [True] * 40, "text": texts})
+    )
+    columns = (block[name][0].as_py() for name in ("words", "cells", "counts"))
+    vocabulary = spark.createDataFrame(list(zip(*columns)), "word binary, cell int, count long")
+    slots = language_model._assign_slots(vocabulary)
+    tokens = language_model._read_tokens(block, slots)
+    model = maxent.MaxEnt.untrained(slots.masses, row_bits=10).trained_on(tokens)
+    cells = np.flatnonzero(slots.masses)
+    every_cell = maxent.Tokens(cells, tokens.contexts[[7] * len(cells)])
+    assert np.exp(model.log_probabilities(every_cell)).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_unknown_words_that_end_alike_are_equally_likely(spark):
+    unknown = [(-n, f"un{n}heard x y z") for n in range(1, 4)]
+    scores = score_documents(documents(spark, unknown), F.lit(False), Training(1, 7)).collect()
+    assert [row.score for row in scores] == pytest.approx([-5 * np.log10(512)] * 3, rel=1e-5)
