@@ -66,7 +66,13 @@ RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
     ),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,512}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # Where a run of token characters starts no token, no later start in it can. The second branch
+    # then takes the run without a secret, which keeps the scan linear.
+    Rule(
+        "web_token",
+        r"\b(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})|\beyJ[A-Za-z0-9_-]{8,}",
+        secret_group=1,
+    ),
     Rule("service_token", r"\b(?:gh[pousr]_|xox[abprs]-|[sr]k_live_|glpat-)[A-Za-z0-9_-]{20,}"),
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@\[\]]+)@", secret_group=1, min_length=4),
 )
@@ -196,7 +202,7 @@ def _scan(texts: pa.Array, unseen: pa.ListArray, rules: Sequence[Rule]) -> pa.Ar
             found[row] += [
                 (version, *match.span(), *match.span(rule.secret_group))
                 for match in pattern.finditer(_decoded(texts[row]))
-                if len(match[rule.secret_group]) >= rule.min_length
+                if len(match[rule.secret_group] or "") >= rule.min_length
             ]
     return pa.array(found, _FOUND_ARROW)
 
