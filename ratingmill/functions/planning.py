@@ -1,7 +1,8 @@
 """Ways to write an expression that make its plan cheaper without changing its value."""
 
 import json
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,18 @@ def item_of(numbers: Iterable[int], index: Column) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>"), index.cast("int"))
 
 
+def number_of(numbers: Mapping[str, int], key: Column) -> Column:
+    """The integer that a text maps to, or null. Unlike a join, this works inside an array.
+
+    Spark searches a map entry by entry, so the constant is cut into small maps by a checksum.
+    """
+    maps = [{} for _ in range(len(numbers) + 1)]
+    for text, number in numbers.items():
+        maps[zlib.crc32(text.encode()) % len(maps)][text] = number
+    constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>")
+    return F.try_element_at(F.get(constant, (F.crc32(key) % len(maps)).cast("int")), key)
+
+
 def once(value: Column) -> Column:
     """A costly expression as a new column that is computed once per row.
 

@@ -12,8 +12,10 @@ from ratingmill.models import profiles, queries, recommendations, suspicion, top
 from ratingmill.run_time import months_before
 from ratingmill.schema import RATING_FIELDS
 from ratingmill.sources.dataset import COLLECTION_END, RUN_TIME, read_reviews
-from tests.builders import RATINGS, frame, made_up_reviews
+from ratingmill.sources.scratch import store
+from tests.builders import RATINGS, frame, largest_shuffle, made_up_reviews
 from tests.comparison import assert_rows, assert_same_frames
+from tests.scale import pretending_to_be_huge
 
 DAY = 86_400
 
@@ -205,6 +207,42 @@ def test_every_noun_that_five_products_share_is_a_topic(spark):
     assert_rows(explained.select("topic").distinct(), zip(nouns[:2300]))
 
 
+def test_topics_are_found_without_shuffling_the_words_of_each_review(spark, monkeypatch):
+    shuffled = []
+
+    def watched(rows, *metrics):
+        shuffled.append(largest_shuffle(rows))
+        return store(rows, *metrics)
+
+    monkeypatch.setattr(topics, "store", watched)
+    filler = " ".join(f"zz{letter}" for letter in ascii_lowercase)
+    rows = [
+        {"asin": f"P{n}", "overall": rating, "reviewText": f"The music is {opinion}. " * 9 + filler}
+        for n in range(400)
+        for rating, opinion in [(5.0, "lovely"), (1.0, "dire")]
+    ]
+    explained = watched(topics.explain_ratings(made_up_reviews(spark, rows), as_of=1)).frame
+    assert_rows(explained.select("topic", "praised", "criticised"), [("music", 1, 1)] * 400)
+    words_per_task = len(ascii_lowercase) + 5
+    assert max(shuffled) <= max(len(rows), words_per_task * spark.sparkContext.defaultParallelism)
+
+
+def test_a_lexicon_of_any_size_gives_the_same_judgements(spark):
+    draw = random.Random(5)
+    tones = {"music": 0, "décor": 0, "story": 0, "lovely": 1, "dire": -1}
+    choices = [*tones, "not", "isn’t", ".", *["so"] * 8]
+    rows = [
+        {"_id": str(n), "reviewText": " ".join(draw.choices(choices, k=n % 60))} for n in range(300)
+    ]
+    rows += [rows[59], rows[58] | {"_id": None}, rows[58] | {"_id": None}, {"_id": "no text"}]
+    reviews = made_up_reviews(spark, rows)
+    lexicon = store(frame(spark, "word string, tone int", tones.items()))
+    found = topics.judgements(reviews, lexicon).collect()
+    assert len(found) > 300
+    with pretending_to_be_huge(spark):
+        assert_rows(topics.judgements(reviews, lexicon), map(tuple, found))
+
+
 def test_the_main_aspects_of_games_are_found(spark, sample_dir):
     found = queries.review_topics(spark, sample_dir).select("topic").distinct().toPandas()
     assert {"price", "servers", "music", "story"} <= set(found.topic)
