@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def score_documents(docs: DataFrame, learn: Column, training: Training = Trainin
         .agg(F.sum("col.counts").alias("count")),
         {"tokens": F.sum("count")},
     )
-    slots = _assign_slots(vocabulary.frame)
+    slots = spark.sparkContext.broadcast(_assign_slots(vocabulary.frame))
     shared = spark.sparkContext.broadcast(_train(blocks, slots, training))
 
     wanted = blocks.frame.selectExpr("block AS owner", "posexplode(words) AS (place, word)")
@@ -100,12 +101,14 @@ def score_documents(docs: DataFrame, learn: Column, training: Training = Trainin
     counts = settle(looked_up.select("owner", "place", "count"))
     predicted = settle(
         blocks.frame.mapInArrow(
-            lambda batches: (_predict(it, slots, shared.value) for it in _one_by_one(batches)),
+            lambda rows: (_predict(it, slots.value, shared.value) for it in _one_by_one(rows)),
             _PREDICTED,
         )
     )
     blocks.release()
     vocabulary.release()
+    slots.destroy()
+    shared.destroy()
 
     both = predicted.frame.groupBy("block").cogroup(counts.frame.groupBy("owner"))
     scores = both.applyInArrow(_score, _SCORES)
@@ -138,8 +141,8 @@ def _assign_slots(vocabulary: DataFrame) -> _Slots:
     return _Slots(pa.array([row.word for row in frequent], pa.binary()), masses)
 
 
-def _train(blocks: Stored, slots: _Slots, training: Training) -> MaxEnt:
-    model = MaxEnt.untrained(slots.masses, training.row_bits)
+def _train(blocks: Stored, slots: Broadcast[_Slots], training: Training) -> MaxEnt:
+    model = MaxEnt.untrained(slots.value.masses, training.row_bits)
     waves = min(training.waves, blocks.rows)
     # A block's id is its partition above 33 bits of its number in that partition.
     wave = F.expr(f"(shiftright(block, 33) + (block & {2**33 - 1})) % {waves}")
@@ -150,11 +153,11 @@ def _train(blocks: Stored, slots: _Slots, training: Training) -> MaxEnt:
     return model
 
 
-def _train_wave(model: MaxEnt, blocks: DataFrame, count: int, slots: _Slots) -> MaxEnt:
+def _train_wave(model: MaxEnt, blocks: DataFrame, count: int, slots: Broadcast[_Slots]) -> MaxEnt:
     """Let about `count` tasks descend over their blocks, and average their changes in a tree."""
     shared = blocks.sparkSession.sparkContext.broadcast(model)
     updates = blocks.drop("counts").mapInArrow(
-        lambda batches: _updates(batches, slots, shared.value), _UPDATE
+        lambda batches: _updates(batches, slots.value, shared.value), _UPDATE
     )
     for level in reversed(range(math.ceil(math.log(count, _UPDATES_PER_MERGE)) or 1)):
         group = F.pmod(F.xxhash64("origin"), F.lit(_UPDATES_PER_MERGE**level))
@@ -168,7 +171,7 @@ def _train_wave(model: MaxEnt, blocks: DataFrame, count: int, slots: _Slots) ->
         weights[rows] += np.frombuffer(change, np.float16).reshape(-1, WIDTH)
         hits[rows] += np.frombuffer(chunk_hits, np.float32) / count
     averaged.release()
-    shared.unpersist()
+    shared.destroy()
     return MaxEnt(model.priors, weights, hits)
 
 
@@ -244,10 +247,11 @@ def _updates(
     for block in _one_by_one(batches):
         learned = np.repeat(np.asarray(_field(block, "learned")), _field(block, "lengths"))
         tokens = _read_tokens(block, slots)
-        trained = trained.trained_on(Tokens(*(column[learned] for column in tokens)))
+        trained = trained.trained_on(Tokens(*(it.compress(learned, axis=0) for it in tokens)))
     if block is not None:
         hits = (trained.hits - model.hits).reshape(-1, _ROWS_PER_CHUNK)
-        changes = (trained.weights - model.weights).astype(np.float16).reshape(len(hits), -1)
+        chunks = zip(*(it.weights.reshape(len(hits), -1) for it in (trained, model)))
+        changes = ((new - old).astype(np.float16) for new, old in chunks)
         yield pa.record_batch(
             {
                 "chunk": np.arange(len(hits), dtype=np.int32),

@@ -7,8 +7,9 @@ together with the decision (Mikolov et al., "Strategies for training large scale
 language models", 2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,12 @@ SECTIONS = FEATURES + _WORD_FEATURES
 
 _BATCH_TOKENS = 1024
 
+# Features are hashed for this many tokens at a time, so that working arrays stay in the cache.
+_HASHED_TOKENS = 2**14
+
+# A row of weights as a single item, which numpy moves in one step.
+_ROW = np.dtype((np.void, 4 * WIDTH))
+
 # A row's step is 1 / (_CALM + _PER_BATCH_HIT * its hits in the batch + _PER_PAST_HIT * past hits).
 _CALM, _PER_BATCH_HIT, _PER_PAST_HIT = 5.0, 0.25, 0.01
 
@@ -52,19 +59,27 @@ class Tokens(NamedTuple):
             shifted[starts] = SLOTS
             return shifted
 
-        def features(values: np.ndarray) -> list[np.ndarray]:
-            one_back = earlier(values.astype(np.uint32))
+        def history(values: np.ndarray) -> list[np.ndarray]:
+            one_back = earlier(values.astype(np.uint32, copy=False))
             two_back = earlier(one_back)
-            pair = one_back.astype(np.uint64) << 32 | two_back
-            return [one_back, pair, two_back, earlier(two_back)]
+            return [one_back, two_back, earlier(two_back)]
+
+        def features(past: list[np.ndarray], part: slice) -> list[np.ndarray]:
+            one_back, two_back, three_back = (values[part].astype(np.uint64) for values in past)
+            return [one_back, one_back << 32 | two_back, two_back, three_back]
 
+        as_words, as_slots = history(words), history(outputs // CELLS)
         contexts = np.empty((len(outputs), FEATURES), np.uint32)
-        for column, feature in enumerate(features(words) + features(outputs // CELLS)[1:]):
-            contexts[:, column] = mix(feature + GOLDEN)
+        for start in range(0, len(outputs), _HASHED_TOKENS):
+            part = slice(start, start + _HASHED_TOKENS)
+            for column, it in enumerate(features(as_words, part) + features(as_slots, part)[1:]):
+                contexts[part, column] = mix(it + GOLDEN)
         return cls(outputs, contexts)
 
 
 class _Decisions(NamedTuple):
+    """Each decision's token, rows of weights and priors, and its branch's place in all priors."""
+
     owners: np.ndarray
     rows: np.ndarray
     priors: np.ndarray
@@ -83,7 +98,7 @@ class MaxEnt:
     def untrained(cls, masses: np.ndarray, row_bits: int) -> "MaxEnt":
         """The model in which an output is as likely as its mass, with 2^row_bits rows per section.
 
-        The number of outputs is a power of WIDTH.
+        The number of outputs is a power of WIDTH, up to SLOTS * CELLS.
         """
         levels = [masses.reshape(-1, WIDTH)]
         while len(levels[0]) > 1:
@@ -93,59 +108,127 @@ class MaxEnt:
         rows = SECTIONS << row_bits
         return cls(priors, np.zeros((rows, WIDTH), np.float32), np.zeros(rows, np.float32))
 
+    def __reduce__(self) -> tuple:
+        """Travel to the tasks without the rows of weights that are still zero."""
+        used = self.weights.any(axis=1)
+        return _unpacked, (self.priors, used, self.weights[used], self.hits)
+
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The natural logarithm of the probability of each token's output in its context."""
         logs = np.zeros(len(tokens.outputs), np.float32)
+        read = _aligned(2 * _BATCH_TOKENS)
         for batch in self._batches(tokens, np.arange(len(logs))):
-            odds = _odds(self.weights, batch)
-            chances = odds[np.arange(len(odds)), batch.taken] / (odds @ np.ones(WIDTH, np.float32))
+            odds = _odds(self.weights, batch, repeat(read[: len(batch.taken)]))
+            chances = odds.take(batch.taken) / (odds @ np.ones(WIDTH, np.float32))
             np.add.at(logs, batch.owners, np.log(chances.clip(1e-37)))
         return logs
 
     def trained_on(self, tokens: Tokens) -> "MaxEnt":
         """The model after one pass of stochastic gradient descent over the tokens."""
-        weights, hits = self.weights.copy(), self.hits.copy()
-        # Adding pairs of weights as complex numbers halves the number of scattered writes.
-        cells, across = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+        table, hits = _Table(self.weights), self.hits.copy()
+        buffers = _aligned(FEATURES * 2 * _BATCH_TOKENS).reshape(FEATURES, -1, WIDTH)
         order = np.random.default_rng(0).permutation(len(tokens.outputs))
         for batch in self._batches(tokens, order):
-            ascent = _odds(weights, batch)
-            ascent *= (-1 / (ascent @ np.ones(WIDTH, np.float32)))[:, None]
-            ascent[np.arange(len(ascent)), batch.taken] += 1
-            for rows in batch.rows:
-                past = hits[rows]
-                np.add.at(hits, rows, np.float32(1))
-                now = hits[rows] - past
-                moves = ascent / (_CALM + _PER_BATCH_HIT * now + _PER_PAST_HIT * past)[:, None]
-                places = (rows * len(across))[:, None] + across
-                np.add.at(cells, places.ravel(), moves.view(np.complex64).ravel())
-        return MaxEnt(self.priors, weights, hits)
+            read = buffers[:, : len(batch.taken)]
+            ascent = _odds(table.weights, batch, read)
+            ascent *= _across(-1 / (ascent @ np.ones(WIDTH, np.float32)))
+            ascent.ravel()[batch.taken] += 1
+            past = hits.take(batch.rows)
+            np.add.at(hits, batch.rows.ravel(), np.float32(1))
+            now = hits.take(batch.rows) - past
+            brakes = _CALM + _PER_BATCH_HIT * now + _PER_PAST_HIT * past
+            # The rows that were read last are the likeliest to be still in the cache.
+            for feature in reversed(range(len(brakes))):
+                moves = _across(brakes[feature])
+                table.add(batch.rows[feature], read[feature], np.divide(ascent, moves, out=moves))
+        return MaxEnt(self.priors, table.weights, hits)
 
     def _batches(self, tokens: Tokens, order: np.ndarray) -> Iterator[_Decisions]:
-        """The decisions of a few tokens at a time: for their slots, then for their cells."""
-        for start in range(0, len(order), _BATCH_TOKENS):
-            chosen = order[start : start + _BATCH_TOKENS]
-            # Nodes are numbered level by level from the root, and the outputs come last.
-            nodes, levels = tokens.outputs[chosen] + len(self.priors), []
-            while nodes[0]:
-                nodes, branches = np.divmod(nodes - 1, WIDTH)
-                levels.insert(0, (chosen, nodes, branches))
-            yield self._decisions(tokens, np.hstack(levels[:2]), np.arange(FEATURES))
-            if levels[2:]:
-                yield self._decisions(tokens, np.hstack(levels[2:]), np.arange(FEATURES, SECTIONS))
-
-    def _decisions(self, tokens: Tokens, steps: np.ndarray, sections: np.ndarray) -> _Decisions:
-        """From each step's token, node and branch. A node with one possible branch is passed."""
-        owners, nodes, taken = steps.compress(self.priors[steps[1], steps[2]] < 0, axis=1)
+        """The decisions of a few tokens at a time: all for slots, and then all for cells.
+
+        The two kinds share no weights, so that only one kind's sections are in use at a time.
+        A node with one possible branch is passed.
+        """
+        # Nodes are numbered level by level from the root, and branches node by node.
+        firsts = [0]
+        while firsts[-1] * WIDTH + 1 < len(self.priors):
+            firsts.append(firsts[-1] * WIDTH + 1)
+        offsets = WIDTH * np.array(firsts)[:, None]
+        shifts = (WIDTH.bit_length() - 1) * np.arange(len(firsts))[::-1, None]
+        is_choice = self.priors.ravel() < 0
+        salts = mix(np.arange(len(self.priors), dtype=np.uint64)).astype(np.uint32)
         size = len(self.weights) // SECTIONS
-        contexts = tokens.contexts.take(owners, axis=0).T[: len(sections)].copy()
-        contexts += mix(nodes.astype(np.uint64)).astype(np.uint32)
-        rows = sections[:, None] * size + (contexts & (size - 1))
-        return _Decisions(owners, rows, self.priors.take(nodes, axis=0), taken)
+        sections = np.split(size * np.arange(SECTIONS, dtype=np.uint32)[:, None], [FEATURES])
+        for top, starts in zip(range(0, len(firsts), 2), sections):
+            levels = slice(top, top + 2)
+            for start in range(0, len(order), _BATCH_TOKENS):
+                chosen = order[start : start + _BATCH_TOKENS]
+                branches = (tokens.outputs.take(chosen) >> shifts[levels]) + offsets[levels]
+                steps = np.flatnonzero(is_choice.take(branches))
+                owners, branches = chosen.take(steps, mode="wrap"), branches.take(steps)
+                nodes = branches // WIDTH
+                rows = tokens.contexts.take(owners, axis=0).T[: len(starts)].copy()
+                rows += salts.take(nodes)
+                rows &= size - 1
+                rows += starts
+                taken = branches + WIDTH * (np.arange(len(nodes)) - nodes)
+                yield _Decisions(owners, rows.astype(np.intp), self.priors.take(nodes, 0), taken)
+
+
+class _Table:
+    """A copy of the weights to which whole rows are added, far faster than by `np.add.at`."""
+
+    def __init__(self, weights: np.ndarray):
+        # A spare last row takes the writes that must not count.
+        padded = _aligned(len(weights) + 1)
+        self.weights = padded[:-1]
+        self.weights[:] = weights
+        self._rows = padded.view(_ROW).ravel()
+        self._writer = np.empty(len(weights), np.int16)
+        self._numbers = np.arange(2 * _BATCH_TOKENS, dtype=np.int16)
+        # Adding pairs of weights as complex numbers halves the number of scattered writes.
+        self._pairs = padded.view(np.complex64).ravel()
+        self._pair_in_row = np.tile(np.arange(WIDTH // 2), 2 * _BATCH_TOKENS)
+
+    def add(self, rows: np.ndarray, current: np.ndarray, moves: np.ndarray) -> None:
+        """Add each move to its row. `current` holds the weights of those rows, and is used up.
+
+        A row's first move is written with the whole row. Only further ones are scattered.
+        """
+        numbers = self._numbers[: len(rows)]
+        self._writer[rows[::-1]] = numbers[::-1]
+        further = (self._writer.take(rows) != numbers).nonzero()[0]
+        targets = rows.copy()
+        targets[further] = len(self.weights)
+        current += moves
+        self._rows.put(targets, current.view(_ROW), mode="clip")
+        places = (rows.take(further) * (WIDTH // 2)).repeat(WIDTH // 2)
+        places += self._pair_in_row[: len(places)]
+        np.add.at(self._pairs, places, moves.take(further, axis=0).view(np.complex64).ravel())
+
+
+def _aligned(rows: int) -> np.ndarray:
+    """Rows of zero weights, each in two cache lines where it would otherwise straddle three."""
+    room = np.zeros((rows + 1) * _ROW.itemsize, np.uint8)
+    start = -room.ctypes.data % _ROW.itemsize
+    return room[start : start + rows * _ROW.itemsize].view(np.float32).reshape(rows, WIDTH)
+
+
+def _unpacked(priors: np.ndarray, used: np.ndarray, rows: np.ndarray, hits: np.ndarray) -> MaxEnt:
+    weights = _aligned(len(used))
+    weights.view(_ROW).put(np.flatnonzero(used), rows.view(_ROW))
+    # An unpickled array has a dtype object of its own, with which `np.add.at` is far slower.
+    return MaxEnt(priors.view(np.float32), weights, hits.view(np.float32))
+
+
+def _across(values: np.ndarray) -> np.ndarray:
+    """Each value as a whole row, since numpy is slow to broadcast over rows this short."""
+    return values.repeat(WIDTH).reshape(-1, WIDTH)
 
 
-def _odds(weights: np.ndarray, batch: _Decisions) -> np.ndarray:
+def _odds(weights: np.ndarray, batch: _Decisions, read: Iterable[np.ndarray]) -> np.ndarray:
+    """The odds of each decision's branches. Each feature's weights are left in one of `read`."""
     scores = batch.priors
-    for rows in batch.rows:
-        scores += weights.take(rows, axis=0)
+    for rows, into in zip(batch.rows, read):
+        scores += weights.take(rows, axis=0, out=into, mode="clip")
     return np.exp(scores, out=scores)

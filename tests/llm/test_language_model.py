@@ -1,4 +1,6 @@
+import pickle
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,44 @@ def test_the_slots_of_any_context_sum_to_one_after_training():
     assert chances[:40].sum() > 0.5
 
 
+def test_training_scatters_fewer_than_four_numbers_per_row_of_weights(monkeypatch):
+    draw = np.random.default_rng(0)
+    model = maxent.MaxEnt.untrained(np.ones(maxent.SLOTS * maxent.CELLS), row_bits=15)
+    outputs = draw.integers(maxent.SLOTS * maxent.CELLS, size=3000)
+    tokens = maxent.Tokens.in_context(outputs.astype(np.uint32), outputs, np.array([3000]))
+    scattered = []
+
+    def add_at(target, places, values):
+        scattered.append(places.size)
+        np.add.at(target, places, values)
+
+    watched = {**vars(np), "random": np.random, "add": SimpleNamespace(at=add_at)}
+    monkeypatch.setattr(maxent, "np", SimpleNamespace(**watched))
+    updated_rows = model.trained_on(tokens).hits.sum()
+    assert updated_rows == 3000 * 2 * maxent.SECTIONS
+    assert sum(scattered) < 4 * updated_rows
+
+
+def test_a_row_that_a_batch_hits_often_gets_all_its_moves():
+    draw = np.random.default_rng(0)
+    weights, moves = (draw.random((rows, maxent.WIDTH), np.float32) for rows in (200, 500))
+    rows = draw.zipf(1.3, len(moves)) % len(weights)
+    table = maxent._Table(weights)
+    table.add(rows, weights[rows], moves)
+    np.add.at(weights, rows, moves)
+    np.testing.assert_array_equal(table.weights, weights)
+
+
+def test_a_model_travels_light_and_arrives_with_aligned_rows_and_native_types():
+    sent = maxent.MaxEnt.untrained(np.ones(maxent.SLOTS), row_bits=10)
+    sent.weights[::8, 3] = np.random.default_rng(0).random(len(sent.weights) // 8)
+    assert len(pickle.dumps(sent)) < sent.weights.nbytes / 4
+    arrived = pickle.loads(pickle.dumps(sent))
+    np.testing.assert_array_equal(arrived.weights, sent.weights)
+    assert arrived.hits.dtype is np.dtype(np.float32)
+    assert arrived.weights.ctypes.data % arrived.weights[0].nbytes == 0
+
+
 def test_counts_are_exact_and_word_order_is_learned(spark, as_if_huge):
     draw = random.Random(0)
     phrases = [prose(seed, 6) for seed in range(20)]
