@@ -88,6 +88,25 @@ def test_quality_is_predicted_for_held_out_documents(spark, sample_dir):
     assert (judged.predicted == judged.quality).groupby(judged.quality).mean().min() >= 0.95
 
 
+def test_shared_passages_go_by_their_bytes_and_not_by_their_words(spark, tmp_path):
+    # The passages are made up: 80 words in 399 bytes, and 40 words in 400.
+    short = " ".join(f"w{n:03}" for n in range(80))
+    long = " ".join(f"éé{n:05}" for n in range(40)) + "."
+    rows = [*enumerate([f"<{short}>", f"({short})", f"[{long}]", f"é{long}!", long[::-1], None])]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(
+        queries.repeated_passages(spark, str(tmp_path)),
+        [
+            (0, 401, 0, 0, sha256(f"<{short}>")),
+            (1, 401, 0, 0, sha256(f"({short})")),
+            (2, 402, 400, 1, sha256("[]")),
+            (3, 403, 400, 1, sha256("é!")),
+            (4, 400, 0, 0, sha256(long[::-1])),
+            (5, 0, 0, 0, sha256("")),
+        ],
+    )
+
+
 def test_page_texts_are_the_articles(spark, sample_dir):
     def article(page):
         blocks = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
