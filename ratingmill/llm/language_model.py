language_model_scores: shuffle only rare words to score

Symptom: Scoring 0.10 GB of documents wrote and read 643 MB of shuffle.
Evidence: 206 MB of it joined every word of every block to its count and moved all tokens to meet those counts. Weight updates take 362 MB and counting 76 MB.
Fix: Broadcast the counts of the most frequent words, at most 12 MiB for any corpus, and score their tokens in place. Only the other words are joined and regrouped. Tasks hold one context history at a time to make room for the broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 971 -> 919 s, shuffle 2.63 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.34 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 210 -> 101 MB; at 6 GB of input CPU 6913 -> 6569 s, shuffle 18.08 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 47.87 -> 41.62 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 0.6 GB of input CPU 445 -> 464 s, shuffle 1.16 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.30 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 88 -> 76 MB.

@@ -6,8 +6,9 @@ further levels of the softmax choose their cell in the slot, which a hash of the
 Only words whose hashes collide share a cell. Shares come from exact counts of all words, which stay
 in a Spark table, so the vocabulary has no limit.
 
-The corpus is tokenised once, into blocks that list each of their words once. Counting and looking
-up words then moves one row per block and word, and not one per token.
+The corpus is tokenised once, into blocks that list each of their words once. Counting words then
+moves one row per block and word, and not one per token. The counts of the common words come back in
+a broadcast of bounded size, so only rare words and their tokens are shuffled to be scored.
 """
 
 import math
@@ -27,6 +28,7 @@ from ratingmill.llm.rows import settle, text_bytes
 from ratingmill.llm.words import bounds_of, flat_bytes, hash_spans
 from ratingmill.llm.workers import list_array, ship_package, slices
 from ratingmill.operators.joins import join_lookup
+from ratingmill.settings import BROADCAST_BYTES
 from ratingmill.sources.scratch import Stored
 
 # Added to the count of every word, and of the unknown word.
@@ -37,10 +39,14 @@ _ENDING_BYTES = 3
 _ROWS_PER_CHUNK = 128 * SECTIONS
 _UPDATES_PER_MERGE = 256
 
+# The most that the common words may take, and what each needs beside its letters.
+_COMMON_BYTES, _BYTES_PER_WORD = 12 * 2**20, 12
+
 _BLOCK = """doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary,
             words array<binary>, counts array<int>, cells array<int>"""
 _PREDICTED = """block long, doc_ids array<long>, learned array<boolean>, lengths array<int>,
-                tokens binary, per_count array<double>, doubtful array<int>,
+                per_count array<double>, counted array<double>, rare_words array<binary>,
+                rare_lengths array<int>, rare_tokens array<int>, doubtful array<int>,
                 if_unknown array<float>"""
 _UPDATE = "chunk int, origin long, hits binary, change binary"
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, counted double, score double"
@@ -96,22 +102,28 @@ def score_documents(docs: DataFrame, learn: Column, training: Training = Trainin
     slots = spark.sparkContext.broadcast(_assign_slots(vocabulary.frame))
     shared = spark.sparkContext.broadcast(_train(blocks, slots, training))
 
-    wanted = blocks.frame.selectExpr("block AS owner", "posexplode(words) AS (place, word)")
-    looked_up = join_lookup(wanted, vocabulary, ["word"], spread_by="owner")
-    counts = settle(looked_up.select("owner", "place", "count"))
-    predicted = settle(
-        blocks.frame.mapInArrow(
-            lambda rows: (_predict(it, slots.value, shared.value) for it in _one_by_one(rows)),
-            _PREDICTED,
-        )
+    is_common = _is_common(vocabulary.frame)
+    common = spark.sparkContext.broadcast(
+        vocabulary.frame.where(is_common).select("word", "count").toArrow()
     )
+
+    def predict(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_predict(it, slots.value, shared.value, common.value) for it in _one_by_one(rows))
+
+    predicted = settle(blocks.frame.mapInArrow(predict, _PREDICTED))
     blocks.release()
-    vocabulary.release()
     slots.destroy()
     shared.destroy()
+    common.destroy()
+
+    wanted = predicted.frame.selectExpr("block AS owner", "posexplode(rare_words) AS (place, word)")
+    rare = vocabulary.bounding(vocabulary.frame.where(~is_common))
+    looked_up = join_lookup(wanted, rare, ["word"], spread_by="owner")
+    counts = settle(looked_up.select("owner", "place", "count"))
+    vocabulary.release()
 
-    both = predicted.frame.groupBy("block").cogroup(counts.frame.groupBy("owner"))
-    scores = both.applyInArrow(_score, _SCORES)
+    by_block = predicted.frame.drop("rare_words").groupBy("block")
+    scores = by_block.cogroup(counts.frame.groupBy("owner")).applyInArrow(_score, _SCORES)
     tokens = vocabulary.metrics["tokens"] or 0
     log_total = math.log10(tokens + SMOOTHING * (vocabulary.rows + 1))
     return scores.select(
@@ -141,6 +153,19 @@ def _assign_slots(vocabulary: DataFrame) -> _Slots:
     return _Slots(pa.array([row.word for row in frequent], pa.binary()), masses)
 
 
+def _is_common(vocabulary: DataFrame) -> Column:
+    """A test for the most frequent words that together are small enough to broadcast."""
+    room = min(_COMMON_BYTES, BROADCAST_BYTES.of(vocabulary.sparkSession))
+    # Four bands per doubling of the count make at most 256 rows, whatever the corpus.
+    band = F.floor(4 * F.log2("count"))
+    sizes = vocabulary.groupBy(band).agg(F.sum(F.octet_length("word") + _BYTES_PER_WORD))
+    for number, size in sorted(sizes.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return band > number
+    return F.lit(True)
+
+
 def _train(blocks: Stored, slots: Broadcast[_Slots], training: Training) -> MaxEnt:
     model = MaxEnt.untrained(slots.value.masses, training.row_bits)
     waves = min(training.waves, blocks.rows)
@@ -217,14 +242,14 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
 
 
-def _places(block: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _places(block: pa.RecordBatch) -> np.ndarray:
     """A block's tokens as places in its list of words."""
     size = 4 * pc.sum(_field(block, "lengths")).as_py()
     planes = pa.decompress(block["tokens"][0].as_buffer(), size, "zstd")
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.flatten().view(np.int32)
 
 
-def _per_document(block: pa.RecordBatch | pa.Table, terms: np.ndarray) -> np.ndarray:
+def _per_document(block: pa.RecordBatch, terms: np.ndarray) -> np.ndarray:
     return np.add.reduceat(terms, bounds_of(_field(block, "lengths").to_numpy())[:-1])
 
 
@@ -273,8 +298,8 @@ def _average(updates: pa.Table) -> pa.Table:
     return pa.table({**keys, "hits": [hits.sum(0).tobytes()], "change": [mean.tobytes()]})
 
 
-def _predict(block: pa.RecordBatch, slots: _Slots, model: MaxEnt) -> pa.RecordBatch:
-    """Add each document's log10 probability per unit of the counts of its words.
+def _by_model(block: pa.RecordBatch, slots: _Slots, model: MaxEnt) -> tuple[np.ndarray, ...]:
+    """Each document's log10 probability per unit of its words' counts, `doubtful` and `if_unknown`.
 
     A token is `doubtful` if the block's training texts lack its word. Should the whole corpus lack
     it, it takes the cell of the unknown word, which changes that probability by `if_unknown`.
@@ -288,32 +313,64 @@ def _predict(block: pa.RecordBatch, slots: _Slots, model: MaxEnt) -> pa.RecordBa
     terms = per_count(tokens)
     doubtful = np.flatnonzero((_field(block, "counts").to_numpy() == 0)[_places(block)])
     unknown = Tokens(tokens.outputs[doubtful] // CELLS * CELLS, tokens.contexts[doubtful])
+    if_unknown = (per_count(unknown) - terms[doubtful]).astype(np.float32)
+    return _per_document(block, terms), doubtful, if_unknown
+
+
+def _predict(
+    block: pa.RecordBatch, slots: _Slots, model: MaxEnt, common: pa.Table
+) -> pa.RecordBatch:
+    """Score a block as far as the model and the counts of the common words allow.
+
+    `counted` sums the log10 counts of each document's common tokens. Only its other tokens are
+    kept, as places in `rare_words`, and `doubtful` holds positions among those.
+    """
+    per_count, doubtful, if_unknown = _by_model(block, slots, model)
+    places, words = _places(block), _field(block, "words")
+    counts = _common_counts(words, common)
+    is_rare = counts == 0
+    rare, in_doubt = np.flatnonzero(is_rare[places]), is_rare[places[doubtful]]
     lists = {
-        "per_count": _per_document(block, terms),
-        "doubtful": doubtful.astype(np.int32),
-        "if_unknown": (per_count(unknown) - terms[doubtful]).astype(np.float32),
+        "per_count": per_count,
+        "counted": _per_document(block, np.where(is_rare, 0, np.log10(counts + SMOOTHING))[places]),
+        "rare_words": words.filter(is_rare),
+        "rare_lengths": _per_document(block, is_rare[places]).astype(np.int32),
+        "rare_tokens": (np.cumsum(is_rare, dtype=np.int32) - 1)[places[rare]],
+        "doubtful": np.searchsorted(rare, doubtful[in_doubt]).astype(np.int32),
+        "if_unknown": if_unknown[in_doubt],
     }
-    kept = {name: block[name] for name in ("block", "doc_ids", "learned", "lengths", "tokens")}
+    kept = {name: block[name] for name in ("block", "doc_ids", "learned", "lengths")}
     added = {name: list_array([0, len(it)], it) for name, it in lists.items()}
     return pa.record_batch(kept | added)
 
 
+def _common_counts(words: pa.Array, common: pa.Table) -> np.ndarray:
+    """The corpus count of each of a block's words, or 0 if it isn't common."""
+    found = pc.index_in(common["word"], words)
+    counts = np.zeros(len(words), np.int64)
+    counts[found.drop_null().to_numpy()] = common["count"].filter(found.is_valid()).to_numpy()
+    return counts
+
+
 def _score(block: pa.Table, known: pa.Table) -> pa.Table:
-    """The scores of a block's documents, given the corpus counts of its words."""
-    places = _places(block)
-    counts = np.zeros(places.max() + 1, np.int64)
+    """The scores of a block's documents, given the corpus counts of its rare words."""
+    lengths = _field(block, "lengths").to_numpy().astype(np.int64)
+    places, doubtful = (_field(block, name).to_numpy() for name in ("rare_tokens", "doubtful"))
+    owners = np.repeat(np.arange(len(lengths)), _field(block, "rare_lengths"))
+    counts = np.zeros(places.max(initial=0) + 1, np.int64)
     counts[known["place"].to_numpy()] = known["count"].to_numpy()
-    counted = _per_document(block, np.log10(counts + SMOOTHING)[places])
-    doubtful, unknown = _field(block, "doubtful").to_numpy(), np.zeros(len(places))
-    unknown[doubtful] = _field(block, "if_unknown").to_numpy() * (counts[places[doubtful]] == 0)
-    per_count = _field(block, "per_count").to_numpy() + _per_document(block, unknown)
+    logs = np.log10(counts + SMOOTHING)[places]
+    counted = _field(block, "counted").to_numpy() + np.bincount(owners, logs, len(lengths))
+    is_unknown = (counts == 0)[places]
+    changes = _field(block, "if_unknown").to_numpy() * is_unknown[doubtful]
+    unknown = np.bincount(owners[doubtful], changes, len(lengths))
     return pa.table(
         {
             "doc_id": _field(block, "doc_ids"),
             "learned": _field(block, "learned"),
-            "n_tokens": _field(block, "lengths").cast(pa.int64()),
-            "n_known": _per_document(block, np.sign(counts)[places]),
+            "n_tokens": lengths,
+            "n_known": lengths - np.bincount(owners[is_unknown], minlength=len(lengths)),
             "counted": counted,
-            "score": per_count + counted,
+            "score": _field(block, "per_count").to_numpy() + unknown + counted,
         }
     )

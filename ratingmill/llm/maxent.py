@@ -68,12 +68,16 @@ class Tokens(NamedTuple):
             one_back, two_back, three_back = (values[part].astype(np.uint64) for values in past)
             return [one_back, one_back << 32 | two_back, two_back, three_back]
 
-        as_words, as_slots = history(words), history(outputs // CELLS)
+        def fill(columns: np.ndarray, past: list[np.ndarray]) -> None:
+            for start in range(0, len(outputs), _HASHED_TOKENS):
+                part = slice(start, start + _HASHED_TOKENS)
+                for column, it in zip(columns, features(past, part)[-len(columns) :]):
+                    column[part] = mix(it + GOLDEN)
+
+        # A history is three arrays as long as the tokens, so only one is held at a time.
         contexts = np.empty((len(outputs), FEATURES), np.uint32)
-        for start in range(0, len(outputs), _HASHED_TOKENS):
-            part = slice(start, start + _HASHED_TOKENS)
-            for column, it in enumerate(features(as_words, part) + features(as_slots, part)[1:]):
-                contexts[part, column] = mix(it + GOLDEN)
+        fill(contexts.T[:_WORD_FEATURES], history(words))
+        fill(contexts.T[_WORD_FEATURES:], history(outputs // CELLS))
         return cls(outputs, contexts)
 
 

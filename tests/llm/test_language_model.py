@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ratingmill.llm import language_model, maxent
 from ratingmill.llm.language_model import Training, score_documents
+from ratingmill.settings import BROADCAST_BYTES, holding
+from tests.builders import frame, largest_shuffle
 from tests.llm import plain
 from tests.llm.samples import documents, prose
 
@@ -82,6 +84,35 @@ def test_counts_are_exact_and_word_order_is_learned(spark, as_if_huge):
     assert all(-np.inf < row.score < 0 for row in found)
 
 
+def test_only_the_counts_of_rare_words_are_shuffled_to_the_blocks(spark):
+    rows = [(n, f"{prose(0, 200)} rare{n}") for n in range(20)]
+    with holding(spark, {BROADCAST_BYTES.key: "3500"}):
+        scores = score_documents(documents(spark, rows), F.lit(True), Training(1, 7, 2000))
+        assert largest_shuffle(scores) == len(rows)
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(0, 0), (1000, 1), (6000, 2), (10**6, 502)])
+def test_the_common_words_stay_within_the_broadcast_limit(spark, limit, expected):
+    words = [(b"the", 2**40), (b"x" * 5000, 9), *((b"tied%d" % n, 2) for n in range(500))]
+    vocabulary = frame(spark, "word binary, count bigint", words)
+    with holding(spark, {BROADCAST_BYTES.key: str(limit)}):
+        assert vocabulary.where(language_model._is_common(vocabulary)).count() == expected
+
+
+def test_odd_documents_score_alike_whether_no_some_or_all_words_are_common(spark):
+    learned = [None, "", " \t", "a a A", "only once", *[prose(0, 50)] * 3, prose(1, 400)]
+    unlearned = [None, "unheard words", f"a unheard once {prose(1, 30)} {prose(2, 30)}", "a", ""]
+    rows = [*((1, text) for text in learned), *zip((-1, -1, None, None, -2), unlearned)]
+    expected = plain.unigram_scores(learned + unlearned, [doc_id == 1 for doc_id, _ in rows])
+    docs, scores = documents(spark, rows), []
+    for limit in (0, 1500, 10**6):
+        with holding(spark, {BROADCAST_BYTES.key: str(limit)}):
+            found = score_documents(docs, F.col("doc_id") > 0, Training(1, 7, 500)).collect()
+        np.testing.assert_allclose(sorted(row[2:6] for row in found), sorted(expected), rtol=1e-12)
+        scores.append(sorted((row.doc_id or 0, row.score) for row in found))
+    np.testing.assert_allclose(scores[1:], scores[:-1], rtol=1e-12)
+
+
 def test_without_training_documents_nothing_is_known(spark):
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(False), Training(1, 7)).collect()
     assert row[:6] == (1, False, 3, 0, 0, 0.0)
