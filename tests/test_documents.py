@@ -10,7 +10,9 @@ import pytest
 from ratingmill.plans import raw_loads
 from ratingmill.plans.loads import EmptySnapshot
 from ratingmill.reports.audits import describe_documents
+from ratingmill.settings import holding
 from ratingmill.sources import documents
+from ratingmill.sources.scratch import store
 from ratingmill.sources.snapshots import StagingArea
 from ratingmill.sources.tables import Table
 from tests.builders import frame, plan_of
@@ -118,6 +120,45 @@ def test_an_array_load_reads_whole_files_of_the_named_run_only(spark, tmp_path):
     assert_rows(published.read(), [(1, 4.0, 4, 9, 9), (2, 4.0, 4, 1, 1)])
 
 
+def load_arrays(spark, folder, bodies):
+    staging, published = StagingArea(spark, f"{folder}/staging"), Table(spark, f"{folder}/table")
+    Path(staging.folder(0)).mkdir(parents=True)
+    for number, body in enumerate(bodies):
+        Path(staging.folder(0), f"{number}.json").write_text(body)
+    return raw_loads.publish_arrays(staging, 0, published, f"{folder}/report"), published.read()
+
+
+@pytest.mark.parametrize(
+    ("padding", "own_cost", "expected"), [(0, None, 2), (2**18, None, 4), (0, "1m", 10)]
+)
+def test_array_files_share_tasks_by_size(spark, tmp_path, monkeypatch, padding, own_cost, expected):
+    tasks, open_cost = [], "spark.sql.files.openCostInBytes"
+
+    def watched(parsed, metrics):
+        tasks.append(parsed.rdd.getNumPartitions())
+        return store(parsed, metrics)
+
+    monkeypatch.setattr(raw_loads, "store", watched)
+    own = {open_cost: own_cost} if own_cost else {}
+    with holding(spark, {"spark.sql.files.maxPartitionBytes": "4m", **own}):
+        _, published = load_arrays(spark, tmp_path, [f"[{document()}]" + " " * padding] * 40)
+        assert spark.conf.get(open_cost, None) == own_cost
+    assert (tasks, published.count()) == ([expected], 40)
+
+
+def test_broken_empty_and_repeated_files_in_one_task_are_judged_apart(spark, tmp_path):
+    unreadable = ["\n", "null", f"[{document()},", f"{document()}]"]
+    invalid = f"[{document(asin='null')}, {document(time='null')}, {{}}, null]"
+    repeated = f"[{document()}, {document()}, {document(overall='1', time='7')}]"
+    bodies = [*unreadable, "", "[]", invalid, repeated, repeated]
+    found, published = load_arrays(spark, tmp_path, bodies)
+
+    assert_rows(published, [(1, 3.0, 4, 7, 1)] * 4 + [(1, 3.0, 1, 7, 1)] * 2)
+    assert (found.validation.staged_rows, found.validation.invalid_rows) == (9, 3)
+    reported = Table(spark, f"{tmp_path}/report/unreadable_files").read().collect()
+    assert sorted(Path(row.file_name).stem for row in reported) == ["0", "1", "2", "3"]
+
+
 def test_a_ragged_load_keeps_every_value(spark, tmp_path):
     records = [
         {"asin": "007", "n": 1, "mixed": 12, "never": None, "a b": {}},
